@@ -8,7 +8,7 @@ from reknock.operators.resolve import profile_times
 from reknock.operators.running import running_count
 from reknock.operators.skew import distinct_keys, lookup
 from reknock.policy import KEY
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 # What can happen to a request, in the order in which simultaneous happenings are told.

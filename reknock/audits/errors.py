@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.times import local_month
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 NO_TEXT = "(no error text)"
@@ -12,8 +12,8 @@ _VALUE = "<value>"
 
 # What varies between errors of one cause, and what stands in for it. Applied in this order.
 _MASKS = (
-    (r"(?m)^Traceback \(most recent call last\):$", ""),
     (r"(?<=[^\r\n])\R[ \t]+\S.*", ""),
+    (r"(?m)^Traceback \(most recent call last\):$", ""),
     (r"\b[a-z][a-z0-9+]*+://\S+", "<url>"),
     (r"\b\d{1,3}(\.\d{1,3}){3}(:\d+)?\b", "<host>"),
     (r"(?<![\w.-])[a-z][a-z0-9-]*+(\.[a-z0-9-]++)++(:\d+)?(?!\.?\w)", "<host>"),

@@ -31,6 +31,13 @@ def normal_identifier(identifier: Column) -> Column:
     )
 
 
-def without_character(text: Column, position: Column) -> Column:
-    """``text`` without the code point at ``position``, counted from 1. Position 0 drops none."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def shortened_forms(text: Column) -> Column:
+    """The distinct hashes of ``text`` and of all that is left when one code point is dropped.
+
+    Texts that differ by one inserted, deleted or replaced code point always share one of these.
+    """
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(text, position - 1), F.substr(text, position + 1)))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))

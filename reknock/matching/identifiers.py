@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import is_pending
-from reknock.functions.text import is_filled, normal_identifier, without_character
+from reknock.functions.text import is_filled, normal_identifier, shortened_forms
 from reknock.operators.skew import lookup
 from reknock.sources.workspace import Workspace
 
@@ -33,33 +33,31 @@ def normalized_identifier_matches(spark: SparkSession, data_dir: str, **settings
 def one_edit_identifier_matches(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Pair each waiting identifier with every indexed one that is one slip away.
 
-    A slip is one code point inserted, deleted or replaced. Two texts are that close exactly if
-    one is the other with a character dropped, or if they are equal once the same position is
-    dropped from both. So the pairs come from an equi-join on those shortened forms. Unlike blocks
-    on a prefix or suffix, which phone numbers and mail addresses share by the million, a form is
-    shared only by texts that are nearly the same.
+    A slip is one code point inserted, deleted or replaced. Two texts that close become equal when
+    at most one character is dropped from each, so an equi-join on those shortened forms misses no
+    pair. Unlike a prefix or suffix, which phone numbers and mail addresses share by the million,
+    a form is shared only by texts that are nearly the same.
     """
     space = Workspace(spark, data_dir, **settings)
     indexed = _indexed(space)
-    typed = _shortened_forms(_waiting(_pending(space), indexed))
-    stored = _shortened_forms(indexed).toDF("index_iden_no", "index_dropped", "form")
-    dropped, index_dropped = F.col("dropped"), F.col("index_dropped")
+    waiting = _waiting(_pending(space), indexed)
+
+    # Only hashes go through the large join. The texts join its few results, to be checked.
+    near = _shortened_forms(waiting, "typed").join(_shortened_forms(indexed, "stored"), "form")
     return (
-        typed.join(stored, "form")
-        .where((dropped == index_dropped) | (dropped == 0) | (index_dropped == 0))
-        # Forms travel as hashes, so this rules out the odd collision.
+        near.join(waiting.withColumn("typed", F.xxhash64("iden_no")), "typed")
+        .join(indexed.select("iden_no", F.xxhash64("iden_no")).toDF("index_iden_no", "stored"), "stored")
         .where(F.levenshtein("iden_no", "index_iden_no", 1) == 1)
         .select("iden_no", "index_iden_no", "n_requests")
         .distinct()
     )
 
 
-def _shortened_forms(identifiers: DataFrame) -> DataFrame:
-    """Add each position ``dropped``, 0 for none, and the hashed ``form`` that is left."""
-    identifier = F.col("iden_no")
-    return identifiers.withColumn(
-        "dropped", F.explode(F.sequence(F.lit(0), F.length(identifier)))
-    ).withColumn("form", F.xxhash64(without_character(identifier, F.col("dropped"))))
+def _shortened_forms(identifiers: DataFrame, name: str) -> DataFrame:
+    """The hashes of each identifier, as ``name``, and of every ``form`` that it has."""
+    forms = shortened_forms(F.col("iden_no"))
+    # The forms outnumber the identifiers, which Spark's size estimate overlooks.
+    return identifiers.select(F.xxhash64("iden_no").alias(name), F.explode(forms).alias("form")).hint("merge")
 
 
 def _pending(space: Workspace) -> DataFrame:

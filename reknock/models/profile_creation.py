@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reknock.functions.text import fold_detail
 from reknock.functions.times import instant, local_day, parse_day, shift_hours
 from reknock.operators.resolve import profile_times
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -78,10 +78,11 @@ def first_requests(requests: DataFrame, profile_index: DataFrame, within_days: i
 
 def learn(examples: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Examples with equal traits are counted first, so iterations read few rows."""
-    counted = pin(examples.groupBy("traits", _label().alias("label")).agg(F.count("*").alias("n")))
+    counted = examples.groupBy("traits", _label().alias("label")).agg(F.count("*").alias("n"))
+    # Laplace's rule: one count for each outcome, so that a short history gives cautious scores.
+    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
+    counted = pin(counted.union(prior))
     n_examples = counted.agg(F.sum("n")).first()[0]
-    if not n_examples:
-        raise ValueError("no identifier was queued early enough to learn from")
     regression = LogisticRegression(
         weightCol="n",
         family="binomial",

@@ -13,11 +13,11 @@ matches that lead to the same profile. It depends on the rule, and on whether th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.functions.text import without_character
+from reknock.functions.text import shortened_forms
 from reknock.functions.times import parse_day
 from reknock.operators.rows import stack
 from reknock.operators.skew import distinct_keys, lookup
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 _NAMES = ("first_name", "last_name")
@@ -187,10 +187,8 @@ def _match_keys(seeking: bool) -> Column:
         return F.struct(number.alias("rule"), hashed.alias("key"), F.lit(held).alias("held"))
 
     def slip_keys(name: str) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.length(name)),
-            lambda at: key(f"slip in {name}", without_character(F.col(name), at), _others(name)),
-        )
+        forms = shortened_forms(F.col(name))
+        return F.transform(forms, lambda form: key(f"slip in {name}", form, _others(name)))
 
     def gap_keys(name: str) -> Column:
         lacking = F.col(name).isNull()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reknock.functions.times import floor_div
 from reknock.operators.running import running_sum
 from reknock.operators.skew import lookup
-from reknock.session import pin
+from reknock.sources.scratch import pin
 
 
 def exact_medians(rows: DataFrame, group: str, value: str, bin_width: int) -> DataFrame:

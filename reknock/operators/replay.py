@@ -17,10 +17,10 @@ from reknock.functions.states import has_key, is_exhausted, is_retryable
 from reknock.operators.dead_letters import to_dead_letters
 from reknock.operators.messages import build_messages
 from reknock.operators.resolve import resolution
-from reknock.operators.rows import newly_queued, update_where
+from reknock.operators.rows import as_requests, update_where
 from reknock.operators.skew import lookup
 from reknock.policy import KEY, Policy
-from reknock.session import pin
+from reknock.sources.scratch import pin
 
 RUN_NO = "_run_no"
 
@@ -81,10 +81,8 @@ class Replay:
 
     def _queue(self, requests: DataFrame, request_feed: DataFrame) -> DataFrame:
         """All requests that some run sees, with ``_joins``, the first run that does."""
-        received_at = F.col("received_at")
-        arrivals = request_feed.withColumns(newly_queued(received_at))
-        shared = [name for name in arrivals.columns if name in requests.columns]
-        arrivals = arrivals.select(*shared, self._first_run_from(received_at).alias("_joins"))
+        joins = self._first_run_from(F.col("updated_at"))
+        arrivals = as_requests(request_feed).withColumn("_joins", joins)
         return requests.withColumn("_joins", F.lit(0)).unionByName(
             arrivals.where(F.col("_joins") < self._n_runs), allowMissingColumns=True
         )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.policy import PENDING
+from reknock.schemas import REQUEST_CONTENT
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -33,3 +34,9 @@ def newly_queued(at: Column) -> dict[str, Column]:
         "retry_count": F.lit(0).cast("long"),
         "updated_at": at,
     }
+
+
+def as_requests(arrivals: DataFrame) -> DataFrame:
+    """Rows of the request feed as new requests, last updated when they were received."""
+    state = [value.alias(name) for name, value in newly_queued(F.col("received_at")).items()]
+    return arrivals.select(*REQUEST_CONTENT, "created_at", *state)

@@ -59,11 +59,10 @@ def dead_letter_json_round_trip(spark: SparkSession, data_dir: str, **settings)
 
 def load_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export by the declared dead-letter schema. A line that does not fit fails the read."""
-    lines = spark.read.schema("value string, export_month string").text(path)
-    return lines.select(
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.inline(F.array(F.from_json("value", DEAD_LETTERS, {"mode": "FAILFAST"}))),
         F.get_json_object("value", "$.created_at").alias("created_text"),
-        "export_month",
+        F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1).alias("export_month"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import is_pending, key_fault
-from reknock.operators.rows import newly_queued, stack, update_where
+from reknock.operators.rows import as_requests, stack, update_where
 from reknock.operators.skew import distinct_keys, lookup
 from reknock.policy import KEY
 from reknock.schemas import REQUEST_CONTENT
@@ -39,13 +39,8 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
         lookup(requests, latest, KEY), is_pending() & arrival.isNotNull(), correction
     ).drop("_arrival")
 
-    added = (
-        latest.join(distinct_keys(requests, KEY), list(KEY), "left_anti")
-        .select("_arrival.*")
-        .withColumns(newly_queued(F.col("received_at")))
-    )
-    added = added.select([name for name in added.columns if name in requests.columns])
-    return corrected.unionByName(added, allowMissingColumns=True)
+    added = latest.join(distinct_keys(requests, KEY), list(KEY), "left_anti").select("_arrival.*")
+    return corrected.unionByName(as_requests(added), allowMissingColumns=True)
 
 
 def merge_index_feed(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

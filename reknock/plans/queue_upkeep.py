@@ -10,7 +10,7 @@ from reknock.functions.times import instant, month_folder, shift_hours, zoned_is
 from reknock.operators.rows import stack, update_where
 from reknock.operators.skew import absent_from, lookup
 from reknock.policy import FAILED, KEY, Policy
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 

@@ -14,7 +14,7 @@ from reknock.functions.json_fields import has_field, holds_null, string_field, w
 from reknock.functions.payloads import COMMON_PATHS, FORCED_PATHS, IDENTIFIER_PATH, MISSING_ID
 from reknock.functions.times import parse_iso
 from reknock.policy import CREATE, FORCE_CREATE
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 

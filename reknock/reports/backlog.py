@@ -12,7 +12,7 @@ from reknock.operators.medians import exact_medians
 from reknock.operators.resolve import flag_profiles, is_resolved, unresolved
 from reknock.operators.skew import flag_present
 from reknock.policy import FAILED, KEY
-from reknock.session import pin
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 _BACKLOG_LEVELS = ("iden_type", "iden_subtype", "retry_count")

@@ -1,10 +1,10 @@
-"""Session settings, and the shared folder in which lineage is cut."""
+"""Session settings, and the folder that all executors share."""
 
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "reknock") -> SparkSession:
@@ -33,15 +33,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

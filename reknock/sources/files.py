@@ -81,6 +81,10 @@ class Location:
         finally:
             self._file_system().delete(staging._hadoop_path(), True)
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application has just made removed when it ends."""
+        self._file_system().deleteOnExit(self._hadoop_path())
+
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from reknock.functions.times import clock_label
 from reknock.policy import DEFAULT_CLOCK, DEFAULT_POLICY, KEY, Policy
 from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS, check_schema
-from reknock.session import shared_folder
+from reknock.sources.scratch import new_folder
 from reknock.sources.files import Location
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
@@ -52,7 +51,7 @@ class Workspace:
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        self.work_dir = self.work_dir or f"{shared_folder(self.spark)}/reknock/{uuid.uuid4().hex}"
+        self.work_dir = self.work_dir or new_folder(self.spark, "work").path
         self.run_id = self.run_id or clock_label(self.clock)
 
     @cached_property

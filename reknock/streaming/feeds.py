@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reknock.functions.states import key_fault
 from reknock.operators.resolve import HAS_PROFILE, flag_profiles, resolution
-from reknock.operators.rows import newly_queued, stack
+from reknock.operators.rows import as_requests, stack
 from reknock.operators.skew import lookup
 from reknock.policy import KEY
 from reknock.schemas import LOGS
@@ -34,8 +34,7 @@ def stream_route_new_requests(spark: SparkSession, data_dir: str, **settings) ->
         decided = routed.find(label).read()
         invalid = decided.where(route == "invalid").withColumn("reason", key_fault())
         space.table("quarantine/arrivals").append(invalid.drop("route"), label)
-        new = decided.where(route == "new").withColumns(newly_queued(F.col("received_at")))
-        space.queue.append(new.drop("arrival_id", "received_at", "route"), label)
+        space.queue.append(as_requests(decided.where(route == "new")), label)
 
     run_stream(space, "route_requests", space.stream("request_feed"), on_batch)
     return routed.read_or_empty().select("arrival_id", *KEY, "route")
