@@ -60,9 +60,8 @@ def identifier_type_mismatches(spark: SparkSession, data_dir: str, **settings) -
     typed = ["iden_no", "iden_type"]
     requests = space.read("requests").where(has_key() & F.col("iden_type").isNotNull())
     known = distinct_keys(space.read("profile_index"), typed)
-    unconfirmed = (
-        requests.groupBy(typed).agg(F.count("*").alias("n_requests")).join(known, typed, "left_anti")
-    )
+    asked_for = requests.groupBy(typed).agg(F.count("*").alias("n_requests"))
+    unconfirmed = asked_for.join(known, typed, "left_anti")
     index_types = known.withColumnRenamed("iden_type", "index_type")
     return lookup(unconfirmed, index_types, ["iden_no"], "inner", origin=requests).select(
         "iden_no", F.col("iden_type").alias("request_type"), "index_type", "n_requests"

@@ -11,7 +11,7 @@ from reknock.functions.states import has_key
 from reknock.functions.times import instant, local_day
 from reknock.operators.rows import stack
 from reknock.operators.running import running_sum
-from reknock.operators.skew import distinct_keys, lookup
+from reknock.operators.skew import distinct_keys, lookup, spread
 from reknock.policy import KEY
 from reknock.sources.workspace import Workspace
 
@@ -63,14 +63,15 @@ def delivery_topic_audit(
         distinct_keys(sends, ["message_id"]), "message_id", "left_anti"
     )
     return (
-        faulty_deliveries(sends, topic, kept_since)
+        check_deliveries(sends, topic, kept_since)
+        .where(F.col("finding").isNotNull())
         .select("attempt_id", "message_id", "finding")
         .unionByName(unlogged.withColumn("finding", F.lit("unlogged")), allowMissingColumns=True)
     )
 
 
-def faulty_deliveries(sends: DataFrame, topic: DataFrame, kept_since: datetime) -> DataFrame:
-    """Those delivered ``sends`` that did not reach subscribers as logged, with a ``finding``."""
+def check_deliveries(sends: DataFrame, topic: DataFrame, kept_since: datetime) -> DataFrame:
+    """Add ``finding`` to delivered ``sends``: null if subscribers got them as they were logged."""
     received = _with_subjects(topic).select("message_id", "readable", "subject").distinct()
     logged = F.struct("iden_no", id_text(F.col("event_id")).alias("event_id"))
     readable = F.col("readable")
@@ -79,12 +80,8 @@ def faulty_deliveries(sends: DataFrame, topic: DataFrame, kept_since: datetime)
         .when(~readable, "unreadable")
         .when(F.col("subject") != logged, "wrong_payload")
     )
-    return (
-        lookup(sends, received, ["message_id"])
-        .withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
-        .drop("readable", "subject")
-    )
+    checked = lookup(sends, received, ["message_id"])
+    return checked.select(*sends.columns, finding.alias("finding"))
 
 
 def repeated_publishes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -153,5 +150,6 @@ def _with_subjects(topic: DataFrame) -> DataFrame:
         string_field(message, IDENTIFIER_PATH).alias("iden_no"),
         string_field(message, "event_id").alias("event_id"),
     )
-    parsed = with_json_object(topic, "payload", "message")
-    return parsed.withColumns({"readable": message.isNotNull(), "subject": subject})
+    # The generator keeps later filters from reading the fields a second time.
+    fields = F.inline(F.array(F.struct(message.isNotNull(), subject))).alias("readable", "subject")
+    return with_json_object(spread(topic), "payload", "message").select(*topic.columns, fields)

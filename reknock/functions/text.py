@@ -19,9 +19,14 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z turned into a-z, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def fold_detail(text: Column) -> Column:
     """A personal detail without outer spaces or capital A-Z, or null if nothing is left."""
-    return F.when(~is_blank(text), F.translate(F.trim(text), ascii_uppercase, ascii_lowercase))
+    return F.when(~is_blank(text), lower_ascii(F.trim(text)))
 
 
 def normal_identifier(identifier: Column) -> Column:

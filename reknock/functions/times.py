@@ -18,9 +18,9 @@ DAY = 24 * HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # ISO 8601 layouts in ASCII digits, from year 1 on.
-_ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-_ISO_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})"
+_ISO_DAY = r"(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+_ISO_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+_ISO_OFFSET = r"(Z|[+-][01]\d:[0-5]\d)"
 
 
 def to_micros(clock: datetime) -> int:
@@ -98,9 +98,13 @@ def zoned_iso(at: Column, offset_hours: int) -> Column:
 def parse_iso(text: Column) -> Column:
     """The instant named by ISO 8601 text with an offset. Any other text gives null."""
     well_formed = text.rlike(rf"\A{_ISO_DAY}T{_ISO_TIME}{_ISO_OFFSET}\z")
-    return F.when(well_formed, text.try_cast("timestamp"))
+    is_real_day = parse_day(F.substring_index(text, "T", 1)).isNotNull()
+    return F.when(well_formed & is_real_day, text.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:
     """The real calendar day written exactly as ``yyyy-MM-dd``. Any other text gives null."""
-    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))
+    # A cast that fails costs Spark an exception, so 30 February is ruled out before it is tried.
+    month_start = F.concat(F.substring(text, 1, 8), F.lit("01")).try_cast("date")
+    is_in_month = text <= F.last_day(month_start).cast("string")
+    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), F.when(is_in_month, text.try_cast("date")))

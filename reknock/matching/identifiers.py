@@ -15,7 +15,12 @@ def normalized_identifier_matches(spark: SparkSession, data_dir: str, **settings
     Spelling here is spaces, tabs, hyphens, the case of A-Z, and Thai or ASCII digits.
     """
     space = Workspace(spark, data_dir, **settings)
-    pending, indexed = _pending(space), _indexed(space)
+    return same_normal_form(space.read("requests"), space.read("profile_index"))
+
+
+def same_normal_form(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
+    """All pairs of a waiting ``iden_no`` and an ``index_iden_no`` with one ``normal_form``."""
+    pending, indexed = _pending(requests), _indexed(profile_index)
 
     def with_form(identifiers: DataFrame) -> DataFrame:
         form = normal_identifier(F.col("iden_no"))
@@ -39,33 +44,35 @@ def one_edit_identifier_matches(spark: SparkSession, data_dir: str, **settings)
     a form is shared only by texts that are nearly the same.
     """
     space = Workspace(spark, data_dir, **settings)
-    indexed = _indexed(space)
-    waiting = _waiting(_pending(space), indexed)
+    indexed = _indexed(space.read("profile_index"))
+    waiting = _waiting(_pending(space.read("requests")), indexed)
 
     # Only hashes go through the large join. The texts join its few results, to be checked.
-    near = _shortened_forms(waiting, "typed").join(_shortened_forms(indexed, "stored"), "form")
+    typed = waiting.withColumn("typed", F.xxhash64("iden_no"))
+    stored = indexed.withColumn("stored", F.xxhash64("iden_no"))
     return (
-        near.join(waiting.withColumn("typed", F.xxhash64("iden_no")), "typed")
-        .join(indexed.select("iden_no", F.xxhash64("iden_no")).toDF("index_iden_no", "stored"), "stored")
+        _forms(typed, "typed")
+        .join(_forms(stored, "stored"), "form")
+        .join(typed, "typed")
+        .join(stored.withColumnRenamed("iden_no", "index_iden_no"), "stored")
         .where(F.levenshtein("iden_no", "index_iden_no", 1) == 1)
         .select("iden_no", "index_iden_no", "n_requests")
         .distinct()
     )
 
 
-def _shortened_forms(identifiers: DataFrame, name: str) -> DataFrame:
-    """The hashes of each identifier, as ``name``, and of every ``form`` that it has."""
-    forms = shortened_forms(F.col("iden_no"))
-    # The forms outnumber the identifiers, which Spark's size estimate overlooks.
-    return identifiers.select(F.xxhash64("iden_no").alias(name), F.explode(forms).alias("form")).hint("merge")
+def _forms(identifiers: DataFrame, hash_column: str) -> DataFrame:
+    forms = F.explode(shortened_forms(F.col("iden_no"))).alias("form")
+    # Spark's size estimate overlooks how many forms a text has, and must not lead to a broadcast.
+    return identifiers.select(hash_column, forms).hint("merge")
 
 
-def _pending(space: Workspace) -> DataFrame:
-    return space.read("requests").where(is_pending() & is_filled(F.col("iden_no"))).select("iden_no")
+def _pending(requests: DataFrame) -> DataFrame:
+    return requests.where(is_pending() & is_filled(F.col("iden_no"))).select("iden_no")
 
 
-def _indexed(space: Workspace) -> DataFrame:
-    return space.read("profile_index").select("iden_no").where(is_filled(F.col("iden_no"))).distinct()
+def _indexed(profile_index: DataFrame) -> DataFrame:
+    return profile_index.where(is_filled(F.col("iden_no"))).select("iden_no").distinct()
 
 
 def _waiting(pending: DataFrame, indexed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.functions.text import fold_detail
+from reknock.functions.text import is_blank, lower_ascii
 from reknock.functions.times import instant, local_day, parse_day, shift_hours
 from reknock.operators.resolve import profile_times
 from reknock.sources.scratch import pin
@@ -21,6 +21,17 @@ log = logging.getLogger(__name__)
 # By default, identifiers first queued before this teach the model and later ones are scored.
 LEARN_UNTIL = datetime(2023, 10, 1, tzinfo=UTC)
 
+# What the model may see. A request's status, counter and update time would tell it the future.
+_KNOWN_WHEN_QUEUED = (
+    "iden_type",
+    "iden_subtype",
+    "event_name",
+    "force_create",
+    "first_name",
+    "last_name",
+    "birth_date",
+)
+
 # Traits are hashed, so the model keeps its size however many odd types the queue holds.
 _N_FEATURES = 2**12
 
@@ -43,10 +54,10 @@ def predict_profile_creation(
     """
     space = Workspace(spark, data_dir, **settings)
     today = space.clock.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
-    decided = F.col("queued_at") < instant(today - timedelta(days=within_days))
-    examples = first_requests(space.read("requests"), space.read("profile_index"), within_days)
-    examples = pin(examples.where(decided))
-    is_past = F.col("queued_at") < instant(learn_until)
+    decided = F.col("created_at") < instant(today - timedelta(days=within_days))
+    requests = space.read("requests").where(decided)
+    examples = pin(first_requests(requests, space.read("profile_index"), within_days))
+    is_past = F.col("created_at") < instant(learn_until)
 
     model_folder = space.folder(f"models/profile_creation/{space.run_id}")
     if not model_folder.exists():
@@ -64,15 +75,20 @@ def predict_profile_creation(
 
 
 def first_requests(requests: DataFrame, profile_index: DataFrame, within_days: int) -> DataFrame:
-    """Each identifier's ``queued_at``, the ``traits`` of its first request, and ``got_profile``."""
-    in_time = F.col("profile_at") <= shift_hours(F.col("first.queued_at"), 24 * within_days)
-    first = F.min(F.struct(F.col("created_at").alias("queued_at"), _traits().alias("traits")))
+    """Each identifier's first ``created_at``, that request's ``traits``, and ``got_profile``."""
+    in_time = F.col("profile_at") <= shift_hours(F.col("created_at"), 24 * within_days)
     return (
         requests.where(F.col("iden_no").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("iden_no")
-        .agg(first.alias("first"))
+        .agg(F.min(F.struct("created_at", *_KNOWN_WHEN_QUEUED)).alias("first"))
+        .select("iden_no", "first.*")
         .join(profile_times(profile_index), "iden_no", "left")
-        .select("iden_no", "first.*", in_time.eqNullSafe(True).alias("got_profile"))
+        .select(
+            "iden_no",
+            "created_at",
+            _traits().alias("traits"),
+            in_time.eqNullSafe(True).alias("got_profile"),
+        )
     )
 
 
@@ -88,7 +104,7 @@ def learn(examples: DataFrame) -> LogisticRegressionModel:
         family="binomial",
         regParam=_PRIOR_STRENGTH / n_examples,
         standardization=False,
-        tol=1e-4,
+        maxIter=25,
     )
     return regression.fit(_with_features(counted))
 
@@ -106,15 +122,15 @@ def area_under_roc(scores: DataFrame) -> float:
 
 
 def _traits() -> Column:
-    """What a request shows when it is queued. Status, counter and update time tell the future."""
+    """A request as a few tokens. Its personal details matter only if its message carries them."""
     identifier, forced = F.col("iden_no"), F.col("force_create")
-    kind = F.upper("iden_type")
-    has_names = fold_detail(F.col("first_name")).isNotNull() & fold_detail(F.col("last_name")).isNotNull()
+    kind = lower_ascii(F.col("iden_type"))
+    has_names = (~is_blank(F.col("first_name")) & ~is_blank(F.col("last_name"))).eqNullSafe(True)
     was_born = parse_day(F.col("birth_date")) <= local_day(F.col("created_at"), 0)
     traits = {
         "type": [kind],
-        "subtype": [kind, F.upper("iden_subtype")],
-        "event": [F.lower("event_name")],
+        "subtype": [kind, lower_ascii(F.col("iden_subtype"))],
+        "event": [lower_ascii(F.col("event_name"))],
         "forced": [forced],
         "names": [forced, has_names],
         "birth_date": [forced, was_born.eqNullSafe(True)],

@@ -5,18 +5,19 @@ a few match keys, such that two people share a key exactly if their first name,
 birth date agree in a certain way, the key's *rule*: in all three, or in two with a slip or a gap
 in the third. Known people are aggregated per key, so a lookup finds one row however common it is.
 
-How far a shared key can be trusted is learned from the known people, as the share of their own
-matches that lead to the same profile. It depends on the rule, and on whether the key is
-*contested* by several holders. All holders of a key thus score alike, and any one can be named.
+How far a shared key can be trusted is learned from the known people, by how often their own
+matches lead to the same profile. It depends on the rule, and on whether the match is *doubtful*:
+the key has several holders, or an identifier's requests mix the details of several people. All
+holders of a key thus score alike, and any one of them can be named.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reknock.functions.text import shortened_forms
+from reknock.functions.text import lower_ascii, shortened_forms
 from reknock.functions.times import parse_day
 from reknock.operators.rows import stack
-from reknock.operators.skew import distinct_keys, lookup
+from reknock.operators.skew import distinct_keys, lookup, spread
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -24,11 +25,7 @@ _NAMES = ("first_name", "last_name")
 _DETAILS = (*_NAMES, "birth_date")
 
 # The rules, closest agreement first.
-_RULES = [
-    "same",
-    *(f"slip in {name}" for name in _NAMES),
-    *(f"gap in {name}" for name in _DETAILS),
-]
+_RULES = ["same", *(f"{fault} in {name}" for fault in ("slip", "gap") for name in _DETAILS)]
 
 # An identifier whose usual details cover less of its requests is a placeholder, not a person.
 _MIN_USUAL_SHARE = 0.2
@@ -61,19 +58,23 @@ def link_same_person(
 def describe_people(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
     """One row per identifier of a person: its usual details, ``known`` and its ``profile_id``.
 
-    ``profile_id`` is null unless the index gives the identifier exactly one.
+    ``profile_id`` is null unless the index gives the identifier exactly one. ``mixed`` tells that
+    its requests differ in more than one detail, which is more than a slip.
     """
     details = [_plain_name(F.col(name)).alias(name) for name in _NAMES]
     details.append(_birth_day(F.col("birth_date")).alias("birth_date"))
     n_given = sum(F.col(name).isNotNull().cast("int") for name in _DETAILS)
+    n_varying = sum((F.min(name) < F.max(name)).eqNullSafe(True).cast("int") for name in _DETAILS)
     profiles = profile_index.groupBy("iden_no").agg(_only_profile(), F.lit(True).alias("known"))
     return (
-        requests.where(F.col("iden_no").isNotNull())
+        spread(requests)
+        .where(F.col("iden_no").isNotNull())
         .groupBy("iden_no", *details)
         .agg(F.count("*").alias("n"))
         .groupBy("iden_no")
         .agg(
-            F.max(F.struct(n_given, "n", *_DETAILS)).alias("usual"),
+            F.max(F.struct("n", n_given, *_DETAILS)).alias("usual"),
+            (n_varying > 1).alias("mixed"),
             (F.max("n") / F.sum("n")).alias("usual_share"),
         )
         .where(F.col("usual_share") >= _MIN_USUAL_SHARE)
@@ -82,6 +83,7 @@ def describe_people(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
             F.xxhash64("iden_no").alias("person"),
             "iden_no",
             *[f"usual.{name}" for name in _DETAILS],
+            "mixed",
             F.col("known").isNotNull().alias("known"),
             "profile_id",
         )
@@ -89,41 +91,59 @@ def describe_people(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
 
 
 def find_matches(people: DataFrame) -> DataFrame:
-    """Match each person with another, known one per shared key, and keep each pair's closest rule."""
+    """Match each person with one other, known one per shared key, under their closest rule."""
+    keys = pin(_match_keys(_near_misses(people)))
+    person = F.col("person")
     holders = (
-        people.where("known")
-        .select("person", F.inline(_match_keys(seeking=False)))
+        keys.where("holds")
         .groupBy("key")
-        .agg(F.min("person").alias("one"), F.max("person").alias("another"), F.count("*").alias("n"))
+        .agg(F.min(person).alias("one"), F.max(person).alias("another"), F.count("*").alias("n"))
     )
-    sought = people.select("person", "known", F.inline(_match_keys(seeking=True)))
-    person = F.col("person")
     match = F.when(F.col("one") != person, F.col("one")).otherwise(F.col("another"))
-    n_others = F.col("n") - (F.col("known") & F.col("held")).cast("int")
+    n_others = F.col("n") - F.col("holds").cast("int")
     pairs = (
-        lookup(sought, holders, ["key"], "inner")
+        lookup(keys.where("seeks"), holders, ["key"], "inner")
         .where(n_others > 0)
         .groupBy(person, match.alias("match"))
-        .agg(F.min("rule").alias("rule"), F.min_by(n_others > 1, "rule").alias("contested"))
+        .agg(F.min(F.struct("rule", (n_others > 1).alias("contested"))).alias("closest"))
+    )
+    matched = people.where("known").select(
+        person.alias("match"),
+        F.col("iden_no").alias("known_iden_no"),
+        F.col("profile_id").alias("known_profile_id"),
+        F.col("mixed").alias("known_mixed"),
     )
-    identities = people.select("person", "iden_no", "profile_id")
-    matched = identities.toDF("match", "known_iden_no", "known_profile_id")
     return (
         lookup(pin(pairs), matched, ["match"], "inner")
-        .join(people.drop(*_DETAILS), "person")
-        .withColumn("rule", F.get(F.lit(_RULES), "rule"))
-        .drop("person", "match")
+        .join(people, "person")
+        .select(
+            "iden_no",
+            "known",
+            "profile_id",
+            "known_iden_no",
+            "known_profile_id",
+            F.get(F.lit(_RULES), "closest.rule").alias("rule"),
+            (F.col("closest.contested") | F.col("mixed") | F.col("known_mixed")).alias("doubtful"),
+        )
     )
 
 
 def learn(matches: DataFrame) -> DataFrame:
-    """The model: the smoothed share of known people's matches that were right, by kind of match."""
-    is_right = F.col("profile_id") == F.col("known_profile_id")
+    """The model: a ``score`` per rule and doubt, from the matches among known people.
+
+    One person may have two profiles, so not even sure matches all lead to the same one. Rates are
+    therefore taken relative to that of the surest kind (Elkan and Noto, "Learning classifiers from
+    only positive and unlabeled data", KDD 2008).
+    """
+    agrees = F.col("profile_id") == F.col("known_profile_id")
+    rate = (F.col("n_agreeing") + 1) / (F.col("n_matches") + 2)
+    is_surest = (F.col("rule") == "same") & ~F.col("doubtful")
+    surest_rate = F.max(F.when(is_surest, rate)).over(Window.partitionBy())
     return (
-        matches.where(is_right.isNotNull())
-        .groupBy("rule", "contested")
-        .agg(F.count("*").alias("n_matches"), F.count_if(is_right).alias("n_right"))
-        .withColumn("score", (F.col("n_right") + 1) / (F.col("n_matches") + 2))
+        matches.where(agrees.isNotNull())
+        .groupBy("rule", "doubtful")
+        .agg(F.count("*").alias("n_matches"), F.count_if(agrees).alias("n_agreeing"))
+        .withColumn("score", F.least(rate / F.coalesce(surest_rate, F.lit(1)), F.lit(1)))
     )
 
 
@@ -133,7 +153,7 @@ def link(matches: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
     trusted = F.broadcast(model.where(F.col("score") >= min_score))
     return (
         matches.where(~F.col("known"))
-        .join(trusted, ["rule", "contested"])
+        .join(trusted, ["rule", "doubtful"])
         .groupBy("iden_no")
         .agg(F.max(F.struct("score", "known_iden_no")).alias("best"))
         .select("iden_no", "best.known_iden_no", "best.score")
@@ -173,39 +193,53 @@ def grade(
     )
 
 
-def _match_keys(seeking: bool) -> Column:
-    """A person's keys, each with its ``rule`` and whether a known person ``held`` it too.
+def _near_misses(people: DataFrame) -> DataFrame:
+    """A row per person and ``detail`` whose other two details, the ``block``, someone shares.
 
-    Slips match if the names are equal with at most one character dropped from each. A gap matches
-    if either side lacks the detail. So everyone holds the key for "whatever the detail", which
-    those who lack it seek, and they hold the key for "lacking", which all others seek.
+    Every rule needs two equal details, so most people drop out here, before any key is made.
     """
 
-    def key(rule: str, variant: Column, equal: list[str], held: Column | bool = True) -> Column:
-        hashed = F.xxhash64(F.lit(rule), variant, *equal)
-        number = F.lit(_RULES.index(rule))
-        return F.struct(number.alias("rule"), hashed.alias("key"), F.lit(held).alias("held"))
+    def view(detail: str) -> Column:
+        one, other = (F.col(name) for name in _DETAILS if name != detail)
+        block = F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(F.lit(detail), one, other))
+        value = F.col(detail).cast("string")
+        return F.struct(F.lit(detail).alias("detail"), value.alias("value"), block.alias("block"))
 
-    def slip_keys(name: str) -> Column:
-        forms = shortened_forms(F.col(name))
-        return F.transform(forms, lambda form: key(f"slip in {name}", form, _others(name)))
+    views = people.select("person", "known", F.inline(F.array(*map(view, _DETAILS))))
+    views = views.where(F.col("block").isNotNull())
+    shared = views.groupBy("block").agg(((F.count("*") > 1) & F.some("known")).alias("shared"))
+    return pin(lookup(views, pin(shared.where("shared")), ["block"], "left_semi"))
 
-    def gap_keys(name: str) -> Column:
-        lacking = F.col(name).isNull()
-        asks_for_lack = [~lacking] if seeking else [F.lit(False), lacking]
-        return F.array(*[key(f"gap in {name}", ask, _others(name), lacking) for ask in asks_for_lack])
 
-    def given(names: list[str], keys: Column) -> Column:
-        missing = F.array(*[F.col(name).isNull() for name in names])
-        return F.when(F.array_contains(missing, True), F.array()).otherwise(keys)
-
-    whole = F.concat(F.array(key("same", F.lit(0), list(_DETAILS))), *map(slip_keys, _NAMES))
-    gaps = [given(_others(name), gap_keys(name)) for name in _DETAILS]
-    return F.array_distinct(F.concat(given(list(_DETAILS), whole), *gaps))
+def _match_keys(near_misses: DataFrame) -> DataFrame:
+    """Each person's keys with their ``rule``, and whether the person ``holds`` or ``seeks`` them.
 
+    A gap matches if either side lacks the detail. So everyone holds a key for "whatever the
+    value", which those without one seek, and these hold a key for "no value", which the rest seek.
+    """
+    value, always = F.col("value"), F.lit(True)
+    given = value.isNotNull()
+    slip, gap = (F.concat(F.lit(f"{fault} in "), "detail") for fault in ("slip", "gap"))
+
+    def keys(rule: Column, variant: Column, holds: Column, seeks: Column) -> DataFrame:
+        return (
+            near_misses.where(holds | seeks)
+            .withColumn("variant", variant)
+            .select(
+                "person",
+                F.xxhash64("block", rule, "variant").alias("key"),
+                (F.array_position(F.lit(_RULES), rule) - 1).cast("int").alias("rule"),
+                (F.col("known") & holds).alias("holds"),
+                seeks.alias("seeks"),
+            )
+        )
 
-def _others(detail: str) -> list[str]:
-    return [name for name in _DETAILS if name != detail]
+    return (
+        keys(F.lit("same"), value, holds=given, seeks=given)
+        .union(keys(slip, F.explode(shortened_forms(value)), holds=given, seeks=given))
+        .union(keys(gap, F.lit("whatever the value"), holds=always, seeks=~given))
+        .union(keys(gap, F.lit("no value"), holds=~given, seeks=given))
+    )
 
 
 def _only_profile() -> Column:
@@ -215,7 +249,7 @@ def _only_profile() -> Column:
 
 def _plain_name(name: Column) -> Column:
     """A name's letters in lower case, without a nickname in quotes or after a comma, or null."""
-    letters = F.lower(F.regexp_replace(name, r'(?s),.*|"[^"]*"|[^\p{L}\p{M}]', ""))
+    letters = lower_ascii(F.regexp_replace(name, r'(?s),.*|"[^"]*"|[^\p{L}\p{M}]', ""))
     return F.nullif(letters, F.lit(""))
 
 

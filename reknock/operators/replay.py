@@ -5,7 +5,12 @@ life follows from its counter: it is retried by each run until it is resolved or
 limit. So a backfill needs the same few joins for a hundred runs as for one, where making the runs
 one by one would rewrite the queue each time.
 
-Runs are numbered from 0. The number of runs stands for "after the last run".
+Runs are numbered from 0, and the number of runs stands for "never". A life is four such numbers:
+
+    _joins          the first run that sees the request
+    _retried_until  the first run from then on that does not retry it
+    _due_until      the first that does not select it; runs between these two find it exhausted
+    _resolves       the first run that resolves it
 """
 
 from collections.abc import Sequence
@@ -44,11 +49,11 @@ class Replay:
         self._clocks = F.lit(list(clocks)).cast("array<bigint>")
         self._n_runs = F.lit(len(clocks))
         self._policy = policy
-        lives = pin(self._trace(self._queue(requests, request_feed), profile_index, index_feed))
+        queue, links = self._queue(requests, request_feed), self._links(profile_index, index_feed)
+        self._lives = pin(self._trace(queue, links))
         runs_out = F.col("_retried_until") < F.col("_due_until")
-        self._lives = lives
-        self._in_budget = lives.where(~runs_out)
-        self._exhausted = self._mark_recorded(lives.where(runs_out), dead_letters)
+        self._in_budget = self._lives.where(~runs_out)
+        self._exhausted = self._mark_recorded(self._lives.where(runs_out), dead_letters)
 
     def messages(self) -> DataFrame:
         """Every run's outbox messages, with the run's number in ``RUN_NO``."""
@@ -68,7 +73,10 @@ class Replay:
         rows = self._in_budget.unionByName(self._exhausted, allowMissingColumns=True)
         until, resolves = F.col("_retried_until"), F.col("_resolves")
         n_retries = until - F.col("_joins")
-        retried = {"retry_count": F.col("retry_count") + n_retries, "updated_at": self._clock(until - 1)}
+        retried = {
+            "retry_count": F.col("retry_count") + n_retries,
+            "updated_at": self._clock(until - 1),
+        }
         # Every run stamps resolved requests again, so they all end with the last run's clock.
         resolved = resolution(self._clock(self._n_runs - 1), self._policy)
         rows = update_where(rows, n_retries > 0, retried)
@@ -87,12 +95,14 @@ class Replay:
             arrivals.where(F.col("_joins") < self._n_runs), allowMissingColumns=True
         )
 
-    def _trace(self, queue: DataFrame, profile_index: DataFrame, index_feed: DataFrame) -> DataFrame:
-        """Add the first runs that resolve a request, no longer select it and no longer retry it."""
-        links = profile_index.select("iden_no", F.lit(0).alias("run")).union(
-            index_feed.select("iden_no", self._first_run_from(F.col("received_at")))
-        )
-        linked = links.groupBy("iden_no").agg(F.min("run").alias("_resolves"))
+    def _links(self, profile_index: DataFrame, index_feed: DataFrame) -> DataFrame:
+        """Each linked identifier with ``_resolves``, the first run that finds it in the index."""
+        stored = profile_index.select("iden_no", F.lit(0).alias("run"))
+        arriving = index_feed.select("iden_no", self._first_run_from(F.col("received_at")))
+        return stored.union(arriving).groupBy("iden_no").agg(F.min("run").alias("_resolves"))
+
+    def _trace(self, queue: DataFrame, links: DataFrame) -> DataFrame:
+        """Add ``_resolves``, ``_due_until`` and ``_retried_until``."""
         joins, limit = F.col("_joins"), self._policy.max_retries
         profile_run = F.when(F.col("event_id").isNotNull(), F.col("_resolves"))
         is_due = is_retryable(self._policy) | is_exhausted(self._policy)
@@ -100,7 +110,7 @@ class Replay:
         retries_left = (limit - F.greatest("retry_count", limit - self._n_runs)).cast("int")
         retried_until = F.least(joins + retries_left, F.col("_resolves"))
         return (
-            lookup(queue, linked, ["iden_no"])
+            lookup(queue, links, ["iden_no"])
             .withColumn("_resolves", F.greatest(joins, F.coalesce(profile_run, self._n_runs)))
             .withColumn("_due_until", F.when(is_due, F.col("_resolves")).otherwise(joins))
             .withColumn("_retried_until", F.when(is_due, retried_until).otherwise(joins))
@@ -114,7 +124,8 @@ class Replay:
         )
         first_seen = sightings.groupBy(*KEY).agg(F.min("run").alias("_first_seen"))
         is_new = ~has_key() | (F.col("_first_seen") == F.col("_retried_until"))
-        return lookup(exhausted, first_seen, KEY).withColumn("_recorded", is_new).drop("_first_seen")
+        checked = lookup(exhausted, first_seen, KEY)
+        return checked.withColumn("_recorded", is_new).drop("_first_seen")
 
     def _first_run_from(self, at: Column) -> Column:
         return F.size(F.filter(self._clocks, lambda clock: clock < F.unix_micros(at)))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.times import instant, shift_hours
-from reknock.operators.skew import absent_from, flag_present, present_in
 from reknock.operators.rows import update_where
+from reknock.operators.skew import absent_from, flag_present
 from reknock.policy import SUCCESS, Policy
 
 HAS_PROFILE = "_has_profile"
@@ -28,11 +28,6 @@ def is_resolved() -> Column:
     return F.col(HAS_PROFILE) & F.col("event_id").isNotNull()
 
 
-def resolved(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
-    """The requests that a run resolves."""
-    return present_in(requests.where(F.col("event_id").isNotNull()), profile_index, ["iden_no"])
-
-
 def unresolved(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
     """The requests that a run does not resolve."""
     sought = requests.withColumn("_sought", F.when(F.col("event_id").isNotNull(), F.col("iden_no")))

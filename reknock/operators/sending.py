@@ -31,7 +31,7 @@ class Acknowledgement(Protocol):
 
 
 class Topic(Protocol):
-    """A task's connection to a message topic. An ``OSError`` means that the topic is unreachable."""
+    """A task's connection to a message topic. An ``OSError`` means that it is unreachable."""
 
     def publish(self, data: bytes) -> Acknowledgement:
         """Start to send one message."""

@@ -23,11 +23,24 @@ MAX_HOT_KEYS = 1_000
 # How many rows of a key that is just hot the sample is expected to hold.
 _SAMPLED_ROWS = 20
 
+# Below 1 MB a file is not worth a shuffle, and above 128 MB it has several row groups.
+_LONE_FILE_BYTES = range(2**20, 2**27)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Share out a table that is one modest file, ahead of costly work per row.
+
+    Such a file is usually one row group, which a single task would have to work through alone.
+    Any other table splits by itself and is returned as it is, without a shuffle.
+    """
+    is_lone_file = _estimated_bytes(table) in _LONE_FILE_BYTES and len(table.inputFiles()) == 1
+    return table.hint("rebalance") if is_lone_file else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -126,6 +139,10 @@ def flag_present(
     return lookup(rows, found, keys, origin=origin).withColumn(name, F.col(name).isNotNull())
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join that, unlike one by column names, does not move the keys to the front."""
     theirs = {key: f"_table_{key}" for key in keys}

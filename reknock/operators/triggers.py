@@ -24,7 +24,7 @@ def gate(calls: DataFrame, policy: Policy) -> DataFrame:
 
 
 def accepted_calls(calls: DataFrame, policy: Policy) -> DataFrame:
-    """``trigger_id`` and ``clock``, in epoch microseconds, of the calls that start a run, in order."""
+    """``trigger_id`` and ``clock`` (epoch microseconds) of the calls that start runs, in order."""
     return (
         gate(calls, policy)
         .where("accepted")

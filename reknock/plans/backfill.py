@@ -1,13 +1,17 @@
 """Catching up on runs that were never made."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reknock.functions.times import from_micros, instant
 from reknock.operators.replay import RUN_NO, Replay
+from reknock.operators.skew import spread
 from reknock.operators.triggers import accepted_calls, run_id_of
 from reknock.policy import KEY
+from reknock.session import side_by_side
 from reknock.sources.output import write_split
 from reknock.sources.workspace import Workspace
 
@@ -16,50 +20,72 @@ log = logging.getLogger(__name__)
 # The runs' clocks become part of the query plan, so their number needs a bound.
 MAX_RUNS = 10_000
 
+_LABEL_PREFIX = "backfill-"
+
 
 def catch_up_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Make one run per accepted call, with both feeds flowing in between, and return the final queue.
+    """Make a run per accepted call, with both feeds flowing in between, and return the final queue.
 
     Each run gets an outbox of its own and adds its dead letters. The queue is saved last, so a
-    backfill that stopped is finished by starting it again. Per request, ``messages`` counts its
-    sends and ``dead_lettered_at`` is the first run that recorded it.
+    backfill that stopped is finished by starting it again under its run id. A later backfill goes
+    on after the last run of this one. Per request, ``messages`` counts the sends of this backfill
+    and ``dead_lettered_at`` is the first of its runs that recorded it.
     """
     space = Workspace(spark, data_dir, **settings)
-    label = f"backfill-{space.run_id}"
+    label = _LABEL_PREFIX + space.run_id
     if not space.queue.find(label):
         _backfill(space, label)
-    return (
-        space.queue.find(label)
-        .read()
-        .select(
-            *KEY,
-            "profile_status",
-            "retry_count",
-            "updated_at",
-            F.col("_messages").alias("messages"),
-            F.col("_dead_lettered_at").alias("dead_lettered_at"),
-        )
+    saved = space.queue.find(label).read()
+    return saved.select(
+        *KEY,
+        "profile_status",
+        "retry_count",
+        "updated_at",
+        F.col("_messages").alias("messages"),
+        F.col("_dead_lettered_at").alias("dead_lettered_at"),
     )
 
 
 def _backfill(space: Workspace, label: str) -> None:
-    calls = accepted_calls(space.read("run_triggers"), space.policy).take(MAX_RUNS + 1)
-    if len(calls) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
+    since = _last_clock(space)
+
+    def unseen(name: str) -> DataFrame:
+        rows = space.read(name)
+        return rows if since is None else rows.where(rows.received_at > instant(from_micros(since)))
+
+    inputs = {
+        "requests": spread(space.read("requests")),
+        "request_feed": unseen("request_feed"),
+        "profile_index": space.read("profile_index"),
+        "index_feed": space.read("index_feed"),
+    }
     space.dead_letters.create()
-    replay = Replay(
-        [call["clock"] for call in calls],
-        requests=space.read("requests"),
-        request_feed=space.read("request_feed"),
-        profile_index=space.read("profile_index"),
-        index_feed=space.read("index_feed"),
-        dead_letters=space.dead_letters.read(before=label),
-        policy=space.policy,
+    calls = _fix_calls(space, unseen("run_triggers"), label)
+    clocks = [clock for _, clock in calls]
+    stored = space.dead_letters.read(before=label)
+    replay = Replay(clocks, **inputs, dead_letters=stored, policy=space.policy)
+
+    outboxes = [space.outbox.messages(run_id_of(trigger_id)) for trigger_id, _ in calls]
+    side_by_side(
+        space.spark,
+        lambda: write_split(replay.messages(), RUN_NO, dict(enumerate(outboxes))),
+        lambda: space.dead_letters.append(replay.new_dead_letters(), label),
     )
-    space.queue.claim(label)
-    outboxes = [space.outbox.messages(run_id_of(call["trigger_id"])) for call in calls]
-    write_split(replay.messages(), RUN_NO, dict(enumerate(outboxes)))
-    added = space.dead_letters.append(replay.new_dead_letters(), label)
-    sent = {"messages": F.zeroifnull(F.sum("_messages"))}
-    queue = space.queue.replace(replay.final_queue(), label, figures=sent)
-    log.info("%d runs: %d messages, %d new dead letters", len(calls), queue.summary["messages"], added)
+    space.queue.replace(replay.final_queue(), label, last_clock=max(clocks, default=since))
+    log.info("backfilled %d runs", len(calls))
+
+
+def _last_clock(space: Workspace) -> int | None:
+    """The clock of the last run that an earlier backfill made on this queue."""
+    earlier = [c for c in space.queue.changes() if c.label.startswith(_LABEL_PREFIX)]
+    return earlier[-1].output.summary["last_clock"] if earlier else None
+
+
+def _fix_calls(space: Workspace, triggers: DataFrame, label: str) -> list[tuple[int, int]]:
+    """The id and clock of each run to make. A restart keeps them, even if more calls have come."""
+    calls = accepted_calls(triggers, space.policy).take(MAX_RUNS + 1)
+    if len(calls) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
+    saved = space.queue.claim(label) / "calls.json"
+    saved.write_text_once(json.dumps(calls))
+    return [tuple(call) for call in json.loads(saved.read_text())]

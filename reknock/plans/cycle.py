@@ -7,7 +7,7 @@ decisions, even if the index has grown by the time of a restart.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -27,11 +27,12 @@ from reknock.operators.retries import (
     SENT_OUTCOMES,
     advance_queue,
 )
-from reknock.operators.skew import flag_present
-from reknock.operators.triggers import scheduled_call, starts_run
 from reknock.operators.rows import stack
+from reknock.operators.skew import flag_present, spread
+from reknock.operators.triggers import scheduled_call, starts_run
 from reknock.policy import DEFAULT_POLICY, KEY, Policy
 from reknock.schemas import DEAD_LETTERS
+from reknock.session import side_by_side
 from reknock.sources.outbox import Outbox
 from reknock.sources.table import Table, no_rows
 from reknock.sources.workspace import Workspace
@@ -77,11 +78,14 @@ class Run:
         self.clock = clock
         self.policy = policy
         self._label = f"run-{run_id}"
+        self._draft = tables.queue.drafted(self._label)
 
     def finish(self) -> RunReport:
         """Make all writes that are still missing, and report on the run."""
-        for step in self.writes():
-            log.debug("run %s saved its %s", self.run_id, step)
+        if not self._is_finished():
+            self._draft_next_queue()
+            side_by_side(self.tables.queue.spark, *self._writes_from_draft())
+            self._adopt_next_queue()
         outcomes = self.tables.queue.find(self._label).summary
         added = self.tables.dead_letters.find(self._label)
         report = RunReport(
@@ -92,43 +96,13 @@ class Run:
             rejects=outcomes["reject"],
             new_dead_letters=added.summary["n_rows"] if added else 0,
         )
-        log.info(
-            "run %s: %d messages, %d new dead letters",
-            self.run_id,
-            report.messages,
-            report.new_dead_letters,
-        )
+        log.info("%d messages: %s", report.messages, report)
         return report
 
-    def writes(self) -> Iterator[str]:
-        """Make the writes that are still missing one by one, yielding the name of each."""
-        queue, _, dead_letters, outbox = self.tables
-        if queue.find(self._label):
-            return
-        draft = queue.drafted(self._label)
-        if not draft.exists():
-            self._draft_next_queue()
-            yield "draft"
-
-        decided = draft.read()
-        began_at = instant(datetime.fromisoformat(draft.summary["clock"]))
-
-        def having(*outcomes: str) -> DataFrame:
-            return decided.where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
-
-        if not (messages := outbox.messages(self.run_id)).exists():
-            messages.write(build_messages(having(*SENT_OUTCOMES), began_at, self.policy))
-            yield "messages"
-        if not (rejects := outbox.rejects(self.run_id)).exists():
-            rejects.write(having("reject"))
-            yield "rejects"
-        if not dead_letters.find(self._label):
-            dead_letters.create()
-            rows = new_dead_letters(having("exhausted"), dead_letters.read(), began_at, self.policy)
-            if dead_letters.append(rows, self._label):
-                yield "dead letters"
-        queue.adopt(self._label)
-        yield "queue"
+    def step(self) -> bool:
+        """Make only the next missing write, and tell whether there was one."""
+        writes = [self._draft_next_queue, *self._writes_from_draft(), self._adopt_next_queue]
+        return not self._is_finished() and any(write() for write in writes)
 
     def saved_queue(self) -> DataFrame:
         """The queue as the finished run saved it, with the column ``OUTCOME``."""
@@ -142,17 +116,61 @@ class Run:
         added = self.tables.dead_letters.find(self._label)
         return added.read() if added else no_rows(self.tables.queue.spark, DEAD_LETTERS)
 
-    def _draft_next_queue(self) -> None:
+    def _is_finished(self) -> bool:
+        return self.tables.queue.find(self._label) is not None
+
+    def _writes_from_draft(self) -> list[Callable[[], bool]]:
+        """Like all the run's writes, each returns whether it had anything left to do."""
+        return [self._save_messages, self._save_rejects, self._save_dead_letters]
+
+    def _draft_next_queue(self) -> bool:
+        if self._draft.exists():
+            return False
         queue, profile_index, dead_letters, _ = self.tables
         dead_letters.check()
-        decided = advance_queue(queue.read(), profile_index.read(), self.clock, self.policy)
-        # With each file sorted by outcome, the later steps skip the pages that they don't need.
+        decided = advance_queue(spread(queue.read()), profile_index.read(), self.clock, self.policy)
+        # With each file sorted by outcome, the later writes skip the pages that they don't need.
         queue.draft(
             decided.sortWithinPartitions(OUTCOME),
             self._label,
             figures={outcome: F.count_if(F.col(OUTCOME) == outcome) for outcome in OUTCOMES},
             clock=self.clock.isoformat(),
         )
+        return True
+
+    def _save_messages(self) -> bool:
+        messages = self.tables.outbox.messages(self.run_id)
+        if messages.exists():
+            return False
+        messages.write(build_messages(self._having(*SENT_OUTCOMES), self._began_at(), self.policy))
+        return True
+
+    def _save_rejects(self) -> bool:
+        rejects = self.tables.outbox.rejects(self.run_id)
+        if rejects.exists():
+            return False
+        rejects.write(self._having("reject"))
+        return True
+
+    def _save_dead_letters(self) -> bool:
+        table = self.tables.dead_letters
+        if table.find(self._label):
+            return False
+        table.create()
+        exhausted = self._having("exhausted")
+        new = new_dead_letters(exhausted, table.read(), self._began_at(), self.policy)
+        return table.append(new, self._label) > 0
+
+    def _adopt_next_queue(self) -> bool:
+        self.tables.queue.adopt(self._label)
+        return True
+
+    def _having(self, *outcomes: str) -> DataFrame:
+        return self._draft.read().where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
+
+    def _began_at(self) -> Column:
+        """The clock of the draft, which a restart keeps even if it is given another."""
+        return instant(datetime.fromisoformat(self._draft.summary["clock"]))
 
 
 def run_cycle(
@@ -186,13 +204,13 @@ def reconcile_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     run = Run(tables, space.run_id, space.clock, space.policy)
     state = [*KEY, "profile_status", "retry_count", "force_create", "updated_at"]
     queue, outcome = run.saved_queue(), F.col(OUTCOME)
-    exhausted = flag_present(
-        queue.where(outcome == "exhausted"), run.saved_dead_letters(), KEY, "_added"
-    ).select(*state, _exhausted_outcome(has_key() & ~F.col("_added")).alias("outcome"))
-    others = queue.where(outcome != "exhausted").select(
-        *state, F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved").otherwise(outcome).alias("outcome")
+    exhausted = queue.where(outcome == "exhausted")
+    exhausted = flag_present(exhausted, run.saved_dead_letters(), KEY, "_added")
+    recorded = _exhausted_outcome(was_recorded=has_key() & ~F.col("_added"))
+    other = F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved").otherwise(outcome)
+    return exhausted.select(*state, recorded.alias("outcome")).union(
+        queue.where(outcome != "exhausted").select(*state, other)
     )
-    return others.unionByName(exhausted)
 
 
 def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -206,8 +224,8 @@ def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) ->
     def restart() -> Run:
         return Run(RunTables.of(space), space.run_id, space.clock, space.policy)
 
-    while step := next(restart().writes(), None):
-        log.info("stopped run %s after saving its %s", space.run_id, step)
+    while restart().step():
+        log.info("stopped run %s after one more write", space.run_id)
     run = restart()
     run.finish()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reknock.functions.states import has_key, is_successful
 from reknock.functions.times import instant, month_folder, zoned_iso
 from reknock.operators.rows import newly_queued, update_where
-from reknock.operators.skew import absent_from, distinct_keys, flag_present
+from reknock.operators.skew import absent_from, distinct_keys, flag_present, spread
 from reknock.policy import FAILED, KEY
 from reknock.schemas import DEAD_LETTERS, REQUEST_CONTENT
 from reknock.sources.output import Output
@@ -52,13 +52,13 @@ def dead_letter_json_round_trip(spark: SparkSession, data_dir: str, **settings)
         .withColumns({**as_text, "export_month": month_folder(F.col("created_at"), offset)})
     )
     export = space.output("dead_letter_export").write(
-        rows.hint("rebalance", "export_month"), file_format="json", partition_by=["export_month"]
+        rows, file_format="json", partition_by=["export_month"]
     )
     return load_export(spark, export.location.path)
 
 
 def load_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export by the declared dead-letter schema. A line that does not fit fails the read."""
+    """Read an export by the declared dead-letter schema. A line that does not fit is an error."""
     return spark.read.text(path, recursiveFileLookup=True).select(
         F.inline(F.array(F.from_json("value", DEAD_LETTERS, {"mode": "FAILFAST"}))),
         F.get_json_object("value", "$.created_at").alias("created_text"),
@@ -71,7 +71,7 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str, **settings) -> Data
 
     The choice of requests is saved first, then the queue, and the dead letters last. After a stop
     a request may thus be in both tables but never in neither, and a restart under the same run id
-    goes on with the same choice. Returns the saved queue's state with each row's ``redrive_action``.
+    goes on with the same choice. Returns the saved queue's state with ``redrive_action``.
     """
     space = Workspace(spark, data_dir, **settings)
     requests, dead_letters = space.read("requests"), space.read("dead_letters")
@@ -109,7 +109,8 @@ def requeue(requests: DataFrame, chosen: DataFrame, clock: datetime) -> DataFram
     """
     fresh = newly_queued(instant(clock))
     action = F.when(F.col("_chosen") & ~is_successful(), "reset").otherwise("kept")
-    queued = flag_present(requests, chosen, KEY, "_chosen").withColumn("_redrive_action", action)
+    queued = flag_present(spread(requests), chosen, KEY, "_chosen")
+    queued = queued.withColumn("_redrive_action", action)
     queued = update_where(queued, F.col("_redrive_action") == "reset", fresh).drop("_chosen")
     inserted = chosen.join(distinct_keys(requests, KEY), list(KEY), "left_anti").withColumns(
         {**fresh, "created_at": instant(clock), "_redrive_action": F.lit("inserted")}

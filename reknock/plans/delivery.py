@@ -58,7 +58,8 @@ def deliver_with_status(
     fates = deliver(messages, sender).select(
         *KEY, "message_name", "delivered", "error_text", "retry_count"
     )
-    saved = space.output("delivery_log").write(fates, figures={"delivered": F.count_if("delivered")})
+    n_delivered = F.count_if("delivered")
+    saved = space.output("delivery_log").write(fates, figures={"delivered": n_delivered})
     log.info("%(delivered)d of %(n_rows)d messages were delivered", saved.summary)
     return saved.read()
 
@@ -107,31 +108,27 @@ def relay_outbox_to_topic(
     )
 
 
-def relay(outbox: Output, receipts: Table, connect: Callable[[], Topic], limits: RelayLimits) -> None:
+def relay(
+    outbox: Output, receipts: Table, connect: Callable[[], Topic], limits: RelayLimits
+) -> None:
     """Publish those messages of ``outbox`` that ``receipts`` does not show as acknowledged.
 
     Each pass saves its receipts, so neither a later pass nor a restart sends these messages again.
+    A task gives up only after a failed attempt, so a pass without one has left nothing unsent.
     """
-    messages = _with_ids(outbox)
-    earlier = [change.output.summary["acknowledged"] for change in receipts.changes()]
-    n_open = messages.count() - sum(earlier)
-    for attempt in range(limits.passes):
-        if receipts.exists():
-            if n_open == 0:
-                return
-            acknowledged = receipts.read().where(F.col("message_id").isNotNull())
-            unsent = messages.join(acknowledged, "outbox_id", "left_anti")
-        else:
-            unsent = messages
-        if attempt:
-            time.sleep(limits.backoff_seconds * 2 ** (attempt - 1))
-        label = f"pass-{len(earlier) + attempt + 1}"
+    failures = {"n_failed": F.count("error_text")}
+    for pause in [0, *(limits.backoff_seconds * 2**n for n in range(limits.passes - 1))]:
+        time.sleep(pause)
+        acknowledged = receipts.read_or_empty().where(F.col("message_id").isNotNull())
+        unsent = _with_ids(outbox).join(acknowledged, "outbox_id", "left_anti")
         answers = publish(unsent, connect, limits.in_flight, limits.timeout_seconds)
-        receipts.append(answers, label, figures={"acknowledged": F.count("message_id")})
-        n_open -= receipts.find(label).summary["acknowledged"]
-        log.info("%s of the relay leaves %d messages unacknowledged", label, n_open)
-    if n_open:
-        raise RelayIncompleteError(f"{n_open} messages are unacknowledged; see {receipts.location}")
+        label = f"pass-{len(receipts.changes()) + 1}"
+        n_tried = receipts.append(answers, label, figures=failures)
+        n_failed = receipts.find(label).summary["n_failed"] if n_tried else 0
+        log.info("%s of the relay: %d sends, of which %d failed", label, n_tried, n_failed)
+        if not n_failed:
+            return
+    raise RelayIncompleteError(f"{n_failed} messages failed again; see {receipts.location}")
 
 
 def _sendable(space: Workspace) -> DataFrame:

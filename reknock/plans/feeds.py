@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reknock.functions.states import is_pending, key_fault
 from reknock.operators.rows import as_requests, stack, update_where
-from reknock.operators.skew import distinct_keys, lookup
+from reknock.operators.skew import distinct_keys, lookup, spread
 from reknock.policy import KEY
 from reknock.schemas import REQUEST_CONTENT
 from reknock.sources.workspace import Workspace
@@ -36,7 +36,7 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     correction = {name: arrival[name] for name in REQUEST_CONTENT}
     correction["updated_at"] = arrival["received_at"]
     corrected = update_where(
-        lookup(requests, latest, KEY), is_pending() & arrival.isNotNull(), correction
+        lookup(spread(requests), latest, KEY), is_pending() & arrival.isNotNull(), correction
     ).drop("_arrival")
 
     added = latest.join(distinct_keys(requests, KEY), list(KEY), "left_anti").select("_arrival.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reknock.functions.states import has_key, is_exhausted, is_successful
 from reknock.functions.times import instant, month_folder, shift_hours, zoned_iso
 from reknock.operators.rows import stack, update_where
-from reknock.operators.skew import absent_from, lookup
+from reknock.operators.skew import absent_from, lookup, spread
 from reknock.policy import FAILED, KEY, Policy
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
@@ -53,7 +53,7 @@ def mark_survivors(requests: DataFrame, row_id: str) -> DataFrame:
         .where(F.col("_copies") > 1)
     )
     return (
-        lookup(requests, repeated, KEY)
+        lookup(spread(requests), repeated, KEY)
         .withColumn("_survives", F.coalesce(F.col("_survivor") == F.col(row_id), F.lit(True)))
         .withColumn("_copies", F.coalesce("_copies", F.lit(1)))
         .drop("_survivor", row_id)
@@ -77,11 +77,11 @@ def archive_resolved_requests(
     is_old = (is_successful() & (F.col("created_at") < cutoff)).eqNullSafe(True)
 
     label = f"archive-{space.run_id}"
-    leaving = requests.where(is_old).withColumn("created_month", month)
     if not space.queue.find(label):
         space.queue.claim(label)
-        archive.append(leaving.hint("rebalance", "created_month"), label, partition_by=["created_month"])
-        space.queue.replace(requests.where(~is_old), label)
+        leaving = requests.where(is_old).withColumn("created_month", month)
+        archive.append(leaving, label, partition_by=["created_month"])
+        space.queue.replace(spread(requests.where(~is_old)), label)
 
     columns = ["iden_no", month.alias("created_month")]
     return (
@@ -104,9 +104,8 @@ def mark_failed_requests(spark: SparkSession, data_dir: str, **settings) -> Data
     Returns the saved queue's state, with ``closed`` for the rows that this job changed.
     """
     space = Workspace(spark, data_dir, **settings)
-    closed = close_failed(
-        space.read("requests"), space.read("profile_index"), space.read("dead_letters"), space.policy
-    )
+    requests, profile_index = space.read("requests"), space.read("profile_index")
+    closed = close_failed(requests, profile_index, space.read("dead_letters"), space.policy)
     saved = space.queue.replace(closed).read()
     return saved.select(
         *KEY, "profile_status", "retry_count", "updated_at", F.col("_closed").alias("closed")
@@ -128,9 +127,10 @@ def close_failed(
     )
     failed = {"profile_status": F.lit(FAILED), "updated_at": F.coalesce("_failed_at", "updated_at")}
     exhausted = is_exhausted(policy).eqNullSafe(True)
-    checked = update_where(lookup(requests.where(exhausted), failures, KEY), F.col("_closed"), failed)
+    checked = lookup(requests.where(exhausted), failures, KEY)
+    checked = update_where(checked, F.col("_closed"), failed)
     return (
-        requests.where(~exhausted)
+        spread(requests.where(~exhausted))
         .unionByName(checked.drop("_failed_at"), allowMissingColumns=True)
         .withColumn("_closed", F.col("_closed").isNotNull())
     )
@@ -145,7 +145,8 @@ def repair_shifted_timestamps(spark: SparkSession, data_dir: str, **settings) ->
     space = Workspace(spark, data_dir, **settings)
     updated_at = F.col("updated_at")
     true_time = {"updated_at": shift_hours(updated_at, -space.policy.resolved_shift_hours)}
-    flagged = space.read("requests").withColumn("_repaired", is_successful() & updated_at.isNotNull())
+    is_shifted = is_successful() & updated_at.isNotNull()
+    flagged = spread(space.read("requests")).withColumn("_repaired", is_shifted)
     repaired = update_where(flagged, F.col("_repaired"), true_time)
     saved = space.queue.replace(repaired, "repair-shifted-timestamps").read()
     return saved.select(

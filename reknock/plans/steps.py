@@ -18,9 +18,11 @@ from reknock.operators.retries import (
     select_retryable,
     select_sendable,
 )
+from reknock.operators.skew import spread
 from reknock.operators.triggers import gate
 from reknock.policy import KEY, Policy
 from reknock.schemas import DEAD_LETTERS
+from reknock.session import side_by_side
 from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
@@ -35,11 +37,10 @@ def gate_triggers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def resolve_requests_merge(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Mark every request whose identifier has a profile as successful, and return the saved queue."""
+    """Mark requests whose identifier has a profile as successful, and return the saved queue."""
     space = Workspace(spark, data_dir, **settings)
-    merged = mark_resolved(
-        space.read("requests"), space.read("profile_index"), space.clock, space.policy
-    )
+    requests = spread(space.read("requests"))
+    merged = mark_resolved(requests, space.read("profile_index"), space.clock, space.policy)
     return space.queue.replace(merged).read()
 
 
@@ -64,13 +65,16 @@ def publish_retry_messages(spark: SparkSession, data_dir: str, **settings) -> Da
     """
     space = Workspace(spark, data_dir, **settings)
     requests, profile_index = space.read("requests"), space.read("profile_index")
-    sendable = select_sendable(requests, profile_index, space.policy)
+    sendable = select_sendable(spread(requests), profile_index, space.policy)
     unflagged = requests.where(F.col("force_create").isNull())
 
     messages = space.outbox.messages(space.run_id)
     rejects = space.outbox.rejects(space.run_id)
-    messages.write(build_messages(sendable, instant(space.clock), space.policy))
-    rejects.write(select_retryable(unflagged, profile_index, space.policy))
+    side_by_side(
+        spark,
+        lambda: messages.write(build_messages(sendable, instant(space.clock), space.policy)),
+        lambda: rejects.write(select_retryable(unflagged, profile_index, space.policy)),
+    )
     log.info("%d messages, %d rejects", messages.summary["n_rows"], rejects.summary["n_rows"])
     return messages.read().select(*KEY, F.col("value").cast("string").alias("payload"))
 
@@ -81,7 +85,7 @@ def bump_retry_counters(spark: SparkSession, data_dir: str, **settings) -> DataF
     This is for a run whose messages went out but were not counted. It counts once per run id.
     """
     space = Workspace(spark, data_dir, **settings)
-    bumped = bump_retries(space.read("requests"), space.clock, space.policy)
+    bumped = bump_retries(spread(space.read("requests")), space.clock, space.policy)
     return space.queue.replace(bumped, f"bump-{space.run_id}").read()
 
 

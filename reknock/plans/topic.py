@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reknock.functions.json_fields import has_field, holds_null, string_field, with_json_object
 from reknock.functions.payloads import COMMON_PATHS, FORCED_PATHS, IDENTIFIER_PATH, MISSING_ID
 from reknock.functions.times import parse_iso
+from reknock.operators.skew import spread
 from reknock.policy import CREATE, FORCE_CREATE
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
@@ -25,7 +26,7 @@ def decode_topic_messages(spark: SparkSession, data_dir: str, **settings) -> Dat
     are not a JSON object go to ``quarantine/unreadable_messages`` with their raw payload.
     """
     space = Workspace(spark, data_dir, **settings)
-    decoded = pin(decode_messages(space.read("topic_messages")))
+    decoded = pin(decode_messages(spread(space.read("topic_messages"))))
     unreadable = decoded.where(~F.col("readable")).select("message_id", "published_at", "payload")
     space.quarantine("unreadable_messages", unreadable)
     readable = decoded.where("readable").drop("readable", "payload")
@@ -60,7 +61,7 @@ def validate_topic_messages(spark: SparkSession, data_dir: str, **settings) -> D
     space = Workspace(spark, data_dir, **settings)
     is_faulty = F.col("verdict") != "ok"
     judged = pin(
-        with_json_object(space.read("topic_messages"), "payload", "message")
+        with_json_object(spread(space.read("topic_messages")), "payload", "message")
         .withColumn("verdict", verdict(F.col("message")))
         .select("message_id", "verdict", F.when(is_faulty, F.col("payload")).alias("payload"))
         .distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import has_key
+from reknock.functions.times import local_month
 from reknock.operators.resolve import profile_times
 from reknock.operators.rows import stack
 from reknock.operators.running import running_count
@@ -18,7 +19,8 @@ def attribute_profiles_to_sends(spark: SparkSession, data_dir: str, **settings)
     """Credit each queued identifier's profile to the last message delivered before it, if any."""
     space = Workspace(spark, data_dir, **settings)
     profiles = profile_times(space.read("profile_index"))
-    prior = last_sends_before_profile(space.read("send_log").where("delivered"), profiles, "iden_no")
+    sends = space.read("send_log").where("delivered")
+    prior = last_sends_before_profile(sends, profiles, "iden_no")
     return (
         profiles.join(distinct_keys(space.read("requests"), ["iden_no"]), "iden_no", "left_semi")
         .join(prior, "iden_no", "left")
@@ -60,6 +62,28 @@ def retry_conversion_funnel(spark: SparkSession, data_dir: str, **settings) -> D
     )
 
 
+def sends_after_profile(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Count by local month and kind the delivered messages for people who had a profile already.
+
+    Each risks a second profile. ``n_keyless`` of them came from requests without an event id,
+    which no run can resolve.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    sends = space.read("send_log").where("delivered")
+    month = local_month(F.col("attempted_at"), space.policy.utc_offset_hours)
+    needless = F.col("attempted_at") > F.col("profile_at")
+    return (
+        lookup(sends, profile_times(space.read("profile_index")), ["iden_no"])
+        .groupBy(month.alias("run_month"), "message_name")
+        .agg(
+            F.count("*").alias("n_sends"),
+            F.count_if(needless).alias("n_needless"),
+            F.count_if(needless & F.col("event_id").isNull()).alias("n_keyless"),
+            F.count_distinct(F.when(needless, F.col("iden_no"))).alias("n_identifiers"),
+        )
+    )
+
+
 def last_sends_before_profile(sends: DataFrame, profiles: DataFrame, *per: str) -> DataFrame:
     """The latest send ``per`` key at or before its identifier's profile, and ``n_prior_sends``.
 

@@ -51,11 +51,11 @@ def save_filter(profile_index: DataFrame, table: Table) -> Output:
 
 def screen(identifiers: DataFrame, saved_filter: Output) -> DataFrame:
     """Add ``maybe_has_profile`` to rows with distinct ``iden_no``, which spread evenly by block."""
-    all_set = reduce(and_, [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()])
+    are_set = [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()]
     return (
         identifiers.withColumn("block", _block(saved_filter.summary["n_blocks"]))
         .join(saved_filter.read(), "block", "left")
-        .withColumn("maybe_has_profile", all_set.eqNullSafe(True))
+        .withColumn("maybe_has_profile", reduce(and_, are_set).eqNullSafe(True))
         .drop("block", *_WORDS)
     )
 

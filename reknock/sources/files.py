@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,39 +28,39 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self.spark, self._hadoop_path().getParent().toString() or ".")
+        return Location(self.spark, self._hadoop_path.getParent().toString() or ".")
 
     @property
     def uri(self) -> str:
         """The path with its file system spelt out, for clients other than Spark."""
-        return self._file_system().makeQualified(self._hadoop_path()).toUri().toString()
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
-        return self._file_system().isFile(self._hadoop_path())
+        return self._file_system.isFile(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, of which a folder that is not there has none."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
-        self._file_system().mkdirs(self._hadoop_path())
+        self._file_system.mkdirs(self._hadoop_path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this path to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
         target.parent.make_folder()
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._file_system().open(self._hadoop_path())
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -66,12 +68,19 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file, which must not exist."""
-        stream = self._file_system().create(self._hadoop_path(), False)
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def write_text_once(self, text: str) -> None:
+        """Create this file in one step, so that no stop can leave half of it, unless it exists."""
+        if not self.exists():
+            with self.parent.staging() as staging:
+                staging.write_text(text)
+                staging.move_to(self)
+
     @contextmanager
     def staging(self) -> Iterator["Location"]:
         """Yield a new hidden path in this folder, and remove whatever the block leaves there."""
@@ -79,14 +88,16 @@ class Location:
         try:
             yield staging
         finally:
-            self._file_system().delete(staging._hadoop_path(), True)
+            self._file_system.delete(staging._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this application has just made removed when it ends."""
-        self._file_system().deleteOnExit(self._hadoop_path())
+        self._file_system.deleteOnExit(self._hadoop_path)
 
-    def _hadoop_path(self):
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

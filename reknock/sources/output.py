@@ -1,7 +1,7 @@
 """Folders of rows that are written once, and are either complete or absent."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -36,25 +36,29 @@ class Output:
         figures: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        skip_empty: bool = False,
+        approve: Callable[[int], bool] = lambda n_rows: True,
         **notes: Any,
     ) -> "Output":
         """Save ``rows``, unless the output exists already.
 
         Args:
             figures: Numeric aggregates to observe during the write, besides ``n_rows``.
-            skip_empty: Leave the output absent if there turn out to be no rows.
+            partition_by: Columns whose values each get a subfolder.
+            approve: Is given the number of rows written, and tells whether to publish them.
             notes: Further JSON values to keep in the summary.
         """
         if self.exists():
             return self
+        if partition_by:
+            # Few files per subfolder, while a subfolder with many rows is still split over tasks.
+            rows = rows.hint("rebalance", *partition_by)
         observation = Observation()
         aggregates = {"n_rows": F.count("*"), **(figures or {})}
         observed = rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()])
         with self.location.parent.staging() as staging:
             observed.write.format(file_format).partitionBy(*partition_by).save(staging.path)
             counted = observation.get
-            if counted["n_rows"] or not skip_empty:
+            if approve(counted["n_rows"]):
                 self._publish(staging, rows.schema, format=file_format, **counted, **notes)
         return self
 

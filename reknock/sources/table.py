@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property, reduce
-from itertools import takewhile
+from itertools import groupby, takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,11 @@ _MAX_OPEN_CHANGES = 16
 
 
 class UnfinishedJobError(RuntimeError):
-    """Another job stopped between its writes and must be finished before the table may change."""
+    """Another job is between its writes, and must be finished before the table may change."""
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the table after this one read it. Start this one again."""
 
 
 class Change(NamedTuple):
@@ -43,6 +47,21 @@ class Change(NamedTuple):
     output: Output
 
 
+class _Layer(NamedTuple):
+    """One scan of a table: its seed, an upsert, or the other changes between two upserts."""
+
+    number: int
+    is_upsert: bool
+    scan: DataFrame
+
+    def tagged(self, row_id: str | None) -> DataFrame:
+        tags = {"_layer": F.lit(self.number)}
+        if row_id:
+            file = F.xxhash64("_metadata.file_path").alias("file")
+            tags[row_id] = F.struct(file, "_metadata.row_index")
+        return self.scan.withColumns(tags)
+
+
 class Table:
     """A table whose changes are saved under ``path``.
 
@@ -67,9 +86,10 @@ class Table:
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
-        self._declared = declared
+        self._declared = declared or StructType()
         self._seed_path = seed
         self._key = list(key)
+        self._number_seen: int | None = None
 
     def exists(self) -> bool:
         return bool(self.changes()) or self._seed is not None
@@ -88,44 +108,50 @@ class Table:
         return next((change.output for change in self.changes() if change.label == label), None)
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer reads. A label is forgotten with its folder."""
+        """The folders whose data files may be expired. Keep the folders: they record the labels."""
         changes = self.changes()
         stale = changes[: len(changes) - len(_since_last_replace(changes))]
         return [change.output.location.path for change in stale]
 
-    def read(self, *, before: str | None = None, row_id: str | None = None) -> DataFrame:
+    def read(
+        self,
+        *,
+        before: str | None = None,
+        matching: DataFrame | None = None,
+        row_id: str | None = None,
+    ) -> DataFrame:
         """The current rows.
 
         Args:
             before: Leave out the change with this label and all later ones, so that a job that
                 is started again does not see its own writes.
+            matching: Rows that are unique in some or all key columns. The table is joined to
+                them before its upserts are weighed, so only the rows wanted go through that.
             row_id: Add a column of this name that tells even exact copies apart. It is the row's
                 place in its file, and so is the same whenever a task is run again.
         """
-        live = _since_last_replace(list(takewhile(lambda c: c.label != before, self.changes())))
-        schema = self._schema(live)
-        if schema is None:
+        changes = self.changes()
+        self._number_seen = _last_number(changes)
+        layers = self._layers(list(takewhile(lambda change: change.label != before, changes)))
+        if not layers:
             raise FileNotFoundError(f"there is no table at {self._seed_path or self.location}")
 
-        def identified(scan: DataFrame) -> DataFrame:
-            place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-            return scan.withColumn(row_id, place) if row_id else scan
+        def combined(chosen: list[_Layer]) -> DataFrame:
+            rows = reduce(DataFrame.union, [layer.tagged(row_id) for layer in chosen])
+            if matching is None:
+                return rows
+            return lookup(rows, matching, [k for k in self._key if k in matching.columns], "inner")
 
-        def scan(*changes: Change) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            return identified(reader.parquet(*[change.output.location.path for change in changes]))
+        current = combined(layers)
+        if upserts := [layer for layer in layers[1:] if layer.is_upsert]:
+            newest = combined(upserts).groupBy(*self._key).agg(F.max("_layer").alias("_newest"))
+            is_current = F.col("_layer") >= F.zeroifnull("_newest")
+            current = lookup(current, newest, self._key).where(is_current).drop("_newest")
+        return current.drop("_layer")
 
-        parts = {}
-        if not (live and live[0].kind == "replace") and self._seed is not None:
-            parts[0] = identified(self._seed)
-        upserts = [c.number for c in (live if parts else live[1:]) if c.kind == "upsert"]
-        if upserts:
-            return self._apply_upserts(parts | {c.number: scan(c) for c in live}, upserts)
-        return reduce(DataFrame.union, [*parts.values(), *([scan(*live)] if live else [])])
-
-    def read_or_empty(self) -> DataFrame:
-        """The current rows, or none with the declared columns if the table is yet to be written."""
-        return self.read() if self.exists() else no_rows(self.spark, self._declared)
+    def read_or_empty(self, **options: Any) -> DataFrame:
+        """Like ``read``, but a table that is yet to be written has no rows instead of failing."""
+        return self.read(**options) if self.exists() else no_rows(self.spark, self._declared)
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
@@ -133,7 +159,7 @@ class Table:
             self.replace(no_rows(self.spark, self._declared), "create")
 
     def append(self, rows: DataFrame, label: str, **options: Any) -> int:
-        """Add ``rows`` and return their number. With no rows, a table that exists is left alone."""
+        """Add ``rows`` and return their number. With none, a table that exists is left alone."""
         output = self._write("append", rows, label, skip_empty=self.exists(), **options)
         return output.summary["n_rows"] if output.exists() else 0
 
@@ -144,16 +170,21 @@ class Table:
     def upsert(self, rows: DataFrame, label: str) -> Output:
         """Put ``rows``, whose keys hold no null, in place of all stored rows with the same keys."""
         if len(_since_last_replace(self.changes())) >= _MAX_OPEN_CHANGES:
-            self.replace(self.read())
+            self.consolidate()
         return self._write("upsert", rows, label)
 
+    def consolidate(self) -> None:
+        """Rewrite the same rows as one change, which is quicker to read than many small ones."""
+        self._check_turn("consolidate")
+        self.replace(self.read())
+
     def claim(self, label: str) -> Location:
         """Refuse all other changes until the one with this label is made.
 
         A job with several writes claims its tables first, so that a restart finds them as it
         left them. The returned folder is for what the job must keep in the meantime.
         """
-        self._check_claims(label, self.changes())
+        self._check_turn(label)
         folder = self.location / "claims" / label
         folder.make_folder()
         return folder
@@ -170,14 +201,15 @@ class Table:
 
     def adopt(self, label: str) -> None:
         """Make the draft with this label the whole table, by renaming its folder."""
-        self.drafted(label).location.move_to(self._next("replace", label, self.changes()).location)
+        self.drafted(label).location.move_to(self._next("replace", label).location)
+        self._number_seen = None
 
     @cached_property
     def _seed(self) -> DataFrame | None:
         if self._seed_path is None or not Location(self.spark, self._seed_path).exists():
             return None
         seed = self.spark.read.parquet(self._seed_path)
-        check_schema(self._seed_path, seed.schema, self._declared or StructType())
+        check_schema(self._seed_path, seed.schema, self._declared)
         return seed
 
     def _schema(self, changes: list[Change]) -> StructType | None:
@@ -185,41 +217,51 @@ class Table:
             return StructType.fromJson(changes[-1].output.summary["table_schema"])
         return None if self._seed is None else self._seed.schema
 
-    def _write(self, kind: str, rows: DataFrame, label: str, **options: Any) -> Output:
+    def _layers(self, changes: list[Change]) -> list[_Layer]:
+        live, schema = _since_last_replace(changes), self._schema(changes)
+        is_seeded = not (live and live[0].kind == "replace") and self._seed is not None
+        layers = [_Layer(0, False, self._seed)] if is_seeded else []
+        for upsert_no, group in groupby(live, lambda c: c.number if c.kind == "upsert" else None):
+            members = list(group)
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            scan = reader.parquet(*[change.output.location.path for change in members])
+            layers.append(_Layer(members[0].number, upsert_no is not None, scan))
+        return layers
+
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, skip_empty: bool = False, **options: Any
+    ) -> Output:
         if made := self.find(label):
             return made
-        changes = self.changes()
-        check_schema(f"rows for {self.location}", rows.schema, self._declared or StructType())
-        schema = self._schema(changes) or self._declared or rows.schema
-        output = self._next(kind, label, changes)
-        return output.write(rows, table_schema=schema.jsonValue(), **options)
+        check_schema(f"rows for {self.location}", rows.schema, self._declared)
+        schema = self._schema(self.changes()) or self._declared or rows.schema
 
-    def _next(self, kind: str, label: str, changes: list[Change]) -> Output:
-        self._check_claims(label, changes)
-        number = changes[-1].number + 1 if changes else 1
-        return Output(self.location / f"{number:08d}-{kind}-{label}")
+        def approve(n_rows: int) -> bool:
+            self._check_turn(label)
+            return n_rows > 0 or not skip_empty
 
-    def _check_claims(self, label: str, changes: list[Change]) -> None:
+        output = self._next(kind, label)
+        output.write(rows, approve=approve, table_schema=schema.jsonValue(), **options)
+        self._number_seen = None
+        return output
+
+    def _next(self, kind: str, label: str) -> Output:
+        self._number_seen = self._check_turn(label)
+        return Output(self.location / f"{self._number_seen + 1:08d}-{kind}-{label}")
+
+    def _check_turn(self, label: str) -> int:
+        """Raise unless a change with this label may come next, and return the last one's number."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"{label!r} may hold only letters, digits, '.', '_' and '-'")
-        claims = self.location / "claims"
-        unfinished = set(claims.names()) - {label, *(change.label for change in changes)}
-        if unfinished:
+        changes, claims = self.changes(), self.location / "claims"
+        if unfinished := set(claims.names()) - {label, *(change.label for change in changes)}:
             raise UnfinishedJobError(
                 f"finish {min(unfinished)} first by starting it again,"
                 f" or give it up by removing its folder in {claims}"
             )
-
-    def _apply_upserts(self, parts: dict[int, DataFrame], upserts: list[int]) -> DataFrame:
-        numbered = {number: rows.withColumn("_no", F.lit(number)) for number, rows in parts.items()}
-        newest = (
-            reduce(DataFrame.union, [numbered[number] for number in upserts])
-            .groupBy(*self._key)
-            .agg(F.max("_no").alias("_newest"))
-        )
-        is_current = F.col("_no") >= F.zeroifnull("_newest")
-        rows = reduce(DataFrame.union, numbered.values())
-        return lookup(rows, newest, self._key).where(is_current).drop("_no", "_newest")
+        if self._number_seen not in (None, _last_number(changes)):
+            raise ConcurrentChangeError(f"{changes[-1].label} changed {self.location} meanwhile")
+        return _last_number(changes)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -228,6 +270,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def _last_number(changes: list[Change]) -> int:
+    return changes[-1].number if changes else 0
+
+
 def _since_last_replace(changes: list[Change]) -> list[Change]:
     start = max((i for i, change in enumerate(changes) if change.kind == "replace"), default=0)
     return changes[start:]

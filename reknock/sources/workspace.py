@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from reknock.functions.times import clock_label
 from reknock.policy import DEFAULT_CLOCK, DEFAULT_POLICY, KEY, Policy
 from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS, check_schema
-from reknock.sources.scratch import new_folder
 from reknock.sources.files import Location
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
+from reknock.sources.scratch import new_folder
 from reknock.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,8 @@ class Workspace:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         source = Location(self.spark, self._input(name))
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        return reader.parquet(f"{source.parent}/{{{source.name}}}" if source.is_file() else source.path)
+        pattern = f"{source.parent}/{{{source.name}}}"
+        return reader.parquet(pattern if source.is_file() else source.path)
 
     def folder(self, name: str) -> Location:
         """A place in the work folder."""
@@ -114,11 +115,7 @@ class Workspace:
     def report(self, name: str, **figures: float | None) -> None:
         """Log this run's ``figures``, and save them as JSON under ``reports/NAME``."""
         log.info("%s: %s", name, figures)
-        target = self.folder(f"reports/{name}") / f"{self.run_id}.json"
-        if not target.exists():
-            with target.parent.staging() as staging:
-                staging.write_text(json.dumps(figures))
-                staging.move_to(target)
+        self.folder(f"reports/{name}/{self.run_id}.json").write_text_once(json.dumps(figures))
 
     def _input(self, name: str) -> str:
         return str(self.locations.get(name) or f"{self.data_dir}/{name}.parquet")

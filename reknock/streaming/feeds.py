@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reknock.functions.states import key_fault
 from reknock.operators.resolve import HAS_PROFILE, flag_profiles, resolution
 from reknock.operators.rows import as_requests, stack
-from reknock.operators.skew import lookup
+from reknock.operators.skew import distinct_keys, lookup
 from reknock.policy import KEY
 from reknock.schemas import LOGS
 from reknock.sources.workspace import Workspace
@@ -78,21 +78,16 @@ def stream_resolve_requests(spark: SparkSession, data_dir: str, **settings) -> D
     identifier's latest arrival in ``profile_arrivals``, so files may come in any order.
     """
     space = Workspace(spark, data_dir, **settings)
-    arrivals = space.table("profile_arrivals")
-
-    def latest(links: DataFrame) -> DataFrame:
-        return links.groupBy("iden_no").agg(F.max("received_at").alias("received_at"))
-
-    def on_batch(links: DataFrame, label: str) -> None:
-        if not arrivals.append(latest(links), label):
-            return
-        fresh = arrivals.find(label).read()
-        stamps = latest(arrivals.read().join(fresh, "iden_no", "left_semi")).toDF("iden_no", "_at")
-        resolvable = space.read("requests").where(F.col("event_id").isNotNull())
-        resolved = lookup(resolvable, stamps, ["iden_no"], "inner")
-        resolved = resolved.withColumns(resolution(F.col("_at"), space.policy)).drop("_at")
+    links = space.stream("index_feed").select("iden_no", "received_at").dropna()
+    arrivals = space.table("profile_arrivals", links.schema, key=["iden_no"])
+
+    def on_batch(batch: DataFrame, label: str) -> None:
+        earlier = arrivals.read_or_empty(matching=distinct_keys(batch, ["iden_no"]))
+        latest = batch.union(earlier).groupBy("iden_no").agg(F.max("received_at"))
+        stamps = arrivals.upsert(latest.toDF(*batch.columns), label).read().toDF("iden_no", "_at")
+        theirs = space.queue.read(matching=stamps).where(F.col("event_id").isNotNull())
+        resolved = theirs.withColumns(resolution(F.col("_at"), space.policy)).drop("_at")
         space.queue.upsert(resolved, label)
 
-    links = space.stream("index_feed").select("iden_no", "received_at").dropna()
     run_stream(space, "resolve_requests", links, on_batch)
     return space.read("requests").select(*KEY, "profile_status", "retry_count", "updated_at")

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reknock.session import default_settings
+from reknock.session import default_settings, is_single_machine
 from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
@@ -32,12 +32,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{space.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    # State that no watermark trims belongs on disk, not on the heap.
-    on_disk = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    with default_settings(space.spark, on_disk):
+    with default_settings(space.spark, _state_settings(space.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -61,3 +56,14 @@ def keep_table(space: Workspace, table: Table, stream: DataFrame, output_mode: s
 
     run_stream(space, table.location.name, stream, on_batch, output_mode)
     return table.read_or_empty()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State that no watermark trims belongs on disk, and one machine has no use for 200 stores."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -102,7 +102,8 @@ def stream_retry_budget(spark: SparkSession, data_dir: str, **settings) -> DataF
     spent = space.table("spent_requests", StructType.fromDDL(_SPENT), key=KEY)
 
     def on_batch(sends: DataFrame, label: str) -> None:
-        changed = budgets.upsert(add_sends(budgets.read_or_empty(), sends, tries), label).read()
+        so_far = budgets.read_or_empty(matching=distinct_keys(sends, KEY))
+        changed = budgets.upsert(add_sends(so_far, sends, tries), label).read()
         spent_at = F.get("earliest", tries - 1).alias("spent_at")
         used_up = changed.where(F.col("n_attempts") >= tries)
         spent.upsert(used_up.select(*KEY, "n_attempts", "n_delivered", spent_at, "last_at"), label)
@@ -113,7 +114,7 @@ def stream_retry_budget(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def add_sends(budgets: DataFrame, sends: DataFrame, tries: int) -> DataFrame:
-    """The budgets of the requests in ``sends``, with those sends added."""
+    """One budget per request, from those that ``budgets`` has so far and the new ``sends``."""
     single_sends = sends.select(
         *KEY,
         F.lit(1).alias("n_attempts"),
@@ -121,7 +122,7 @@ def add_sends(budgets: DataFrame, sends: DataFrame, tries: int) -> DataFrame:
         F.col("attempted_at").alias("last_at"),
         F.array("attempted_at").alias("earliest"),
     )
-    parts = budgets.join(distinct_keys(sends, KEY), list(KEY), "left_semi").unionByName(single_sends)
+    parts = budgets.unionByName(single_sends)
     totals = parts.groupBy(*KEY).agg(
         F.sum("n_attempts").alias("n_attempts"),
         F.sum("n_delivered").alias("n_delivered"),

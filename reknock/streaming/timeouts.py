@@ -90,7 +90,7 @@ def answer_requests(arrivals: DataFrame, timeout_hours: int) -> DataFrame:
 
 
 def _in_reach(first: int, last: int, timeout: int) -> Column:
-    """Keep the requests that a batch spanning these times can affect, and the profiles they need."""
+    """Keep the requests that a batch with this span can affect, and the profiles they need."""
 
     def at(micros: int) -> Column:
         return F.timestamp_micros(F.lit(micros))

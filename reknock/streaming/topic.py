@@ -29,7 +29,8 @@ def stream_consume_once(spark: SparkSession, data_dir: str, **settings) -> DataF
         .where(is_filled(F.col("payload")))
         .withColumn("payload_sha256", F.sha2("payload", 256))
     )
-    once = messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["payload_sha256"])
+    thinned = messages.mapInArrow(_drop_nearby_copies, messages.schema)
+    once = thinned.dropDuplicates(["payload_sha256"])
     consumed = keep_table(space, space.table("consumed_messages", once.schema), once, "append")
     return consumed.select("payload_sha256", "message_id", "published_at")
 

@@ -19,7 +19,7 @@ _RUN_LOG = (
 
 
 def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Follow the calls to the entry point, make a run for each accepted one, and return ``run_log``.
+    """Follow the calls to the entry point, make a run per accepted one, and return ``run_log``.
 
     A run is clocked at its call and named after it. A batch that is replayed after a stop thus
     passes over the runs that it had finished, and finishes the one that it had begun.

@@ -1,6 +1,7 @@
 """Stopping a job in the middle of its writes."""
 
 from collections.abc import Callable
+from itertools import count
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
@@ -13,12 +14,11 @@ class Stopped(Exception):
 
 
 def stop_at_write(number: int):
-    """A context in which the write with this number, from 1, is cut off before it is complete."""
-    real_move, moves = Location.move_to, []
+    """A context in which the write with this number, from 1, and all later ones are cut off."""
+    real_move, numbers = Location.move_to, count(1)
 
     def move_to(source: Location, target: Location) -> None:
-        moves.append(target)
-        if len(moves) == number:
+        if next(numbers) >= number:
             raise Stopped(f"stopped before {target} was complete")
         real_move(source, target)
 

@@ -109,6 +109,7 @@ class _Draw(random.Random):
         datetime(2023, 3, 11, 19, 30, tzinfo=UTC),
         CLOCK,
     )
+    _STATUSES = (*[PENDING] * 6, SUCCESS, SUCCESS, FAILED, None, PENDING + " ")
     _NAMES = (None, "", "  ", "Ann", " ann ", "ÉVA", "éva", 'a"b\\c', "two\nlines\x01", "สมชาย🌼")
     _BIRTH_DATES = (
         *(None, "", " ", "1990-01-31", "1990-01-31\n", " 1990-01-31", "1990-1-31", "31/01/1990"),
@@ -150,7 +151,7 @@ class _Draw(random.Random):
             "first_name": self.one(*self._NAMES),
             "last_name": self.one(*self._NAMES, "long" * 2000),
             "birth_date": self.one(*self._BIRTH_DATES),
-            "profile_status": self.one(*[PENDING] * 6, SUCCESS, SUCCESS, FAILED, None, PENDING + " "),
+            "profile_status": self.one(*self._STATUSES),
             "retry_count": self.one(None, -(2**63), -2, 0, 1, 2, 3, 4, 5, 5, 5, 6),
             "max_retry_count": self.one(None, 5),
             "force_create": self.one(None, True, True, False, False),
@@ -185,18 +186,19 @@ class _Draw(random.Random):
             without = {key: value for key, value in fields.items() if key != name}
             return self.one(*[fields] * 6, without, fields | {name: self.one(None, 7, [], "{}")})
 
-        person = {"title": None, "first_name": self.one(*self._NAMES), "last_name": "", "birth_date": ""}
+        first_name = self.one(*self._NAMES)
+        person = {"title": None, "first_name": first_name, "last_name": "", "birth_date": ""}
         parameter = {
             "profile_value": self.identifier(),
             "profile_type": self.kind(),
             "profile_subtype": None,
             "profile_force_create_info": spoilt(person),
         }
-        time_text = "2023-11-" + self.one("05T01:30:00", "05T01:30:00.12", "31T01:30:00", "05 01:30:00")
+        time_text = self.one("05T01:30:00", "05T01:30:00.12", "31T01:30:00", "05 01:30:00")
         fields = {
             "event_id": self.event(),
             "event_name": self.one(CREATE, FORCE_CREATE, FORCE_CREATE, CREATE.upper()),
-            "event_timestamp": time_text + self.one("+07:00", "-04:30", "Z", ""),
+            "event_timestamp": "2023-11-" + time_text + self.one("+07:00", "-04:30", "Z", ""),
             "x_correlation_id": "None",
             "event_parameter": spoilt(parameter),
         }

@@ -53,13 +53,14 @@ def assert_matches_run_by_run(result, space: Workspace, rows: dict) -> None:
 @pytest.mark.parametrize(
     ("seed", "days"), [(1, ()), (2, (10,)), (3, (-1, 0, 30, 30, 40, 69, 100, 130, 131))]
 )
-def test_one_pass_equals_making_the_runs_one_by_one(spark, tables, work_dir, as_if_large, seed, days):
+def test_one_pass_equals_the_runs_one_by_one(spark, tables, work_dir, as_if_large, seed, days):
     rows = with_calls(awkward_tables(seed), *days)
     space = Workspace(spark, tables(**rows), work_dir)
-    assert_matches_run_by_run(catch_up_cycles(spark, space.data_dir, work_dir=work_dir), space, rows)
+    result = catch_up_cycles(spark, space.data_dir, work_dir=work_dir)
+    assert_matches_run_by_run(result, space, rows)
 
 
-def test_a_backfill_that_is_cut_off_in_every_write_loses_and_doubles_nothing(spark, tables, work_dir):
+def test_a_backfill_cut_off_in_every_write_loses_and_doubles_nothing(spark, tables, work_dir):
     rows = with_calls(awkward_tables(seed=4, n=200), 0, 30)
     space = Workspace(spark, tables(**rows), work_dir)
     result, _ = limp_through(lambda: catch_up_cycles(spark, space.data_dir, work_dir=work_dir))
@@ -69,4 +70,16 @@ def test_a_backfill_that_is_cut_off_in_every_write_loses_and_doubles_nothing(spa
 def test_runs_over_an_empty_queue_get_empty_outboxes(spark, tables, work_dir):
     rows = with_calls({name: [] for name in SCHEMAS}, 0, 30)
     space = Workspace(spark, tables(**rows), work_dir)
-    assert_matches_run_by_run(catch_up_cycles(spark, space.data_dir, work_dir=work_dir), space, rows)
+    result = catch_up_cycles(spark, space.data_dir, work_dir=work_dir)
+    assert_matches_run_by_run(result, space, rows)
+
+
+def test_a_later_backfill_goes_on_where_the_last_one_ended(spark, tables, work_dir):
+    rows = with_calls(awkward_tables(seed=5, n=200), 0, 30, 70, 130)
+    calls = rows["run_triggers"]
+    space = Workspace(spark, tables(**rows | {"run_triggers": calls[:2]}), work_dir)
+    catch_up_cycles(spark, space.data_dir, work_dir=work_dir, run_id="spring")
+    tables(run_triggers=calls[2:])
+    for run_id in ("summer", "nothing-new"):
+        catch_up_cycles(spark, space.data_dir, work_dir=work_dir, run_id=run_id)
+    assert_matches_run_by_run(space.queue.read(), space, rows)

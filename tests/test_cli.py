@@ -11,7 +11,8 @@ from tests.made_up import START_CALL, dead_letter, request
 
 
 def test_a_call_makes_a_run_with_the_given_policy_and_outbox(spark, tables, work_dir, tmp_path):
-    data_dir = tables(requests=[request("A", "e1"), request("B", "e2", retries=1)], profile_index=[])
+    requests = [request("A", "e1"), request("B", "e2", retries=1)]
+    data_dir = tables(requests=requests, profile_index=[])
     arguments = ["call", "--data-dir", data_dir, "--work-dir", work_dir, "--run-id", "march"]
     arguments += ["--max-retries", "1", "--location", f"outbox={tmp_path}/elsewhere"]
 
@@ -26,13 +27,13 @@ def test_a_call_makes_a_run_with_the_given_policy_and_outbox(spark, tables, work
 def test_a_job_takes_its_own_options_and_saves_its_result(spark, tables, tmp_path):
     data_dir = tables(dead_letters=[dead_letter("A", f"e{number}") for number in range(5)])
     result = str(tmp_path / "result")
-    main(["sample_dead_letters", "--data-dir", data_dir, "--per-type", "2", "--save-result", result])
+    main(["sample_dead_letters", "--data-dir", data_dir, "--per-type=2", "--save-result", result])
     assert spark.read.parquet(result).count() == 2
 
 
 def test_a_clock_needs_an_offset(capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["summarize_run", "--data-dir", "d", "--clock", "2024-02-23T12:00"])
+        build_parser().parse_args(["summarize_run", "--data-dir=d", "--clock=2024-02-23T12:00"])
     assert "give an offset" in capsys.readouterr().err
 
 

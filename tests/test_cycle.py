@@ -4,12 +4,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from reknock.plans.cycle import (
-    RunTables,
-    reconcile_cycle,
-    run_cycle,
-    summarize_run,
-)
+from reknock.plans.cycle import RunTables, reconcile_cycle, run_cycle, summarize_run
 from reknock.plans.steps import (
     append_dead_letters,
     bump_retry_counters,
@@ -137,7 +132,8 @@ def test_a_clock_without_a_zone_is_refused(space):
 
 
 def test_unknown_columns_survive_and_the_dead_letter_table_is_created(spark, tables, work_dir):
-    stored = pa.Table.from_pylist([request("A", "e1")], SCHEMAS["requests"]).drop_columns("created_at")
+    stored = pa.Table.from_pylist([request("A", "e1")], SCHEMAS["requests"])
+    stored = stored.drop_columns("created_at")
     unknown = {"outcome": "ours", "a.b c": [1, 2], "source": {"batch": 7}}
     for name, value in unknown.items():
         stored = stored.append_column(name, pa.array([value]))
@@ -145,7 +141,8 @@ def test_unknown_columns_survive_and_the_dead_letter_table_is_created(spark, tab
 
     run_cycle(START_CALL, RunTables.of(space), CLOCK)
 
-    assert records(space.queue.read()) == [records(stored)[0] | {"retry_count": 1, "updated_at": CLOCK}]
+    (before,) = records(stored)
+    assert records(space.queue.read()) == [before | {"retry_count": 1, "updated_at": CLOCK}]
     assert space.dead_letters.read().schema == DEAD_LETTERS
     assert space.dead_letters.read().isEmpty()
 
@@ -210,7 +207,12 @@ def test_the_steps_on_their_own_add_up_to_a_run(spark, data_dir, tmp_path):
     whole = Workspace(spark, data_dir, str(tmp_path / "whole"))
     steps = Workspace(spark, data_dir, str(tmp_path / "steps"))
     run_cycle(START_CALL, RunTables.of(whole), CLOCK)
-    for step in (resolve_requests_merge, publish_retry_messages, append_dead_letters, bump_retry_counters):
+    for step in (
+        resolve_requests_merge,
+        publish_retry_messages,
+        append_dead_letters,
+        bump_retry_counters,
+    ):
         for _ in range(2):
             step(spark, data_dir, work_dir=steps.work_dir)
 

@@ -87,14 +87,16 @@ def test_the_relay_publishes_the_outbox_byte_for_byte(spark, awkward_dir, work_d
     space = Workspace(spark, awkward_dir, work_dir)
     outbox = [row["value"] for row in records(space.outbox.messages(space.run_id).read())]
     files = Path(work_dir, "topic").iterdir()
-    assert sorted(line for path in files for line in path.read_bytes().splitlines()) == sorted(outbox)
+    lines = [line for path in files for line in path.read_bytes().splitlines()]
+    assert sorted(lines) == sorted(outbox)
     assert len({receipt["message_id"] for receipt in receipts}) == len(outbox) > 0
 
 
 def test_the_relay_waits_out_an_outage(spark, data_dir, tmp_path):
     topic = tmp_path / "topic"
     limits = RelayLimits(in_flight=4, backoff_seconds=0.01)
-    receipts = relay_outbox_to_topic(spark, data_dir, partial(TopicThatGoesDown, str(topic)), limits)
+    connect = partial(TopicThatGoesDown, str(topic))
+    receipts = relay_outbox_to_topic(spark, data_dir, connect, limits)
     assert published(topic) == Counter(EVENTS)
     assert bag(receipts, "n_attempts") == {(1,): 12, (2,): 8}
 

@@ -64,6 +64,7 @@ def test_a_message_gets_its_first_fault(spark):
     identity = {"profile_value": "A", "profile_type": None}
     plain = {"event_id": "e", "event_name": "profile.create", "event_parameter": identity}
     plain |= {"event_timestamp": None, "x_correlation_id": None}
+    nameless = identity | {"profile_value": ""}
     cases = [
         ("ok", plain),
         ("ok", plain | {"event_id": 7, "event_parameter": identity | {"profile_value": 0}}),
@@ -71,7 +72,7 @@ def test_a_message_gets_its_first_fault(spark):
         ("unknown_name", {"event_name": ["profile.create"]}),
         ("missing_field", plain | {"event_name": "profile.force_create", "event_id": None}),
         ("missing_field", plain | {"event_parameter": None}),
-        ("no_identifier", plain | {"event_parameter": identity | {"profile_value": ""}, "event_id": ""}),
+        ("no_identifier", plain | {"event_parameter": nameless, "event_id": ""}),
         ("no_event_id", plain | {"event_id": "None"}),
     ]
     texts = spark.createDataFrame(pa.table({"text": [json.dumps(case) for _, case in cases]}))
@@ -110,14 +111,15 @@ def test_times_do_not_depend_on_the_session_zone(spark, configure, session_zone,
 def test_only_whole_iso_times_with_an_offset_are_parsed(spark):
     day = "2024-02-23"
     texts = [f"{day}T12:00:00", f"{day} 12:00:00Z", f"{day}T24:00:00Z", f"{day}T12:00:00.1234567Z"]
-    texts += [f"{day}T12:00:00Z\n", f"{day}T12:00:00+0700", f"{day}T12:00:00.Z", "2023-02-29T12:00:00Z"]
+    texts += [f"{day}T12:00:00Z\n", f"{day}T12:00:00+0700", f"{day}T12:00:00.Z"]
+    texts += ["2023-02-29T12:00:00Z"]
     assert evaluate(spark, texts, times.parse_iso) == [None] * len(texts)
 
 
 def test_only_real_days_are_parsed(spark):
-    texts = ["2024-02-29", "1582-10-10", "2023-02-29", "2024-2-9", "0000-01-01", "2024-02-29\n", None]
+    texts = ["2024-02-29", "1582-10-10", "2023-02-29", "2024-2-9", "0000-01-01", "2024-02-29\n"]
     expected = [date(2024, 2, 29), date(1582, 10, 10), *[None] * 5]
-    assert evaluate(spark, texts, times.parse_day) == expected
+    assert evaluate(spark, [*texts, None], times.parse_day) == expected
 
 
 def test_the_normal_form_folds_only_what_it_names(spark):

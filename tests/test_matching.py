@@ -38,8 +38,10 @@ def test_errors_that_differ_only_in_their_values_share_a_cause(spark, tables):
             "lease 2102 ran out 0.5 s ago",
             "lease face ran out 2 s ago",
         ],
-        "sender crashed": ["sender crashed", "sender crashed" + "\n  at relay.stage line 21" * 5000],
-        "KeyError: gone": ['Traceback (most recent call last):\n  File "a.py", line 1\nKeyError: gone'],
+        "sender crashed": ["sender crashed", "sender crashed" + "\n  at relay.py line 21" * 5000],
+        "KeyError: gone": [
+            'Traceback (most recent call last):\n  File "a.py", line 1\nKeyError: gone'
+        ],
         "bad feed": ["bad feed"],
         NO_TEXT: [None, "", " \n"],
     }

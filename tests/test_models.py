@@ -48,7 +48,8 @@ def test_scores_rank_and_are_calibrated(spark, sample_data, work_dir, scale, lea
     area = (scores["score"].rank()[served].mean() - (served.sum() + 1) / 2) / (~served).sum()
     assert area >= least_area
     assert scores["score"].mean() == pytest.approx(served.mean(), abs=0.05)
-    assert saved_report(work_dir, "profile_creation")["area_under_roc"] == pytest.approx(area, abs=0.01)
+    report = saved_report(work_dir, "profile_creation")
+    assert report["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_scores_owe_nothing_to_a_requests_later_state(spark, sample_data, tables):
@@ -58,7 +59,8 @@ def test_scores_owe_nothing_to_a_requests_later_state(spark, sample_data, tables
         blank = pa.nulls(len(requests), requests[name].type)
         requests = requests.drop_columns(name).append_column(name, blank)
     blind = tables(requests=requests, profile_index=pq.read_table(source / "profile_index.parquet"))
-    assert bag(predict_profile_creation(spark, blind)) == bag(predict_profile_creation(spark, str(source)))
+    seeing = predict_profile_creation(spark, str(source))
+    assert bag(predict_profile_creation(spark, blind)) == bag(seeing)
 
 
 def test_awkward_rows_are_all_scored(spark, awkward_dir, as_if_large):
@@ -97,8 +99,8 @@ def test_links_agree_with_the_profiles_given_later(spark, sample_data, work_dir,
 
 
 def test_slips_and_layouts_are_seen_through_but_namesakes_are_not(spark, tables, as_if_large):
-    def person(iden_no, first_name, last_name, birth_date):
-        return request(iden_no, "e1", first_name=first_name, last_name=last_name, birth_date=birth_date)
+    def person(iden_no, first, last, born):
+        return request(iden_no, "e1", first_name=first, last_name=last, birth_date=born)
 
     requests, index = [], []
     for number in range(10):
@@ -119,7 +121,8 @@ def test_slips_and_layouts_are_seen_through_but_namesakes_are_not(spark, tables,
     index.append({"iden_no": "known", "profile_id": 99})
 
     found = link_same_person(spark, tables(requests=requests, profile_index=index, index_feed=[]))
-    assert set(bag(found, "iden_no", "known_iden_no")) == {("padded", "known"), ("slipped", "known")}
+    pairs = set(bag(found, "iden_no", "known_iden_no"))
+    assert pairs == {("padded", "known"), ("slipped", "known")}
 
 
 def test_nobody_is_linked_in_empty_tables(spark, empty_dir):

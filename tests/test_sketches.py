@@ -22,7 +22,8 @@ def exactly(data_dir: str, sql: str) -> list[tuple]:
 
 
 def test_reach_is_within_five_percent(spark, data_dir, work_dir):
-    estimates = records(approx_identifiers_reached(spark, data_dir, work_dir=work_dir).sort("run_month"))
+    result = approx_identifiers_reached(spark, data_dir, work_dir=work_dir)
+    estimates = records(result.sort("run_month"))
     months = exactly(
         data_dir,
         f"SELECT {RUN_MONTH}, list(iden_no) FROM send_log"
@@ -36,7 +37,7 @@ def test_reach_is_within_five_percent(spark, data_dir, work_dir):
         assert row["est_identifiers_to_date"] == pytest.approx(len(so_far), rel=0.05, abs=2)
 
     summaries = Workspace(spark, data_dir, work_dir).table("reach_summaries").read()
-    autumn = {who for month, reached in months if "2023-09" <= month <= "2023-11" for who in reached}
+    autumn = {who for month, some in months if "2023-09" <= month <= "2023-11" for who in some}
     assert estimate_reach(summaries, "2023-09", "2023-11") == pytest.approx(len(autumn), rel=0.05)
 
 
@@ -48,7 +49,8 @@ def test_latency_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_
         " WHERE latency_ms IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2",
     )
     for row, (month, delivered, waits) in zip(estimates, groups, strict=True):
-        assert (row["run_month"], row["delivered"], row["n_attempts"]) == (month, delivered, len(waits))
+        assert (row["run_month"], row["delivered"]) == (month, delivered)
+        assert row["n_attempts"] == len(waits)
         for name, quantile in [("p50_ms", 0.5), ("p90_ms", 0.9), ("p99_ms", 0.99)]:
             assert row[name] in waits
             assert sum(wait < row[name] for wait in waits) <= (quantile + 0.002) * len(waits) + 1
@@ -70,7 +72,9 @@ def test_heavy_identifiers_are_all_found_and_light_ones_left_out(spark, data_dir
 def test_the_filter_misses_no_profile_and_admits_few_others(spark, data_dir, work_dir):
     answers = records(approx_profile_membership(spark, data_dir, work_dir=work_dir))
     known = {who for (who,) in exactly(data_dir, "SELECT iden_no FROM profile_index")}
-    counts = exactly(data_dir, "SELECT iden_no, count(*) FROM requests WHERE iden_no IS NOT NULL GROUP BY 1")
+    counts = exactly(
+        data_dir, "SELECT iden_no, count(*) FROM requests WHERE iden_no IS NOT NULL GROUP BY 1"
+    )
 
     assert sorted((row["iden_no"], row["n_requests"]) for row in answers) == sorted(counts)
     assert all(row["maybe_has_profile"] for row in answers if row["iden_no"] in known)

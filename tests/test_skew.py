@@ -90,7 +90,7 @@ def test_running_values_split_a_hot_key(skewed):
 
 def test_medians_are_exact(spark, as_if_large):
     draw = random.Random(5)
-    groups = {size: [draw.randrange(-50, 50) for _ in range(size)] for size in (1, 2, 3, 4, 31, 500)}
+    groups = {n: [draw.randrange(-50, 50) for _ in range(n)] for n in (1, 2, 3, 4, 31, 500)}
     groups |= {-1: [7] * 200 + [900], -2: [9, 10], -3: [-1000, 1000], -4: list(range(10)) * 30}
     rows = [{"g": g, "v": v} for g, values in groups.items() for v in [*values, None]]
     table = spark.createDataFrame(pa.Table.from_pylist([*rows, {"g": 0, "v": None}]))

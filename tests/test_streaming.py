@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
@@ -29,12 +30,14 @@ from tests.made_up import CLOCK, SCHEMAS, START_CALL, request, write_tables
 
 @pytest.fixture(scope="module")
 def shuffled_dir(tmp_path_factory, awkward_rows):
-    shuffled = {name: random.Random(2).sample(rows, len(rows)) for name, rows in awkward_rows.items()}
+    draw = random.Random(2)
+    shuffled = {name: draw.sample(rows, len(rows)) for name, rows in awkward_rows.items()}
     return write_tables(tmp_path_factory.mktemp("shuffled"), n_files=3, **shuffled)
 
 
 def file_by_file_with_stops(job, spark, data_dir, work_dir):
-    result, n_stops = limp_through(lambda: job(spark, data_dir, work_dir=work_dir, files_per_batch=1))
+    start = partial(job, spark, data_dir, work_dir=work_dir, files_per_batch=1)
+    result, n_stops = limp_through(start)
     assert n_stops >= 3
     if sql := equivalent_sql(job):
         assert_same_table(result.toArrow(), run_sql(data_dir, sql))
@@ -42,11 +45,13 @@ def file_by_file_with_stops(job, spark, data_dir, work_dir):
 
 
 def send(number: int, minute: float) -> dict:
-    return {"attempt_id": number, "attempted_at": CLOCK + timedelta(minutes=minute), "delivered": True}
+    at = CLOCK + timedelta(minutes=minute)
+    return {"attempt_id": number, "attempted_at": at, "delivered": True}
 
 
 @pytest.mark.parametrize(
-    "job", [stream_resolve_requests, stream_send_failure_rate, stream_run_sessions, stream_retry_budget]
+    "job",
+    [stream_resolve_requests, stream_send_failure_rate, stream_run_sessions, stream_retry_budget],
 )
 def test_order_batches_and_stops_make_no_difference(job, spark, shuffled_dir, work_dir):
     file_by_file_with_stops(job, spark, shuffled_dir, work_dir)
@@ -127,12 +132,14 @@ def test_a_batch_that_was_saved_but_not_checkpointed_counts_once(spark, tables,
 def test_a_polling_stream_keeps_the_queue_current(spark, tables, work_dir):
     data_dir = tables(requests=[request("A", "e1"), request("B", "e2")], index_feed=[])
     queue = Workspace(spark, data_dir, work_dir).queue
-    staged = write_tables(Path(work_dir), index_feed=[{"iden_no": "A", "received_at": CLOCK}])
+    write_tables(Path(work_dir), index_feed=[{"iden_no": "A", "received_at": CLOCK}])
+    (new_file,) = Path(work_dir, "index_feed.parquet").iterdir()
+    listen = partial(stream_resolve_requests, spark, data_dir, work_dir=work_dir, poll_seconds=1)
 
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(stream_resolve_requests, spark, data_dir, work_dir=work_dir, poll_seconds=1)
+        job = pool.submit(listen)
         time.sleep(2)
-        next(Path(staged, "index_feed.parquet").iterdir()).rename(f"{data_dir}/index_feed.parquet/new")
+        new_file.rename(f"{data_dir}/index_feed.parquet/new.parquet")
         deadline = time.monotonic() + 60
         while not queue.changes() and not job.done() and time.monotonic() < deadline:
             time.sleep(0.2)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.schemas import SchemaError
-from reknock.sources.table import Table, UnfinishedJobError
+from reknock.sources.table import ConcurrentChangeError, Table, UnfinishedJobError
 from tests.compare import bag
 
 SCHEMA = "k bigint, v string"
@@ -32,7 +32,14 @@ def test_changes_add_up_in_their_order(table, rows):
     table.upsert(rows("first", 1, 3), "a")
     table.append(rows("added", 1, 3), "b")
     table.upsert(rows("second", 3), "c")
-    assert set(bag(table.read())) == {(1, "first"), (1, "added"), (2, "seed"), (3, "second"), (None, "seed")}
+    assert set(bag(table.read())) == {
+        (1, "first"),
+        (1, "added"),
+        (2, "seed"),
+        (3, "second"),
+        (None, "seed"),
+    }
+    assert bag(table.read(matching=rows("", 3, 4).select("k"))) == {(3, "second"): 1}
 
 
 def test_a_label_is_applied_once(table, rows):
@@ -90,6 +97,14 @@ def test_a_claim_holds_until_its_change_is_made(table, rows):
     assert table.append(rows("x", 5), "yours") == 1
 
 
+def test_a_write_that_another_job_overtook_fails_instead_of_losing_its_rows(spark, table, rows):
+    stale = table.read()
+    Table(spark, table.location.path).append(rows("theirs", 5), "other-job")
+    with pytest.raises(ConcurrentChangeError, match="other-job"):
+        table.replace(stale)
+    assert table.replace(table.read()).summary["n_rows"] == 5
+
+
 def test_row_ids_tell_copies_apart_and_do_not_change(table, rows):
     table.append(rows("seed", 1), "a")
     first, second = (table.read(row_id="id").select("id.*") for _ in range(2))
@@ -103,7 +118,7 @@ def test_a_label_cannot_leave_the_folder(table, rows):
 
 
 def test_an_absent_table_is_an_error_until_it_is_created(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "t"), StructType.fromDDL(SCHEMA), seed=str(tmp_path / "none"))
+    table = Table(spark, f"{tmp_path}/t", StructType.fromDDL(SCHEMA), seed=f"{tmp_path}/none")
     with pytest.raises(FileNotFoundError):
         table.read()
     assert table.read_or_empty().columns == ["k", "v"]

@@ -20,6 +20,7 @@ from reknock.plans.queue_upkeep import (
     mark_failed_requests,
     repair_shifted_timestamps,
 )
+from reknock.plans.repairs import correct_misspelt_identifiers, refund_failed_sends
 from reknock.plans.topic import decode_topic_messages, validate_topic_messages
 from reknock.policy import KEY, PENDING
 from reknock.schemas import DEAD_LETTERS, SchemaError
@@ -35,6 +36,8 @@ QUEUE_JOBS = [
     mark_failed_requests,
     repair_shifted_timestamps,
     redrive_dead_letters,
+    refund_failed_sends,
+    correct_misspelt_identifiers,
 ]
 
 
@@ -48,7 +51,9 @@ def start(job, space, **settings):
 
 
 @pytest.mark.parametrize("job", QUEUE_JOBS)
-def test_unknown_columns_are_kept_and_a_repeat_changes_nothing(job, spark, tables, awkward_rows, work_dir):
+def test_unknown_columns_are_kept_and_a_repeat_changes_nothing(
+    job, spark, tables, awkward_rows, work_dir
+):
     stored = pa.Table.from_pylist(awkward_rows["requests"], SCHEMAS["requests"])
     for name in ("source", "received_at", "a.b"):
         stored = stored.append_column(name, pa.repeat("kept", len(stored)))
@@ -65,7 +70,8 @@ def test_unknown_columns_are_kept_and_a_repeat_changes_nothing(job, spark, table
 
 
 @pytest.mark.parametrize(
-    ("job", "other_table"), [(compact_queue, "dropped_requests"), (archive_resolved_requests, "archive")]
+    ("job", "other_table"),
+    [(compact_queue, "dropped_requests"), (archive_resolved_requests, "archive")],
 )
 def test_rows_that_leave_the_queue_are_neither_lost_nor_doubled(job, other_table, space):
     before = bag(space.queue.read())
@@ -138,7 +144,8 @@ def test_unfit_feed_rows_are_quarantined(space, awkward_rows):
 
     all_links = awkward_rows["profile_index"] + awkward_rows["index_feed"]
     nameless = [link for link in all_links if link["iden_no"] is None]
-    assert bag(space.table("quarantine/profile_links").read(), "profile_id") == bag(nameless, "profile_id")
+    quarantined = space.table("quarantine/profile_links").read()
+    assert bag(quarantined, "profile_id") == bag(nameless, "profile_id")
 
 
 def test_faulty_messages_are_quarantined_with_their_payload(space, awkward_rows):
