@@ -1,3 +1,10 @@
 """Reconcile, retry and dead-letter a queue of profile requests with Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in tasks travel by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,23 +5,18 @@ the graph by a constant factor per step, whatever its shape, so a long chain tak
 than a star (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reknock.operators.skew import lookup
 from reknock.sources.scratch import pin
 
-# Tasks get this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Contraction stops at this many edges (16 MB), which one task finishes sooner than another step.
-_FINISH_EDGES = 1_000_000
+# Contraction stops at this many edges (4 MB), which one task finishes sooner than another step.
+_FINISH_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, finish_edges: int = _FINISH_EDGES) -> DataFrame:

@@ -5,20 +5,15 @@ task that is lost and run again. Save a result once and read the saved copy. Del
 once, and a repeat is the same bytes, which a subscriber can drop.
 """
 
-import sys
 import time
 from collections.abc import Callable, Iterator
 from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks get this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Takes one message as UTF-8 JSON, and raises if it could not send it.
 Sender = Callable[[bytes], object]
 

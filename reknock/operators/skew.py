@@ -89,11 +89,11 @@ def lookup(
     """
     hot: Collection[int] = ()
     if not is_small(table):
-        wanted = (rows if origin is None else origin).select(*keys)
-        if is_small(wanted):
-            table = table.join(wanted, list(keys), "left_semi")
+        origin = rows if origin is None else origin
+        if is_small(origin):
+            table = table.join(origin.select(*keys), list(keys), "left_semi")
         else:
-            hot = hot_keys(wanted, keys)
+            hot = hot_keys(origin, keys)
     if not hot:
         return _join(rows, table, keys, how)
 

@@ -222,7 +222,7 @@ def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) ->
     space = Workspace(spark, data_dir, **settings)
 
     def restart() -> Run:
-        return Run(RunTables.of(space), space.run_id, space.clock, space.policy)
+        return Run(RunTables.of(space.reopened()), space.run_id, space.clock, space.policy)
 
     while restart().step():
         log.info("stopped run %s after one more write", space.run_id)

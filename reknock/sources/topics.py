@@ -2,16 +2,11 @@
 
 import json
 import os
-import sys
 import uuid
 from concurrent.futures import Future
 from urllib.parse import urlparse
 
 from pyarrow import fs
-from pyspark import cloudpickle
-
-# Tasks get this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def require_identity(message: bytes) -> None:

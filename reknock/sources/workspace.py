@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -70,6 +70,10 @@ class Workspace:
     def outbox(self) -> Outbox:
         return Outbox(self.spark, self.locations.get("outbox") or self.folder("outbox").path)
 
+    def reopened(self) -> "Workspace":
+        """The same workspace with nothing remembered, so that it sees inputs' new files."""
+        return replace(self)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of an input, checked against its declared schema.
 

@@ -28,7 +28,7 @@ def stream_route_new_requests(spark: SparkSession, data_dir: str, **settings) ->
 
     def on_batch(arrivals: DataFrame, label: str) -> None:
         admitted = routed.read_or_empty().where(route == "new")
-        requests, profile_index = space.read("requests"), space.read("profile_index")
+        requests, profile_index = space.read("requests"), space.reopened().read("profile_index")
         if not routed.append(route_arrivals(arrivals, admitted, requests, profile_index), label):
             return
         decided = routed.find(label).read()

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reknock.session import default_settings, is_single_machine
+from reknock.session import TIME_FILTER_SETTINGS, default_settings, is_single_machine
 from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
@@ -32,7 +32,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{space.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with default_settings(space.spark, _state_settings(space.spark)):
+    with default_settings(space.spark, TIME_FILTER_SETTINGS | _state_settings(space.spark)):
         query = writer.start()
     try:
         query.awaitTermination()

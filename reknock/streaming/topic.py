@@ -1,11 +1,9 @@
 """Consuming the topic."""
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,6 @@ from reknock.functions.text import is_filled
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import keep_table
 
-# Tasks get this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def stream_consume_once(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Take each distinct payload of the topic once into ``consumed_messages``, and return them.

@@ -29,10 +29,11 @@ def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> D
     run_log = space.table("run_log", schema)
 
     def on_batch(calls: DataFrame, _label: str) -> None:
+        tables = RunTables.of(space.reopened())
         # Runs build on each other, so the accepted calls, two numbers each, are taken in turn.
         for trigger_id, micros in accepted_calls(calls, space.policy).toLocalIterator():
             clock = from_micros(micros)
-            report = Run(RunTables.of(space), run_id_of(trigger_id), clock, space.policy).finish()
+            report = Run(tables, run_id_of(trigger_id), clock, space.policy).finish()
             entry = {"trigger_id": trigger_id, "received_at": clock, **asdict(report)}
             columns = [F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in schema]
             run_log.append(spark.range(1, numPartitions=1).select(columns), report.run_id)
