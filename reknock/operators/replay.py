@@ -5,12 +5,11 @@ life follows from its counter: it is retried by each run until it is resolved or
 limit. So a backfill needs the same few joins for a hundred runs as for one, where making the runs
 one by one would rewrite the queue each time.
 
-Runs are numbered from 0, and the number of runs stands for "never". A life is four such numbers:
+Runs are numbered from 0, and the number of runs stands for "never". A life is three such numbers:
 
     _joins          the first run that sees the request
     _retried_until  the first run from then on that does not retry it
     _due_until      the first that does not select it; runs between these two find it exhausted
-    _resolves       the first run that resolves it
 """
 
 from collections.abc import Sequence
@@ -25,108 +24,101 @@ from reknock.operators.resolve import resolution
 from reknock.operators.rows import as_requests, update_where
 from reknock.operators.skew import lookup
 from reknock.policy import KEY, Policy
-from reknock.sources.scratch import pin
 
 RUN_NO = "_run_no"
 
 
 class Replay:
-    """A queue and its feeds, taken through runs at ``clocks`` (ascending epoch microseconds).
+    """A series of runs at ``clocks``, which are ascending epoch microseconds.
 
-    Before each run, every row that a feed has received by then joins the queue or the index.
+    ``final_queue`` does the work. The other methods read their answers off its saved result.
     """
 
-    def __init__(
+    def __init__(self, clocks: Sequence[int], policy: Policy) -> None:
+        self._clocks = F.lit(list(clocks)).cast("array<bigint>")
+        self._never = F.lit(len(clocks))
+        self._policy = policy
+
+    def final_queue(
         self,
-        clocks: Sequence[int],
         requests: DataFrame,
         request_feed: DataFrame,
         profile_index: DataFrame,
         index_feed: DataFrame,
-        dead_letters: DataFrame,
-        policy: Policy,
-    ) -> None:
-        self._clocks = F.lit(list(clocks)).cast("array<bigint>")
-        self._n_runs = F.lit(len(clocks))
-        self._policy = policy
+    ) -> DataFrame:
+        """The queue after the last run, with each request's life added.
+
+        Before each run, every row that a feed has received by then joins the queue or the index.
+        """
         queue, links = self._queue(requests, request_feed), self._links(profile_index, index_feed)
-        self._lives = pin(self._trace(queue, links))
-        runs_out = F.col("_retried_until") < F.col("_due_until")
-        self._in_budget = self._lives.where(~runs_out)
-        self._exhausted = self._mark_recorded(self._lives.where(runs_out), dead_letters)
+        lives = self._with_lives(lookup(queue, links, ["iden_no"]))
+        retried = {
+            "retry_count": F.col("retry_count") + _n_retries(),
+            "updated_at": self._clock(F.col("_retried_until") - 1),
+        }
+        # Every run stamps resolved requests again, so they all end with the last run's clock.
+        resolved = resolution(self._clock(self._never - 1), self._policy)
+        lives = update_where(lives, _n_retries() > 0, retried)
+        return update_where(lives, F.col("_resolves") < self._never, resolved).drop("_resolves")
 
-    def messages(self) -> DataFrame:
+    def messages(self, final_queue: DataFrame) -> DataFrame:
         """Every run's outbox messages, with the run's number in ``RUN_NO``."""
-        sent = self._lives.where(_n_messages() > 0)
-        sent = sent.withColumn(RUN_NO, _each_run(F.col("_joins"), F.col("_retried_until")))
+        runs = _each_run(F.col("_joins"), F.col("_retried_until"))
+        sent = final_queue.where(_n_messages() > 0).withColumn(RUN_NO, runs)
         return build_messages(sent, self._clock(F.col(RUN_NO)), self._policy, RUN_NO)
 
-    def new_dead_letters(self) -> DataFrame:
-        """Every run's new dead letters. A key with a null is recorded by each run that finds it."""
+    def new_dead_letters(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
+        """What the runs add to the ``stored`` dead letters. Each adds keys with a null again."""
         first = F.col("_retried_until")
-        until = F.when(has_key(), first + 1).otherwise(F.col("_due_until"))
-        recorded = self._exhausted.where("_recorded").withColumn(RUN_NO, _each_run(first, until))
+        runs = _each_run(first, F.when(has_key(), first + 1).otherwise(F.col("_due_until")))
+        recorded = _exhausted(final_queue, stored).where("_recorded").withColumn(RUN_NO, runs)
         return to_dead_letters(recorded, self._clock(F.col(RUN_NO)), self._policy)
 
-    def final_queue(self) -> DataFrame:
-        """The queue after the last run, with ``_messages`` and ``_dead_lettered_at`` added."""
-        rows = self._in_budget.unionByName(self._exhausted, allowMissingColumns=True)
-        until, resolves = F.col("_retried_until"), F.col("_resolves")
-        n_retries = until - F.col("_joins")
-        retried = {
-            "retry_count": F.col("retry_count") + n_retries,
-            "updated_at": self._clock(until - 1),
-        }
-        # Every run stamps resolved requests again, so they all end with the last run's clock.
-        resolved = resolution(self._clock(self._n_runs - 1), self._policy)
-        rows = update_where(rows, n_retries > 0, retried)
-        rows = update_where(rows, resolves < self._n_runs, resolved)
+    def history(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each request's final state, its number of ``messages`` and its ``dead_lettered_at``."""
+        recorded_at = F.when(F.col("_recorded"), self._clock(F.col("_retried_until")))
         return (
-            rows.withColumn("_messages", _n_messages().cast("long"))
-            .withColumn("_dead_lettered_at", F.when(F.col("_recorded"), self._clock(until)))
-            .drop("_joins", "_resolves", "_due_until", "_retried_until", "_recorded")
+            final_queue.where(~_runs_out())
+            .unionByName(_exhausted(final_queue, stored), allowMissingColumns=True)
+            .select(
+                *KEY,
+                "profile_status",
+                "retry_count",
+                "updated_at",
+                _n_messages().cast("long").alias("messages"),
+                recorded_at.alias("dead_lettered_at"),
+            )
         )
 
     def _queue(self, requests: DataFrame, request_feed: DataFrame) -> DataFrame:
-        """All requests that some run sees, with ``_joins``, the first run that does."""
+        """All requests that some run sees, with ``_joins``."""
         joins = self._first_run_from(F.col("updated_at"))
         arrivals = as_requests(request_feed).withColumn("_joins", joins)
         return requests.withColumn("_joins", F.lit(0)).unionByName(
-            arrivals.where(F.col("_joins") < self._n_runs), allowMissingColumns=True
+            arrivals.where(F.col("_joins") < self._never), allowMissingColumns=True
         )
 
     def _links(self, profile_index: DataFrame, index_feed: DataFrame) -> DataFrame:
-        """Each linked identifier with ``_resolves``, the first run that finds it in the index."""
+        """Each linked identifier with ``_linked``, the first run that finds it in the index."""
         stored = profile_index.select("iden_no", F.lit(0).alias("run"))
         arriving = index_feed.select("iden_no", self._first_run_from(F.col("received_at")))
-        return stored.union(arriving).groupBy("iden_no").agg(F.min("run").alias("_resolves"))
+        return stored.union(arriving).groupBy("iden_no").agg(F.min("run").alias("_linked"))
 
-    def _trace(self, queue: DataFrame, links: DataFrame) -> DataFrame:
-        """Add ``_resolves``, ``_due_until`` and ``_retried_until``."""
-        joins, limit = F.col("_joins"), self._policy.max_retries
-        profile_run = F.when(F.col("event_id").isNotNull(), F.col("_resolves"))
+    def _with_lives(self, queue: DataFrame) -> DataFrame:
+        """Complete the lives, and add ``_resolves``, the first run that resolves the request."""
+        joins, resolves, limit = F.col("_joins"), F.col("_resolves"), self._policy.max_retries
+        resolvable = F.when(F.col("event_id").isNotNull(), F.col("_linked"))
         is_due = is_retryable(self._policy) | is_exhausted(self._policy)
         # No request is retried more often than there are runs, however negative its counter.
-        retries_left = (limit - F.greatest("retry_count", limit - self._n_runs)).cast("int")
-        retried_until = F.least(joins + retries_left, F.col("_resolves"))
+        retries_left = (limit - F.greatest("retry_count", limit - self._never)).cast("int")
+        retried_until = F.least(joins + retries_left, resolves)
         return (
-            lookup(queue, links, ["iden_no"])
-            .withColumn("_resolves", F.greatest(joins, F.coalesce(profile_run, self._n_runs)))
-            .withColumn("_due_until", F.when(is_due, F.col("_resolves")).otherwise(joins))
+            queue.withColumn("_resolves", F.greatest(joins, F.coalesce(resolvable, self._never)))
             .withColumn("_retried_until", F.when(is_due, retried_until).otherwise(joins))
+            .withColumn("_due_until", F.when(is_due, resolves).otherwise(joins))
+            .drop("_linked")
         )
 
-    @staticmethod
-    def _mark_recorded(exhausted: DataFrame, dead_letters: DataFrame) -> DataFrame:
-        """Add ``_recorded``: whether the request's key is still new when it runs out."""
-        sightings = exhausted.select(*KEY, F.col("_retried_until").alias("run")).union(
-            dead_letters.select(*KEY, F.lit(-1))
-        )
-        first_seen = sightings.groupBy(*KEY).agg(F.min("run").alias("_first_seen"))
-        is_new = ~has_key() | (F.col("_first_seen") == F.col("_retried_until"))
-        checked = lookup(exhausted, first_seen, KEY)
-        return checked.withColumn("_recorded", is_new).drop("_first_seen")
-
     def _first_run_from(self, at: Column) -> Column:
         return F.size(F.filter(self._clocks, lambda clock: clock < F.unix_micros(at)))
 
@@ -134,9 +126,29 @@ class Replay:
         return F.timestamp_micros(F.get(self._clocks, run_no))
 
 
+def _exhausted(final_queue: DataFrame, stored: DataFrame) -> DataFrame:
+    """The requests that run out of retries, with ``_recorded`` if their key is still new then."""
+    exhausted = final_queue.where(_runs_out())
+    first_seen = (
+        exhausted.select(*KEY, F.col("_retried_until").alias("run"))
+        .union(stored.select(*KEY, F.lit(-1)))
+        .groupBy(*KEY)
+        .agg(F.min("run").alias("_first_seen"))
+    )
+    is_new = ~has_key() | (F.col("_first_seen") == F.col("_retried_until"))
+    return lookup(exhausted, first_seen, KEY).withColumn("_recorded", is_new)
+
+
+def _runs_out() -> Column:
+    return F.col("_retried_until") < F.col("_due_until")
+
+
+def _n_retries() -> Column:
+    return F.col("_retried_until") - F.col("_joins")
+
+
 def _n_messages() -> Column:
-    n_retries = F.col("_retried_until") - F.col("_joins")
-    return F.when(F.col("force_create").isNotNull(), n_retries).otherwise(0)
+    return F.when(F.col("force_create").isNotNull(), _n_retries()).otherwise(0)
 
 
 def _each_run(first: Column, until: Column) -> Column:

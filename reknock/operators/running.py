@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reknock.operators.skew import hot_keys, is_hot, is_small
+from reknock.operators.skew import hot_keys, is_hot
 from reknock.session import shuffle_partitions
 
 _MAX_SLICES = 8_192
@@ -56,7 +56,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hot = {} if is_small(rows) else hot_keys(rows, keys)
+    hot = hot_keys(rows, keys)
     if not hot:
         return rows.withColumn(name, aggregate(value).over(so_far.partitionBy(*keys)))
 

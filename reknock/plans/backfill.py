@@ -1,16 +1,17 @@
-"""Catching up on runs that were never made."""
+"""Catching up on runs that were never made.
+
+Like a single run, a backfill first drafts the queue that it will leave, cuts all other output
+from that draft, and puts the draft in place last.
+"""
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reknock.functions.times import from_micros, instant
 from reknock.operators.replay import RUN_NO, Replay
 from reknock.operators.skew import spread
 from reknock.operators.triggers import accepted_calls, run_id_of
-from reknock.policy import KEY
 from reknock.session import side_by_side
 from reknock.sources.output import write_split
 from reknock.sources.workspace import Workspace
@@ -26,66 +27,56 @@ _LABEL_PREFIX = "backfill-"
 def catch_up_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Make a run per accepted call, with both feeds flowing in between, and return the final queue.
 
-    Each run gets an outbox of its own and adds its dead letters. The queue is saved last, so a
-    backfill that stopped is finished by starting it again under its run id. A later backfill goes
-    on after the last run of this one. Per request, ``messages`` counts the sends of this backfill
-    and ``dead_lettered_at`` is the first of its runs that recorded it.
+    Each run gets an outbox of its own and adds its dead letters. A backfill that stopped is
+    finished by starting it again under its run id, and a later one goes on after its last run.
+    Per request, ``messages`` counts the sends of this backfill and ``dead_lettered_at`` is the
+    first of its runs that recorded it.
     """
     space = Workspace(spark, data_dir, **settings)
     label = _LABEL_PREFIX + space.run_id
     if not space.queue.find(label):
-        _backfill(space, label)
-    saved = space.queue.find(label).read()
-    return saved.select(
-        *KEY,
-        "profile_status",
-        "retry_count",
-        "updated_at",
-        F.col("_messages").alias("messages"),
-        F.col("_dead_lettered_at").alias("dead_lettered_at"),
-    )
+        if not space.queue.drafted(label).exists():
+            _draft_final_queue(space, label)
+        _save_output_of_runs(space, label)
+        space.queue.adopt(label)
 
+    saved = space.queue.find(label)
+    log.info("backfilled %d runs", len(saved.summary["clocks"]))
+    replay = Replay(saved.summary["clocks"], space.policy)
+    return replay.history(saved.read(), space.dead_letters.read(before=label))
 
-def _backfill(space: Workspace, label: str) -> None:
-    since = _last_clock(space)
+
+def _draft_final_queue(space: Workspace, label: str) -> None:
+    earlier = [c.output for c in space.queue.changes() if c.label.startswith(_LABEL_PREFIX)]
+    since = max((clock for output in earlier for clock in output.summary["clocks"]), default=None)
 
     def unseen(name: str) -> DataFrame:
         rows = space.read(name)
         return rows if since is None else rows.where(rows.received_at > instant(from_micros(since)))
 
-    inputs = {
-        "requests": spread(space.read("requests")),
-        "request_feed": unseen("request_feed"),
-        "profile_index": space.read("profile_index"),
-        "index_feed": space.read("index_feed"),
-    }
+    calls = accepted_calls(unseen("run_triggers"), space.policy).take(MAX_RUNS + 1)
+    if len(calls) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
+    clocks = [call["clock"] for call in calls]
+    run_ids = [run_id_of(call["trigger_id"]) for call in calls]
+
+    final_queue = Replay(clocks, space.policy).final_queue(
+        requests=spread(space.read("requests")),
+        request_feed=unseen("request_feed"),
+        profile_index=space.read("profile_index"),
+        index_feed=space.read("index_feed"),
+    )
     space.dead_letters.create()
-    calls = _fix_calls(space, unseen("run_triggers"), label)
-    clocks = [clock for _, clock in calls]
-    stored = space.dead_letters.read(before=label)
-    replay = Replay(clocks, **inputs, dead_letters=stored, policy=space.policy)
+    space.queue.draft(final_queue, label, clocks=clocks, run_ids=run_ids)
+
 
-    outboxes = [space.outbox.messages(run_id_of(trigger_id)) for trigger_id, _ in calls]
+def _save_output_of_runs(space: Workspace, label: str) -> None:
+    draft = space.queue.drafted(label)
+    replay, final_queue = Replay(draft.summary["clocks"], space.policy), draft.read()
+    outboxes = dict(enumerate(map(space.outbox.messages, draft.summary["run_ids"])))
+    stored = space.dead_letters.read(before=label)
     side_by_side(
         space.spark,
-        lambda: write_split(replay.messages(), RUN_NO, dict(enumerate(outboxes))),
-        lambda: space.dead_letters.append(replay.new_dead_letters(), label),
+        lambda: write_split(replay.messages(final_queue), RUN_NO, outboxes),
+        lambda: space.dead_letters.append(replay.new_dead_letters(final_queue, stored), label),
     )
-    space.queue.replace(replay.final_queue(), label, last_clock=max(clocks, default=since))
-    log.info("backfilled %d runs", len(calls))
-
-
-def _last_clock(space: Workspace) -> int | None:
-    """The clock of the last run that an earlier backfill made on this queue."""
-    earlier = [c for c in space.queue.changes() if c.label.startswith(_LABEL_PREFIX)]
-    return earlier[-1].output.summary["last_clock"] if earlier else None
-
-
-def _fix_calls(space: Workspace, triggers: DataFrame, label: str) -> list[tuple[int, int]]:
-    """The id and clock of each run to make. A restart keeps them, even if more calls have come."""
-    calls = accepted_calls(triggers, space.policy).take(MAX_RUNS + 1)
-    if len(calls) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
-    saved = space.queue.claim(label) / "calls.json"
-    saved.write_text_once(json.dumps(calls))
-    return [tuple(call) for call in json.loads(saved.read_text())]

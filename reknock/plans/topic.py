@@ -15,6 +15,7 @@ from reknock.functions.payloads import COMMON_PATHS, FORCED_PATHS, IDENTIFIER_PA
 from reknock.functions.times import parse_iso
 from reknock.operators.skew import spread
 from reknock.policy import CREATE, FORCE_CREATE
+from reknock.sources.output import write_split
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -26,15 +27,14 @@ def decode_topic_messages(spark: SparkSession, data_dir: str, **settings) -> Dat
     are not a JSON object go to ``quarantine/unreadable_messages`` with their raw payload.
     """
     space = Workspace(spark, data_dir, **settings)
-    decoded = pin(decode_messages(spread(space.read("topic_messages"))))
-    unreadable = decoded.where(~F.col("readable")).select("message_id", "published_at", "payload")
-    space.quarantine("unreadable_messages", unreadable)
-    readable = decoded.where("readable").drop("readable", "payload")
-    return space.table("decoded_messages").replace(readable).read()
+    messages = decode_messages(spread(space.read("topic_messages")))
+    decoded, set_aside = map(space.output, ["decoded_messages", "quarantine/unreadable_messages"])
+    write_split(messages, "shape", {"object": decoded, "unreadable": set_aside})
+    return decoded.read().drop("payload")
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:
-    """Each message once, with its fields as columns. ``payload`` is kept unless ``readable``."""
+    """Each message once, with its fields and ``shape``. Only unreadable ones keep a payload."""
     message = F.col("message")
     fields = {
         path.rpartition(".")[2]: string_field(message, path) for path in COMMON_PATHS + FORCED_PATHS
@@ -46,7 +46,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
             "message_id",
             "published_at",
             *[value.alias(name) for name, value in fields.items()],
-            message.isNotNull().alias("readable"),
+            F.when(message.isNull(), "unreadable").otherwise("object").alias("shape"),
             F.when(message.isNull(), F.col("payload")).alias("payload"),
         )
         .distinct()

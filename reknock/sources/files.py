@@ -82,9 +82,12 @@ class Location:
                 staging.move_to(self)
 
     @contextmanager
-    def staging(self) -> Iterator["Location"]:
-        """Yield a new hidden path in this folder, and remove whatever the block leaves there."""
-        staging = self / f"_writing-{uuid.uuid4().hex}"
+    def staging(self, prefix: str = "_writing") -> Iterator["Location"]:
+        """Yield a new path in this folder, and remove whatever the block leaves there.
+
+        Spark's readers overlook the path if, as by default, its ``prefix`` starts with ``_``.
+        """
+        staging = self / f"{prefix}-{uuid.uuid4().hex}"
         try:
             yield staging
         finally:

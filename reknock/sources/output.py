@@ -77,16 +77,16 @@ class Output:
         folder.move_to(self.location)
 
 
-def write_split(rows: DataFrame, column: str, outputs: Mapping[int, Output]) -> None:
+def write_split(rows: DataFrame, column: str, outputs: Mapping[int | str, Output]) -> None:
     """Save each row to the output that its ``column`` names, all in one pass over ``rows``.
 
     Outputs that exist already stay as they are, and those that get no row are saved empty.
     """
-    missing = {number: output for number, output in outputs.items() if not output.exists()}
+    missing = {value: output for value, output in outputs.items() if not output.exists()}
     if not missing:
         return
     schema = rows.drop(column).schema
     with next(iter(missing.values())).location.parent.staging() as staging:
         rows.where(F.col(column).isin(*missing)).write.partitionBy(column).parquet(staging.path)
-        for number, output in missing.items():
-            output._publish(staging / f"{column}={number}", schema, format="parquet")
+        for value, output in missing.items():
+            output._publish(staging / f"{column}={value}", schema, format="parquet")

@@ -1,6 +1,8 @@
 """Intermediate results that outlive any executor."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from reknock.sources.files import Location
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """A path in the shared folder that nothing has used yet."""
-    return Location(spark, shared_folder(spark)) / f"reknock/{purpose}-{uuid.uuid4().hex}"
+    return _home(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -20,6 +22,22 @@ def pin(rows: DataFrame) -> DataFrame:
     where a checkpoint would inherit the ever-growing estimate of the joins that made it.
     """
     folder = new_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(folder.path)
+    saved = _save(rows, folder)
     folder.remove_at_exit()
+    return saved
+
+
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Pin ``rows`` only for the length of the block, so that a long stream piles nothing up."""
+    with _home(rows.sparkSession).staging("pinned") as folder:
+        yield _save(rows, folder)
+
+
+def _home(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark)) / "reknock"
+
+
+def _save(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

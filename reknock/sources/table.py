@@ -151,7 +151,10 @@ class Table:
 
     def read_or_empty(self, **options: Any) -> DataFrame:
         """Like ``read``, but a table that is yet to be written has no rows instead of failing."""
-        return self.read(**options) if self.exists() else no_rows(self.spark, self._declared)
+        try:
+            return self.read(**options)
+        except FileNotFoundError:
+            return no_rows(self.spark, self._declared)
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""

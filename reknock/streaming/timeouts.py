@@ -8,6 +8,7 @@ from reknock.functions.times import HOUR, shift_hours
 from reknock.operators.rows import stack
 from reknock.operators.running import running_min
 from reknock.operators.skew import present_in
+from reknock.sources.scratch import pinned
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import run_stream
 
@@ -39,10 +40,12 @@ def stream_profile_timeouts(
         micros = F.unix_micros("received_at")
         if not arrivals.append(batch, label, figures={"from": F.min(micros), "to": F.max(micros)}):
             return
-        fresh = arrivals.find(label)
-        in_reach = _in_reach(fresh.summary["from"], fresh.summary["to"], timeout_hours * HOUR)
-        affected = present_in(arrivals.read().where(in_reach), fresh.read(), ["iden_no"])
-        waits.upsert(answer_requests(affected, timeout_hours), label)
+        logged = arrivals.find(label)
+        fresh = logged.read().where(F.col("iden_no").isNotNull())
+        in_reach = _in_reach(logged.summary["from"], logged.summary["to"], timeout_hours * HOUR)
+        earlier = arrivals.read_or_empty(before=label).where(in_reach)
+        with pinned(present_in(earlier, fresh, ["iden_no"])) as affected:
+            waits.upsert(answer_requests(fresh.union(affected), timeout_hours), label)
         if space.poll_seconds:
             save_timed_out()
 

@@ -156,7 +156,7 @@ def test_faulty_messages_are_quarantined_with_their_payload(space, awkward_rows)
     assert bag(space.table("quarantine/invalid_messages").read()) == {
         (number, verdict, payloads[number]): 1 for number, verdict in verdicts if verdict != "ok"
     }
-    assert bag(space.table("quarantine/unreadable_messages").read(), "message_id", "payload") == {
+    assert bag(space.output("quarantine/unreadable_messages").read(), "message_id", "payload") == {
         (number, payloads[number]): 1 for number, verdict in verdicts if verdict == "unreadable"
     }
 
