@@ -1,9 +1,12 @@
-"""The causes behind the free-text errors of failed sends."""
+"""When and why sends fail."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reknock.functions.times import local_month
+from reknock.functions.states import has_key
+from reknock.functions.times import SECOND, floor_div, local_month
+from reknock.operators.skew import lookup
+from reknock.policy import KEY
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -25,6 +28,40 @@ _MASKS = (
 _LETTERS_ONLY_ID = r"\A[a-fA-F]{2,}\z"
 
 
+def send_outages(
+    spark: SparkSession, data_dir: str, slot_seconds: int = 30, above: float = 0.25, **settings
+) -> DataFrame:
+    """List the outages of the topic, with how many requests each one cost a retry.
+
+    An outage is an unbroken series of time slots in each of which more than the share ``above``
+    of the sends failed. It lasts from its first failure to its last.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    failed = ~F.col("delivered")
+    slot = floor_div(F.unix_micros("attempted_at"), slot_seconds * SECOND)
+    sends = space.read("send_log").withColumn("slot", slot)
+    # The window sees one row per bad slot. Consecutive slots get the same number from it.
+    bad_slots = pin(
+        sends.groupBy("slot")
+        .agg((F.count_if(failed) > above * F.count("*")).alias("is_bad"))
+        .where("is_bad")
+        .select("slot", (F.col("slot") - F.row_number().over(Window.orderBy("slot"))).alias("no"))
+    )
+    failed_at = F.when(failed, F.col("attempted_at"))
+    return (
+        lookup(sends, bad_slots, ["slot"], "inner")
+        .groupBy("no")
+        .agg(
+            F.min(failed_at).alias("started_at"),
+            F.max(failed_at).alias("ended_at"),
+            F.count("*").alias("n_attempts"),
+            F.count_if(failed).alias("n_failed"),
+            F.count_distinct(F.when(failed & has_key(), F.struct(*KEY))).alias("n_requests"),
+        )
+        .drop("no")
+    )
+
+
 def cluster_send_errors(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Count failed sends by local month and cause, with the time span and an example of each.
 

@@ -11,18 +11,20 @@ from pyspark.sql import SparkSession
 # Parquet files can be skipped by a filter on time only if times are not stored as INT96.
 TIME_FILTER_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+SESSION_SETTINGS = {
+    **TIME_FILTER_SETTINGS,
+    # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Above 2,000 partitions Spark averages block sizes, which hides skew from adaptive joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Runs and micro-batches repeat their plans, which need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str = "reknock") -> SparkSession:
     """Return a session for the jobs. Master, sizes and the shared folder come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map=TIME_FILTER_SETTINGS)
-        # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
-        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "128m")
-        # Above 2,000 partitions Spark averages block sizes, which hides skew from adaptive joins.
-        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -93,9 +93,12 @@ class Location:
         finally:
             self._file_system.delete(staging._hadoop_path, True)
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application has just made removed when it ends."""
-        self._file_system.deleteOnExit(self._hadoop_path)
+    def scratch(self, prefix: str) -> "Location":
+        """Make a new folder in this one, which is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:

@@ -49,9 +49,6 @@ class Output:
         """
         if self.exists():
             return self
-        if partition_by:
-            # Few files per subfolder, while a subfolder with many rows is still split over tasks.
-            rows = rows.hint("rebalance", *partition_by)
         observation = Observation()
         aggregates = {"n_rows": F.count("*"), **(figures or {})}
         observed = rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()])

@@ -1,4 +1,4 @@
-"""Intermediate results that outlive any executor."""
+"""Room in the shared folder, where intermediate results outlive any executor."""
 
 import uuid
 from collections.abc import Iterator
@@ -10,9 +10,9 @@ from reknock.session import shared_folder
 from reknock.sources.files import Location
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Location:
+def new_work_folder(spark: SparkSession) -> Location:
     """A path in the shared folder that nothing has used yet."""
-    return _home(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    return _home(spark) / f"work-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -21,10 +21,7 @@ def pin(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read back column by column and has a known size,
     where a checkpoint would inherit the ever-growing estimate of the joins that made it.
     """
-    folder = new_folder(rows.sparkSession, "pinned")
-    saved = _save(rows, folder)
-    folder.remove_at_exit()
-    return saved
+    return _save(rows, _home(rows.sparkSession).scratch("pinned") / "rows")
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS, check_s
 from reknock.sources.files import Location
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
-from reknock.sources.scratch import new_folder
+from reknock.sources.scratch import new_work_folder
 from reknock.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class Workspace:
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        self.work_dir = self.work_dir or new_folder(self.spark, "work").path
+        self.work_dir = self.work_dir or new_work_folder(self.spark).path
         self.run_id = self.run_id or clock_label(self.clock)
 
     @cached_property
@@ -91,10 +91,13 @@ class Workspace:
 
     def stream(self, name: str) -> DataFrame:
         """A log or feed as a stream of its files, oldest first, by its declared schema."""
+        source = Location(self.spark, self._input(name))
+        if any(not entry.startswith(("_", ".")) for entry in source.names()):
+            # A stream would fill a missing column with nulls, where a batch read refuses it.
+            self.read(name)
         reader = self.spark.readStream.schema(LOGS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        source = Location(self.spark, self._input(name))
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         pattern = f"{source.parent}/{{{source.name}}}"
         return reader.parquet(pattern if source.is_file() else source.path)

@@ -71,14 +71,14 @@ def answer_requests(arrivals: DataFrame, timeout_hours: int) -> DataFrame:
     """Each request among ``arrivals`` with its deadline and the first profile that meets it.
 
     Going backwards in time, the earliest profile seen so far is the next one to come. That is one
-    sort, and no pairs of requests and profiles are formed.
+    sort, with profiles first among equal times, and no pairs of requests and profiles are formed.
     """
     is_request = F.col("source") == "request"
     backwards = arrivals.withColumns(
-        {"ago": -F.unix_micros("received_at"), "profiles_first": is_request.cast("int")}
+        {"ago": -F.unix_micros("received_at"), "is_request": is_request.cast("int")}
     )
     profile_at = F.when(~is_request, F.col("received_at"))
-    order = ["ago", "profiles_first", "id"]
+    order = ["ago", "is_request", "id"]
     deadline, next_profile = shift_hours(F.col("received_at"), timeout_hours), F.col("next_profile")
     return (
         running_min(backwards, ["iden_no"], order, profile_at, "next_profile")

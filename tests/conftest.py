@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reknock.operators.skew import HOT_KEY_ROWS
+from reknock.session import SESSION_SETTINGS
 from tests import made_up
 
 
@@ -12,6 +13,7 @@ from tests import made_up
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

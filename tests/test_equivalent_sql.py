@@ -4,6 +4,7 @@ import pytest
 
 from reknock.catalog import equivalent_sql, jobs
 from tests.compare import assert_same_table, run_sql
+from tests.plans import run_with_plans, unscalable_steps
 
 every_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in jobs().items() if equivalent_sql(job)]
@@ -11,7 +12,9 @@ every_job = pytest.mark.parametrize(
 
 
 def check(job, spark, data_dir):
-    assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, equivalent_sql(job)))
+    result, plans = run_with_plans(lambda: job(spark, data_dir))
+    assert_same_table(result.toArrow(), run_sql(data_dir, equivalent_sql(job)))
+    assert not unscalable_steps(plans)
 
 
 @every_job

@@ -3,49 +3,26 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from reknock.audits.dead_letters import sample_dead_letters
 from reknock.audits.sends import repeated_publishes
-from reknock.catalog import jobs
+from reknock.catalog import equivalent_sql, jobs
 from reknock.plans.cycle import reconcile_cycle
 from reknock.plans.steps import bump_retry_counters, select_due_requests
 from reknock.streaming.sends import stream_retry_budget
-
-# All pairs, Python row by row, and aggregates that gather a whole group in one task.
-NEVER = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|collect_set|percentile\("
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.plans import run_with_plans, unscalable_steps
 
 
 @pytest.fixture
-def plans(spark, awkward_dir, as_if_large, configure, monkeypatch):
-    """Run a job, and return the plans of all that it writes and, last, that of its result."""
+def plans(spark, awkward_dir, as_if_large, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
-    written = []
-
-    def recorded(write):
-        def record(writer, *arguments, **options):
-            written.append(plan_of(writer._df))
-            return write(writer, *arguments, **options)
-
-        return record
-
-    for name in ("save", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, name, recorded(getattr(DataFrameWriter, name)))
-
-    def run(job) -> list[str]:
-        result = job(spark, awkward_dir)
-        return [*written, plan_of(result)]
-
-    return run
+    return lambda job: run_with_plans(lambda: job(spark, awkward_dir))[1]
 
 
-@pytest.mark.parametrize("job", jobs().values())
+@pytest.mark.parametrize("job", [job for job in jobs().values() if not equivalent_sql(job)])
 def test_no_job_forms_all_pairs_or_gathers_a_group(job, plans):
-    assert not re.findall(NEVER, "".join(plans(job)))
+    """Jobs that have SQL get the same check while they are compared with it."""
+    assert not unscalable_steps(plans(job))
 
 
 def test_a_run_scans_and_shuffles_the_queue_once(plans):

@@ -12,6 +12,7 @@ import pytest
 
 from reknock.catalog import equivalent_sql
 from reknock.policy import KEY, PENDING, SUCCESS
+from reknock.schemas import SchemaError
 from reknock.sources.workspace import Workspace
 from reknock.streaming.feeds import stream_resolve_requests, stream_route_new_requests
 from reknock.streaming.sends import (
@@ -129,6 +130,12 @@ def test_a_batch_that_was_saved_but_not_checkpointed_counts_once(spark, tables,
     assert (joined["n_attempts"], joined["limit_share"]) == (3, 1200 / 540)
 
 
+def test_a_feed_that_lacks_a_column_is_refused(spark, tables):
+    data_dir = tables(send_log=SCHEMAS["send_log"].empty_table().drop_columns("delivered"))
+    with pytest.raises(SchemaError, match="delivered"):
+        stream_send_failure_rate(spark, data_dir)
+
+
 def test_a_polling_stream_keeps_the_queue_current(spark, tables, work_dir):
     data_dir = tables(requests=[request("A", "e1"), request("B", "e2")], index_feed=[])
     queue = Workspace(spark, data_dir, work_dir).queue
