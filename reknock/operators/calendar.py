@@ -1,13 +1,20 @@
 """Reports that show quiet days and months too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def fill_gaps(periods: DataFrame, number: str) -> DataFrame:
     """Add a row of nulls for each period that is missing between the first and the last.
 
-    ``periods`` has one row per value of ``number``, which counts days or months.
+    ``periods`` has one row per value of ``number``, which counts days or months. The calendar
+    thus bounds the one window over it, however large the tables behind it are.
     """
-    span = periods.agg(F.sequence(F.min(number), F.max(number)).alias("span"))
-    return span.select(F.explode("span").alias(number)).join(periods, number, "left")
+    before_next = F.coalesce(F.lead(number).over(Window.orderBy(number)) - 1, F.col(number))
+    is_given = F.col("_period") == F.col(number)
+    values = [F.when(is_given, F.col(name)).alias(name) for name in periods.drop(number).columns]
+    return (
+        periods.withColumn("_span", F.sequence(number, before_next))
+        .withColumn("_period", F.explode("_span"))
+        .select(F.col("_period").alias(number), *values)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reknock.operators.skew import absent_from, flag_present, present_in
 from reknock.policy import FAILED, KEY, Policy
 from reknock.schemas import DEAD_LETTERS
+from reknock.sources.scratch import pin
 
 
 def to_dead_letters(exhausted: DataFrame, recorded_at: Column, policy: Policy) -> DataFrame:
@@ -36,7 +37,8 @@ def candidate_keys(exhausted: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored_rows`` counts the key's dead letters. ``exact_pair`` is false where the two halves
     come from different requests, which points to a dead letter filed under the wrong person.
     """
+    batch = pin(exhausted.select(*KEY))
     keys = stored.groupBy(*KEY).agg(F.count("*").alias("stored_rows"))
     for half in KEY:
-        keys = present_in(keys, exhausted, [half], origin=stored)
-    return flag_present(keys, exhausted, KEY, "exact_pair", origin=stored)
+        keys = present_in(keys, batch, [half], origin=stored)
+    return flag_present(keys, batch, KEY, "exact_pair", origin=stored)

@@ -7,6 +7,8 @@ and salted. The sample only steers where rows go; results are exact whatever it
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +111,8 @@ def lookup(
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of ``rows`` once, leaving out those with a null, which match nothing."""
-    return rows.select(*keys).dropna().distinct()
+    is_whole = reduce(and_, [F.col(key).isNotNull() for key in keys])
+    return rows.select(*keys).where(is_whole).distinct()
 
 
 def present_in(
