@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reknock.functions.states import has_key, is_exhausted, is_retryable
-from reknock.operators.resolve import profile_times
+from reknock.operators.resolve import HAS_PROFILE, first_links, profile_times
 from reknock.operators.running import running_count
 from reknock.operators.skew import distinct_keys, lookup
 from reknock.policy import KEY
@@ -23,11 +23,7 @@ def triage_dead_letters(spark: SparkSession, data_dir: str, **settings) -> DataF
     """
     space = Workspace(spark, data_dir, **settings)
     letters = space.read("dead_letters").select(*KEY, "created_at")
-    profiles = (
-        space.read("profile_index")
-        .groupBy("iden_no")
-        .agg(F.lit(True).alias("has_profile"), F.min("created_at").alias("profile_at"))
-    )
+    profiles = first_links(space.read("profile_index"))
     standing = (
         F.when(F.some(is_retryable(space.policy)), "retrying")
         .when(F.some(is_exhausted(space.policy)), "exhausted")
@@ -35,7 +31,7 @@ def triage_dead_letters(spark: SparkSession, data_dir: str, **settings) -> DataF
     )
     queued = space.read("requests").groupBy(*KEY).agg(standing.alias("standing"))
     finding = (
-        F.when(F.col("has_profile"), "recovered")
+        F.when(F.col(HAS_PROFILE), "recovered")
         .when(~has_key(), "no_key")
         .otherwise(F.coalesce("standing", F.lit("orphan")))
     )

@@ -1,13 +1,26 @@
-"""The calls to the entry point, held against the monthly schedule."""
+"""The calls to the entry point and the two feeds, held against the monthly schedule."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.functions.times import at_local_hour, local_day, month_text
+from reknock.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    at_local_hour,
+    local_day,
+    local_month,
+    month_text,
+)
 from reknock.operators.calendar import fill_gaps
+from reknock.operators.rows import stack
 from reknock.operators.triggers import gate
+from reknock.policy import Policy
 from reknock.sources.workspace import Workspace
 
+_FEEDS = ("request_feed", "index_feed")
+
 
 def trigger_schedule_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Tell for each local month, silent ones too, whether a run was started ``once``.
@@ -19,7 +32,7 @@ def trigger_schedule_audit(spark: SparkSession, data_dir: str, **settings) -> Da
     day = local_day(F.col("received_at"), policy.utc_offset_hours)
     per_month = (
         gate(space.read("run_triggers"), policy)
-        .groupBy(((F.year(day) - 1970) * 12 + F.month(day) - 1).alias("month_no"))
+        .groupBy(_month_number(day).alias("month_no"))
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if("accepted").alias("n_accepted"),
@@ -37,3 +50,42 @@ def trigger_schedule_audit(spark: SparkSession, data_dir: str, **settings) -> Da
         "first_accepted_at",
         verdict.alias("verdict"),
     )
+
+
+def feed_lag_report(
+    spark: SparkSession, data_dir: str, late_minutes: int = 60, **settings
+) -> DataFrame:
+    """Show by feed and local month how long after they were made the feed's rows arrive.
+
+    ``n_late`` took more than ``late_minutes``. ``n_missed_run`` were under way at the time of a
+    scheduled run. Such a request waits a month longer, and such a profile is asked for again.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    policy = space.policy
+    made_at, received_at = F.col("created_at"), F.col("received_at")
+    feeds = {name: space.read(name).select(made_at, received_at) for name in _FEEDS}
+    month = local_month(received_at, policy.utc_offset_hours)
+    lag = F.unix_micros(received_at) - F.unix_micros(made_at)
+    missed_run = _last_run_before(made_at, policy) < _last_run_before(received_at, policy)
+    return (
+        stack(**feeds)
+        .groupBy(F.col("source").alias("feed"), month.alias("arrival_month"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(made_at.isNull()).alias("n_undated"),
+            F.count_if(lag > late_minutes * MINUTE).alias("n_late"),
+            F.count_if(missed_run).alias("n_missed_run"),
+            (F.max(lag) / SECOND).alias("max_lag_seconds"),
+        )
+    )
+
+
+def _last_run_before(at: Column, policy: Policy) -> Column:
+    """The month number of the last run that is scheduled before the instant ``at``."""
+    into_month = (policy.run_day - 1) * DAY + policy.run_hour * HOUR
+    set_back = F.timestamp_micros(F.unix_micros(at) - into_month - 1)
+    return _month_number(local_day(set_back, policy.utc_offset_hours))
+
+
+def _month_number(day: Column) -> Column:
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1

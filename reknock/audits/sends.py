@@ -1,6 +1,6 @@
 """Checks of the send log against the retry counters, against the topic and against itself."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from reknock.functions.json_fields import string_field, with_json_object
 from reknock.functions.payloads import IDENTIFIER_PATH, MISSING_ID, id_text
 from reknock.functions.states import has_key
-from reknock.functions.times import instant, local_day
+from reknock.functions.times import instant, local_day, month_start
 from reknock.operators.rows import stack
 from reknock.operators.running import running_sum
 from reknock.operators.skew import distinct_keys, lookup, spread
 from reknock.policy import KEY
 from reknock.sources.workspace import Workspace
 
-# By default the topic's record is taken to begin here, so earlier sends cannot be called lost.
-TOPIC_KEPT_SINCE = datetime(2023, 11, 1, tzinfo=UTC)
+# The topic keeps this many UTC months before the current one. Earlier sends cannot be called lost.
+TOPIC_KEPT_MONTHS = 3
 
 
 def counter_send_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -50,7 +50,7 @@ def counter_send_audit(spark: SparkSession, data_dir: str, **settings) -> DataFr
 
 
 def delivery_topic_audit(
-    spark: SparkSession, data_dir: str, kept_since: datetime = TOPIC_KEPT_SINCE, **settings
+    spark: SparkSession, data_dir: str, kept_months: int = TOPIC_KEPT_MONTHS, **settings
 ) -> DataFrame:
     """Match delivered sends with the topic's messages by message id, and list what is amiss.
 
@@ -63,7 +63,7 @@ def delivery_topic_audit(
         distinct_keys(sends, ["message_id"]), "message_id", "left_anti"
     )
     return (
-        check_deliveries(sends, topic, kept_since)
+        check_deliveries(sends, topic, month_start(space.clock, kept_months))
         .where(F.col("finding").isNotNull())
         .select("attempt_id", "message_id", "finding")
         .unionByName(unlogged.withColumn("finding", F.lit("unlogged")), allowMissingColumns=True)

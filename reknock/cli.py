@@ -5,9 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import datetime
 
 from reknock.catalog import Job, jobs
+from reknock.functions.times import now
 from reknock.plans.cycle import RunTables, run_cycle
 from reknock.policy import Policy
 from reknock.session import build_session
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options["policy"] = Policy(**{field.name: options.pop(field.name) for field in fields(Policy)})
     options["locations"] = dict(options["locations"])
     job, data_dir = options.pop("job"), options.pop("data_dir")
-    spark = build_session()
+    spark = build_session(web_ui=options.pop("web_ui"))
     if job is run_cycle:
         body = options.pop("body")
         space = Workspace(spark, data_dir, **options)
@@ -69,12 +70,13 @@ def _add_settings(command: argparse.ArgumentParser, needs_work_dir: bool) -> Non
         default=[],
         type=_named_path,
         metavar="NAME=PATH",
-        help="an input, or the outbox, that lies elsewhere",
+        help="an input or the outbox that lies elsewhere; NAME=table:TABLE reads from the catalog",
     )
-    add("--clock", type=_zoned_time, default=datetime.now(UTC), help="ISO 8601; default: now")
+    add("--clock", type=_zoned_time, default=now(), help="ISO 8601; default: now")
     add("--run-id", help="give the id of a job that stopped to finish it")
     add("--files-per-batch", type=int, help="streams: files per micro-batch")
     add("--poll-seconds", type=int, help="streams: keep running, and look for files this often")
+    add("--web-ui", action="store_true", help="serve Spark's web page while the job runs")
     policy = command.add_argument_group("policy")
     for field in fields(Policy):
         _add_option(policy, field.name, field.default)
@@ -83,14 +85,13 @@ def _add_settings(command: argparse.ArgumentParser, needs_work_dir: bool) -> Non
 def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer those of the job's own parameters that text can express."""
     for parameter in inspect.signature(job).parameters.values():
-        if isinstance(parameter.default, int | float | str | datetime):
+        if isinstance(parameter.default, int | float | str):
             _add_option(command, parameter.name, parameter.default)
 
 
 def _add_option(group, name: str, default: object) -> None:
-    kind = _zoned_time if isinstance(default, datetime) else type(default)
     flag = "--" + name.replace("_", "-")
-    group.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+    group.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
 def _zoned_time(text: str) -> datetime:

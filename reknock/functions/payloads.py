@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reknock.functions.times import zoned_iso
-from reknock.policy import CREATE, FORCE_CREATE, Policy
+from reknock.policy import CREATE, FORCE_CREATE
 
 # What subscribers get in place of a null event or correlation id.
 MISSING_ID = "None"
@@ -38,8 +37,8 @@ def message_name() -> Column:
     return F.when(F.col("force_create"), FORCE_CREATE).when(~F.col("force_create"), CREATE)
 
 
-def payload(sent_at: Column, policy: Policy) -> Column:
-    """A request's message as compact JSON text, or null if it has no flag.
+def payload(timestamp: Column) -> Column:
+    """A request's message, dated by the text ``timestamp``, as JSON. Null if it has no flag.
 
     Null values are written out, while the plain message must not show the forced one's fields
     at all. The shapes therefore cannot share a struct, and each is serialised on its own.
@@ -49,7 +48,6 @@ def payload(sent_at: Column, policy: Policy) -> Column:
         F.col("iden_subtype").alias("profile_subtype"),
         F.struct(*PERSON_FIELDS).alias("profile_force_create_info"),
     ]
-    timestamp = zoned_iso(sent_at, policy.utc_offset_hours)
     forced = F.col("force_create")
     return F.when(forced, _envelope(FORCE_CREATE, timestamp, identity + details)).when(
         ~forced, _envelope(CREATE, timestamp, identity)

@@ -24,6 +24,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def upper_ascii(text: Column) -> Column:
+    """``text`` with a-z turned into A-Z, and all other letters as they are."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def fold_detail(text: Column) -> Column:
     """A personal detail without outer spaces or capital A-Z, or null if nothing is left."""
     return F.when(~is_blank(text), lower_ascii(F.trim(text)))
@@ -34,15 +39,3 @@ def normal_identifier(identifier: Column) -> Column:
     return F.translate(
         identifier, ascii_lowercase + _THAI_DIGITS + _IDENTIFIER_PADDING, ascii_uppercase + digits
     )
-
-
-def shortened_forms(text: Column) -> Column:
-    """The distinct hashes of ``text`` and of all that is left when one code point is dropped.
-
-    Texts that differ by one inserted, deleted or replaced code point always share one of these.
-    """
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(text, position - 1), F.substr(text, position + 1)))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))

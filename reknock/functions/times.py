@@ -5,7 +5,7 @@ zone has daylight saving. These work on microseconds since the epoch and a fixed
 that no result depends on the session.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +17,18 @@ DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# ISO 8601 layouts in ASCII digits, from year 1 on.
-_ISO_DAY = r"(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+# ISO 8601 layouts in ASCII digits, from year 1 on. A cast that fails costs Spark an exception, so
+# they also rule out the days that no year has.
+_ISO_DAY = r"(?!0000)\d{4}-(?!02-3|0[469]-31|11-31)(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
 _ISO_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 _ISO_OFFSET = r"(Z|[+-][01]\d:[0-5]\d)"
 
 
+def now() -> datetime:
+    """Return the current time."""
+    return datetime.now(UTC)
+
+
 def to_micros(clock: datetime) -> int:
     """Return the microseconds from the epoch to ``clock``, which must carry a time zone."""
     if clock.utcoffset() is None:
@@ -40,6 +46,20 @@ def clock_label(clock: datetime) -> str:
     return from_micros(to_micros(clock)).strftime("%Y%m%dT%H%M%S.%fZ")
 
 
+def clock_text(clock: datetime, offset_hours: int) -> str:
+    """Return ``clock`` as ``zoned_iso`` writes a column of instants."""
+    zone = timezone(timedelta(hours=offset_hours))
+    return from_micros(to_micros(clock)).astimezone(zone).isoformat(timespec="microseconds")
+
+
+def month_start(clock: datetime, months_back: int, offset_hours: int = 0) -> datetime:
+    """Return the first instant of the local month that lies ``months_back`` before the clock's."""
+    zone = timezone(timedelta(hours=offset_hours))
+    local = from_micros(to_micros(clock)).astimezone(zone)
+    year, month = divmod(local.year * 12 + local.month - 1 - months_back, 12)
+    return datetime(year, month + 1, 1, tzinfo=zone)
+
+
 def instant(clock: datetime) -> Column:
     """``clock`` as a constant, so that every row and every retried task sees the same time."""
     return F.timestamp_micros(F.lit(to_micros(clock)))
@@ -98,13 +118,9 @@ def zoned_iso(at: Column, offset_hours: int) -> Column:
 def parse_iso(text: Column) -> Column:
     """The instant named by ISO 8601 text with an offset. Any other text gives null."""
     well_formed = text.rlike(rf"\A{_ISO_DAY}T{_ISO_TIME}{_ISO_OFFSET}\z")
-    is_real_day = parse_day(F.substring_index(text, "T", 1)).isNotNull()
-    return F.when(well_formed & is_real_day, text.try_cast("timestamp"))
+    return F.when(well_formed, text.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:
     """The real calendar day written exactly as ``yyyy-MM-dd``. Any other text gives null."""
-    # A cast that fails costs Spark an exception, so 30 February is ruled out before it is tried.
-    month_start = F.concat(F.substring(text, 1, 8), F.lit("01")).try_cast("date")
-    is_in_month = text <= F.last_day(month_start).cast("string")
-    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), F.when(is_in_month, text.try_cast("date")))
+    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))

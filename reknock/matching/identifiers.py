@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import is_pending
-from reknock.functions.text import is_filled, normal_identifier, shortened_forms
+from reknock.functions.text import is_filled, normal_identifier
 from reknock.operators.skew import lookup
+from reknock.operators.spelling import with_shortened_forms
 from reknock.sources.workspace import Workspace
 
 
@@ -62,9 +63,9 @@ def one_edit_identifier_matches(spark: SparkSession, data_dir: str, **settings)
 
 
 def _forms(identifiers: DataFrame, hash_column: str) -> DataFrame:
-    forms = F.explode(shortened_forms(F.col("iden_no"))).alias("form")
+    forms = with_shortened_forms(identifiers, "iden_no", "form")
     # Spark's size estimate overlooks how many forms a text has, and must not lead to a broadcast.
-    return identifiers.select(hash_column, forms).hint("merge")
+    return forms.select(hash_column, "form").hint("merge")
 
 
 def _pending(requests: DataFrame) -> DataFrame:

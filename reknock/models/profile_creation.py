@@ -1,7 +1,6 @@
 """Predicting, when an identifier is first queued, whether it will get a profile."""
 
-import logging
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,16 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.text import is_blank, lower_ascii
-from reknock.functions.times import instant, local_day, parse_day, shift_hours
+from reknock.functions.times import instant, local_day, month_start, parse_day, shift_hours
 from reknock.operators.resolve import profile_times
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-# By default, identifiers first queued before this teach the model and later ones are scored.
-LEARN_UNTIL = datetime(2023, 10, 1, tzinfo=UTC)
-
 # What the model may see. A request's status, counter and update time would tell it the future.
 _KNOWN_WHEN_QUEUED = (
     "iden_type",
@@ -40,24 +34,20 @@ _PRIOR_STRENGTH = 2.0
 
 
 def predict_profile_creation(
-    spark: SparkSession,
-    data_dir: str,
-    learn_until: datetime = LEARN_UNTIL,
-    within_days: int = 60,
-    **settings,
+    spark: SparkSession, data_dir: str, months_back: int = 4, within_days: int = 60, **settings
 ) -> DataFrame:
     """Score newly queued identifiers by their chance of getting a profile ``within_days``.
 
-    A logistic regression is learned from the identifiers first queued before ``learn_until``,
-    saved, and loaded again to score the later ones whose outcome is known by the clock's UTC day.
-    Its quality on those is logged and saved as ``model_quality/profile_creation``.
+    A logistic regression is learned from the identifiers first queued before the UTC month that
+    lies ``months_back``. It is saved, and loaded again to score the later ones whose outcome is
+    known by the clock's UTC day. Its quality on those is saved under ``reports/profile_creation``.
     """
     space = Workspace(spark, data_dir, **settings)
     today = space.clock.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
     decided = F.col("created_at") < instant(today - timedelta(days=within_days))
     requests = space.read("requests").where(decided)
     examples = pin(first_requests(requests, space.read("profile_index"), within_days))
-    is_past = F.col("created_at") < instant(learn_until)
+    is_past = F.col("created_at") < instant(month_start(space.clock, months_back))
 
     model_folder = space.folder(f"models/profile_creation/{space.run_id}")
     if not model_folder.exists():

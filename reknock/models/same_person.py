@@ -14,10 +14,11 @@ holders of a key thus score alike, and any one of them can be named.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reknock.functions.text import lower_ascii, shortened_forms
-from reknock.functions.times import parse_day
+from reknock.functions.text import lower_ascii
 from reknock.operators.rows import stack
 from reknock.operators.skew import distinct_keys, lookup, spread
+from reknock.operators.spelling import with_birth_day, with_shortened_forms
+from reknock.session import side_by_side
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -30,10 +31,6 @@ _RULES = ["same", *(f"{fault} in {name}" for fault in ("slip", "gap") for name i
 # An identifier whose usual details cover less of its requests is a placeholder, not a person.
 _MIN_USUAL_SHARE = 0.2
 
-# Thai forms give years of the Buddhist era, which no Gregorian birth year comes near.
-_BUDDHIST_ERA_OFFSET = 543
-_LEAST_BUDDHIST_YEAR = 2400
-
 
 def link_same_person(
     spark: SparkSession, data_dir: str, min_score: float = 0.8, **settings
@@ -46,12 +43,15 @@ def link_same_person(
     """
     space = Workspace(spark, data_dir, **settings)
     requests, profile_index = space.read("requests"), space.read("profile_index")
-    people = pin(describe_people(requests, profile_index))
+    people, graded = side_by_side(
+        spark,
+        lambda: pin(describe_people(requests, profile_index)),
+        lambda: pin(final_profiles(requests, profile_index, space.read("index_feed"))),
+    )
     matches = pin(find_matches(people))
     model = space.table("models/same_person").replace(learn(matches)).read()
     links = space.table("same_person_links").replace(link(matches, model, min_score)).read()
-    grades = grade(links, requests, profile_index, space.read("index_feed"))
-    space.report("same_person", **grades.first().asDict())
+    space.report("same_person", **grade(links, graded).first().asDict())
     return links
 
 
@@ -61,15 +61,13 @@ def describe_people(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
     ``profile_id`` is null unless the index gives the identifier exactly one. ``mixed`` tells that
     its requests differ in more than one detail, which is more than a slip.
     """
-    details = [_plain_name(F.col(name)).alias(name) for name in _NAMES]
-    details.append(_birth_day(F.col("birth_date")).alias("birth_date"))
     n_given = sum(F.col(name).isNotNull().cast("int") for name in _DETAILS)
     n_varying = sum((F.min(name) < F.max(name)).eqNullSafe(True).cast("int") for name in _DETAILS)
     profiles = profile_index.groupBy("iden_no").agg(_only_profile(), F.lit(True).alias("known"))
     return (
-        spread(requests)
-        .where(F.col("iden_no").isNotNull())
-        .groupBy("iden_no", *details)
+        with_birth_day(spread(requests).where(F.col("iden_no").isNotNull()), "birth_date")
+        .withColumns({name: _plain_name(F.col(name)) for name in _NAMES})
+        .groupBy("iden_no", *_DETAILS)
         .agg(F.count("*").alias("n"))
         .groupBy("iden_no")
         .agg(
@@ -160,27 +158,30 @@ def link(matches: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
     )
 
 
-def grade(
-    links: DataFrame, requests: DataFrame, profile_index: DataFrame, index_feed: DataFrame
+def final_profiles(
+    requests: DataFrame, profile_index: DataFrame, index_feed: DataFrame
 ) -> DataFrame:
-    """One row that tells how well ``links`` agree with the profiles that were given later.
-
-    Only identifiers that end up with exactly one profile are graded. ``right_share`` is the share
-    of graded links that are right. ``found_share`` is their share of the findable identifiers:
-    the unknown ones that ended up in the profile of a known one.
-    """
+    """Each queued identifier that ends up with just one ``profile_id``, and if it is ``known``."""
     columns = ["iden_no", "profile_id"]
-    graded = pin(
+    return (
         stack(index=profile_index.select(columns), feed=index_feed.select(columns))
         .groupBy("iden_no")
         .agg(_only_profile(), F.some(F.col("source") == "index").alias("known"))
         .where(F.col("profile_id").isNotNull())
         .join(distinct_keys(requests, ["iden_no"]), "iden_no", "left_semi")
     )
+
+
+def grade(links: DataFrame, graded: DataFrame) -> DataFrame:
+    """One row that tells how well ``links`` agree with ``graded``, the ``final_profiles``.
+
+    ``right_share`` is the share of graded links that are right. ``found_share`` is their share of
+    the findable identifiers: the unknown ones that ended up in the profile of a known one.
+    """
     findable = graded.groupBy("profile_id").agg(
         F.when(F.some("known"), F.count_if(~F.col("known"))).alias("n_findable")
     )
-    known_ends = graded.select(columns).toDF("known_iden_no", "known_profile_id")
+    known_ends = graded.select("iden_no", "profile_id").toDF("known_iden_no", "known_profile_id")
     marked = lookup(links, known_ends, ["known_iden_no"], "inner").join(graded, "iden_no")
     n_links = F.count("known_profile_id")
     n_right = F.count_if(F.col("profile_id") == F.col("known_profile_id"))
@@ -221,24 +222,21 @@ def _match_keys(near_misses: DataFrame) -> DataFrame:
     given = value.isNotNull()
     slip, gap = (F.concat(F.lit(f"{fault} in "), "detail") for fault in ("slip", "gap"))
 
-    def keys(rule: Column, variant: Column, holds: Column, seeks: Column) -> DataFrame:
-        return (
-            near_misses.where(holds | seeks)
-            .withColumn("variant", variant)
-            .select(
-                "person",
-                F.xxhash64("block", rule, "variant").alias("key"),
-                (F.array_position(F.lit(_RULES), rule) - 1).cast("int").alias("rule"),
-                (F.col("known") & holds).alias("holds"),
-                seeks.alias("seeks"),
-            )
+    def keys(rows: DataFrame, rule: Column, variant: Column, holds: Column, seeks: Column):
+        return rows.where(holds | seeks).select(
+            "person",
+            F.xxhash64("block", rule, variant).alias("key"),
+            (F.array_position(F.lit(_RULES), rule) - 1).cast("int").alias("rule"),
+            (F.col("known") & holds).alias("holds"),
+            seeks.alias("seeks"),
         )
 
+    forms = with_shortened_forms(near_misses, "value", "form")
     return (
-        keys(F.lit("same"), value, holds=given, seeks=given)
-        .union(keys(slip, F.explode(shortened_forms(value)), holds=given, seeks=given))
-        .union(keys(gap, F.lit("whatever the value"), holds=always, seeks=~given))
-        .union(keys(gap, F.lit("no value"), holds=~given, seeks=given))
+        keys(near_misses, F.lit("same"), value, holds=given, seeks=given)
+        .union(keys(forms, slip, F.col("form"), holds=given, seeks=given))
+        .union(keys(near_misses, gap, F.lit("whatever the value"), holds=always, seeks=~given))
+        .union(keys(near_misses, gap, F.lit("no value"), holds=~given, seeks=given))
     )
 
 
@@ -251,11 +249,3 @@ def _plain_name(name: Column) -> Column:
     """A name's letters in lower case, without a nickname in quotes or after a comma, or null."""
     letters = lower_ascii(F.regexp_replace(name, r'(?s),.*|"[^"]*"|[^\p{L}\p{M}]', ""))
     return F.nullif(letters, F.lit(""))
-
-
-def _birth_day(text: Column) -> Column:
-    """A birth date that may be day-first, carry a time or be in the Buddhist era, as a date."""
-    iso = F.regexp_replace(F.trim(text), r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
-    day = parse_day(F.substring_index(iso, "T", 1))
-    is_buddhist = F.year(day) >= _LEAST_BUDDHIST_YEAR
-    return F.when(is_buddhist, F.add_months(day, -12 * _BUDDHIST_ERA_OFFSET)).otherwise(day)

@@ -3,13 +3,14 @@
 Every node merges into whichever of itself and its neighbours has the least hash. That shrinks
 the graph by a constant factor per step, whatever its shape, so a long chain takes no more steps
 than a star (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+Only the first step goes by the nodes themselves, which ends any star around a least node at once.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.operators.skew import lookup
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, finish_edges: int = _FINISH_EDGES) ->
     edges = pin(_simplify(edges))
     steps: list[DataFrame] = []
     while edges.count() > finish_edges:
-        merges = pin(_choose_merges(edges, seed=len(steps)))
+        merges = pin(_choose_merges(edges, step=len(steps)))
         edges = pin(_simplify(_follow(_follow(edges, "a", merges), "b", merges, origin=edges)))
         steps.append(merges)
 
@@ -45,12 +46,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
     )
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+
+    offer = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
         .groupBy("node")
-        .agg(F.min("offer")["node"].alias("component"))
+        .agg(F.min_by("offer", rank("offer")).alias("component"))
     )
 
 

@@ -1,23 +1,25 @@
 """Turning requests into outbox messages."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.payloads import message_name, payload
+from reknock.functions.times import clock_text
 from reknock.policy import KEY, Policy
 
 
-def build_messages(sendable: DataFrame, sent_at: Column, policy: Policy, *keep: str) -> DataFrame:
-    """One message per request: its key, ``message_name``, ``value`` and the columns to ``keep``.
+def build_messages(sendable: DataFrame, clock: datetime, policy: Policy, *keep: str) -> DataFrame:
+    """One message per request, dated ``clock``, followed by the request's columns to ``keep``."""
+    timestamp = F.lit(clock_text(clock, policy.utc_offset_hours))
+    return sendable.select(*message_columns(timestamp), *keep)
 
-    ``value`` is the UTF-8 JSON that goes on the wire.
-    """
-    return sendable.select(
-        *KEY,
-        message_name().alias("message_name"),
-        payload(sent_at, policy).cast("binary").alias("value"),
-        *keep,
-    )
+
+def message_columns(timestamp: Column) -> list[Column | str]:
+    """An outbox row: the request's key, ``message_name`` and ``value``, the JSON as UTF-8."""
+    value = payload(timestamp).cast("binary")
+    return [*KEY, message_name().alias("message_name"), value.alias("value")]
 
 
 def one_per_identifier(sendable: DataFrame) -> DataFrame:

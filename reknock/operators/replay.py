@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.states import has_key, is_exhausted, is_retryable
+from reknock.functions.times import clock_text, from_micros
 from reknock.operators.dead_letters import to_dead_letters
-from reknock.operators.messages import build_messages
+from reknock.operators.messages import message_columns
 from reknock.operators.resolve import resolution
 from reknock.operators.rows import as_requests, update_where
-from reknock.operators.skew import lookup
+from reknock.operators.skew import lookup, lookup_where
 from reknock.policy import KEY, Policy
 
 RUN_NO = "_run_no"
@@ -35,7 +36,8 @@ class Replay:
     """
 
     def __init__(self, clocks: Sequence[int], policy: Policy) -> None:
-        self._clocks = F.lit(list(clocks)).cast("array<bigint>")
+        self._micros = list(clocks)
+        self._clocks = F.lit(self._micros).cast("array<bigint>")
         self._never = F.lit(len(clocks))
         self._policy = policy
 
@@ -65,29 +67,28 @@ class Replay:
         """Every run's outbox messages, with the run's number in ``RUN_NO``."""
         runs = _each_run(F.col("_joins"), F.col("_retried_until"))
         sent = final_queue.where(_n_messages() > 0).withColumn(RUN_NO, runs)
-        return build_messages(sent, self._clock(F.col(RUN_NO)), self._policy, RUN_NO)
+        texts = [clock_text(from_micros(at), self._policy.utc_offset_hours) for at in self._micros]
+        timestamp = F.get(F.lit(texts).cast("array<string>"), RUN_NO)
+        return sent.select(*message_columns(timestamp), RUN_NO)
 
     def new_dead_letters(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
         """What the runs add to the ``stored`` dead letters. Each adds keys with a null again."""
         first = F.col("_retried_until")
         runs = _each_run(first, F.when(has_key(), first + 1).otherwise(F.col("_due_until")))
-        recorded = _exhausted(final_queue, stored).where("_recorded").withColumn(RUN_NO, runs)
+        exhausted = lookup(final_queue.where(_runs_out()), _first_seen(final_queue, stored), KEY)
+        recorded = exhausted.where(_is_recorded()).withColumn(RUN_NO, runs)
         return to_dead_letters(recorded, self._clock(F.col(RUN_NO)), self._policy)
 
     def history(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
         """Each request's final state, its number of ``messages`` and its ``dead_lettered_at``."""
-        recorded_at = F.when(F.col("_recorded"), self._clock(F.col("_retried_until")))
-        return (
-            final_queue.where(~_runs_out())
-            .unionByName(_exhausted(final_queue, stored), allowMissingColumns=True)
-            .select(
-                *KEY,
-                "profile_status",
-                "retry_count",
-                "updated_at",
-                _n_messages().cast("long").alias("messages"),
-                recorded_at.alias("dead_lettered_at"),
-            )
+        recorded_at = F.when(_is_recorded(), self._clock(F.col("_retried_until")))
+        return lookup_where(final_queue, _runs_out(), _first_seen(final_queue, stored), KEY).select(
+            *KEY,
+            "profile_status",
+            "retry_count",
+            "updated_at",
+            _n_messages().cast("long").alias("messages"),
+            recorded_at.alias("dead_lettered_at"),
         )
 
     def _queue(self, requests: DataFrame, request_feed: DataFrame) -> DataFrame:
@@ -126,17 +127,20 @@ class Replay:
         return F.timestamp_micros(F.get(self._clocks, run_no))
 
 
-def _exhausted(final_queue: DataFrame, stored: DataFrame) -> DataFrame:
-    """The requests that run out of retries, with ``_recorded`` if their key is still new then."""
-    exhausted = final_queue.where(_runs_out())
-    first_seen = (
-        exhausted.select(*KEY, F.col("_retried_until").alias("run"))
+def _first_seen(final_queue: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key, the first run that finds it exhausted, or -1 if it has a ``stored`` dead letter."""
+    return (
+        final_queue.where(_runs_out())
+        .select(*KEY, F.col("_retried_until").alias("run"))
         .union(stored.select(*KEY, F.lit(-1)))
         .groupBy(*KEY)
         .agg(F.min("run").alias("_first_seen"))
     )
-    is_new = ~has_key() | (F.col("_first_seen") == F.col("_retried_until"))
-    return lookup(exhausted, first_seen, KEY).withColumn("_recorded", is_new)
+
+
+def _is_recorded() -> Column:
+    """Whether the request runs out of retries while its key is still new."""
+    return _runs_out() & (~has_key() | (F.col("_first_seen") == F.col("_retried_until")))
 
 
 def _runs_out() -> Column:

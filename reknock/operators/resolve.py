@@ -18,9 +18,11 @@ from reknock.policy import SUCCESS, Policy
 HAS_PROFILE = "_has_profile"
 
 
-def flag_profiles(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
+def flag_profiles(
+    requests: DataFrame, profile_index: DataFrame, *, origin: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``HAS_PROFILE``, which ``is_resolved`` reads."""
-    return flag_present(requests, profile_index, ["iden_no"], HAS_PROFILE)
+    return flag_present(requests, profile_index, ["iden_no"], HAS_PROFILE, origin=origin)
 
 
 def is_resolved() -> Column:
@@ -52,6 +54,13 @@ def mark_resolved(
     return marked.drop(HAS_PROFILE)
 
 
+def first_links(profile_index: DataFrame) -> DataFrame:
+    """Each ``iden_no`` with ``HAS_PROFILE`` and with ``profile_at``, null if no link is dated."""
+    return profile_index.groupBy("iden_no").agg(
+        F.lit(True).alias(HAS_PROFILE), F.min("created_at").alias("profile_at")
+    )
+
+
 def profile_times(profile_index: DataFrame) -> DataFrame:
     """``iden_no`` and ``profile_at``, its earliest link, for identifiers that have a dated one."""
     return (

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from reknock.functions.states import is_exhausted, is_retryable, is_successful, route
 from reknock.functions.times import instant
-from reknock.operators.resolve import (
-    HAS_PROFILE,
-    flag_profiles,
-    is_resolved,
-    resolution,
-    unresolved,
-)
+from reknock.operators.resolve import HAS_PROFILE, is_resolved, resolution, unresolved
 from reknock.operators.rows import update_where
 from reknock.policy import Policy
 
-# The column in which ``advance_queue`` tells what it did to a request, and its values.
+# The column in which ``advance_queue`` tells what it did to a request. Its values are those
+# below, ``exhausted`` and ``untouched``.
 OUTCOME = "_outcome"
 RESOLVED_OUTCOMES = ("newly_resolved", "restamped")
 SENT_OUTCOMES = ("create", "force_create")
 RETRIED_OUTCOMES = (*SENT_OUTCOMES, "reject")
-OUTCOMES = (*RESOLVED_OUTCOMES, *RETRIED_OUTCOMES, "exhausted", "untouched")
 
 
 def select_due(requests: DataFrame, profile_index: DataFrame, policy: Policy) -> DataFrame:
@@ -55,10 +49,8 @@ def bump_retries(requests: DataFrame, clock: datetime, policy: Policy) -> DataFr
     return update_where(requests, is_retryable(policy), counted)
 
 
-def advance_queue(
-    requests: DataFrame, profile_index: DataFrame, clock: datetime, policy: Policy
-) -> DataFrame:
-    """The whole queue as one run leaves it, with the column ``OUTCOME`` added.
+def advance_queue(flagged: DataFrame, clock: datetime, policy: Policy) -> DataFrame:
+    """The result of ``flag_profiles`` as one run leaves it, with ``OUTCOME`` in place of the flag.
 
     The outcome is decided before the counter rises. A request that starts at 0 is thus sent by
     five runs and exhausted in the sixth. It then stays pending, so a late profile resolves it.
@@ -69,6 +61,11 @@ def advance_queue(
         .when(is_exhausted(policy), "exhausted")
         .otherwise("untouched")
     )
-    decided = flag_profiles(requests, profile_index).withColumn(OUTCOME, outcome)
+    decided = flagged.withColumn(OUTCOME, outcome)
     marked = update_where(decided, is_resolved(), resolution(instant(clock), policy))
     return bump_retries(marked, clock, policy).drop(HAS_PROFILE)
+
+
+def flag_as_before(advanced: DataFrame) -> DataFrame:
+    """Ready a run's result for another run against the same index, without a second join."""
+    return advanced.withColumn(HAS_PROFILE, F.col(OUTCOME).isin(*RESOLVED_OUTCOMES)).drop(OUTCOME)

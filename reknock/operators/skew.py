@@ -9,11 +9,13 @@ and salted. The sample only steers where rows go; results are exact whatever it
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.session import shuffle_partitions
+from reknock.sources.files import Location
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.reknock.hotKeyRows"
@@ -25,8 +27,9 @@ MAX_HOT_KEYS = 1_000
 # How many rows of a key that is just hot the sample is expected to hold.
 _SAMPLED_ROWS = 20
 
-# Below 1 MB a file is not worth a shuffle, and above 128 MB it has several row groups.
-_LONE_FILE_BYTES = range(2**20, 2**27)
+# A file of 1 MB to 1 GB is shared out if that puts at least four times as many cores to work.
+_SPREAD_BYTES = range(2**20, 2**30)
+_SPREAD_GAIN = 4
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -36,13 +39,18 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share out a table that is one modest file, ahead of costly work per row.
+    """Share out a table that is a single file of few row groups, ahead of costly work per row.
 
-    Such a file is usually one row group, which a single task would have to work through alone.
-    Any other table splits by itself and is returned as it is, without a shuffle.
+    A row group goes to one task, so most cores would stand idle. Any other table splits by itself
+    and is returned as it is, without a shuffle.
     """
-    is_lone_file = _estimated_bytes(table) in _LONE_FILE_BYTES and len(table.inputFiles()) == 1
-    return table.hint("rebalance") if is_lone_file else table
+    files = table.inputFiles() if _estimated_bytes(table) in _SPREAD_BYTES else []
+    if len(files) != 1 or not files[0].endswith(".parquet"):
+        return table
+    spark = table.sparkSession
+    n_readers = Location(spark, unquote(files[0])).row_groups()
+    leaves_cores_idle = n_readers * _SPREAD_GAIN <= spark.sparkContext.defaultParallelism
+    return table.hint("rebalance") if leaves_cores_idle else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -101,14 +109,27 @@ def lookup(
 
     # The partition number is the salt. Unlike a random number it is the same when a lost task
     # is run again, and unlike a hash of the row it also spreads exact copies.
-    spread = shuffle_partitions(rows.sparkSession)
+    n_salts = shuffle_partitions(rows.sparkSession)
     salted = is_hot(keys, hot)
-    rows = rows.withColumn("_salt", F.when(salted, F.spark_partition_id() % spread).otherwise(0))
-    last_salt = F.when(salted, spread - 1).otherwise(0)
+    rows = rows.withColumn("_salt", F.when(salted, F.spark_partition_id() % n_salts).otherwise(0))
+    last_salt = F.when(salted, n_salts - 1).otherwise(0)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return _join(rows, table, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_where(
+    rows: DataFrame, condition: Column, table: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` in which only the rows that meet ``condition`` can find a match.
+
+    If the join needs a shuffle, the other rows pass it by, at the price of a second scan.
+    """
+    if is_small(table):
+        return _join(rows, table, keys, "left", condition)
+    others = rows.where(~condition.eqNullSafe(True))
+    return lookup(rows.where(condition), table, keys).unionByName(others, allowMissingColumns=True)
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of ``rows`` once, leaving out those with a null, which match nothing."""
     is_whole = reduce(and_, [F.col(key).isNotNull() for key in keys])
@@ -142,12 +163,22 @@ def flag_present(
     return lookup(rows, found, keys, origin=origin).withColumn(name, F.col(name).isNotNull())
 
 
+def flag_present_where(
+    rows: DataFrame, condition: Column, other: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Like ``flag_present``, but false without a lookup for rows that do not meet ``condition``."""
+    found = distinct_keys(other, keys).withColumn(name, F.lit(True))
+    return lookup_where(rows, condition, found, keys).withColumn(name, F.col(name).isNotNull())
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *further: Column
+) -> DataFrame:
     """An equi-join that, unlike one by column names, does not move the keys to the front."""
     theirs = {key: f"_table_{key}" for key in keys}
-    condition = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    condition = [*(F.col(key) == F.col(theirs[key]) for key in keys), *further]
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

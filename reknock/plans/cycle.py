@@ -1,9 +1,9 @@
 """The monthly run: resolve, publish, dead-letter and count, so that it can stop at any point.
 
-The queue is joined to the index once and written once, as a draft that records each request's
-outcome. The outbox, the rejects and the dead letters are cut from that draft, and only when they
-are complete is it renamed into place as the next queue. Every output thus stems from the same
-decisions, even if the index has grown by the time of a restart.
+The queue is joined to the index once and written once, as a draft with one folder per outcome.
+The outbox, the rejects and the dead letters each read only their own folders of that draft, and
+when they are complete it is renamed into place as the next queue. Every output thus stems from
+the same decisions, even if the index has grown by the time of a restart.
 """
 
 import logging
@@ -15,26 +15,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.functions.states import has_key, is_successful
+from reknock.functions.states import has_key, is_exhausted, is_successful
 from reknock.functions.times import clock_label, instant
 from reknock.operators.dead_letters import new_dead_letters
 from reknock.operators.messages import build_messages
+from reknock.operators.resolve import flag_profiles
 from reknock.operators.retries import (
     OUTCOME,
-    OUTCOMES,
     RESOLVED_OUTCOMES,
     RETRIED_OUTCOMES,
     SENT_OUTCOMES,
     advance_queue,
+    flag_as_before,
 )
 from reknock.operators.rows import stack
-from reknock.operators.skew import flag_present, spread
+from reknock.operators.skew import flag_present_where, spread
 from reknock.operators.triggers import scheduled_call, starts_run
 from reknock.policy import DEFAULT_POLICY, KEY, Policy
-from reknock.schemas import DEAD_LETTERS
 from reknock.session import side_by_side
 from reknock.sources.outbox import Outbox
-from reknock.sources.table import Table, no_rows
+from reknock.sources.output import tally
+from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -70,15 +71,32 @@ class RunReport:
 
 
 class Run:
-    """One run, known by its id. All its progress is in the saved tables and none in this object."""
+    """One run, known by its id. All its progress is in the saved tables and none in this object.
 
-    def __init__(self, tables: RunTables, run_id: str, clock: datetime, policy: Policy) -> None:
+    Args:
+        follows: A run that was just made against the same index. Unless the queue has changed
+            since, its requests' profiles need not be looked up again.
+    """
+
+    def __init__(
+        self,
+        tables: RunTables,
+        run_id: str,
+        clock: datetime,
+        policy: Policy,
+        follows: "Run | None" = None,
+    ) -> None:
         self.tables = tables
         self.run_id = run_id
         self.clock = clock
         self.policy = policy
         self._label = f"run-{run_id}"
         self._draft = tables.queue.drafted(self._label)
+        self._previous_label = follows and follows._label
+
+    def has_begun(self) -> bool:
+        """Whether the run has decided the requests' outcomes."""
+        return self._draft.exists() or self._is_finished()
 
     def finish(self) -> RunReport:
         """Make all writes that are still missing, and report on the run."""
@@ -86,14 +104,14 @@ class Run:
             self._draft_next_queue()
             side_by_side(self.tables.queue.spark, *self._writes_from_draft())
             self._adopt_next_queue()
-        outcomes = self.tables.queue.find(self._label).summary
+        sent = self.tables.outbox.messages(self.run_id).summary
         added = self.tables.dead_letters.find(self._label)
         report = RunReport(
             run_id=self.run_id,
-            newly_resolved=outcomes["newly_resolved"],
-            creates=outcomes["create"],
-            force_creates=outcomes["force_create"],
-            rejects=outcomes["reject"],
+            newly_resolved=self.tables.queue.find(self._label).summary["newly_resolved"],
+            creates=sent["n_rows"] - sent["n_forced"],
+            force_creates=sent["n_forced"],
+            rejects=self.tables.outbox.rejects(self.run_id).summary["n_rows"],
             new_dead_letters=added.summary["n_rows"] if added else 0,
         )
         log.info("%d messages: %s", report.messages, report)
@@ -113,8 +131,7 @@ class Run:
 
     def saved_dead_letters(self) -> DataFrame:
         """The dead letters that the finished run added."""
-        added = self.tables.dead_letters.find(self._label)
-        return added.read() if added else no_rows(self.tables.queue.spark, DEAD_LETTERS)
+        return self.tables.dead_letters.appended(self._label)
 
     def _is_finished(self) -> bool:
         return self.tables.queue.find(self._label) is not None
@@ -126,23 +143,28 @@ class Run:
     def _draft_next_queue(self) -> bool:
         if self._draft.exists():
             return False
-        queue, profile_index, dead_letters, _ = self.tables
-        dead_letters.check()
-        decided = advance_queue(spread(queue.read()), profile_index.read(), self.clock, self.policy)
-        # With each file sorted by outcome, the later writes skip the pages that they don't need.
-        queue.draft(
-            decided.sortWithinPartitions(OUTCOME),
+        self.tables.dead_letters.check()
+        self.tables.queue.draft(
+            advance_queue(self._flagged_queue(), self.clock, self.policy),
             self._label,
-            figures={outcome: F.count_if(F.col(OUTCOME) == outcome) for outcome in OUTCOMES},
+            partition_by=[OUTCOME],
+            figures={"newly_resolved": tally(F.col(OUTCOME) == "newly_resolved")},
             clock=self.clock.isoformat(),
         )
         return True
 
+    def _flagged_queue(self) -> DataFrame:
+        requests, changes = self.tables.queue.read(), self.tables.queue.changes()
+        if changes and changes[-1].label == self._previous_label:
+            return flag_as_before(changes[-1].output.read())
+        return flag_profiles(spread(requests), self.tables.profile_index.read())
+
     def _save_messages(self) -> bool:
-        messages = self.tables.outbox.messages(self.run_id)
-        if messages.exists():
+        outbox = self.tables.outbox
+        if outbox.messages(self.run_id).exists():
             return False
-        messages.write(build_messages(self._having(*SENT_OUTCOMES), self._began_at(), self.policy))
+        sendable = self._having(*SENT_OUTCOMES)
+        outbox.put(self.run_id, build_messages(sendable, self._began_at(), self.policy))
         return True
 
     def _save_rejects(self) -> bool:
@@ -158,7 +180,7 @@ class Run:
             return False
         table.create()
         exhausted = self._having("exhausted")
-        new = new_dead_letters(exhausted, table.read(), self._began_at(), self.policy)
+        new = new_dead_letters(exhausted, table.read(), instant(self._began_at()), self.policy)
         return table.append(new, self._label) > 0
 
     def _adopt_next_queue(self) -> bool:
@@ -168,9 +190,9 @@ class Run:
     def _having(self, *outcomes: str) -> DataFrame:
         return self._draft.read().where(F.col(OUTCOME).isin(*outcomes)).drop(OUTCOME)
 
-    def _began_at(self) -> Column:
+    def _began_at(self) -> datetime:
         """The clock of the draft, which a restart keeps even if it is given another."""
-        return instant(datetime.fromisoformat(self._draft.summary["clock"]))
+        return datetime.fromisoformat(self._draft.summary["clock"])
 
 
 def run_cycle(
@@ -203,14 +225,14 @@ def reconcile_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 
     run = Run(tables, space.run_id, space.clock, space.policy)
     state = [*KEY, "profile_status", "retry_count", "force_create", "updated_at"]
-    queue, outcome = run.saved_queue(), F.col(OUTCOME)
-    exhausted = queue.where(outcome == "exhausted")
-    exhausted = flag_present(exhausted, run.saved_dead_letters(), KEY, "_added")
-    recorded = _exhausted_outcome(was_recorded=has_key() & ~F.col("_added"))
-    other = F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved").otherwise(outcome)
-    return exhausted.select(*state, recorded.alias("outcome")).union(
-        queue.where(outcome != "exhausted").select(*state, other)
+    outcome, ran_out = F.col(OUTCOME), F.col(OUTCOME) == "exhausted"
+    queue = flag_present_where(run.saved_queue(), ran_out, run.saved_dead_letters(), KEY, "_added")
+    told = (
+        F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved")
+        .when(ran_out, _exhausted_outcome(was_recorded=has_key() & ~F.col("_added")))
+        .otherwise(outcome)
     )
+    return queue.select(*state, told.alias("outcome"))
 
 
 def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -246,9 +268,10 @@ def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) ->
 def summarize_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Count by outcome what the next run would do, without sending or changing anything."""
     space = Workspace(spark, data_dir, **settings)
-    requests = space.read("requests")
-    decided = advance_queue(requests, space.read("profile_index"), space.clock, space.policy)
-    decided = flag_present(decided, space.read("dead_letters"), KEY, "_recorded", origin=requests)
+    requests, stored = space.read("requests"), space.read("dead_letters")
+    checked = flag_present_where(requests, is_exhausted(space.policy), stored, KEY, "_recorded")
+    flagged = flag_profiles(checked, space.read("profile_index"), origin=requests)
+    decided = advance_queue(flagged, space.clock, space.policy)
     outcome = F.when(F.col(OUTCOME) == "exhausted", _exhausted_outcome(F.col("_recorded")))
     per_identifier = decided.groupBy(
         outcome.otherwise(F.col(OUTCOME)).alias("outcome"), "iden_no"

@@ -4,16 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reknock.functions.states import has_key, is_successful
 from reknock.functions.times import instant, month_folder, zoned_iso
+from reknock.operators.resolve import HAS_PROFILE, first_links
 from reknock.operators.rows import newly_queued, update_where
-from reknock.operators.skew import absent_from, distinct_keys, flag_present, spread
+from reknock.operators.skew import absent_from, distinct_keys, flag_present_where, lookup, spread
 from reknock.policy import FAILED, KEY
 from reknock.schemas import DEAD_LETTERS, REQUEST_CONTENT
 from reknock.sources.output import Output
 from reknock.sources.workspace import Workspace
 
+_TIMES = ("created_at", "updated_at")
+
 
 def compact_dead_letters(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Fold dead letters that were stored more than once into one row each.
@@ -38,6 +42,24 @@ def compact_dead_letters(spark: SparkSession, data_dir: str, **settings) -> Data
     return folded.drop("profile_status", "max_retry_count")
 
 
+def clear_recovered_dead_letters(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Move the dead letters of people who have a profile by now to ``recovered_dead_letters``.
+
+    Runs never take a dead letter back, so support staff would work through cases that are solved.
+    Returns the keys and times of those moved, with ``profile_at``, the identifier's first link.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    label, recovered = f"clear-{space.run_id}", space.table("recovered_dead_letters")
+    space.dead_letters.create()
+    if not space.dead_letters.find(label):
+        profiles = first_links(space.read("profile_index"))
+        checked = lookup(space.read("dead_letters"), profiles, ["iden_no"])
+        moved = space.dead_letters.draft_without(checked, F.col(HAS_PROFILE), label)
+        recovered.append(moved.drop(HAS_PROFILE), label)
+        space.dead_letters.adopt(label)
+    return recovered.appended(label).select(*KEY, "created_at", "profile_at")
+
+
 def dead_letter_json_round_trip(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Export the dead letters as JSON lines in monthly folders, and return them as loaded back.
 
@@ -45,9 +67,9 @@ def dead_letter_json_round_trip(spark: SparkSession, data_dir: str, **settings)
     """
     space = Workspace(spark, data_dir, **settings)
     offset = space.policy.utc_offset_hours
-    as_text = {name: zoned_iso(F.col(name), offset) for name in ("created_at", "updated_at")}
+    as_text = {name: zoned_iso(F.col(name), offset) for name in _TIMES}
     rows = (
-        space.read("dead_letters")
+        spread(space.read("dead_letters"))
         .select(*DEAD_LETTERS.names)
         .withColumns({**as_text, "export_month": month_folder(F.col("created_at"), offset)})
     )
@@ -59,10 +81,13 @@ def dead_letter_json_round_trip(spark: SparkSession, data_dir: str, **settings)
 
 def load_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export by the declared dead-letter schema. A line that does not fit is an error."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.inline(F.array(F.from_json("value", DEAD_LETTERS, {"mode": "FAILFAST"}))),
-        F.get_json_object("value", "$.created_at").alias("created_text"),
-        F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1).alias("export_month"),
+    as_written = StructType(
+        [StructField(f.name, StringType()) if f.name in _TIMES else f for f in DEAD_LETTERS]
+    ).add("export_month", StringType())
+    return spark.read.json(path, as_written, mode="FAILFAST").select(
+        *[F.col(field.name).cast(field.dataType) for field in DEAD_LETTERS],
+        F.col("created_at").alias("created_text"),
+        "export_month",
     )
 
 
@@ -108,10 +133,13 @@ def requeue(requests: DataFrame, chosen: DataFrame, clock: datetime) -> DataFram
     Their rows are ``reset``, unless successful. Those that the queue lacks are ``inserted``.
     """
     fresh = newly_queued(instant(clock))
-    action = F.when(F.col("_chosen") & ~is_successful(), "reset").otherwise("kept")
-    queued = flag_present(spread(requests), chosen, KEY, "_chosen")
-    queued = queued.withColumn("_redrive_action", action)
-    queued = update_where(queued, F.col("_redrive_action") == "reset", fresh).drop("_chosen")
+    is_reset = F.col("_reset")
+    checked = flag_present_where(spread(requests), ~is_successful(), chosen, KEY, "_reset")
+    queued = (
+        update_where(checked, is_reset, fresh)
+        .withColumn("_redrive_action", F.when(is_reset, "reset").otherwise("kept"))
+        .drop("_reset")
+    )
     inserted = chosen.join(distinct_keys(requests, KEY), list(KEY), "left_anti").withColumns(
         {**fresh, "created_at": instant(clock), "_redrive_action": F.lit("inserted")}
     )

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reknock.functions.times import instant
 from reknock.operators.messages import build_messages, one_per_identifier
 from reknock.operators.retries import bump_retries, select_sendable
 from reknock.operators.sending import RECEIPTS, Sender, Topic, deliver, publish
 from reknock.policy import KEY
-from reknock.sources.output import Output
+from reknock.sources.output import Output, tally
 from reknock.sources.table import Table
 from reknock.sources.topics import FolderTopic, require_identity
 from reknock.sources.workspace import Workspace
@@ -54,11 +53,11 @@ def deliver_with_status(
     """
     space = Workspace(spark, data_dir, **settings)
     tried = bump_retries(_sendable(space), space.clock, space.policy)
-    messages = build_messages(tried, instant(space.clock), space.policy, "retry_count")
+    messages = build_messages(tried, space.clock, space.policy, "retry_count")
     fates = deliver(messages, sender).select(
         *KEY, "message_name", "delivered", "error_text", "retry_count"
     )
-    n_delivered = F.count_if("delivered")
+    n_delivered = tally(F.col("delivered"))
     saved = space.output("delivery_log").write(fates, figures={"delivered": n_delivered})
     log.info("%(delivered)d of %(n_rows)d messages were delivered", saved.summary)
     return saved.read()
@@ -71,8 +70,8 @@ def coalesce_retries_per_identifier(spark: SparkSession, data_dir: str, **settin
     """
     space = Workspace(spark, data_dir, **settings)
     chosen = one_per_identifier(_sendable(space))
-    messages = build_messages(chosen, instant(space.clock), space.policy, "created_at", "n_covered")
-    saved = space.outbox.messages(f"{space.run_id}-coalesced").write(messages)
+    messages = build_messages(chosen, space.clock, space.policy, "created_at", "n_covered")
+    saved = space.outbox.put(f"{space.run_id}-coalesced", messages)
     return saved.read().select(*KEY, "created_at", "message_name", "n_covered")
 
 
@@ -91,7 +90,7 @@ def relay_outbox_to_topic(
     space = Workspace(spark, data_dir, **settings)
     outbox = space.outbox.messages(space.run_id)
     if not outbox.exists():
-        outbox.write(build_messages(_sendable(space), instant(space.clock), space.policy))
+        space.outbox.put(space.run_id, build_messages(_sendable(space), space.clock, space.policy))
     receipts = space.table(f"receipts/{space.run_id}", StructType.fromDDL(RECEIPTS))
     connect = connect or partial(FolderTopic, space.folder("topic").uri)
     relay(outbox, receipts, connect, limits or RelayLimits())

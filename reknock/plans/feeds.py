@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reknock.functions.states import is_pending, key_fault
 from reknock.operators.rows import as_requests, stack, update_where
-from reknock.operators.skew import distinct_keys, lookup, spread
+from reknock.operators.skew import distinct_keys, lookup_where, spread
 from reknock.policy import KEY
 from reknock.schemas import REQUEST_CONTENT
+from reknock.session import side_by_side
 from reknock.sources.workspace import Workspace
 
 
@@ -19,8 +20,12 @@ def upsert_request_feed(spark: SparkSession, data_dir: str, **settings) -> DataF
     space = Workspace(spark, data_dir, **settings)
     feed = space.read("request_feed").withColumn("reason", key_fault())
     loaded = upsert_requests(space.read("requests"), feed.where(F.col("reason").isNull()))
-    space.quarantine("request_feed", feed.where(F.col("reason").isNotNull()))
-    return space.queue.replace(loaded).read()
+    saved, _ = side_by_side(
+        spark,
+        lambda: space.queue.replace(loaded),
+        lambda: space.quarantine("request_feed", feed.where(F.col("reason").isNotNull())),
+    )
+    return saved.read()
 
 
 def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -35,9 +40,8 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     arrival = F.col("_arrival")
     correction = {name: arrival[name] for name in REQUEST_CONTENT}
     correction["updated_at"] = arrival["received_at"]
-    corrected = update_where(
-        lookup(spread(requests), latest, KEY), is_pending() & arrival.isNotNull(), correction
-    ).drop("_arrival")
+    checked = lookup_where(spread(requests), is_pending(), latest, KEY)
+    corrected = update_where(checked, arrival.isNotNull(), correction).drop("_arrival")
 
     added = latest.join(distinct_keys(requests, KEY), list(KEY), "left_anti").select("_arrival.*")
     return corrected.unionByName(as_requests(added), allowMissingColumns=True)
@@ -51,8 +55,12 @@ def merge_index_feed(spark: SparkSession, data_dir: str, **settings) -> DataFram
     space = Workspace(spark, data_dir, **settings)
     links = stack(index=space.read("profile_index"), feed=space.read("index_feed"))
     current = current_links(links.where(F.col("iden_no").isNotNull()))
-    space.quarantine("profile_links", links.where(F.col("iden_no").isNull()))
-    return space.table("current_index").replace(current).read()
+    saved, _ = side_by_side(
+        spark,
+        lambda: space.table("current_index").replace(current),
+        lambda: space.quarantine("profile_links", links.where(F.col("iden_no").isNull())),
+    )
+    return saved.read()
 
 
 def current_links(links: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Jobs that keep the queue small and truthful. Runs themselves never remove or close a request."""
 
-from datetime import datetime, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import has_key, is_exhausted, is_successful
-from reknock.functions.times import instant, month_folder, shift_hours, zoned_iso
+from reknock.functions.times import instant, month_folder, month_start, shift_hours, zoned_iso
 from reknock.operators.rows import stack, update_where
-from reknock.operators.skew import absent_from, lookup, spread
+from reknock.operators.skew import absent_from, lookup, lookup_where, spread
 from reknock.policy import FAILED, KEY, Policy
+from reknock.session import side_by_side
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -24,10 +23,9 @@ def compact_queue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     label = f"compact-{space.run_id}"
     if not space.queue.find(label):
         marked = mark_survivors(space.queue.read(row_id="_row_id"), "_row_id")
-        space.queue.claim(label)
-        dropped = marked.where(~F.col("_survives")).drop("_survives", "_copies")
-        space.table("dropped_requests").append(dropped, label)
-        space.queue.replace(marked.where("_survives").drop("_survives"), label)
+        dropped = space.queue.draft_without(marked, ~F.col("_survives"), label)
+        space.table("dropped_requests").append(dropped.drop("_survives", "_copies"), label)
+        space.queue.adopt(label)
     survivors = space.queue.find(label).read()
     return survivors.select(
         *KEY,
@@ -65,23 +63,27 @@ def archive_resolved_requests(
 ) -> DataFrame:
     """Move old successful requests to monthly archive folders, where runs stop stamping them.
 
-    Requests of the current local month and of the ``keep_months`` before it stay. The archive is
-    written before the queue, and each once per run id, so a restart loses and doubles no row.
+    Requests of the current local month and of the ``keep_months`` before it stay. The smaller queue
+    takes effect only once the archive is complete, so a restart loses and doubles no row.
     Returns what both tables hold, by month of creation.
     """
     space = Workspace(spark, data_dir, **settings)
     requests = space.read("requests")
     archive = space.table("archive", requests.schema)
     month = month_folder(F.col("created_at"), space.policy.utc_offset_hours)
-    cutoff = instant(_month_start(space.clock, keep_months, space.policy))
+    cutoff = instant(month_start(space.clock, keep_months, space.policy.utc_offset_hours))
     is_old = (is_successful() & (F.col("created_at") < cutoff)).eqNullSafe(True)
 
     label = f"archive-{space.run_id}"
     if not space.queue.find(label):
         space.queue.claim(label)
         leaving = requests.where(is_old).withColumn("created_month", month)
-        archive.append(leaving, label, partition_by=["created_month"])
-        space.queue.replace(spread(requests.where(~is_old)), label)
+        side_by_side(
+            spark,
+            lambda: archive.append(leaving, label, partition_by=["created_month"]),
+            lambda: space.queue.draft(spread(requests.where(~is_old)), label),
+        )
+        space.queue.adopt(label)
 
     columns = ["iden_no", month.alias("created_month")]
     return (
@@ -91,13 +93,6 @@ def archive_resolved_requests(
     )
 
 
-def _month_start(clock: datetime, months_back: int, policy: Policy) -> datetime:
-    zone = timezone(timedelta(hours=policy.utc_offset_hours))
-    local = clock.astimezone(zone)
-    year, month = divmod(local.year * 12 + local.month - 1 - months_back, 12)
-    return datetime(year, month + 1, 1, tzinfo=zone)
-
-
 def mark_failed_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Close dead-lettered requests, which otherwise stay pending and are selected by every run.
 
@@ -117,8 +112,7 @@ def close_failed(
 ) -> DataFrame:
     """The queue with ``_closed`` added, and those rows failed as of their first dead letter.
 
-    A request is closed if it is exhausted, has a dead letter and still has no profile. Only
-    exhausted requests go through the join; the bulk of the queue passes it by.
+    A request is closed if it is exhausted, has a dead letter and still has no profile.
     """
     failures = (
         absent_from(dead_letters, profile_index, ["iden_no"])
@@ -126,14 +120,9 @@ def close_failed(
         .agg(F.min("created_at").alias("_failed_at"), F.lit(True).alias("_closed"))
     )
     failed = {"profile_status": F.lit(FAILED), "updated_at": F.coalesce("_failed_at", "updated_at")}
-    exhausted = is_exhausted(policy).eqNullSafe(True)
-    checked = lookup(requests.where(exhausted), failures, KEY)
-    checked = update_where(checked, F.col("_closed"), failed)
-    return (
-        spread(requests.where(~exhausted))
-        .unionByName(checked.drop("_failed_at"), allowMissingColumns=True)
-        .withColumn("_closed", F.col("_closed").isNotNull())
-    )
+    checked = lookup_where(spread(requests), is_exhausted(policy), failures, KEY)
+    closed = update_where(checked, F.col("_closed"), failed).drop("_failed_at")
+    return closed.withColumn("_closed", F.col("_closed").isNotNull())
 
 
 def repair_shifted_timestamps(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

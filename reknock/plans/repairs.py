@@ -1,19 +1,19 @@
 """Putting right what the audits find, before it costs a request its retries."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.audits.sends import TOPIC_KEPT_SINCE, check_deliveries
+from reknock.audits.sends import TOPIC_KEPT_MONTHS, check_deliveries
 from reknock.functions.states import has_key, is_pending
-from reknock.functions.times import instant
+from reknock.functions.text import upper_ascii
+from reknock.functions.times import instant, local_day, month_start
 from reknock.matching.identifiers import same_normal_form
 from reknock.operators.messages import build_messages
 from reknock.operators.retries import select_due
 from reknock.operators.rows import update_where
-from reknock.operators.skew import lookup, spread
-from reknock.policy import KEY
+from reknock.operators.skew import lookup, lookup_where, spread
+from reknock.operators.spelling import with_birth_day
+from reknock.policy import FAILED, KEY, PENDING, SUCCESS
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
@@ -35,8 +35,9 @@ def refund_failed_sends(spark: SparkSession, data_dir: str, **settings) -> DataF
         .drop("_sound")
     )
     counter, deliveries = F.col("retry_count"), F.col("_deliveries")
-    is_owed = is_pending() & (counter > deliveries) & (counter <= space.policy.max_retries)
-    owed = lookup(spread(space.read("requests")), troubled, KEY).withColumn(
+    has_tried = is_pending() & counter.between(1, space.policy.max_retries)
+    is_owed = counter > deliveries
+    owed = lookup_where(spread(space.read("requests")), has_tried, troubled, KEY).withColumn(
         "_refunded", F.when(is_owed, counter - deliveries)
     )
     refund = {"retry_count": deliveries, "updated_at": instant(space.clock)}
@@ -46,7 +47,7 @@ def refund_failed_sends(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def resend_lost_messages(
-    spark: SparkSession, data_dir: str, kept_since: datetime = TOPIC_KEPT_SINCE, **settings
+    spark: SparkSession, data_dir: str, kept_months: int = TOPIC_KEPT_MONTHS, **settings
 ) -> DataFrame:
     """Write a new message for each open request whose last delivery never reached subscribers.
 
@@ -55,6 +56,7 @@ def resend_lost_messages(
     """
     space = Workspace(spark, data_dir, **settings)
     sends = space.read("send_log").where(F.col("delivered") & has_key())
+    kept_since = month_start(space.clock, kept_months)
     latest = F.max(F.struct("attempted_at", "attempt_id", "finding"))
     unheard = pin(
         check_deliveries(sends, space.read("topic_messages"), kept_since)
@@ -65,8 +67,8 @@ def resend_lost_messages(
     flagged = space.read("requests").where(F.col("force_create").isNotNull())
     affected = pin(lookup(flagged.where(is_pending()), unheard, KEY, "inner"))
     still_open = select_due(affected, space.read("profile_index"), space.policy)
-    messages = build_messages(still_open, instant(space.clock), space.policy, "_finding")
-    saved = space.outbox.messages(f"{space.run_id}-resent").write(messages).read()
+    messages = build_messages(still_open, space.clock, space.policy, "_finding")
+    saved = space.outbox.put(f"{space.run_id}-resent", messages).read()
     return saved.select(*KEY, "message_name", F.col("_finding").alias("finding"))
 
 
@@ -84,8 +86,8 @@ def correct_misspelt_identifiers(spark: SparkSession, data_dir: str, **settings)
         .agg(F.when(F.count("*") == 1, F.min("index_iden_no")).alias("_spelling"))
         .dropna()
     )
-    is_misspelt = is_pending() & F.col("_spelling").isNotNull()
-    checked = lookup(spread(requests), spellings, ["iden_no"]).withColumn(
+    is_misspelt = F.col("_spelling").isNotNull()
+    checked = lookup_where(spread(requests), is_pending(), spellings, ["iden_no"]).withColumn(
         "_misspelt", F.when(is_misspelt, F.col("iden_no"))
     )
     respelt = {"iden_no": F.col("_spelling"), "updated_at": instant(space.clock)}
@@ -93,3 +95,52 @@ def correct_misspelt_identifiers(spark: SparkSession, data_dir: str, **settings)
     saved = space.queue.replace(corrected).read()
     misspelt = F.col("_misspelt")
     return saved.where(misspelt.isNotNull()).select(*KEY, misspelt.alias("misspelt_iden_no"))
+
+
+def repair_birth_dates(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Rewrite the birth dates that forced messages will carry as Gregorian ``yyyy-MM-dd``.
+
+    This covers padding, a time of day, ``dd/MM/yyyy`` and Buddhist years. Text that names no day
+    up to the clock's stays as it is. Returns each changed request with its ``written_birth_date``.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    today = local_day(instant(space.clock), space.policy.utc_offset_hours)
+    born, written = F.col("_born"), F.col("_written")
+    is_sent = is_pending() & F.col("force_create")
+    is_odd = (born <= today) & (born.cast("string") != F.col("birth_date"))
+    checked = with_birth_day(spread(space.read("requests")), "_born").withColumn(
+        "_written", F.when(is_sent & is_odd, F.col("birth_date"))
+    )
+    repair = {"birth_date": born.cast("string"), "updated_at": instant(space.clock)}
+    repaired = update_where(checked, written.isNotNull(), repair).drop("_born")
+    changed = space.queue.replace(repaired).read().where(written.isNotNull())
+    return changed.select(*KEY, "birth_date", written.alias("written_birth_date"))
+
+
+def release_stranded_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Bring requests back into the runs that skip them for a misspelt status or a missing counter.
+
+    A status loses its outer spaces and small letters, if that makes it a known one. A pending
+    request without a counter gets the number of its logged sends, up to the limit. Returns each
+    changed request with its former status and counter.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    status, counter = F.col("profile_status"), F.col("retry_count")
+    capitals = upper_ascii(F.trim(status))
+    meant = F.when(capitals.isin(PENDING, SUCCESS, FAILED), capitals).otherwise(status)
+    is_uncounted = counter.isNull() & (meant == PENDING)
+
+    sent = space.read("send_log").groupBy(*KEY).agg(F.count("*").alias("_sends"))
+    used = F.least(F.zeroifnull("_sends"), F.lit(space.policy.max_retries))
+    former = F.struct(status.alias("former_status"), counter.alias("former_retry_count"))
+    checked = lookup_where(spread(space.read("requests")), is_uncounted, sent, KEY).withColumn(
+        "_former", F.when(is_uncounted | (meant != status), former)
+    )
+    is_changed = F.col("_former").isNotNull()
+    release = {
+        "profile_status": meant,
+        "retry_count": F.when(is_uncounted, used).otherwise(counter),
+        "updated_at": instant(space.clock),
+    }
+    saved = space.queue.replace(update_where(checked, is_changed, release).drop("_sends")).read()
+    return saved.where(is_changed).select(*KEY, status, counter, "_former.*")

@@ -67,13 +67,11 @@ def publish_retry_messages(spark: SparkSession, data_dir: str, **settings) -> Da
     requests, profile_index = space.read("requests"), space.read("profile_index")
     sendable = select_sendable(spread(requests), profile_index, space.policy)
     unflagged = requests.where(F.col("force_create").isNull())
-
-    messages = space.outbox.messages(space.run_id)
-    rejects = space.outbox.rejects(space.run_id)
-    side_by_side(
+    rejected = select_retryable(unflagged, profile_index, space.policy)
+    messages, rejects = side_by_side(
         spark,
-        lambda: messages.write(build_messages(sendable, instant(space.clock), space.policy)),
-        lambda: rejects.write(select_retryable(unflagged, profile_index, space.policy)),
+        lambda: space.outbox.put(space.run_id, build_messages(sendable, space.clock, space.policy)),
+        lambda: space.outbox.rejects(space.run_id).write(rejected),
     )
     log.info("%d messages, %d rejects", messages.summary["n_rows"], rejects.summary["n_rows"])
     return messages.read().select(*KEY, F.col("value").cast("string").alias("payload"))

@@ -15,8 +15,8 @@ FORCE_CREATE = "profile.force_create"
 # A request's key. Nothing enforces it: either part may be null and pairs may repeat.
 KEY = ("iden_no", "event_id")
 
-# The clock of a job that is given none. It is fixed, so that such a job is repeatable.
-DEFAULT_CLOCK = datetime(2024, 2, 23, 5, 0, 0, 123456, tzinfo=UTC)
+# The clock of a trial: a job that is given neither a work folder nor a clock.
+TRIAL_CLOCK = datetime(2024, 2, 23, 5, 0, 0, 123456, tzinfo=UTC)
 
 
 @dataclass(frozen=True)

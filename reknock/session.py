@@ -8,23 +8,35 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Parquet files can be skipped by a filter on time only if times are not stored as INT96.
-TIME_FILTER_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-SESSION_SETTINGS = {
-    **TIME_FILTER_SETTINGS,
+# What jobs set in their session, unless it has values of its own. None changes a result.
+SQL_DEFAULTS = {
+    # Parquet files can be skipped by a filter on time only if times are not stored as INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # As quick as the default codec on these tables, and a third smaller.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # At the default of 4 MB small files all weigh alike, and one task gets all the larger ones.
+    "spark.sql.files.openCostInBytes": "256k",
     # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # A task fills its few folders, one per outcome or run, side by side instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
+
+# What can only be set before the application starts.
+STARTUP_SETTINGS = {
     # Above 2,000 partitions Spark averages block sizes, which hides skew from adaptive joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Runs and micro-batches repeat their plans, which need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "reknock") -> SparkSession:
+def build_session(app_name: str = "reknock", web_ui: bool = False) -> SparkSession:
     """Return a session for the jobs. Master, sizes and the shared folder come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    settings = {**STARTUP_SETTINGS, "spark.ui.enabled": web_ui}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -52,22 +64,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at once. When all have ended, raise the first error."""
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once. When all have ended, return or raise their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``defaults`` that the session has not set."""
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those ``defaults`` that the session has not set, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but only for the length of the block."""
+    applied = set_defaults(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -48,6 +48,13 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def row_groups(self) -> int:
+        """The number of parts of this Parquet file that tasks can read independently."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._hadoop_path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -60,19 +67,13 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file, which must not exist."""
-        stream = self._file_system.create(self._hadoop_path, False)
-        try:
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def write_text_once(self, text: str) -> None:
         """Create this file in one step, so that no stop can leave half of it, unless it exists."""

@@ -1,9 +1,11 @@
 """The folder in which runs leave their messages for a relay to send on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reknock.policy import FORCE_CREATE
 from reknock.sources.files import Location
-from reknock.sources.output import Output
+from reknock.sources.output import Output, tally
 
 
 class Outbox:
@@ -16,6 +18,11 @@ class Outbox:
         """A run's messages: the request's key, ``message_name`` and the UTF-8 JSON ``value``."""
         return Output(self.location / "messages" / run_id)
 
+    def put(self, run_id: str, messages: DataFrame) -> Output:
+        """Save a run's ``messages``, unless it has some, and note how many are ``n_forced``."""
+        n_forced = tally(F.col("message_name") == FORCE_CREATE)
+        return self.messages(run_id).write(messages, figures={"n_forced": n_forced})
+
     def rejects(self, run_id: str) -> Output:
         """The requests that were due in a run but had no flag to choose a message by."""
         return Output(self.location / "rejects" / run_id)

@@ -74,7 +74,14 @@ class Output:
         folder.move_to(self.location)
 
 
-def write_split(rows: DataFrame, column: str, outputs: Mapping[int | str, Output]) -> None:
+def tally(condition: Column) -> Column:
+    """A figure that counts rows. Unlike ``count_if``, it makes Spark copy no row to observe it."""
+    return F.count(F.when(condition, 1))
+
+
+def write_split(
+    rows: DataFrame, column: str, outputs: Mapping[int | str, Output], **notes: Any
+) -> None:
     """Save each row to the output that its ``column`` names, all in one pass over ``rows``.
 
     Outputs that exist already stay as they are, and those that get no row are saved empty.
@@ -86,4 +93,4 @@ def write_split(rows: DataFrame, column: str, outputs: Mapping[int | str, Output
     with next(iter(missing.values())).location.parent.staging() as staging:
         rows.where(F.col(column).isin(*missing)).write.partitionBy(column).parquet(staging.path)
         for value, output in missing.items():
-            output._publish(staging / f"{column}={value}", schema, format="parquet")
+            output._publish(staging / f"{column}={value}", schema, format="parquet", **notes)

@@ -16,14 +16,15 @@ from functools import cached_property, reduce
 from itertools import groupby, takewhile
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.operators.skew import lookup
 from reknock.schemas import check_schema
 from reknock.sources.files import Location
-from reknock.sources.output import Output
+from reknock.sources.inputs import Input
+from reknock.sources.output import Output, write_split
 
 _LABEL = r"[\w.-]+"
 _CHANGE_NAME = re.compile(rf"(\d+)-(append|upsert|replace)-({_LABEL})")
@@ -67,7 +68,7 @@ class Table:
 
     Args:
         declared: The columns that the table must have. Left out, the first write decides them.
-        seed: Parquet data that the table starts from, if present. It is only ever read, so the
+        seed: An ``Input`` that the table starts from, if present. It is only ever read, so the
             table is a working copy of it, and columns that it has beyond ``declared`` are kept.
         key: The columns by which ``upsert`` replaces rows.
 
@@ -87,7 +88,7 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self._declared = declared or StructType()
-        self._seed_path = seed
+        self._seed_address = seed
         self._key = list(key)
         self._number_seen: int | None = None
 
@@ -134,7 +135,7 @@ class Table:
         self._number_seen = _last_number(changes)
         layers = self._layers(list(takewhile(lambda change: change.label != before, changes)))
         if not layers:
-            raise FileNotFoundError(f"there is no table at {self._seed_path or self.location}")
+            raise FileNotFoundError(f"there is no table at {self._seed_address or self.location}")
 
         def combined(chosen: list[_Layer]) -> DataFrame:
             rows = reduce(DataFrame.union, [layer.tagged(row_id) for layer in chosen])
@@ -154,12 +155,17 @@ class Table:
         try:
             return self.read(**options)
         except FileNotFoundError:
-            return no_rows(self.spark, self._declared)
+            return _no_rows(self.spark, self._declared)
+
+    def appended(self, label: str) -> DataFrame:
+        """The rows, possibly none, that ``append`` added under this label."""
+        change = self.find(label)
+        return change.read() if change else self.read_or_empty().limit(0)
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists():
-            self.replace(no_rows(self.spark, self._declared), "create")
+            self.replace(_no_rows(self.spark, self._declared), "create")
 
     def append(self, rows: DataFrame, label: str, **options: Any) -> int:
         """Add ``rows`` and return their number. With none, a table that exists is left alone."""
@@ -198,6 +204,14 @@ class Table:
         self.claim(label)
         return self.drafted(label).write(rows, table_schema=schema.jsonValue(), **options)
 
+    def draft_without(self, rows: DataFrame, leaves: Column, label: str) -> DataFrame:
+        """Like ``draft``, but in the same pass set aside, and return, each row that ``leaves``."""
+        schema = self._schema(self.changes()) or rows.schema
+        parts = {"leaves": Output(self.claim(label) / "leaving"), "stays": self.drafted(label)}
+        sorted_out = rows.withColumn("_fate", F.when(leaves, "leaves").otherwise("stays"))
+        write_split(sorted_out, "_fate", parts, table_schema=schema.jsonValue())
+        return parts["leaves"].read()
+
     def drafted(self, label: str) -> Output:
         """Where ``draft`` saves, whether or not it has."""
         return Output(self.location / "claims" / label / "draft")
@@ -209,11 +223,8 @@ class Table:
 
     @cached_property
     def _seed(self) -> DataFrame | None:
-        if self._seed_path is None or not Location(self.spark, self._seed_path).exists():
-            return None
-        seed = self.spark.read.parquet(self._seed_path)
-        check_schema(self._seed_path, seed.schema, self._declared)
-        return seed
+        seed = self._seed_address and Input(self.spark, self._seed_address, self._declared)
+        return seed.read() if seed and seed.exists() else None
 
     def _schema(self, changes: list[Change]) -> StructType | None:
         if changes:
@@ -267,7 +278,7 @@ class Table:
         return _last_number(changes)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(columns).limit(0)

@@ -10,10 +10,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reknock.functions.times import clock_label
-from reknock.policy import DEFAULT_CLOCK, DEFAULT_POLICY, KEY, Policy
-from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS, check_schema
+from reknock.functions.times import clock_label, now
+from reknock.policy import DEFAULT_POLICY, KEY, TRIAL_CLOCK, Policy
+from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS
+from reknock.session import SQL_DEFAULTS, set_defaults
 from reknock.sources.files import Location
+from reknock.sources.inputs import Input
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
 from reknock.sources.scratch import new_work_folder
@@ -31,8 +33,10 @@ class Workspace:
         work_dir: Receives all output. The queue and the dead letters start as their inputs and
             are carried on here, so jobs that share the folder see each other's changes. By
             default a job gets a new folder under ``spark.checkpoint.dir``, as for a trial.
-        locations: Paths, by name, of inputs or outputs that lie somewhere else.
-        clock: The one instant that the job takes as "now".
+        locations: Paths, by name, of inputs or outputs that lie somewhere else. An input may also
+            be in the session's catalog, given as ``table:NAME``.
+        clock: The one instant that the job takes as "now". By default it is the current time.
+            A trial takes ``TRIAL_CLOCK`` instead, so that it gives the same result every time.
         run_id: Names the job's output. Starting a job again under the same id finishes it rather
             than repeating it. By default it is made from the clock.
         files_per_batch: How many new files of a stream make a micro-batch. By default all do.
@@ -44,13 +48,15 @@ class Workspace:
     data_dir: str
     work_dir: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
-    clock: datetime = DEFAULT_CLOCK
+    clock: datetime | None = None
     run_id: str | None = None
     policy: Policy = DEFAULT_POLICY
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
+        set_defaults(self.spark, SQL_DEFAULTS)
+        self.clock = self.clock or (now() if self.work_dir else TRIAL_CLOCK)
         self.work_dir = self.work_dir or new_work_folder(self.spark).path
         self.run_id = self.run_id or clock_label(self.clock)
 
@@ -85,22 +91,11 @@ class Workspace:
             return self.profile_index.read()
         if name == "dead_letters":
             return self.dead_letters.read_or_empty()
-        rows = self.spark.read.parquet(self._input(name))
-        check_schema(self._input(name), rows.schema, LOGS[name])
-        return rows.select(*LOGS[name].names)
+        return self._log(name).read().select(*LOGS[name].names)
 
     def stream(self, name: str) -> DataFrame:
         """A log or feed as a stream of its files, oldest first, by its declared schema."""
-        source = Location(self.spark, self._input(name))
-        if any(not entry.startswith(("_", ".")) for entry in source.names()):
-            # A stream would fill a missing column with nulls, where a batch read refuses it.
-            self.read(name)
-        reader = self.spark.readStream.schema(LOGS[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        pattern = f"{source.parent}/{{{source.name}}}"
-        return reader.parquet(pattern if source.is_file() else source.path)
+        return self._log(name).stream(self.files_per_batch)
 
     def folder(self, name: str) -> Location:
         """A place in the work folder."""
@@ -124,8 +119,12 @@ class Workspace:
         log.info("%s: %s", name, figures)
         self.folder(f"reports/{name}/{self.run_id}.json").write_text_once(json.dumps(figures))
 
-    def _input(self, name: str) -> str:
+    def _address(self, name: str) -> str:
         return str(self.locations.get(name) or f"{self.data_dir}/{name}.parquet")
 
+    def _log(self, name: str) -> Input:
+        return Input(self.spark, self._address(name), LOGS[name])
+
     def _working_copy(self, name: str, declared: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.folder(name).path, declared, seed=self._input(name), key=key)
+        folder = self.folder(name).path
+        return Table(self.spark, folder, declared, seed=self._address(name), key=key)

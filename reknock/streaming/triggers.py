@@ -1,14 +1,16 @@
 """Making runs as they are called for."""
 
+from collections.abc import Iterator
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.functions.times import from_micros
 from reknock.operators.triggers import accepted_calls, run_id_of
 from reknock.plans.cycle import Run, RunTables
+from reknock.policy import Policy
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import run_stream
 
@@ -28,15 +30,20 @@ def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> D
     schema = StructType.fromDDL(_RUN_LOG)
     run_log = space.table("run_log", schema)
 
-    def on_batch(calls: DataFrame, _label: str) -> None:
-        tables = RunTables.of(space.reopened())
-        # Runs build on each other, so the accepted calls, two numbers each, are taken in turn.
-        for trigger_id, micros in accepted_calls(calls, space.policy).toLocalIterator():
-            clock = from_micros(micros)
-            report = Run(tables, run_id_of(trigger_id), clock, space.policy).finish()
-            entry = {"trigger_id": trigger_id, "received_at": clock, **asdict(report)}
-            columns = [F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in schema]
-            run_log.append(spark.range(1, numPartitions=1).select(columns), report.run_id)
+    def on_batch(calls: DataFrame, label: str) -> None:
+        if entries := list(_make_runs(calls, RunTables.of(space.reopened()), space.policy)):
+            rows = pa.Table.from_pylist(entries).select(schema.names)
+            run_log.append(spark.createDataFrame(rows, schema).coalesce(1), label)
 
     run_stream(space, "triggered_cycles", space.stream("run_triggers"), on_batch)
     return run_log.read_or_empty()
+
+
+def _make_runs(calls: DataFrame, tables: RunTables, policy: Policy) -> Iterator[dict]:
+    """Runs build on each other, so the accepted calls, two numbers each, are taken in turn."""
+    previous = None
+    for trigger_id, micros in accepted_calls(calls, policy).toLocalIterator():
+        run = Run(tables, run_id_of(trigger_id), from_micros(micros), policy, follows=previous)
+        # A run from before a stop may have seen an older index, so the next one must look anew.
+        previous = None if run.has_begun() else run
+        yield {"trigger_id": trigger_id, "received_at": run.clock, **asdict(run.finish())}

@@ -5,27 +5,34 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reknock.operators.skew import HOT_KEY_ROWS
-from reknock.session import SESSION_SETTINGS
+from reknock.session import STARTUP_SETTINGS
 from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, gives a failed task another try."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config(map=SESSION_SETTINGS)
+        SparkSession.builder.master("local[*,2]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(autouse=True)
+def frozen_time(monkeypatch):
+    """For jobs that ask, the current time is always ``made_up.CLOCK``."""
+    monkeypatch.setattr("reknock.sources.workspace.now", lambda: made_up.CLOCK)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

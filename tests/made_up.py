@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reknock.policy import CREATE, DEFAULT_CLOCK, FAILED, FORCE_CREATE, PENDING, SUCCESS
+from reknock.policy import CREATE, FAILED, FORCE_CREATE, PENDING, SUCCESS, TRIAL_CLOCK
 from reknock.schemas import DEAD_LETTERS, LOGS, REQUESTS
 
-CLOCK = DEFAULT_CLOCK
+CLOCK = TRIAL_CLOCK
 LONG_AGO = datetime(2024, 1, 1, tzinfo=UTC)
 START_CALL = '{"event_name":"COMPAREGRADE"}'
 

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from reknock.plans.cycle import RunTables, reconcile_cycle, run_cycle, summarize_run
+from reknock.plans.cycle import Run, RunTables, reconcile_cycle, run_cycle, summarize_run
 from reknock.plans.steps import (
     append_dead_letters,
     bump_retry_counters,
@@ -20,6 +21,7 @@ from tests.compare import bag, records
 from tests.faults import Stopped, limp_through, stop_at_write
 from tests.made_up import CLOCK, LONG_AGO, SCHEMAS, START_CALL, dead_letter, links, request
 
+QUEUE = SCHEMAS["requests"]
 SHIFTED = CLOCK + timedelta(hours=7)
 
 # A request, and its status, counter, update time and outcome after one run.
@@ -231,3 +233,40 @@ def test_nothing_is_appended_if_no_dead_letter_is_new(spark, tables, work_dir):
     )
     assert append_dead_letters(spark, data_dir, work_dir=work_dir).count() == 1
     assert Workspace(spark, data_dir, work_dir).dead_letters.changes() == []
+
+
+def test_only_a_trial_takes_the_fixed_clock(spark, data_dir, work_dir, monkeypatch):
+    monkeypatch.setattr("reknock.sources.workspace.now", lambda: SHIFTED)
+    assert Workspace(spark, data_dir).reopened().clock == CLOCK
+    assert Workspace(spark, data_dir, work_dir).clock == SHIFTED
+
+
+def test_a_run_that_follows_another_still_sees_requests_queued_in_between(space):
+    first = Run(RunTables.of(space), "first", CLOCK, space.policy)
+    first.finish()
+    late = space.spark.createDataFrame(pa.Table.from_pylist([request("A", "late")], QUEUE))
+    space.queue.append(late, "late")
+
+    second = Run(first.tables, "second", CLOCK, space.policy, follows=first)
+    assert second.finish().newly_resolved == 1
+
+
+def test_tasks_that_fail_halfway_and_run_again_double_nothing(
+    spark, awkward_dir, awkward_rows, work_dir, as_if_large
+):
+    def lost_at_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    stored = Workspace(spark, awkward_dir).read("requests")
+    stored.mapInArrow(lost_at_first_try, stored.schema).createOrReplaceTempView("shaky_requests")
+    space = Workspace(spark, awkward_dir, work_dir, {"requests": "table:shaky_requests"})
+    report = run_cycle(START_CALL, RunTables.of(space), CLOCK)
+
+    expected = QueueByHand.of(awkward_rows)
+    expected.run(CLOCK)
+    assert bag(space.queue.read()) == bag(expected.requests, *QUEUE.names)
+    assert report.messages == len(expected.messages)
+    copy = space.output("copy").write(spark.table("shaky_requests"))
+    assert copy.summary["n_rows"] == copy.read().count() == len(expected.requests)

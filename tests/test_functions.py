@@ -1,4 +1,5 @@
 import json
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reknock.functions import times
 from reknock.functions.json_fields import has_field, string_field, with_json_object
-from reknock.functions.text import normal_identifier, shortened_forms
+from reknock.functions.text import normal_identifier
+from reknock.operators.spelling import with_birth_day, with_shortened_forms
 from reknock.plans.topic import verdict
 from tests.compare import records
 
@@ -128,5 +130,29 @@ def test_the_normal_form_folds_only_what_it_names(spark):
 
 
 def test_shortened_forms_drop_whole_code_points_and_do_not_repeat(spark):
-    (found,) = evaluate(spark, ["aa🌼b"], shortened_forms)
+    forms = with_shortened_forms(spark.createDataFrame(pa.table({"x": ["aa🌼b"]})), "x", "form")
+    found = [row["form"] for row in records(forms)]
     assert found == evaluate(spark, ["aa🌼b", "a🌼b", "aab", "aa🌼"], F.xxhash64)
+
+
+def test_birth_dates_are_read_in_every_known_layout(spark):
+    meanings = {
+        " 1990-05-04 ": date(1990, 5, 4),
+        "1990-05-04T23:59:59": date(1990, 5, 4),
+        "04/05/1990": date(1990, 5, 4),
+        "04/05/2533": date(1990, 5, 4),
+        "2543-02-29": date(2000, 2, 29),
+        **dict.fromkeys(["2544-02-29", "31/04/1990", "4/5/1990", "0000-00-00", "2533", "", None]),
+    }
+    written = spark.createDataFrame(pa.table({"birth_date": list(meanings)}))
+    found = records(with_birth_day(written, "day"))
+    assert {row["birth_date"]: row["day"] for row in found} == meanings
+
+
+def test_every_day_of_the_calendar_is_parsed_and_no_other(spark):
+    def real_day(text: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(text)
+
+    texts = [f"{y}-{m:02d}-{d:02d}" for y in (1900, 2000) for m in range(14) for d in range(33)]
+    assert evaluate(spark, texts, times.parse_day) == list(map(real_day, texts))

@@ -8,8 +8,10 @@ from reknock.audits.dead_letters import sample_dead_letters
 from reknock.audits.sends import repeated_publishes
 from reknock.catalog import equivalent_sql, jobs
 from reknock.plans.cycle import reconcile_cycle
+from reknock.plans.queue_upkeep import mark_failed_requests
 from reknock.plans.steps import bump_retry_counters, select_due_requests
 from reknock.streaming.sends import stream_retry_budget
+from reknock.streaming.triggers import stream_triggered_cycles
 from tests.plans import run_with_plans, unscalable_steps
 
 
@@ -32,6 +34,17 @@ def test_a_run_scans_and_shuffles_the_queue_once(plans):
     assert "requests.parquet" not in "".join(others)
 
 
+def test_the_runs_of_one_batch_look_profiles_up_once(plans):
+    assert "".join(plans(stream_triggered_cycles)).count("profile_index.parquet") == 1
+
+
+def test_only_exhausted_requests_are_shuffled_to_be_closed(plans):
+    update, _ = plans(mark_failed_requests)
+    joined, passing_by = re.split(r"\n {6}\+- ", update.partition("Union")[2])
+    assert "EqualTo(retry_count,5)" in joined
+    assert "requests.parquet" in passing_by and "Exchange" not in passing_by
+
+
 def test_filters_and_columns_reach_the_scans(plans):
     (plan,) = plans(select_due_requests)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(profile_status,CREATION_PENDING\)", plan)

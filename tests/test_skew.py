@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from reknock.operators.components import connected_components
 from reknock.operators.medians import exact_medians
 from reknock.operators.running import running_count, running_min, running_sum
-from reknock.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
+from reknock.operators.skew import HOT_KEY_ROWS, hot_keys, lookup, lookup_where, spread
 from tests.compare import bag, records
 
 N_ROWS = 30_000
@@ -58,6 +59,17 @@ def test_lookup_equals_a_join(skewed, even_keys, how):
     assert bag(result) == bag(skewed.join(even_keys, "key", how), *result.columns)
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_only_rows_that_meet_the_condition_match(skewed, even_keys, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    condition = F.nullif(F.col("amount") % 3, F.lit(0)) == 1
+    expected = skewed.join(even_keys, "key", "left").withColumn(
+        "found", F.when(condition, F.col("found"))
+    )
+    result = lookup_where(skewed, condition, even_keys, ["key"])
+    assert bag(result) == bag(expected, *skewed.columns, "found")
+
+
 def test_lookup_spreads_even_exact_copies(skewed, even_keys):
     copies = skewed.select("key")
     assert largest_share(copies.join(even_keys, "key", "left")) > 0.33
@@ -88,6 +100,21 @@ def test_running_values_split_a_hot_key(skewed):
     assert largest_share(running_count(skewed, ["key"], ["at", "id"], "x")) < 0.1
 
 
+def test_running_values_hold_with_a_clusters_number_of_slices(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "true", "spark.sql.shuffle.partitions": 4_000})
+    numbered = running_count(skewed, ["key"], ["id"], "x").where("key = 0")
+    assert bag(numbered, "id", "x") == {(3 * n, n + 1): 1 for n in range(N_ROWS // 3)}
+
+
+@pytest.mark.parametrize(("n_row_groups", "is_shuffled"), [(1, True), (300, False)])
+def test_only_a_file_that_cannot_split_is_shared_out(spark, tmp_path, n_row_groups, is_shuffled):
+    path = tmp_path / "a file.parquet"
+    pq.write_table(pa.table({"id": range(600_000)}), path, row_group_size=600_000 // n_row_groups)
+    table = spark.read.parquet(str(path))
+    has_idle_cores = spark.sparkContext.defaultParallelism >= 4
+    assert (spread(table) is not table) == (is_shuffled and has_idle_cores)
+
+
 def test_medians_are_exact(spark, as_if_large):
     draw = random.Random(5)
     groups = {n: [draw.randrange(-50, 50) for _ in range(n)] for n in (1, 2, 3, 4, 31, 500)}

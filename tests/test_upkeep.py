@@ -9,6 +9,7 @@ import pytest
 
 from reknock.audits.inputs import input_column_report
 from reknock.plans.dead_letter_upkeep import (
+    clear_recovered_dead_letters,
     compact_dead_letters,
     dead_letter_json_round_trip,
     redrive_dead_letters,
@@ -20,7 +21,12 @@ from reknock.plans.queue_upkeep import (
     mark_failed_requests,
     repair_shifted_timestamps,
 )
-from reknock.plans.repairs import correct_misspelt_identifiers, refund_failed_sends
+from reknock.plans.repairs import (
+    correct_misspelt_identifiers,
+    refund_failed_sends,
+    release_stranded_requests,
+    repair_birth_dates,
+)
 from reknock.plans.topic import decode_topic_messages, validate_topic_messages
 from reknock.policy import KEY, PENDING
 from reknock.schemas import DEAD_LETTERS, SchemaError
@@ -38,6 +44,8 @@ QUEUE_JOBS = [
     redrive_dead_letters,
     refund_failed_sends,
     correct_misspelt_identifiers,
+    repair_birth_dates,
+    release_stranded_requests,
 ]
 
 
@@ -81,6 +89,15 @@ def test_rows_that_leave_the_queue_are_neither_lost_nor_doubled(job, other_table
     assert bag(space.queue.read()) + moved == before
 
 
+def test_recovered_dead_letters_are_neither_lost_nor_doubled(space):
+    before = bag(space.dead_letters.read())
+    result, _ = limp_through(lambda: start(clear_recovered_dead_letters, space))
+    moved = bag(space.table("recovered_dead_letters").read(), *DEAD_LETTERS.names)
+    assert moved.total() == result.count() > 0
+    assert bag(space.dead_letters.read()) + moved == before
+    assert start(clear_recovered_dead_letters, space, run_id="later").isEmpty()
+
+
 def test_the_archive_has_a_folder_per_local_month(space):
     counts = start(archive_resolved_requests, space).where("destination = 'archive'")
     folders = {path.name for path in Path(space.work_dir, "archive").glob("*/created_month=*")}
