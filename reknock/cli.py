@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -87,6 +88,13 @@ def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if isinstance(parameter.default, int | float | str):
             _add_option(command, parameter.name, parameter.default)
+        elif inspect.isfunction(parameter.default):
+            command.add_argument(
+                f"--{parameter.name}",
+                type=pkgutil.resolve_name,
+                default=parameter.default,
+                metavar="MODULE:FUNCTION",
+            )
 
 
 def _add_option(group, name: str, default: object) -> None:

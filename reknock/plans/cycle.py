@@ -1,9 +1,9 @@
 """The monthly run: resolve, publish, dead-letter and count, so that it can stop at any point.
 
-The queue is joined to the index once and written once, as a draft with one folder per outcome.
-The outbox, the rejects and the dead letters each read only their own folders of that draft, and
-when they are complete it is renamed into place as the next queue. Every output thus stems from
-the same decisions, even if the index has grown by the time of a restart.
+The queue is joined to the index once and written once, as a draft that records each request's
+outcome. The outbox, the rejects and the dead letters are cut from that draft, and only when they
+are complete is it renamed into place as the next queue. Every output thus stems from the same
+decisions, even if the index has grown by the time of a restart.
 """
 
 import logging
@@ -144,10 +144,11 @@ class Run:
         if self._draft.exists():
             return False
         self.tables.dead_letters.check()
+        decided = advance_queue(self._flagged_queue(), self.clock, self.policy)
+        # With each file sorted by outcome, the later writes skip the pages that they don't need.
         self.tables.queue.draft(
-            advance_queue(self._flagged_queue(), self.clock, self.policy),
+            decided.sortWithinPartitions(OUTCOME),
             self._label,
-            partition_by=[OUTCOME],
             figures={"newly_resolved": tally(F.col(OUTCOME) == "newly_resolved")},
             clock=self.clock.isoformat(),
         )

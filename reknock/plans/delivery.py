@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from reknock.operators.sending import RECEIPTS, Sender, Topic, deliver, publish
 from reknock.policy import KEY
 from reknock.sources.output import Output, tally
 from reknock.sources.table import Table
-from reknock.sources.topics import FolderTopic, require_identity
+from reknock.sources.topics import connector, require_identity
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -78,21 +77,22 @@ def coalesce_retries_per_identifier(spark: SparkSession, data_dir: str, **settin
 def relay_outbox_to_topic(
     spark: SparkSession,
     data_dir: str,
-    connect: Callable[[], Topic] | None = None,
+    topic: str | Callable[[], Topic] = "",
     limits: RelayLimits | None = None,
     **settings,
 ) -> DataFrame:
     """Publish a run's messages to a topic, at least once each, and return the id it gave to each.
 
-    The run's outbox is written first if it does not exist. ``connect`` opens a task's connection;
-    by default messages are dropped into the folder ``topic`` of the work folder.
+    The run's outbox is written first if it does not exist. ``topic`` is a Kafka address such as
+    ``kafka://HOST:PORT/TOPIC``, a drop folder, or a function that opens a task's connection to any
+    other broker. By default it is the folder ``topic`` of the work folder.
     """
     space = Workspace(spark, data_dir, **settings)
+    connect = topic if callable(topic) else connector(topic or space.folder("topic").uri)
     outbox = space.outbox.messages(space.run_id)
     if not outbox.exists():
         space.outbox.put(space.run_id, build_messages(_sendable(space), space.clock, space.policy))
     receipts = space.table(f"receipts/{space.run_id}", StructType.fromDDL(RECEIPTS))
-    connect = connect or partial(FolderTopic, space.folder("topic").uri)
     relay(outbox, receipts, connect, limits or RelayLimits())
 
     per_message = (

@@ -1,13 +1,14 @@
 """The steps of a run as jobs of their own, for repairs and for looking into a run."""
 
 import logging
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import is_retryable, route
-from reknock.functions.times import clock_label, instant
+from reknock.functions.times import instant
 from reknock.operators.dead_letters import candidate_keys, new_dead_letters
 from reknock.operators.messages import build_messages
 from reknock.operators.resolve import mark_resolved
@@ -20,7 +21,7 @@ from reknock.operators.retries import (
 )
 from reknock.operators.skew import spread
 from reknock.operators.triggers import gate
-from reknock.policy import KEY, Policy
+from reknock.policy import KEY
 from reknock.schemas import DEAD_LETTERS
 from reknock.session import side_by_side
 from reknock.sources.table import Table
@@ -87,25 +88,21 @@ def bump_retry_counters(spark: SparkSession, data_dir: str, **settings) -> DataF
     return space.queue.replace(bumped, f"bump-{space.run_id}").read()
 
 
-def record_dead_letters(
-    table: Table, exhausted: DataFrame, run_id: str, clock: datetime, policy: Policy
-) -> int:
-    """Append the exhausted requests whose keys are new, once per run id, and return their number.
+def record_dead_letters(space: Workspace, table: Table) -> None:
+    """Append the exhausted requests whose keys are new to ``table``, once per run id.
 
-    The table is created if it is absent.
+    The table is created if it is absent. The number added is saved under ``reports``.
     """
+    exhausted = select_exhausted(space.read("requests"), space.read("profile_index"), space.policy)
     table.create()
-    rows = new_dead_letters(exhausted, table.read(), instant(clock), policy)
-    added = table.append(rows, f"record-{run_id}")
-    log.info("run %s added %d dead letters to %s", run_id, added, table.location)
-    return added
+    rows = new_dead_letters(exhausted, table.read(), instant(space.clock), space.policy)
+    space.report(table.location.name, n_added=table.append(rows, f"record-{space.run_id}"))
 
 
 def append_dead_letters(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Record the requests that ran out of retries, and return the whole dead-letter table."""
     space = Workspace(spark, data_dir, **settings)
-    exhausted = select_exhausted(space.read("requests"), space.read("profile_index"), space.policy)
-    record_dead_letters(space.dead_letters, exhausted, space.run_id, space.clock, space.policy)
+    record_dead_letters(space, space.dead_letters)
     return space.dead_letters.read().select(*DEAD_LETTERS.names)
 
 
@@ -117,10 +114,10 @@ def bootstrap_dead_letters(
     The second run finds the first one's keys stored, and adds only rows with a null in their key.
     """
     space = Workspace(spark, data_dir, **settings)
-    exhausted = select_exhausted(space.read("requests"), space.read("profile_index"), space.policy)
     table = space.table(table_name, DEAD_LETTERS)
-    for clock in (space.clock, space.clock + timedelta(days=1)):
-        record_dead_letters(table, exhausted, clock_label(clock), clock, space.policy)
+    next_day = replace(space, clock=space.clock + timedelta(days=1), run_id=f"{space.run_id}-again")
+    for run in (space, next_day):
+        record_dead_letters(run, table)
     return table.read()
 
 

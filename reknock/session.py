@@ -8,20 +8,23 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What jobs set in their session, unless it has values of its own. None changes a result.
+# What jobs set in their session, unless it has values of its own. These steer only the plans.
 SQL_DEFAULTS = {
-    # Parquet files can be skipped by a filter on time only if times are not stored as INT96.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # As quick as the default codec on these tables, and a third smaller.
-    "spark.sql.parquet.compression.codec": "zstd",
-    # At the default of 4 MB small files all weigh alike, and one task gets all the larger ones.
-    "spark.sql.files.openCostInBytes": "256k",
+    # At the default of 4 MB, a table of a few megabytes is read by only a few cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # A task fills its few folders, one per outcome or run, side by side instead of sorting first.
+    # A task fills its few folders, one per run or month, side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
+# What holds only while a job writes, so that the session's other files stay as they were.
+FILE_DEFAULTS = {
+    # Parquet files can be skipped by a filter on time only if times are not stored as INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 # What can only be set before the application starts.
 STARTUP_SETTINGS = {
     # Above 2,000 partitions Spark averages block sizes, which hides skew from adaptive joins.
@@ -66,7 +69,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once. When all have ended, return or raise their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    # The settings are held for all, or the first write to end would take them from the others.
+    with default_settings(spark, FILE_DEFAULTS), ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

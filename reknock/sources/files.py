@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from reknock.session import FILE_DEFAULTS, default_settings
 
 
 class Location:
@@ -50,9 +52,10 @@ class Location:
 
     def row_groups(self) -> int:
         """The number of parts of this Parquet file that tasks can read independently."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._hadoop_path, self._file_system.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
+        input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = input_file.fromPath(self._hadoop_path, self._file_system.getConf())
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        with closing(reader):
             return reader.getRowGroups().size()
 
     def make_folder(self) -> None:
@@ -66,6 +69,11 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def write_rows(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> None:
+        """Create this folder, which must not exist, and fill it with ``rows``."""
+        with default_settings(rows.sparkSession, FILE_DEFAULTS):
+            rows.write.format(file_format).partitionBy(*partition_by).save(self.path)
+
     def read_text(self) -> str:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -101,9 +109,12 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:

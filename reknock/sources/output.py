@@ -53,7 +53,7 @@ class Output:
         aggregates = {"n_rows": F.count("*"), **(figures or {})}
         observed = rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()])
         with self.location.parent.staging() as staging:
-            observed.write.format(file_format).partitionBy(*partition_by).save(staging.path)
+            staging.write_rows(observed, *partition_by, file_format=file_format)
             counted = observation.get
             if approve(counted["n_rows"]):
                 self._publish(staging, rows.schema, format=file_format, **counted, **notes)
@@ -91,6 +91,6 @@ def write_split(
         return
     schema = rows.drop(column).schema
     with next(iter(missing.values())).location.parent.staging() as staging:
-        rows.where(F.col(column).isin(*missing)).write.partitionBy(column).parquet(staging.path)
+        staging.write_rows(rows.where(F.col(column).isin(*missing)), column)
         for value, output in missing.items():
             output._publish(staging / f"{column}={value}", schema, format="parquet", **notes)

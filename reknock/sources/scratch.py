@@ -36,5 +36,5 @@ def _home(spark: SparkSession) -> Location:
 
 
 def _save(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    folder.write_rows(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

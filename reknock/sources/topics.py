@@ -1,13 +1,28 @@
-"""The destinations that messages go to when a job is given no client of a message broker."""
+"""The destinations of messages: a Kafka topic, a drop folder, or nowhere for a dry run."""
 
 import json
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import Future
+from functools import partial
 from urllib.parse import urlparse
 
 from pyarrow import fs
 
+from reknock.operators.sending import Topic
+
+
+def connector(address: str) -> Callable[[], Topic]:
+    """How a task connects to ``kafka://HOST:PORT,.../TOPIC``, or else to a drop folder."""
+    parts = urlparse(address)
+    if parts.scheme != "kafka":
+        return partial(FolderTopic, address)
+    name = parts.path.strip("/")
+    if not parts.netloc or not name:
+        raise ValueError(f"expected kafka://HOST:PORT/TOPIC, not {address}")
+    return partial(KafkaTopic, name, bootstrap_servers=parts.netloc.split(","))
+
 
 def require_identity(message: bytes) -> None:
     """A sender for dry runs. It sends nothing, and refuses what no profile could be made from."""
@@ -48,3 +63,50 @@ class FolderTopic:
 
     def close(self) -> None:
         self.flush()
+
+
+class KafkaTopic:
+    """A Kafka topic, through the package ``kafka-python``, which the executors must have.
+
+    A message is acknowledged once all replicas in sync have it, and its id is its partition and
+    offset. Messages have no key, so a busy identifier does not flood one partition.
+    """
+
+    def __init__(self, name: str, **producer_settings: object) -> None:
+        from kafka import KafkaProducer
+
+        self._name = name
+        self._outage: ConnectionError | None = None
+        try:
+            self._producer = KafkaProducer(**{"acks": "all", **producer_settings})
+        except Exception as error:
+            raise _as_outage(error) or error
+
+    def publish(self, data: bytes) -> Future:
+        # Without a broker every send blocks for a minute, so the first such failure stands for all.
+        if self._outage:
+            raise self._outage
+        try:
+            sent = self._producer.send(self._name, data)
+        except Exception as error:
+            self._outage = _as_outage(error)
+            raise self._outage or error
+        answer = Future()
+        sent.add_callback(lambda record: answer.set_result(f"{record.partition}:{record.offset}"))
+        sent.add_errback(lambda error: answer.set_exception(_as_outage(error) or error))
+        return answer
+
+    def flush(self) -> None:
+        """The producer's own thread holds nothing back."""
+
+    def close(self) -> None:
+        """What is still unsent has no receipt, and is left to the next pass."""
+        self._producer.close(timeout=0)
+
+
+def _as_outage(error: Exception) -> ConnectionError | None:
+    """The client's error as an ``OSError``, unless it is about one message or the settings."""
+    from kafka.errors import KafkaTimeoutError
+
+    is_passing = isinstance(error, KafkaTimeoutError) or getattr(error, "retriable", False)
+    return ConnectionError(str(error)) if is_passing else None

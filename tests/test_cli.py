@@ -41,3 +41,10 @@ def test_the_help_and_the_readme_name_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for text in (build_parser().format_help(), readme):
         assert set(jobs()) <= set(re.findall(r"\w+", text))
+
+
+def test_a_sender_is_named_by_its_module(spark, tables, tmp_path):
+    data_dir, result = tables(requests=[request("A", "e1")], profile_index=[]), f"{tmp_path}/result"
+    options = ["--data-dir", data_dir, "--sender", "builtins:int", "--save-result", result]
+    main(["deliver_with_status", *options])
+    assert spark.read.parquet(result).first()["error_text"].startswith("invalid literal for int()")

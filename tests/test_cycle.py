@@ -1,3 +1,4 @@
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 from reknock.plans.cycle import Run, RunTables, reconcile_cycle, run_cycle, summarize_run
 from reknock.plans.steps import (
     append_dead_letters,
+    bootstrap_dead_letters,
     bump_retry_counters,
     publish_retry_messages,
     resolve_requests_merge,
@@ -270,3 +272,10 @@ def test_tasks_that_fail_halfway_and_run_again_double_nothing(
     assert report.messages == len(expected.messages)
     copy = space.output("copy").write(spark.table("shaky_requests"))
     assert copy.summary["n_rows"] == copy.read().count() == len(expected.requests)
+
+
+def test_each_run_of_a_bootstrap_reports_what_it_added(spark, data_dir, work_dir):
+    bootstrap_dead_letters(spark, data_dir, work_dir=work_dir, run_id="first")
+    reports = Path(work_dir, "reports/fresh_dead_letters").glob("[!.]*.json")
+    added = {path.stem: json.loads(path.read_text())["n_added"] for path in reports}
+    assert added == {"first": 6, "first-again": 1}

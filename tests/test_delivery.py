@@ -115,7 +115,7 @@ def test_a_relay_that_gave_up_resumes_with_what_was_not_acknowledged(spark, data
 
 
 def test_an_empty_outbox_is_relayed_without_connecting(spark, empty_dir):
-    assert relay_outbox_to_topic(spark, empty_dir, connect=lambda: 1 / 0).isEmpty()
+    assert relay_outbox_to_topic(spark, empty_dir, topic=lambda: 1 / 0).isEmpty()
 
 
 def test_the_coalesced_message_carries_the_chosen_requests_details(spark, tables, work_dir):

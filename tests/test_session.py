@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from reknock.session import default_settings, shared_folder, side_by_side
+from reknock.plans.steps import publish_retry_messages
+from reknock.session import FILE_DEFAULTS, default_settings, shared_folder, side_by_side
 from reknock.sources.scratch import pin
 
 
@@ -29,6 +30,12 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
     assert spark.conf.get("spark.made.up", None) is None
 
 
+def test_a_job_does_not_change_how_the_session_writes_its_own_files(spark, awkward_dir):
+    (file, *_) = publish_retry_messages(spark, awkward_dir).inputFiles()
+    assert file.endswith(".zstd.parquet")
+    assert [spark.conf.get(name, None) for name in FILE_DEFAULTS] == [None] * len(FILE_DEFAULTS)
+
+
 def test_one_failing_action_is_raised_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
