@@ -91,9 +91,10 @@ def repeated_publishes(spark: SparkSession, data_dir: str, **settings) -> DataFr
     an earlier payload byte for byte. Redeliveries of one message id count once.
     """
     space = Workspace(spark, data_dir, **settings)
+    digest = F.unhex(F.sha2("payload", 256))
     messages = (
         _with_subjects(space.read("topic_messages"))
-        .select("message_id", "published_at", "subject.*", F.sha2("payload", 256).alias("digest"))
+        .select("message_id", "published_at", "subject.*", digest.alias("digest"))
         .where(has_key() & (F.col("event_id") != MISSING_ID))
         .distinct()
     )
@@ -113,22 +114,21 @@ def repeated_publishes(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def send_failure_streaks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List each unbroken series of two or more failed sends of a request, and if it recovered.
 
-    A request's sends are cut after every delivery. Each piece is then a streak, followed by the
-    delivery that ended it, if there was one.
+    The failures of one streak have the same number of deliveries after them. That is counted
+    going backwards in time, after which only the failures need to be grouped.
     """
     space = Workspace(spark, data_dir, **settings)
-    order = ["attempted_at", "attempt_id"]
-    sends = space.read("send_log").where(has_key()).select(*KEY, *order, "delivered", "error_text")
-    delivery = F.col("delivered").cast("int")
-    failure = F.when(~F.col("delivered"), F.struct(*order, "error_text"))
+    backwards = {"ago": -F.unix_micros("attempted_at"), "id_reversed": F.bitwise_not("attempt_id")}
+    sends = space.read("send_log").where(has_key()).withColumns(backwards)
+    failure = F.struct("attempted_at", "attempt_id", "error_text")
     return (
-        running_sum(sends, KEY, order, delivery, "deliveries")
-        .groupBy(*KEY, F.col("deliveries") - delivery)
+        running_sum(sends, KEY, list(backwards), F.col("delivered").cast("int"), "deliveries_after")
+        .where(~F.col("delivered"))
+        .groupBy(*KEY, "deliveries_after")
         .agg(
             F.min(failure).alias("first"),
             F.max(failure).alias("last"),
-            F.count(failure).alias("n_failures"),
-            F.some("delivered").alias("recovered"),
+            F.count("*").alias("n_failures"),
         )
         .where(F.col("n_failures") > 1)
         .select(
@@ -138,7 +138,7 @@ def send_failure_streaks(spark: SparkSession, data_dir: str, **settings) -> Data
             F.col("last.attempted_at").alias("last_at"),
             "n_failures",
             F.col("last.error_text").alias("last_error"),
-            "recovered",
+            (F.col("deliveries_after") > 0).alias("recovered"),
         )
     )
 

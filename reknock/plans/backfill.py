@@ -12,8 +12,10 @@ from reknock.functions.times import from_micros, instant
 from reknock.operators.replay import RUN_NO, Replay
 from reknock.operators.skew import spread
 from reknock.operators.triggers import accepted_calls, run_id_of
+from reknock.plans.cycle import finished_runs
 from reknock.session import side_by_side
 from reknock.sources.output import write_split
+from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,8 @@ def catch_up_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 
     Each run gets an outbox of its own and adds its dead letters. A backfill that stopped is
     finished by starting it again under its run id, and a later one goes on after its last run.
+    Calls that the listener has answered are passed over.
+
     Per request, ``messages`` counts the sends of this backfill and ``dead_lettered_at`` is the
     first of its runs that recorded it.
     """
@@ -46,9 +50,14 @@ def catch_up_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     return replay.history(saved.read(), space.dead_letters.read(before=label))
 
 
+def backfilled_runs(queue: Table) -> dict[str, int]:
+    """The ids of the runs that backfills have made, with their clocks in epoch microseconds."""
+    notes = [c.output.summary for c in queue.changes() if c.label.startswith(_LABEL_PREFIX)]
+    return {run: clock for note in notes for run, clock in zip(note["run_ids"], note["clocks"])}
+
+
 def _draft_final_queue(space: Workspace, label: str) -> None:
-    earlier = [c.output for c in space.queue.changes() if c.label.startswith(_LABEL_PREFIX)]
-    since = max((clock for output in earlier for clock in output.summary["clocks"]), default=None)
+    since = max(backfilled_runs(space.queue).values(), default=None)
 
     def unseen(name: str) -> DataFrame:
         rows = space.read(name)
@@ -57,8 +66,9 @@ def _draft_final_queue(space: Workspace, label: str) -> None:
     calls = accepted_calls(unseen("run_triggers"), space.policy).take(MAX_RUNS + 1)
     if len(calls) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
-    clocks = [call["clock"] for call in calls]
-    run_ids = [run_id_of(call["trigger_id"]) for call in calls]
+    finished = finished_runs(space.queue)
+    due = {run_id_of(call): clock for call, clock in calls if run_id_of(call) not in finished}
+    run_ids, clocks = list(due), list(due.values())
 
     final_queue = Replay(clocks, space.policy).final_queue(
         requests=spread(space.read("requests")),

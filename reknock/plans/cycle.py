@@ -40,6 +40,8 @@ from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_LABEL_PREFIX = "run-"
+
 
 class RunTables(NamedTuple):
     """The locations that a run reads and writes."""
@@ -90,7 +92,7 @@ class Run:
         self.run_id = run_id
         self.clock = clock
         self.policy = policy
-        self._label = f"run-{run_id}"
+        self._label = _LABEL_PREFIX + run_id
         self._draft = tables.queue.drafted(self._label)
         self._previous_label = follows and follows._label
 
@@ -196,6 +198,12 @@ class Run:
         return datetime.fromisoformat(self._draft.summary["clock"])
 
 
+def finished_runs(queue: Table) -> set[str]:
+    """The ids of the runs that have saved a queue of their own, as all but backfilled ones do."""
+    labels = [change.label for change in queue.changes() if change.label.startswith(_LABEL_PREFIX)]
+    return {label.removeprefix(_LABEL_PREFIX) for label in labels}
+
+
 def run_cycle(
     trigger_body: str | bytes | None,
     tables: RunTables,

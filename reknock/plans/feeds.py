@@ -1,5 +1,7 @@
 """Loading the two feeds in a batch."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reknock.operators.skew import distinct_keys, lookup_where, spread
 from reknock.policy import KEY
 from reknock.schemas import REQUEST_CONTENT
 from reknock.session import side_by_side
+from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
 
@@ -50,19 +53,31 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
 def merge_index_feed(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Fold new profile links into the index, and return the saved table ``current_index``.
 
-    Links without an identifier go to ``quarantine/profile_links``.
+    The links that no earlier merge has seen are also appended to the work folder's
+    ``profile_index``, where runs and reports find them. Links without an identifier go to
+    ``quarantine/profile_links``.
     """
     space = Workspace(spark, data_dir, **settings)
-    links = stack(index=space.read("profile_index"), feed=space.read("index_feed"))
-    current = current_links(links.where(F.col("iden_no").isNotNull()))
-    saved, _ = side_by_side(
+    label, feed = f"merge-{space.run_id}", space.read("index_feed")
+    links = stack(index=space.profile_index.read(before=label), feed=feed)
+    is_named = F.col("iden_no").isNotNull()
+    saved, *_ = side_by_side(
         spark,
-        lambda: space.table("current_index").replace(current),
-        lambda: space.quarantine("profile_links", links.where(F.col("iden_no").isNull())),
+        lambda: space.table("current_index").replace(current_links(links.where(is_named))),
+        lambda: _append_new_links(space.profile_index, feed.where(is_named), label),
+        lambda: space.quarantine("profile_links", links.where(~is_named)),
     )
     return saved.read()
 
 
+def _append_new_links(profile_index: Table, feed: DataFrame, label: str) -> None:
+    """Each change keeps its links' ``entry_id``, so even a late file is appended just once."""
+    if merges := [change for change in profile_index.changes() if change.kind == "append"]:
+        seen = reduce(DataFrame.union, [merge.output.read().select("entry_id") for merge in merges])
+        feed = feed.join(seen, "entry_id", "left_anti")
+    profile_index.append(feed, label)
+
+
 def current_links(links: DataFrame) -> DataFrame:
     """One row per identifier of the stacked index and feed, with the profile that it has now.
 

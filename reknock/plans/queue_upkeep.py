@@ -1,5 +1,7 @@
 """Jobs that keep the queue small and truthful. Runs themselves never remove or close a request."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +73,15 @@ def archive_resolved_requests(
     requests = space.read("requests")
     archive = space.table("archive", requests.schema)
     month = month_folder(F.col("created_at"), space.policy.utc_offset_hours)
-    cutoff = instant(month_start(space.clock, keep_months, space.policy.utc_offset_hours))
-    is_old = (is_successful() & (F.col("created_at") < cutoff)).eqNullSafe(True)
+    cutoff = month_start(space.clock, keep_months, space.policy.utc_offset_hours)
 
     label = f"archive-{space.run_id}"
     if not space.queue.find(label):
-        space.queue.claim(label)
+        # A restart keeps the first cut-off, even if a new month has begun since.
+        note = space.queue.claim(label) / "cutoff.txt"
+        note.write_text_once(cutoff.isoformat())
+        cutoff = datetime.fromisoformat(note.read_text())
+        is_old = (is_successful() & (F.col("created_at") < instant(cutoff))).eqNullSafe(True)
         leaving = requests.where(is_old).withColumn("created_month", month)
         side_by_side(
             spark,

@@ -13,7 +13,7 @@ SQL_DEFAULTS = {
     # At the default of 4 MB, a table of a few megabytes is read by only a few cores.
     "spark.sql.files.openCostInBytes": "1m",
     # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task fills its few folders, one per run or month, side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
 }

@@ -66,8 +66,7 @@ class Location:
         if target.exists():
             raise FileExistsError(f"{target} exists already")
         target.parent.make_folder()
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {self} to {target}")
+        self._rename(target)
 
     def write_rows(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> None:
         """Create this folder, which must not exist, and fill it with ``rows``."""
@@ -78,17 +77,13 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        """Create this file, which must not exist."""
-        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
-            stream.write(text.encode())
-
     def write_text_once(self, text: str) -> None:
         """Create this file in one step, so that no stop can leave half of it, unless it exists."""
         if not self.exists():
             with self.parent.staging() as staging:
-                staging.write_text(text)
-                staging.move_to(self)
+                with closing(self._file_system.create(staging._hadoop_path)) as stream:
+                    stream.write(text.encode())
+                staging._rename(self)
 
     @contextmanager
     def staging(self, prefix: str = "_writing") -> Iterator["Location"]:
@@ -109,6 +104,10 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def _rename(self, target: "Location") -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self} to {target}")
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

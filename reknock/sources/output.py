@@ -64,13 +64,19 @@ class Output:
         reader = self.location.spark.read.schema(StructType.fromJson(self.summary["schema"]))
         return reader.format(self.summary["format"]).load(self.location.path)
 
+    def detach(self, column: str, value: str, target: "Output", **notes: Any) -> None:
+        """Move the subfolder of one partition out, to be ``target``, unless that exists already."""
+        if not target.exists():
+            folder, schema = self.location / f"{column}={value}", self.read().drop(column).schema
+            target._publish(folder, schema, format=self.summary["format"], **notes)
+
     @cached_property
     def summary(self) -> dict[str, Any]:
         """The schema, figures and notes that were saved with the rows."""
         return json.loads((self.location / _SUMMARY).read_text())
 
     def _publish(self, folder: Location, schema: StructType, **summary: Any) -> None:
-        (folder / _SUMMARY).write_text(json.dumps({**summary, "schema": schema.jsonValue()}))
+        (folder / _SUMMARY).write_text_once(json.dumps({**summary, "schema": schema.jsonValue()}))
         folder.move_to(self.location)
 
 
@@ -79,9 +85,7 @@ def tally(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
-def write_split(
-    rows: DataFrame, column: str, outputs: Mapping[int | str, Output], **notes: Any
-) -> None:
+def write_split(rows: DataFrame, column: str, outputs: Mapping[int | str, Output]) -> None:
     """Save each row to the output that its ``column`` names, all in one pass over ``rows``.
 
     Outputs that exist already stay as they are, and those that get no row are saved empty.
@@ -93,4 +97,4 @@ def write_split(
     with next(iter(missing.values())).location.parent.staging() as staging:
         staging.write_rows(rows.where(F.col(column).isin(*missing)), column)
         for value, output in missing.items():
-            output._publish(staging / f"{column}={value}", schema, format="parquet", **notes)
+            output._publish(staging / f"{column}={value}", schema, format="parquet")

@@ -24,9 +24,9 @@ from reknock.operators.skew import lookup
 from reknock.schemas import check_schema
 from reknock.sources.files import Location
 from reknock.sources.inputs import Input
-from reknock.sources.output import Output, write_split
+from reknock.sources.output import Output
 
-_LABEL = r"[\w.-]+"
+_LABEL = r"[^\W_][\w.-]*"
 _CHANGE_NAME = re.compile(rf"(\d+)-(append|upsert|replace)-({_LABEL})")
 
 # Readers must weigh upserts against each other, so this many changes are folded into one.
@@ -207,10 +207,11 @@ class Table:
     def draft_without(self, rows: DataFrame, leaves: Column, label: str) -> DataFrame:
         """Like ``draft``, but in the same pass set aside, and return, each row that ``leaves``."""
         schema = self._schema(self.changes()) or rows.schema
-        parts = {"leaves": Output(self.claim(label) / "leaving"), "stays": self.drafted(label)}
-        sorted_out = rows.withColumn("_fate", F.when(leaves, "leaves").otherwise("stays"))
-        write_split(sorted_out, "_fate", parts, table_schema=schema.jsonValue())
-        return parts["leaves"].read()
+        fated = rows.withColumn("_fate", F.when(leaves, "leaves").otherwise("stays"))
+        # Both parts are saved in one step, so that a restart cannot judge a row a second time.
+        parts = Output(self.claim(label) / "parts").write(fated, partition_by=["_fate"])
+        parts.detach("_fate", "stays", self.drafted(label), table_schema=schema.jsonValue())
+        return parts.read().drop("_fate")
 
     def drafted(self, label: str) -> Output:
         """Where ``draft`` saves, whether or not it has."""
@@ -265,8 +266,7 @@ class Table:
 
     def _check_turn(self, label: str) -> int:
         """Raise unless a change with this label may come next, and return the last one's number."""
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"{label!r} may hold only letters, digits, '.', '_' and '-'")
+        check_label(label)
         changes, claims = self.changes(), self.location / "claims"
         if unfinished := set(claims.names()) - {label, *(change.label for change in changes)}:
             raise UnfinishedJobError(
@@ -278,6 +278,12 @@ class Table:
         return _last_number(changes)
 
 
+def check_label(label: str) -> None:
+    """Raise ``ValueError`` unless ``label`` is safe as the name of a folder."""
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"{label!r} may hold only letters, digits and, after one, '.', '_' or '-'")
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

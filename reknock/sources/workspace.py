@@ -19,7 +19,7 @@ from reknock.sources.inputs import Input
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
 from reknock.sources.scratch import new_work_folder
-from reknock.sources.table import Table
+from reknock.sources.table import Table, check_label
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,7 @@ class Workspace:
         self.clock = self.clock or (now() if self.work_dir else TRIAL_CLOCK)
         self.work_dir = self.work_dir or new_work_folder(self.spark).path
         self.run_id = self.run_id or clock_label(self.clock)
+        check_label(self.run_id)
 
     @cached_property
     def queue(self) -> Table:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reknock.functions.times import from_micros
 from reknock.operators.triggers import accepted_calls, run_id_of
+from reknock.plans.backfill import backfilled_runs
 from reknock.plans.cycle import Run, RunTables
 from reknock.policy import Policy
 from reknock.sources.workspace import Workspace
@@ -24,7 +25,8 @@ def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> D
     """Follow the calls to the entry point, make a run per accepted one, and return ``run_log``.
 
     A run is clocked at its call and named after it. A batch that is replayed after a stop thus
-    passes over the runs that it had finished, and finishes the one that it had begun.
+    passes over the runs that it had finished, and finishes the one that it had begun. Calls that
+    a backfill has answered start nothing.
     """
     space = Workspace(spark, data_dir, **settings)
     schema = StructType.fromDDL(_RUN_LOG)
@@ -41,8 +43,10 @@ def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> D
 
 def _make_runs(calls: DataFrame, tables: RunTables, policy: Policy) -> Iterator[dict]:
     """Runs build on each other, so the accepted calls, two numbers each, are taken in turn."""
-    previous = None
+    backfilled, previous = backfilled_runs(tables.queue), None
     for trigger_id, micros in accepted_calls(calls, policy).toLocalIterator():
+        if run_id_of(trigger_id) in backfilled:
+            continue
         run = Run(tables, run_id_of(trigger_id), from_micros(micros), policy, follows=previous)
         # A run from before a stop may have seen an older index, so the next one must look anew.
         previous = None if run.has_begun() else run
