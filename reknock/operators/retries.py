@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.states import is_exhausted, is_retryable, is_successful, route
@@ -49,19 +49,23 @@ def bump_retries(requests: DataFrame, clock: datetime, policy: Policy) -> DataFr
     return update_where(requests, is_retryable(policy), counted)
 
 
+def outcome_of_run(resolves: Column, policy: Policy) -> Column:
+    """What a run does to a request, given whether it ``resolves`` it."""
+    return (
+        F.when(resolves, F.when(is_successful(), "restamped").otherwise("newly_resolved"))
+        .when(is_retryable(policy), route())
+        .when(is_exhausted(policy), "exhausted")
+        .otherwise("untouched")
+    )
+
+
 def advance_queue(flagged: DataFrame, clock: datetime, policy: Policy) -> DataFrame:
     """The result of ``flag_profiles`` as one run leaves it, with ``OUTCOME`` in place of the flag.
 
     The outcome is decided before the counter rises. A request that starts at 0 is thus sent by
     five runs and exhausted in the sixth. It then stays pending, so a late profile resolves it.
     """
-    outcome = (
-        F.when(is_resolved(), F.when(is_successful(), "restamped").otherwise("newly_resolved"))
-        .when(is_retryable(policy), route())
-        .when(is_exhausted(policy), "exhausted")
-        .otherwise("untouched")
-    )
-    decided = flagged.withColumn(OUTCOME, outcome)
+    decided = flagged.withColumn(OUTCOME, outcome_of_run(is_resolved(), policy))
     marked = update_where(decided, is_resolved(), resolution(instant(clock), policy))
     return bump_retries(marked, clock, policy).drop(HAS_PROFILE)
 

@@ -27,9 +27,10 @@ from reknock.operators.retries import (
     SENT_OUTCOMES,
     advance_queue,
     flag_as_before,
+    outcome_of_run,
 )
 from reknock.operators.rows import stack
-from reknock.operators.skew import flag_present_where, spread
+from reknock.operators.skew import distinct_keys, flag_present_where, spread
 from reknock.operators.triggers import scheduled_call, starts_run
 from reknock.policy import DEFAULT_POLICY, KEY, Policy
 from reknock.session import side_by_side
@@ -236,11 +237,8 @@ def reconcile_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     state = [*KEY, "profile_status", "retry_count", "force_create", "updated_at"]
     outcome, ran_out = F.col(OUTCOME), F.col(OUTCOME) == "exhausted"
     queue = flag_present_where(run.saved_queue(), ran_out, run.saved_dead_letters(), KEY, "_added")
-    told = (
-        F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved")
-        .when(ran_out, _exhausted_outcome(was_recorded=has_key() & ~F.col("_added")))
-        .otherwise(outcome)
-    )
+    coarse = F.when(outcome.isin(*RESOLVED_OUTCOMES), "resolved").otherwise(outcome)
+    told = _tell_exhausted_apart(coarse, was_recorded=has_key() & ~F.col("_added"))
     return queue.select(*state, told.alias("outcome"))
 
 
@@ -275,27 +273,44 @@ def restart_cycle_after_stop(spark: SparkSession, data_dir: str, **settings) ->
 
 
 def summarize_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Count by outcome what the next run would do, without sending or changing anything."""
-    space = Workspace(spark, data_dir, **settings)
-    requests, stored = space.read("requests"), space.read("dead_letters")
-    checked = flag_present_where(requests, is_exhausted(space.policy), stored, KEY, "_recorded")
-    flagged = flag_profiles(checked, space.read("profile_index"), origin=requests)
-    decided = advance_queue(flagged, space.clock, space.policy)
-    outcome = F.when(F.col(OUTCOME) == "exhausted", _exhausted_outcome(F.col("_recorded")))
-    per_identifier = decided.groupBy(
-        outcome.otherwise(F.col(OUTCOME)).alias("outcome"), "iden_no"
-    ).agg(F.count("*").alias("n"))
+    """Count by outcome what the next run would do, without sending or changing anything.
 
+    Each identifier's requests are counted both ways, as if it had a profile and as if not. One row
+    per identifier then meets the index, which picks the counts that hold.
+    """
+    space = Workspace(spark, data_dir, **settings)
     names = [*RESOLVED_OUTCOMES, *RETRIED_OUTCOMES, "dead_letter", "already_recorded", "untouched"]
-    zeros = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("outcome"), F.lit(0).alias("n")
-    )
+    resolves = {"with_profile": F.col("event_id").isNotNull(), "without": F.lit(False)}
+
+    def outcome(case: str) -> Column:
+        decided = outcome_of_run(resolves[case], space.policy)
+        return _tell_exhausted_apart(decided, F.col("_recorded")).alias(case)
+
+    def counts(case: str) -> Column:
+        return F.array(*[F.count_if(F.col(case) == name) for name in names]).alias(case)
+
+    requests, stored = space.read("requests"), space.read("dead_letters")
+    linked = distinct_keys(space.read("profile_index"), ["iden_no"])
+    holding = F.when(F.col("is_linked"), F.col("with_profile")).otherwise(F.col("without"))
+    totals = [
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.zeroifnull(F.sum(holding[i])).alias("n_requests"),
+            F.count(F.when(holding[i] > 0, F.col("iden_no"))).alias("n_identifiers"),
+        )
+        for i, name in enumerate(names)
+    ]
     return (
-        per_identifier.unionByName(zeros, allowMissingColumns=True)
-        .groupBy("outcome")
-        .agg(F.sum("n").alias("n_requests"), F.count("iden_no").alias("n_identifiers"))
+        flag_present_where(requests, is_exhausted(space.policy), stored, KEY, "_recorded")
+        .select("iden_no", *map(outcome, resolves))
+        .groupBy("iden_no")
+        .agg(*map(counts, resolves))
+        .join(linked.withColumn("is_linked", F.lit(True)), "iden_no", "left")
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
     )
 
 
-def _exhausted_outcome(was_recorded: Column) -> Column:
-    return F.when(was_recorded, "already_recorded").otherwise("dead_letter")
+def _tell_exhausted_apart(outcome: Column, was_recorded: Column) -> Column:
+    told = F.when(was_recorded, "already_recorded").otherwise("dead_letter")
+    return F.when(outcome == "exhausted", told).otherwise(outcome)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reknock.functions.states import is_pending, key_fault
+from reknock.functions.states import has_key, is_pending, key_fault
 from reknock.operators.rows import as_requests, stack, update_where
 from reknock.operators.skew import distinct_keys, lookup_where, spread
 from reknock.policy import KEY
@@ -38,7 +38,9 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     keeps its counter and age, so sending a request again buys it no retries. Any other stays.
     """
     recency = F.struct("received_at", "arrival_id")
-    latest = arrivals.groupBy(*KEY).agg(F.max_by(F.struct("*"), recency).alias("_arrival"))
+    # Only one of the two joins would imply this filter. With it stated, they share one shuffle.
+    keyed = arrivals.where(has_key())
+    latest = keyed.groupBy(*KEY).agg(F.max_by(F.struct("*"), recency).alias("_arrival"))
 
     arrival = F.col("_arrival")
     correction = {name: arrival[name] for name in REQUEST_CONTENT}

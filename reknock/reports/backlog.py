@@ -62,8 +62,10 @@ def correlation_progress(spark: SparkSession, data_dir: str, **settings) -> Data
     """
     space = Workspace(spark, data_dir, **settings)
     requests = space.read("requests").where(F.col("x_correlation_id").isNotNull())
-    flagged = flag_profiles(requests, space.read("profile_index"))
-    flagged = flag_present(flagged, space.read("dead_letters"), KEY, "_recorded", origin=requests)
+    unmarked = requests.where(~is_successful())
+    checked = flag_profiles(unmarked, space.read("profile_index"))
+    checked = flag_present(checked, space.read("dead_letters"), KEY, "_recorded", origin=unmarked)
+    flagged = checked.unionByName(requests.where(is_successful()), allowMissingColumns=True)
     done = is_successful() | is_resolved()
     given_up = F.col("profile_status").eqNullSafe(FAILED) | F.col("_recorded")
     return flagged.groupBy("x_correlation_id").agg(
