@@ -14,8 +14,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Where a lookup table's partitions prove small, hash them rather than sort the wide queue.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task fills its few folders, one per run or month, side by side instead of sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 # What holds only while a job writes, so that the session's other files stay as they were.
@@ -23,6 +21,8 @@ FILE_DEFAULTS = {
     # Parquet files can be skipped by a filter on time only if times are not stored as INT96.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task fills its few folders, one per run or month, side by side instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 # What can only be set before the application starts.
@@ -43,8 +43,8 @@ def build_session(app_name: str = "reknock", web_ui: bool = False) -> SparkSessi
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run in this process's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> str:

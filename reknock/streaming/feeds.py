@@ -10,6 +10,7 @@ from reknock.operators.rows import as_requests, stack
 from reknock.operators.skew import distinct_keys, lookup
 from reknock.policy import KEY
 from reknock.schemas import LOGS
+from reknock.session import side_by_side
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import run_stream
 
@@ -33,8 +34,11 @@ def stream_route_new_requests(spark: SparkSession, data_dir: str, **settings) ->
             return
         decided = routed.find(label).read()
         invalid = decided.where(route == "invalid").withColumn("reason", key_fault())
-        space.table("quarantine/arrivals").append(invalid.drop("route"), label)
-        space.queue.append(as_requests(decided.where(route == "new")), label)
+        side_by_side(
+            spark,
+            lambda: space.table("quarantine/arrivals").append(invalid.drop("route"), label),
+            lambda: space.queue.append(as_requests(decided.where(route == "new")), label),
+        )
 
     run_stream(space, "route_requests", space.stream("request_feed"), on_batch)
     return routed.read_or_empty().select("arrival_id", *KEY, "route")

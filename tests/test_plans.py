@@ -8,6 +8,7 @@ from reknock.audits.dead_letters import sample_dead_letters
 from reknock.audits.sends import repeated_publishes
 from reknock.catalog import equivalent_sql, jobs
 from reknock.plans.cycle import reconcile_cycle
+from reknock.plans.feeds import upsert_request_feed
 from reknock.plans.queue_upkeep import mark_failed_requests
 from reknock.plans.steps import bump_retry_counters, select_due_requests
 from reknock.streaming.sends import stream_retry_budget
@@ -45,6 +46,11 @@ def test_only_exhausted_requests_are_shuffled_to_be_closed(plans):
     assert "requests.parquet" in passing_by and "Exchange" not in passing_by
 
 
+def test_the_request_feed_is_reduced_once_for_both_of_its_joins(plans, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert "ReusedExchange" in "".join(plans(upsert_request_feed))
+
+
 def test_filters_and_columns_reach_the_scans(plans):
     (plan,) = plans(select_due_requests)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(profile_status,CREATION_PENDING\)", plan)
