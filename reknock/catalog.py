@@ -12,24 +12,27 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-import reknock
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("audits", "matching", "models", "plans", "reports", "sketches", "streaming")
+
 
 def jobs() -> dict[str, Job]:
-    """All jobs by name, grouped by module."""
+    """All jobs on the queue by name, grouped by module."""
     found = {}
-    for module in pkgutil.walk_packages(reknock.__path__, "reknock."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if _is_job(name, member) and member.__module__ == module.name:
-                found[name] = member
+    for package in (importlib.import_module(f"reknock.{name}") for name in _JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if _is_job(name, member) and member.__module__ == module.name:
+                    found[name] = member
     return found
 
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that states the job's result with default settings, where SQL can state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 

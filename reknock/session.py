@@ -23,6 +23,8 @@ FILE_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # A task fills its few folders, one per run or month, side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # What has been written needs its shuffle files no more, so they do not pile up step by step.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # What can only be set before the application starts.

@@ -15,13 +15,18 @@ def new_work_folder(spark: SparkSession) -> Location:
     return _home(spark) / f"work-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, prefix: str) -> Location:
+    """Make a new folder in the shared one, which goes when the application ends."""
+    return _home(spark).scratch(prefix)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that goes when the application ends.
 
     Unlike a checkpoint, a Parquet table can be read back column by column and has a known size,
     where a checkpoint would inherit the ever-growing estimate of the joins that made it.
     """
-    return _save(rows, _home(rows.sparkSession).scratch("pinned") / "rows")
+    return _save(rows, scratch_folder(rows.sparkSession, "pinned") / "rows")
 
 
 @contextmanager
