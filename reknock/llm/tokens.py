@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -9,16 +10,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reknock.llm.arrays import offsets_of, ranges
 from reknock.llm.text import text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_ENCODED_AT_ONCE = 2**23
+_ENCODED_AT_ONCE = 2**22
 _WORDS_PER_CALL = 256
 _MAX_REMEMBERED_BYTES = 2**25
+# New words are encoded many at a time, each followed by this mark, which no word can hold.
+_WORD_END = " \n"
 
 # A tokenizer that gives this text the ids of its words in a row is taken to drop white space.
 _PROBE = " Let's  see:\tthe 2nd (or 33rd)\r\nword, café ́a\x0b\x0c. . 's \n\nTHE end "
@@ -51,7 +54,7 @@ class TokenEncoder:
     def _lexicon(self) -> "Lexicon":
         shared = self._shared.value
         if "lexicon" not in shared:
-            shared["lexicon"] = Lexicon(Tokenizer.from_str(shared["definition"]))
+            shared["lexicon"] = Lexicon(shared["definition"])
         return shared["lexicon"]
 
 
@@ -62,7 +65,8 @@ class Lexicon:
     them. A tokenizer whose ids depend on the white space between words gets whole texts instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_bytes: int = _MAX_REMEMBERED_BYTES) -> None:
+    def __init__(self, definition: str, max_bytes: int = _MAX_REMEMBERED_BYTES) -> None:
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self.max_id = max(tokenizer.get_vocab().values())
@@ -70,6 +74,8 @@ class Lexicon:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
         self._by_word = np.array_equal(self._whole([_PROBE])[0], self._whole(_PROBE.split())[0])
+        if self._by_word:
+            tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and each text's offset."""
@@ -95,14 +101,14 @@ class Lexicon:
         return places[:-1]
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, "<u4"))
-            lengths.append(np.bincount(np.array(found.word_ids, int), minlength=len(some)))
+        new = words.to_numpy(zero_copy_only=False)
+        lots = (new[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
+        ids, _ = self._whole([_WORD_END.join([*lot, ""]) for lot in lots])
+        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
+        ends = len(self._ids) + np.flatnonzero(is_end) - np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        self._ids = np.concatenate([self._ids, ids[~is_end]])
+        self._offsets = np.concatenate([self._offsets, ends])
 
     def _forget_surplus(self) -> None:
         """Frequent words turn up early, so it is the later ones that go."""
@@ -112,5 +118,6 @@ class Lexicon:
             self._ids = self._ids[: self._offsets[-1]]
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [encode([text])[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(rows), "<u4"), offsets_of(list(map(len, rows)))

@@ -34,7 +34,7 @@ def ids_of() -> dict[int | None, list[int]]:
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_get_the_ids_of_the_tokenizer(name):
     tokenizer = load(name)
-    lexicon = Lexicon(tokenizer, max_bytes=300)
+    lexicon = Lexicon(tokenizer.to_str(), max_bytes=300)
     parts = [*"aZé7'.Σİ中🙂 \n\t\x0b\x1c\x00́ \u0085", "'s", "the", "<|endoftext|>"]
 
     @settings(deadline=None, database=None)
