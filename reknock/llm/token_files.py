@@ -45,10 +45,10 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TokenEncoder)
     # Only one row per shard reaches this window.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     manifest = (
-        documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .withColumn("tie", F.xxhash64("text"))
+        documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
+        .select("doc_id", whole_text().alias("text"))
         .mapInArrow(
             partial(_write_shard, target.uri, encoder),
             "shard bigint, name string, id_bytes bigint, n_unnamed bigint, n_tokens bigint",

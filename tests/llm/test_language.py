@@ -13,7 +13,8 @@ LEARNED = [document(n, prose(n, 40, lang), lang) for n, lang in enumerate([*SYLL
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(table(spark, [*LEARNED, document(99, None, "dd"), document(98, "x", None)]))
+    unusable = [document(99, None, "dd"), document(98, "x", None)]
+    return fit_languages(table(spark, [*LEARNED, *unusable]))
 
 
 def predictions(spark, model, rows):

@@ -56,9 +56,11 @@ def test_held_out_answers_are_predicted_although_they_were_falsified(
     spark, sample_data, tmp_path, job, name, column, fold, n_folds
 ):
     """Had a job learned from the falsified answers, it would repeat some of them."""
-    tables = {n: pq.read_table(sample_data / f"sf0.01/{n}.parquet") for n in ("documents", "labels")}
+    folder = sample_data / "sf0.01"
+    tables = {n: pq.read_table(folder / f"{n}.parquet") for n in ("documents", "labels")}
     rows = tables[name].to_pylist()
-    truth = {r["doc_id"]: r[column] for r in rows if zlib.crc32(b"%d" % r["doc_id"]) % n_folds == fold}
+    held_out = [row for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % n_folds == fold]
+    truth = {row["doc_id"]: row[column] for row in held_out}
     for row in rows:
         if row["doc_id"] in truth:
             row[column] = "xx" if column == "lang" else 1 - row[column]

@@ -67,15 +67,17 @@ def test_overlaps_are_exact():
 
 def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, as_if_large):
     rows = [*(document(n, text) for n, text in enumerate(tangled_texts())), *odd_documents()]
-    counted = {r["doc_id"]: shingles(r["text"] or "") for r in rows if r["doc_id"] not in (None, -6)}
-    links = [(a, b) for a, b in combinations(counted, 2) if similarity(counted[a], counted[b]) >= 0.8]
+    short = [row for row in rows if row["doc_id"] not in (None, -6)]
+    counted = {row["doc_id"]: shingles(row["text"] or "") for row in short}
+    pairs = combinations(counted, 2)
+    links = [(a, b) for a, b in pairs if similarity(counted[a], counted[b]) >= 0.8]
     expected = least_linked(list(counted), links) | {-6: -6, 1_000: -6}
     rows.append(document(1_000, edited(odd_documents()[5]["text"], *range(0, 2_000, 2))))
 
     found, plans = run_with_plans(
         lambda: near_duplicate_groups(table(spark, rows), MinHash(block_documents=7))
     )
-    assert sorted(found.collect()) == sorted((n, least, n == least) for n, least in expected.items())
+    assert sorted(found.collect()) == sorted((n, to, n == to) for n, to in expected.items())
     assert not unscalable_steps(plans)
 
 
