@@ -7,6 +7,7 @@ from reknock.functions.states import is_pending
 from reknock.functions.text import is_filled, normal_identifier
 from reknock.operators.skew import lookup
 from reknock.operators.spelling import with_shortened_forms
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 
@@ -45,8 +46,8 @@ def one_edit_identifier_matches(spark: SparkSession, data_dir: str, **settings)
     a form is shared only by texts that are nearly the same.
     """
     space = Workspace(spark, data_dir, **settings)
-    indexed = _indexed(space.read("profile_index"))
-    waiting = _waiting(_pending(space.read("requests")), indexed)
+    indexed = pin(_indexed(space.read("profile_index")))
+    waiting = pin(_waiting(_pending(space.read("requests")), indexed))
 
     # Only hashes go through the large join. The texts join its few results, to be checked.
     typed = waiting.withColumn("typed", F.xxhash64("iden_no"))

@@ -3,6 +3,8 @@
 These add their column in steps. As one expression, Spark would compute shared parts many times.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +16,40 @@ _BUDDHIST_YEAR = r"\A2[4-9]\d\d-"
 
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/(\d{4})\z"
 
+# Any large odd number serves as the base of the hashes.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def with_shortened_forms(rows: DataFrame, source: str, name: str) -> DataFrame:
     """A row per hash ``name`` of the text ``source``, whole or with one code point dropped.
 
     Texts that differ by one inserted, deleted or replaced code point always share one of these.
+    The work is linear in a text's length. A null text has no forms.
     """
-    text, place, one = F.col(source), F.col("_place"), F.lit(1)
-    before, after = F.substr(text, one, place - 1), F.substr(text, place + 1)
+    forms = F.arrow_udf(_shortened_forms, "array<bigint>")(F.make_valid_utf8(source))
+    return rows.withColumn(name, F.explode(forms))
+
+
+def _shortened_forms(texts: pa.Array) -> pa.Array:
+    """Polynomial hashes, each put together from those of the part before and after a place."""
+    filled = texts.fill_null("").to_pylist()
+    # Codes count from 1, and a 0 closes each text. Dropping that one leaves the text whole.
+    lengths = np.array([len(text) + 1 for text in filled])
+    ends = lengths.cumsum()
+    codes = np.frombuffer("\0".join([*filled, ""]).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+    codes[ends - 1] = 0
+
+    text = np.repeat(np.arange(len(texts)), lengths)
+    starts = (ends - lengths)[text]
+    terms = codes * np.full(lengths.max(), _BASE).cumprod()[np.arange(len(codes)) - starts]
+    sums = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()])
+    hashes = (sums[:-1] - sums[starts]) * _BASE + (sums[ends[text]] - sums[1:])
+
     # Any one of a series of equal characters leaves the same form, so only the last is dropped.
-    is_distinct = (place == 0) | (F.substr(text, place, one) != F.substr(text, place + 1, one))
-    return (
-        rows.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(is_distinct)
-        .withColumn(name, F.xxhash64(F.concat(before, after)))
-        .drop("_place")
-    )
+    is_distinct = (codes == 0) | (codes != np.roll(codes, -1))
+    offsets = np.append(0, is_distinct.cumsum()[ends - 1])
+    forms = hashes[is_distinct].view(np.int64)
+    return pa.ListArray.from_arrays(offsets, forms, mask=texts.is_null())
 
 
 def with_birth_day(rows: DataFrame, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from itertools import product
 
 from reknock.audits.errors import NO_TEXT, cluster_send_errors
@@ -25,6 +26,13 @@ def test_one_edit_matches_equal_trying_every_pair(spark, tables):
     assert bag(one_edit_identifier_matches(spark, data_dir)) == expected
 
 
+def test_a_slip_in_a_very_long_identifier_is_found(spark, tables):
+    stored = "".join(random.Random(0).choices("0123456789ก🌼", k=200_000))
+    typed = stored[:150_000] + "x" + stored[150_001:]
+    data_dir = tables(requests=[request(typed, "e1")], profile_index=links(stored, stored[2:]))
+    assert bag(one_edit_identifier_matches(spark, data_dir)) == {(typed, stored, 1): 1}
+
+
 def test_errors_that_differ_only_in_their_values_share_a_cause(spark, tables):
     # The hosts and traces are made up for this test.
     causes = {
