@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from reknock.catalog import Job, jobs
 from reknock.functions.times import now
 from reknock.plans.cycle import RunTables, run_cycle
+from reknock.plans.delivery import relay_outboxes
+from reknock.plans.named import run_on_named_tables
 from reknock.policy import Policy
 from reknock.session import build_session
 from reknock.sources.workspace import Workspace
@@ -27,9 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, data_dir = options.pop("job"), options.pop("data_dir")
     spark = build_session(web_ui=options.pop("web_ui"))
     if job is run_cycle:
-        body = options.pop("body")
-        space = Workspace(spark, data_dir, **options)
-        run_cycle(body, RunTables.of(space), space.clock, space.policy, space.run_id)
+        _answer_call(spark, data_dir, **options)
         return
 
     result_path = options.pop("save_result")
@@ -40,6 +42,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _answer_call(
+    spark: SparkSession, data_dir: str, body: str, topic: str | None, in_place: bool, **settings
+) -> None:
+    space = Workspace(spark, data_dir, **settings)
+    if in_place:
+        report = run_on_named_tables(body, space)
+    else:
+        report = run_cycle(body, RunTables.of(space), space.clock, space.policy, settings["run_id"])
+    if report and topic:
+        relay_outboxes(space, topic)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, and ``call`` for the scheduler."""
     parser = argparse.ArgumentParser(prog="reknock")
@@ -48,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     call = commands.add_parser("call", help="Make the monthly run if the call's body asks for it.")
     call.set_defaults(job=run_cycle)
     call.add_argument("--body", help="the raw body of the call")
+    call.add_argument("--topic", help="also send the messages to this Kafka address or drop folder")
+    call.add_argument("--in-place", action="store_true", help="update the named catalog tables")
     _add_settings(call, needs_work_dir=True)
 
     for name, job in jobs().items():
@@ -74,9 +90,10 @@ def _add_settings(command: argparse.ArgumentParser, needs_work_dir: bool) -> Non
         help="an input or the outbox that lies elsewhere; NAME=table:TABLE reads from the catalog",
     )
     add("--clock", type=_zoned_time, default=now(), help="ISO 8601; default: now")
-    add("--run-id", help="give the id of a job that stopped to finish it")
+    add("--run-id", help="names the output; default: made from the clock")
     add("--files-per-batch", type=int, help="streams: files per micro-batch")
     add("--poll-seconds", type=int, help="streams: keep running, and look for files this often")
+    add("--inputs-expire", action="store_true", help="old files of the inputs get deleted")
     add("--web-ui", action="store_true", help="serve Spark's web page while the job runs")
     policy = command.add_argument_group("policy")
     for field in fields(Policy):
@@ -86,7 +103,9 @@ def _add_settings(command: argparse.ArgumentParser, needs_work_dir: bool) -> Non
 def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer those of the job's own parameters that text can express."""
     for parameter in inspect.signature(job).parameters.values():
-        if isinstance(parameter.default, int | float | str):
+        if isinstance(parameter.default, bool):
+            command.add_argument(f"--{parameter.name}", action="store_true")
+        elif isinstance(parameter.default, int | float | str):
             _add_option(command, parameter.name, parameter.default)
         elif inspect.isfunction(parameter.default):
             command.add_argument(

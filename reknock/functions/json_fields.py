@@ -41,6 +41,11 @@ def holds_null(document: Column, path: str) -> Column:
     return F.is_variant_null(_field(document, path))
 
 
+def holds_object(document: Column, path: str) -> Column:
+    """Whether the dotted ``path`` holds a JSON object."""
+    return F.schema_of_variant(_field(document, path)).startswith("OBJECT")
+
+
 def string_field(document: Column, path: str) -> Column:
     """The decoded string at the dotted ``path``. Anything but a string gives null."""
     value = _field(document, path)

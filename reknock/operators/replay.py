@@ -24,10 +24,13 @@ from reknock.operators.messages import message_columns
 from reknock.operators.resolve import resolution
 from reknock.operators.rows import as_requests, update_where
 from reknock.operators.skew import lookup, lookup_where
-from reknock.policy import KEY, Policy
+from reknock.policy import KEY, PENDING, Policy
 
 RUN_NO = "_run_no"
 
+_LIFE = ("_joins", "_retried_until", "_due_until")
+_TOTALS = ("_messages", "_dead_lettered_at")
+
 
 class Replay:
     """A series of runs at ``clocks``, which are ascending epoch microseconds.
@@ -71,6 +74,17 @@ class Replay:
         timestamp = F.get(F.lit(texts).cast("array<string>"), RUN_NO)
         return sent.select(*message_columns(timestamp), RUN_NO)
 
+    def rejects(self, final_queue: DataFrame) -> DataFrame:
+        """Every run's requests without a flag, as that run left them, with ``RUN_NO``."""
+        unflagged = final_queue.where(F.col("force_create").isNull() & (_n_retries() > 0))
+        runs = _each_run(F.col("_joins"), F.col("_retried_until"))
+        as_then = {
+            "profile_status": F.lit(PENDING),
+            "retry_count": F.col("retry_count") - (F.col("_retried_until") - 1 - F.col(RUN_NO)),
+            "updated_at": self._clock(F.col(RUN_NO)),
+        }
+        return unflagged.withColumn(RUN_NO, runs).withColumns(as_then).drop(*_LIFE, *_TOTALS)
+
     def new_dead_letters(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
         """What the runs add to the ``stored`` dead letters. Each adds keys with a null again."""
         first = F.col("_retried_until")
@@ -80,16 +94,18 @@ class Replay:
         return to_dead_letters(recorded, self._clock(F.col(RUN_NO)), self._policy)
 
     def history(self, final_queue: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each request's final state, its number of ``messages`` and its ``dead_lettered_at``."""
+        """The final queue with ``_messages`` and ``_dead_lettered_at`` in place of the lives.
+
+        If the requests came from the history of an earlier series, both go on from there.
+        """
+        before = {c: F.col(c) if c in final_queue.columns else F.lit(None) for c in _TOTALS}
         recorded_at = F.when(_is_recorded(), self._clock(F.col("_retried_until")))
-        return lookup_where(final_queue, _runs_out(), _first_seen(final_queue, stored), KEY).select(
-            *KEY,
-            "profile_status",
-            "retry_count",
-            "updated_at",
-            _n_messages().cast("long").alias("messages"),
-            recorded_at.alias("dead_lettered_at"),
-        )
+        totals = {
+            "_messages": F.zeroifnull(before["_messages"].cast("long")) + _n_messages(),
+            "_dead_lettered_at": F.coalesce(before["_dead_lettered_at"], recorded_at),
+        }
+        checked = lookup_where(final_queue, _runs_out(), _first_seen(final_queue, stored), KEY)
+        return checked.withColumns(totals).drop(*_LIFE, "_first_seen")
 
     def _queue(self, requests: DataFrame, request_feed: DataFrame) -> DataFrame:
         """All requests that some run sees, with ``_joins``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reknock.functions.times import instant, shift_hours
 from reknock.operators.rows import update_where
-from reknock.operators.skew import absent_from, flag_present
+from reknock.operators.skew import absent_from, flag_present, lookup
 from reknock.policy import SUCCESS, Policy
 
 HAS_PROFILE = "_has_profile"
@@ -52,6 +52,15 @@ def mark_resolved(
     return marked.drop(HAS_PROFILE)
 
 
+def resolve_on_arrival(requests: DataFrame, links: DataFrame, policy: Policy) -> DataFrame:
+    """The whole queue, with requests resolved as of their identifier's latest ``received_at``."""
+    latest = links.groupBy("iden_no").agg(F.max("received_at").alias("_linked_at"))
+    at = F.col("_linked_at")
+    is_linked = at.isNotNull() & F.col("event_id").isNotNull()
+    checked = lookup(requests, latest, ["iden_no"])
+    return update_where(checked, is_linked, resolution(at, policy)).drop("_linked_at")
+
+
 def first_links(profile_index: DataFrame) -> DataFrame:
     """Each ``iden_no`` with ``HAS_PROFILE`` and with ``profile_at``, null if no link is dated."""
     return profile_index.groupBy("iden_no").agg(

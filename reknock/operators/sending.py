@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 # Takes one message as UTF-8 JSON, and raises if it could not send it.
 Sender = Callable[[bytes], object]
 
-RECEIPTS = "outbox_id string, message_id string, error_text string"
+# ``is_final`` tells an acknowledgement or a refusal of the message from an outage of the topic.
+RECEIPTS = (
+    "outbox_id string, message_id string, error_text string, is_final boolean,"
+    " attempted_micros bigint, latency_ms bigint"
+)
+
+# A message's id or its error, and the time at which that was known.
+_Answer = tuple[str | Exception, float]
 
 
 class Acknowledgement(Protocol):
@@ -74,13 +81,14 @@ def publish(
         topic = None
         try:
             for window in batched(rows, in_flight):
+                began = time.time()
                 try:
                     topic = topic or connect()
                     answers = _publish_window(topic, [r["value"] for r in window], timeout_seconds)
                 except OSError as outage:
-                    answers = [outage] * len(window)
-                yield _receipts([row["outbox_id"] for row in window], answers)
-                if all(isinstance(answer, OSError) for answer in answers):
+                    answers = [(outage, time.time())] * len(window)
+                yield _receipts([row["outbox_id"] for row in window], began, answers)
+                if all(isinstance(answer, OSError) for answer, _ in answers):
                     return
         finally:
             if topic:
@@ -89,8 +97,8 @@ def publish(
     return messages.select("outbox_id", "value").mapInArrow(send, RECEIPTS)
 
 
-def _publish_window(topic: Topic, values: list[bytes], timeout: float) -> list[str | Exception]:
-    """Publish all ``values`` at once, and return for each its message id or its error."""
+def _publish_window(topic: Topic, values: list[bytes], timeout: float) -> list[_Answer]:
+    """Publish all ``values`` at once, and wait for the answer to each."""
 
     def outcome(action: Callable, argument: object) -> object:
         try:
@@ -104,16 +112,23 @@ def _publish_window(topic: Topic, values: list[bytes], timeout: float) -> list[s
     under_way = [outcome(topic.publish, value) for value in values]
     topic.flush()
     deadline = time.monotonic() + timeout
-    return [outcome(await_id, acknowledgement) for acknowledgement in under_way]
-
-
-def _receipts(outbox_ids: list[str], answers: list[str | Exception]) -> pa.RecordBatch:
-    columns = {
-        "outbox_id": outbox_ids,
-        "message_id": [None if isinstance(a, Exception) else a for a in answers],
-        "error_text": [_describe(a) if isinstance(a, Exception) else None for a in answers],
-    }
-    return pa.record_batch({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
+    return [(outcome(await_id, acknowledgement), time.time()) for acknowledgement in under_way]
+
+
+def _receipts(outbox_ids: list[str], began: float, answers: list[_Answer]) -> pa.RecordBatch:
+    fates, times = zip(*answers)
+    message_ids = [None if isinstance(fate, Exception) else fate for fate in fates]
+    errors = [_describe(fate) if isinstance(fate, Exception) else None for fate in fates]
+    return pa.record_batch(
+        {
+            "outbox_id": outbox_ids,
+            "message_id": pa.array(message_ids, pa.string()),
+            "error_text": pa.array(errors, pa.string()),
+            "is_final": [not isinstance(fate, OSError) for fate in fates],
+            "attempted_micros": [int(began * 1e6)] * len(fates),
+            "latency_ms": [max(0, round((at - began) * 1e3)) for at in times],
+        }
+    )
 
 
 def _describe(error: Exception) -> str:

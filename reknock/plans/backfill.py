@@ -1,18 +1,21 @@
 """Catching up on runs that were never made.
 
-Like a single run, a backfill first drafts the queue that it will leave, cuts all other output
-from that draft, and puts the draft in place last.
+A pass makes many runs at once. Like a single run, it first drafts the queue that it will leave,
+cuts all other output from that draft, and puts the draft in place last.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reknock.functions.times import from_micros, instant
 from reknock.operators.replay import RUN_NO, Replay
 from reknock.operators.skew import spread
 from reknock.operators.triggers import accepted_calls, run_id_of
+from reknock.plans.arrivals import arrivals_of, loaded_arrivals
 from reknock.plans.cycle import finished_runs
+from reknock.policy import KEY
 from reknock.session import side_by_side
 from reknock.sources.output import write_split
 from reknock.sources.table import Table
@@ -20,73 +23,99 @@ from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# The runs' clocks become part of the query plan, so their number needs a bound.
-MAX_RUNS = 10_000
-
 _LABEL_PREFIX = "backfill-"
 
 
-def catch_up_cycles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def catch_up_cycles(
+    spark: SparkSession, data_dir: str, runs_per_pass: int = 250, **settings
+) -> DataFrame:
     """Make a run per accepted call, with both feeds flowing in between, and return the final queue.
 
-    Each run gets an outbox of its own and adds its dead letters. A backfill that stopped is
-    finished by starting it again under its run id, and a later one goes on after its last run.
-    Calls that the listener has answered are passed over.
+    Each run gets an outbox and rejects of its own and adds its dead letters. Calls that have been
+    answered and feed rows that have been loaded are passed over, and all others are taken, however
+    late their file came. A backfill that stopped is finished by starting it again.
 
     Per request, ``messages`` counts the sends of this backfill and ``dead_lettered_at`` is the
-    first of its runs that recorded it.
+    first of its runs that recorded it. Should the queue change between two passes, both cover
+    only the passes since.
     """
+    if runs_per_pass < 1:
+        raise ValueError("a pass must make at least one run")
     space = Workspace(spark, data_dir, **settings)
-    label = _LABEL_PREFIX + space.run_id
-    if not space.queue.find(label):
-        if not space.queue.drafted(label).exists():
-            _draft_final_queue(space, label)
-        _save_output_of_runs(space, label)
-        space.queue.adopt(label)
-
-    saved = space.queue.find(label)
-    log.info("backfilled %d runs", len(saved.summary["clocks"]))
-    replay = Replay(saved.summary["clocks"], space.policy)
-    return replay.history(saved.read(), space.dead_letters.read(before=label))
+    stopped = space.queue.unfinished(_LABEL_PREFIX)
+    name = stopped.rpartition(".")[0] if stopped else _LABEL_PREFIX + space.run_id
+    previous = None
+    for label in (f"{name}.{number}" for number in count(1)):
+        if not space.queue.find(label):
+            if not space.queue.drafted(label).exists():
+                _draft_final_queue(space, label, previous, runs_per_pass)
+            _save_output_of_runs(space, label)
+            space.queue.adopt(label)
+        if space.queue.find(label).summary["is_last"]:
+            break
+        previous = label
+
+    return _history(space, label).select(
+        *KEY,
+        "profile_status",
+        "retry_count",
+        "updated_at",
+        F.col("_messages").alias("messages"),
+        F.col("_dead_lettered_at").alias("dead_lettered_at"),
+    )
 
 
-def backfilled_runs(queue: Table) -> dict[str, int]:
-    """The ids of the runs that backfills have made, with their clocks in epoch microseconds."""
+def backfilled_runs(queue: Table) -> set[str]:
+    """The ids of the runs that backfills have made."""
     notes = [c.output.summary for c in queue.changes() if c.label.startswith(_LABEL_PREFIX)]
-    return {run: clock for note in notes for run, clock in zip(note["run_ids"], note["clocks"])}
+    return {run_id for note in notes for run_id in note["run_ids"]}
 
 
-def _draft_final_queue(space: Workspace, label: str) -> None:
-    since = max(backfilled_runs(space.queue).values(), default=None)
-
-    def unseen(name: str) -> DataFrame:
-        rows = space.read(name)
-        return rows if since is None else rows.where(rows.received_at > instant(from_micros(since)))
-
-    calls = accepted_calls(unseen("run_triggers"), space.policy).take(MAX_RUNS + 1)
-    if len(calls) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs are due; backfill a shorter span at a time")
-    finished = finished_runs(space.queue)
-    due = {run_id_of(call): clock for call, clock in calls if run_id_of(call) not in finished}
-    run_ids, clocks = list(due), list(due.values())
+def _history(space: Workspace, label: str) -> DataFrame:
+    saved = space.queue.find(label)
+    replay = Replay(saved.summary["clocks"], space.policy)
+    later = space.dead_letters.changes()[saved.summary["n_dead_letter_changes"] :]
+    stored = space.dead_letters.read(before=later[0].label if later else None)
+    return replay.history(saved.read(), stored)
+
+
+def _draft_final_queue(space: Workspace, label: str, previous: str | None, n_runs: int) -> None:
+    answered = finished_runs(space.queue) | backfilled_runs(space.queue)
+    calls = accepted_calls(space.read("run_triggers"), space.policy)
+    earliest = [(run_id_of(call), clock) for call, clock in calls.take(len(answered) + n_runs + 1)]
+    due = [run for run in earliest if run[0] not in answered]
+    run_ids, clocks = [run_id for run_id, _ in due[:n_runs]], [clock for _, clock in due[:n_runs]]
+
+    requests = spread(space.read("requests"))
+    if space.queue.is_as_left_by(previous):
+        requests = _history(space, previous)
+    profile_index, index_feed = space.read("profile_index"), space.read("index_feed")
+    has_arrived = F.unix_micros("received_at") <= max(clocks, default=None)
+    arrived = space.read("request_feed").where(has_arrived)
+    unloaded = arrived.join(loaded_arrivals(space), "arrival_id", "left_anti")
 
-    final_queue = Replay(clocks, space.policy).final_queue(
-        requests=spread(space.read("requests")),
-        request_feed=unseen("request_feed"),
-        profile_index=space.read("profile_index"),
-        index_feed=space.read("index_feed"),
-    )
     space.dead_letters.create()
-    space.queue.draft(final_queue, label, clocks=clocks, run_ids=run_ids)
+    space.queue.claim(label)
+    # The runs are saved with their feed rows, so that a restart makes the same pass.
+    plan = {"clocks": clocks, "run_ids": run_ids, "is_last": len(due) <= n_runs}
+    arrivals = arrivals_of(space, label).write(unloaded, plan=plan)
+    plan = arrivals.summary["plan"]
+    replay = Replay(plan["clocks"], space.policy)
+    final_queue = replay.final_queue(requests, arrivals.read(), profile_index, index_feed)
+    n_changes = len(space.dead_letters.changes())
+    space.queue.draft(final_queue, label, n_dead_letter_changes=n_changes, **plan)
 
 
 def _save_output_of_runs(space: Workspace, label: str) -> None:
     draft = space.queue.drafted(label)
     replay, final_queue = Replay(draft.summary["clocks"], space.policy), draft.read()
     outboxes = dict(enumerate(map(space.outbox.messages, draft.summary["run_ids"])))
+    rejects = dict(enumerate(map(space.outbox.rejects, draft.summary["run_ids"])))
     stored = space.dead_letters.read(before=label)
     side_by_side(
         space.spark,
         lambda: write_split(replay.messages(final_queue), RUN_NO, outboxes),
+        lambda: write_split(replay.rejects(final_queue), RUN_NO, rejects),
         lambda: space.dead_letters.append(replay.new_dead_letters(final_queue, stored), label),
     )
+    log.info("backfilled %d runs", len(outboxes))

@@ -2,7 +2,7 @@
 
 The queue is joined to the index once and written once, as a draft that records each request's
 outcome. The outbox, the rejects and the dead letters are cut from that draft, and only when they
-are complete is it renamed into place as the next queue. Every output thus stems from the same
+are complete is it put into place as the next queue. Every output thus stems from the same
 decisions, even if the index has grown by the time of a restart.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import has_key, is_exhausted, is_successful
-from reknock.functions.times import clock_label, instant
+from reknock.functions.times import clock_label, from_micros, instant, to_micros
 from reknock.operators.dead_letters import new_dead_letters
 from reknock.operators.messages import build_messages
 from reknock.operators.resolve import flag_profiles
@@ -147,20 +147,24 @@ class Run:
         if self._draft.exists():
             return False
         self.tables.dead_letters.check()
-        decided = advance_queue(self._flagged_queue(), self.clock, self.policy)
-        # With each file sorted by outcome, the later writes skip the pages that they don't need.
+        flagged, micros = self._flagged_queue(), to_micros(self.clock)
+        first_clock = self.tables.queue.claim(self._label) / "clock.txt"
+        first_clock.write_text_once(str(micros))
+        clock = from_micros(int(first_clock.read_text()))
+        # With a folder per outcome, the later writes open only the files that they need.
         self.tables.queue.draft(
-            decided.sortWithinPartitions(OUTCOME),
+            advance_queue(flagged, clock, self.policy),
             self._label,
+            partition_by=[OUTCOME],
             figures={"newly_resolved": tally(F.col(OUTCOME) == "newly_resolved")},
-            clock=self.clock.isoformat(),
+            clock=clock.isoformat(),
         )
         return True
 
     def _flagged_queue(self) -> DataFrame:
-        requests, changes = self.tables.queue.read(), self.tables.queue.changes()
-        if changes and changes[-1].label == self._previous_label:
-            return flag_as_before(changes[-1].output.read())
+        queue, requests = self.tables.queue, self.tables.queue.read()
+        if queue.is_as_left_by(self._previous_label):
+            return flag_as_before(queue.find(self._previous_label).read())
         return flag_profiles(spread(requests), self.tables.profile_index.read())
 
     def _save_messages(self) -> bool:
@@ -214,13 +218,15 @@ def run_cycle(
 ) -> RunReport | None:
     """The entry point of the monthly job: make one run if ``trigger_body`` asks for it.
 
-    Any other, missing or unreadable body writes nothing and returns None. A run that stopped is
-    finished by calling again with its id, which by default is made from the clock.
+    Any other, missing or unreadable body writes nothing and returns None. A call that finds
+    a stopped run, and names no other, finishes it under its first id and clock. Otherwise the id
+    is by default made from the clock.
     """
     if not starts_run(tables.queue.spark, trigger_body, policy):
         log.info("the call does not name %s, so nothing is done", policy.trigger_name)
         return None
-    return Run(tables, run_id or clock_label(clock), clock, policy).finish()
+    stopped = (tables.queue.unfinished(_LABEL_PREFIX) or "").removeprefix(_LABEL_PREFIX)
+    return Run(tables, run_id or stopped or clock_label(clock), clock, policy).finish()
 
 
 def reconcile_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -231,9 +237,10 @@ def reconcile_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     """
     space = Workspace(spark, data_dir, **settings)
     tables = RunTables.of(space)
-    run_cycle(scheduled_call(space.policy), tables, space.clock, space.policy, space.run_id)
+    call = scheduled_call(space.policy)
+    report = run_cycle(call, tables, space.clock, space.policy, settings.get("run_id"))
 
-    run = Run(tables, space.run_id, space.clock, space.policy)
+    run = Run(tables, report.run_id, space.clock, space.policy)
     state = [*KEY, "profile_status", "retry_count", "force_create", "updated_at"]
     outcome, ran_out = F.col(OUTCOME), F.col(OUTCOME) == "exhausted"
     queue = flag_present_where(run.saved_queue(), ran_out, run.saved_dead_letters(), KEY, "_added")

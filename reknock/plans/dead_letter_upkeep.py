@@ -14,6 +14,7 @@ from reknock.operators.skew import absent_from, distinct_keys, flag_present_wher
 from reknock.policy import FAILED, KEY
 from reknock.schemas import DEAD_LETTERS, REQUEST_CONTENT
 from reknock.sources.output import Output
+from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
 _TIMES = ("created_at", "updated_at")
@@ -27,7 +28,7 @@ def compact_dead_letters(spark: SparkSession, data_dir: str, **settings) -> Data
     Returns the folded rows with their number of ``copies``.
     """
     space = Workspace(spark, data_dir, **settings)
-    folded = (
+    folded = pin(
         space.read("dead_letters")
         .groupBy(*REQUEST_CONTENT)
         .agg(
@@ -49,7 +50,8 @@ def clear_recovered_dead_letters(spark: SparkSession, data_dir: str, **settings)
     Returns the keys and times of those moved, with ``profile_at``, the identifier's first link.
     """
     space = Workspace(spark, data_dir, **settings)
-    label, recovered = f"clear-{space.run_id}", space.table("recovered_dead_letters")
+    label = space.dead_letters.unfinished("clear-") or f"clear-{space.run_id}"
+    recovered = space.table("recovered_dead_letters")
     space.dead_letters.create()
     if not space.dead_letters.find(label):
         profiles = first_links(space.read("profile_index"))
@@ -95,14 +97,15 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str, **settings) -> Data
     """Put dead-lettered requests that still lack a profile back in the queue, on a fresh budget.
 
     The choice of requests is saved first, then the queue, and the dead letters last. After a stop
-    a request may thus be in both tables but never in neither, and a restart under the same run id
-    goes on with the same choice. Returns the saved queue's state with ``redrive_action``.
+    a request may thus be in both tables but never in neither, and a restart goes on with the
+    same choice. Returns the saved queue's state with ``redrive_action``.
     """
     space = Workspace(spark, data_dir, **settings)
     requests, dead_letters = space.read("requests"), space.read("dead_letters")
     choice = choose_redrives(dead_letters, space.read("profile_index"))
 
-    label = f"redrive-{space.run_id}"
+    stopped = space.queue.unfinished("redrive-") or space.dead_letters.unfinished("redrive-")
+    label = stopped or f"redrive-{space.run_id}"
     space.queue.claim(label)
     chosen = Output(space.dead_letters.claim(label) / "chosen").write(choice).read()
     saved = space.queue.replace(requeue(requests, chosen, space.clock), label).read()

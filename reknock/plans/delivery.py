@@ -4,25 +4,37 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reknock.functions.times import instant
 from reknock.operators.messages import build_messages, one_per_identifier
 from reknock.operators.retries import bump_retries, select_sendable
 from reknock.operators.sending import RECEIPTS, Sender, Topic, deliver, publish
-from reknock.policy import KEY
-from reknock.sources.output import Output, tally
+from reknock.operators.triggers import scheduled_call
+from reknock.plans.cycle import RunTables, run_cycle
+from reknock.policy import DEFAULT_POLICY, KEY
+from reknock.schemas import LOGS
+from reknock.sources.files import Location
+from reknock.sources.outbox import COALESCED, UNCOUNTED_SUFFIXES
+from reknock.sources.output import Output, no_rows, tally
 from reknock.sources.table import Table
-from reknock.sources.topics import connector, require_identity
+from reknock.sources.topics import StrictFolderTopic, connector, require_identity
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_FATES = (
+    "iden_no string, event_id string, message_name string, message_id string, n_attempts bigint,"
+    " error_text string"
+)
+
 
 class RelayIncompleteError(RuntimeError):
-    """Some messages are still unacknowledged. Starting the relay again sends only those."""
+    """The topic is still unreachable. Starting the relay again sends only what is left."""
 
 
 @dataclass(frozen=True)
@@ -70,7 +82,7 @@ def coalesce_retries_per_identifier(spark: SparkSession, data_dir: str, **settin
     space = Workspace(spark, data_dir, **settings)
     chosen = one_per_identifier(_sendable(space))
     messages = build_messages(chosen, space.clock, space.policy, "created_at", "n_covered")
-    saved = space.outbox.put(f"{space.run_id}-coalesced", messages)
+    saved = space.outbox.put(space.run_id + COALESCED, messages)
     return saved.read().select(*KEY, "created_at", "message_name", "n_covered")
 
 
@@ -81,53 +93,131 @@ def relay_outbox_to_topic(
     limits: RelayLimits | None = None,
     **settings,
 ) -> DataFrame:
-    """Publish a run's messages to a topic, at least once each, and return the id it gave to each.
+    """Publish every outbox that is not through yet, and return what became of each message.
+
+    Delivery is at least once. Outages are waited out, while a message that the topic refuses is
+    set aside in the receipts, with its error. The sends of runs are added to ``send_log``. A
+    trial has no outbox, and so first writes the one that a run would.
 
-    The run's outbox is written first if it does not exist. ``topic`` is a Kafka address such as
-    ``kafka://HOST:PORT/TOPIC``, a drop folder, or a function that opens a task's connection to any
-    other broker. By default it is the folder ``topic`` of the work folder.
+    ``topic`` is a Kafka address such as ``kafka://HOST:PORT/TOPIC``, a drop folder, or a function
+    that opens a task's connection to any other broker. By default it is ``WORK_DIR/topic``.
     """
     space = Workspace(spark, data_dir, **settings)
-    connect = topic if callable(topic) else connector(topic or space.folder("topic").uri)
-    outbox = space.outbox.messages(space.run_id)
-    if not outbox.exists():
+    if not settings.get("work_dir"):
         space.outbox.put(space.run_id, build_messages(_sendable(space), space.clock, space.policy))
-    receipts = space.table(f"receipts/{space.run_id}", StructType.fromDDL(RECEIPTS))
-    relay(outbox, receipts, connect, limits or RelayLimits())
+    fates = [_fates(space, run_id) for run_id in relay_outboxes(space, topic, limits)]
+    none = no_rows(spark, StructType.fromDDL(_FATES))
+    return reduce(DataFrame.union, [rows.select(none.columns) for rows in fates], none)
 
-    per_message = (
-        receipts.read()
-        .groupBy("outbox_id")
-        .agg(F.max("message_id").alias("message_id"), F.count("*").alias("n_attempts"))
-    )
-    return (
-        _with_ids(outbox)
-        .join(per_message, "outbox_id")
-        .select(*KEY, "message_name", "message_id", "n_attempts")
-    )
+
+def publish_and_log_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    body: str | None = scheduled_call(DEFAULT_POLICY),
+    topic: str | Callable[[], Topic] = "",
+    limits: RelayLimits | None = None,
+    **settings,
+) -> DataFrame:
+    """Make the run that ``body`` asks for and send its messages, and return the extended send log.
+
+    ``is_new`` marks this call's rows: one for each retry that it used up, delivered or not. By
+    default the topic is a drop folder in the work folder that refuses messages about nobody.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    space.send_log.check()
+    run_ids = []
+    if run_cycle(body, RunTables.of(space), space.clock, space.policy, settings.get("run_id")):
+        stand_in = partial(StrictFolderTopic, space.folder("topic").uri)
+        run_ids = relay_outboxes(space, topic or stand_in, limits)
+
+    labels = [label for run_id in run_ids if space.send_log.find(label := f"sends-{run_id}")]
+    columns = LOGS["send_log"].names
+    old = space.send_log.read_or_empty(before=labels[0] if labels else None).select(columns)
+    new = [space.send_log.appended(label).select(*columns, F.lit(True)) for label in labels]
+    return reduce(DataFrame.union, new, old.withColumn("is_new", F.lit(False)))
+
+
+def relay_outboxes(
+    space: Workspace, topic: str | Callable[[], Topic] = "", limits: RelayLimits | None = None
+) -> list[str]:
+    """Send and log all that earlier relays have not, and return the names of those outboxes."""
+    connect = topic
+    if not callable(topic):
+        # Left to the tasks, a bare path would mean each executor's own disk.
+        folder = Location(space.spark, topic) if topic else space.folder("topic")
+        connect = connector(topic if topic.startswith("kafka:") else folder.uri)
+    through = space.folder("relayed")
+    run_ids = sorted(set(space.outbox.run_ids()) - set(through.names()))
+    for run_id in run_ids:
+        outbox, receipts = space.outbox.messages(run_id), _receipts(space, run_id)
+        relay(outbox, receipts, connect, limits or RelayLimits())
+        if not run_id.endswith(UNCOUNTED_SUFFIXES):
+            _log_sends(space, run_id)
+        (through / run_id).write_text_once("")
+    return run_ids
 
 
 def relay(
     outbox: Output, receipts: Table, connect: Callable[[], Topic], limits: RelayLimits
 ) -> None:
-    """Publish those messages of ``outbox`` that ``receipts`` does not show as acknowledged.
+    """Publish those messages of ``outbox`` for which ``receipts`` has no final answer.
 
     Each pass saves its receipts, so neither a later pass nor a restart sends these messages again.
-    A task gives up only after a failed attempt, so a pass without one has left nothing unsent.
+    A task gives up only in an outage, so a pass without one has left nothing unsent.
     """
-    failures = {"n_failed": F.count("error_text")}
+    figures = {"n_open": tally(~F.col("is_final")), "n_failed": F.count("error_text")}
     for pause in [0, *(limits.backoff_seconds * 2**n for n in range(limits.passes - 1))]:
         time.sleep(pause)
-        acknowledged = receipts.read_or_empty().where(F.col("message_id").isNotNull())
-        unsent = _with_ids(outbox).join(acknowledged, "outbox_id", "left_anti")
+        settled = receipts.read_or_empty().where("is_final")
+        unsent = _with_ids(outbox).join(settled, "outbox_id", "left_anti")
         answers = publish(unsent, connect, limits.in_flight, limits.timeout_seconds)
         label = f"pass-{len(receipts.changes()) + 1}"
-        n_tried = receipts.append(answers, label, figures=failures)
-        n_failed = receipts.find(label).summary["n_failed"] if n_tried else 0
-        log.info("%s of the relay: %d sends, of which %d failed", label, n_tried, n_failed)
-        if not n_failed:
+        if not receipts.append(answers, label, figures=figures):
+            return
+        counted = receipts.find(label).summary
+        log.info("the relay made %(n_rows)d sends, of which %(n_failed)d failed", counted)
+        if not counted["n_open"]:
             return
-    raise RelayIncompleteError(f"{n_failed} messages failed again; see {receipts.location}")
+    raise RelayIncompleteError(f"{counted['n_open']} messages are left; see {receipts.location}")
+
+
+def _receipts(space: Workspace, run_id: str) -> Table:
+    return space.table(f"receipts/{run_id}", StructType.fromDDL(RECEIPTS))
+
+
+def _fates(space: Workspace, run_id: str) -> DataFrame:
+    """Each message of a relayed outbox with its final receipt and ``n_attempts``."""
+    final = F.max_by(F.struct("*"), "is_final").alias("final")
+    receipts = _receipts(space, run_id).read()
+    per_message = receipts.groupBy("outbox_id").agg(final, F.count("*").alias("n_attempts"))
+    messages = _with_ids(space.outbox.messages(run_id))
+    return messages.join(per_message.select("final.*", "n_attempts"), "outbox_id")
+
+
+def _log_sends(space: Workspace, run_id: str) -> None:
+    """Append a row per retry that the run used up. An id that is no number is logged hashed."""
+    message_id = F.col("message_id")
+    as_number = F.coalesce(message_id.try_cast("long"), F.xxhash64(message_id))
+    tries = _fates(space, run_id).select(
+        F.timestamp_micros("attempted_micros").alias("attempted_at"),
+        *KEY,
+        "message_name",
+        F.when(message_id.isNotNull(), as_number).alias("message_id"),
+        "latency_ms",
+        "error_text",
+    )
+    if (rejects := space.outbox.rejects(run_id)).exists():
+        unsent = rejects.read().select(*KEY, F.lit("force_create is null").alias("error_text"))
+        tries = tries.unionByName(unsent, allowMissingColumns=True)
+    last_id = space.send_log.read_or_empty().agg(F.max("attempt_id")).first()[0] or 0
+    numbered = tries.withColumns(
+        {
+            "attempt_id": last_id + 1 + F.monotonically_increasing_id(),
+            "attempted_at": F.greatest("attempted_at", instant(space.clock)),
+            "delivered": message_id.isNotNull(),
+        }
+    )
+    space.send_log.append(numbered.select(LOGS["send_log"].names), f"sends-{run_id}")
 
 
 def _sendable(space: Workspace) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading the two feeds in a batch."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from reknock.functions.states import has_key, is_pending, key_fault
 from reknock.operators.rows import as_requests, stack, update_where
 from reknock.operators.skew import distinct_keys, lookup_where, spread
+from reknock.plans.arrivals import arrivals_of, loaded_arrivals
 from reknock.policy import KEY
 from reknock.schemas import REQUEST_CONTENT
 from reknock.session import side_by_side
@@ -18,21 +20,26 @@ from reknock.sources.workspace import Workspace
 def upsert_request_feed(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load arriving requests into the queue, and return the saved queue.
 
-    Rows without a whole key go to ``quarantine/request_feed``, with the reason.
+    Rows that this or another loader has dealt with are not applied again. Rows without a whole key
+    go to ``quarantine/request_feed``, with the reason.
     """
     space = Workspace(spark, data_dir, **settings)
-    feed = space.read("request_feed").withColumn("reason", key_fault())
-    loaded = upsert_requests(space.read("requests"), feed.where(F.col("reason").isNull()))
-    saved, _ = side_by_side(
+    label, feed = f"load-{uuid.uuid4().hex}", space.read("request_feed")
+    feed = feed.withColumn("reason", key_fault())
+    valid = feed.where(F.col("reason").isNull())
+    queue = upsert_requests(space.read("requests"), valid, loaded_arrivals(space))
+    side_by_side(
         spark,
-        lambda: space.queue.replace(loaded),
+        lambda: arrivals_of(space, label).write(
+            feed.select("arrival_id").join(loaded_arrivals(space), "arrival_id", "left_anti")
+        ),
         lambda: space.quarantine("request_feed", feed.where(F.col("reason").isNotNull())),
     )
-    return saved.read()
+    return space.queue.replace(queue, label).read()
 
 
-def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The queue with the latest arrival of each key applied.
+def upsert_requests(requests: DataFrame, arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The queue with the latest arrival of each key applied, unless that is among the ``loaded``.
 
     A new key joins with a full retry budget. A pending request takes the arrival's content but
     keeps its counter and age, so sending a request again buys it no retries. Any other stays.
@@ -43,6 +50,7 @@ def upsert_requests(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     latest = keyed.groupBy(*KEY).agg(F.max_by(F.struct("*"), recency).alias("_arrival"))
 
     arrival = F.col("_arrival")
+    latest = latest.join(loaded, arrival["arrival_id"] == F.col("arrival_id"), "left_anti")
     correction = {name: arrival[name] for name in REQUEST_CONTENT}
     correction["updated_at"] = arrival["received_at"]
     checked = lookup_where(spread(requests), is_pending(), latest, KEY)

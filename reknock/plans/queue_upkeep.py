@@ -22,7 +22,7 @@ def compact_queue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     number of ``copies`` that each stood in.
     """
     space = Workspace(spark, data_dir, **settings)
-    label = f"compact-{space.run_id}"
+    label = space.queue.unfinished("compact-") or f"compact-{space.run_id}"
     if not space.queue.find(label):
         marked = mark_survivors(space.queue.read(row_id="_row_id"), "_row_id")
         dropped = space.queue.draft_without(marked, ~F.col("_survives"), label)
@@ -75,7 +75,7 @@ def archive_resolved_requests(
     month = month_folder(F.col("created_at"), space.policy.utc_offset_hours)
     cutoff = month_start(space.clock, keep_months, space.policy.utc_offset_hours)
 
-    label = f"archive-{space.run_id}"
+    label = space.queue.unfinished("archive-") or f"archive-{space.run_id}"
     if not space.queue.find(label):
         # A restart keeps the first cut-off, even if a new month has begun since.
         note = space.queue.claim(label) / "cutoff.txt"

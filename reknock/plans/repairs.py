@@ -1,7 +1,8 @@
 """Putting right what the audits find, before it costs a request its retries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reknock.audits.sends import TOPIC_KEPT_MONTHS, check_deliveries
 from reknock.functions.states import has_key, is_pending
@@ -10,40 +11,63 @@ from reknock.functions.times import instant, local_day, month_start
 from reknock.matching.identifiers import same_normal_form
 from reknock.operators.messages import build_messages
 from reknock.operators.retries import select_due
-from reknock.operators.rows import update_where
+from reknock.operators.rows import stack, update_where
 from reknock.operators.skew import lookup, lookup_where, spread
 from reknock.operators.spelling import with_birth_day
-from reknock.policy import FAILED, KEY, PENDING, SUCCESS
+from reknock.policy import FAILED, KEY, PENDING, SUCCESS, Policy
+from reknock.sources.outbox import RESENT
 from reknock.sources.scratch import pin
 from reknock.sources.workspace import Workspace
 
+_REFUNDED = "attempt_id bigint, iden_no string, event_id string"
+
 
 def refund_failed_sends(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Give pending requests back the retries that failed sends used up, and list the refunds.
 
-    Otherwise an outage of the topic dead-letters requests that hardly anyone was told about. If a
-    key has failed sends, its counter is lowered to the number of its deliveries. Counters above
-    the limit were set by hand and stay. Doing this again changes nothing.
+    Otherwise an outage of the topic dead-letters requests that hardly anyone was told about. Each
+    failed send is refunded once, and is then kept in ``refunded_sends``. Requests that share a
+    key share its failures evenly, rounded down. No counter falls below 0, and those above the
+    limit were set by hand and stay. No request gets back more than the limit in all, so even one
+    whose every send fails is dead-lettered in the end.
     """
     space = Workspace(spark, data_dir, **settings)
-    troubled = pin(
-        space.read("send_log")
-        .where(has_key())
-        .groupBy(*KEY)
-        .agg(F.count_if("delivered").alias("_deliveries"), F.every("delivered").alias("_sound"))
-        .where(~F.col("_sound"))
-        .drop("_sound")
-    )
-    counter, deliveries = F.col("retry_count"), F.col("_deliveries")
-    has_tried = is_pending() & counter.between(1, space.policy.max_retries)
-    is_owed = counter > deliveries
-    owed = lookup_where(spread(space.read("requests")), has_tried, troubled, KEY).withColumn(
-        "_refunded", F.when(is_owed, counter - deliveries)
-    )
-    refund = {"retry_count": deliveries, "updated_at": instant(space.clock)}
-    saved = space.queue.replace(update_where(owed, is_owed, refund).drop("_deliveries")).read()
-    refunded = F.col("_refunded")
-    return saved.where(refunded.isNotNull()).select(*KEY, counter, refunded.alias("n_refunded"))
+    label = space.queue.unfinished("refund-") or f"refund-{space.run_id}"
+    counter, refunded = F.col("retry_count"), F.col("_refunded")
+    if not space.queue.find(label):
+        requests, sends = space.read("requests"), space.read("send_log")
+        has_tried = is_pending() & counter.between(1, space.policy.max_retries)
+        record = space.table("refunded_sends", StructType.fromDDL(_REFUNDED))
+        owed = _owed_sends(requests.where(has_tried), sends, record.read_or_empty(), space.policy)
+        space.queue.claim(label)
+        record.append(owed, label)
+
+        chosen = record.appended(label) if record.find(label) else owed.limit(0)
+        shares = chosen.groupBy(*KEY).agg(F.max("_share").alias("_share"))
+        checked = lookup_where(spread(requests), has_tried, shares, KEY).withColumn(
+            "_refunded", F.when(F.col("_share").isNotNull(), F.least("_share", counter))
+        )
+        refund = {"retry_count": counter - refunded, "updated_at": instant(space.clock)}
+        space.queue.replace(update_where(checked, refunded.isNotNull(), refund), label)
+    changed = space.queue.find(label).read().where(refunded.isNotNull())
+    return changed.select(*KEY, counter, refunded.alias("n_refunded"))
+
+
+def _owed_sends(
+    tried: DataFrame, sends: DataFrame, refunded: DataFrame, policy: Policy
+) -> DataFrame:
+    """The failed sends to refund now, with the ``_share`` that each request of their key gets."""
+    failed = sends.where(~F.col("delivered")).select("attempt_id", *KEY)
+    unpaid = failed.join(refunded.select("attempt_id"), "attempt_id", "left_anti")
+    everything = stack(tried=tried.select(*KEY), unpaid=unpaid, refunded=refunded)
+
+    def number(source: str) -> Column:
+        return F.count_if(F.col("source") == source)
+
+    allowed = F.least(number("unpaid"), number("tried") * policy.max_retries - number("refunded"))
+    share = F.floor(F.try_divide(allowed, number("tried")))
+    shares = everything.groupBy(*KEY).agg(share.alias("_share")).where(F.col("_share") > 0)
+    return lookup(unpaid, pin(shares), KEY, "inner", origin=failed)
 
 
 def resend_lost_messages(
@@ -68,7 +92,7 @@ def resend_lost_messages(
     affected = pin(lookup(flagged.where(is_pending()), unheard, KEY, "inner"))
     still_open = select_due(affected, space.read("profile_index"), space.policy)
     messages = build_messages(still_open, space.clock, space.policy, "_finding")
-    saved = space.outbox.put(f"{space.run_id}-resent", messages).read()
+    saved = space.outbox.put(space.run_id + RESENT, messages).read()
     return saved.select(*KEY, "message_name", F.col("_finding").alias("finding"))
 
 

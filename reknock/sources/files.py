@@ -17,6 +17,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._own_folders: dict[str, Location] = {}
 
     def __str__(self) -> str:
         return self.path
@@ -37,18 +38,29 @@ class Location:
         """The path with its file system spelt out, for clients other than Spark."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system spelt out, for Spark's catalog."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, of which a folder that is not there has none."""
         if not self.exists():
             return []
+        # The listing comes over as one text, since every call into the JVM takes its time.
         entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def row_groups(self) -> int:
         """The number of parts of this Parquet file that tasks can read independently."""
@@ -81,10 +93,26 @@ class Location:
         """Create this file in one step, so that no stop can leave half of it, unless it exists."""
         if not self.exists():
             with self.parent.staging() as staging:
-                with closing(self._file_system.create(staging._hadoop_path)) as stream:
-                    stream.write(text.encode())
+                staging._write_text(text)
                 staging._rename(self)
 
+    def commit_text(self, text: str) -> None:
+        """Like ``write_text_once``, but raise ``FileExistsError`` if the file exists."""
+        with self.parent.staging() as staging:
+            staging._write_text(text)
+            staging.move_to(self)
+
+    def own_folder(self, prefix: str) -> "Location":
+        """A new path in this folder, which this object, and no other, may ``discard``."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._own_folders[folder.name] = folder
+        return folder
+
+    def discard(self, name: str) -> bool:
+        """Remove the folder of this name if ``own_folder`` made it, and tell whether it did."""
+        folder = self._own_folders.pop(name, None)
+        return folder is not None and self._file_system.delete(folder._hadoop_path, True)
+
     @contextmanager
     def staging(self, prefix: str = "_writing") -> Iterator["Location"]:
         """Yield a new path in this folder, and remove whatever the block leaves there.
@@ -104,6 +132,10 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def _write_text(self, text: str) -> None:
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
+            stream.write(text.encode())
+
     def _rename(self, target: "Location") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")

@@ -1,13 +1,26 @@
 """Reading an input from Parquet files, or from a table or view of the session's catalog."""
 
+import re
+import uuid
+from collections.abc import Collection, Iterator
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.schemas import check_schema
 from reknock.sources.files import Location
 
 # What marks an address as a name in the catalog, as in ``table:staging.requests``.
-_TABLE_PREFIX = "table:"
+TABLE_PREFIX = "table:"
+
+# What a file is known by, wherever its table lies: its partition folders and its name.
+_FILE_NAME = r"/((?:[^/]*=[^/]*/)*[^/]+)$"
+
+
+class InputRewrittenError(RuntimeError):
+    """An input has changed in a way that does not tell its new rows from those taken in."""
 
 
 class Input:
@@ -17,8 +30,8 @@ class Input:
         self.spark = spark
         self.address = address
         self._declared = declared
-        self._is_table = address.startswith(_TABLE_PREFIX)
-        self._name = address.removeprefix(_TABLE_PREFIX)
+        self._is_table = address.startswith(TABLE_PREFIX)
+        self._name = address.removeprefix(TABLE_PREFIX)
 
     def exists(self) -> bool:
         if self._is_table:
@@ -28,6 +41,9 @@ class Input:
     def read(self) -> DataFrame:
         """The rows with all their columns. Raises ``SchemaError`` if a declared one is amiss."""
         reader = self.spark.read
+        if self._is_table:
+            # A session remembers a table's files, and would not see what others have added.
+            self.spark.catalog.refreshTable(self._name)
         rows = reader.table(self._name) if self._is_table else reader.parquet(self._name)
         check_schema(self.address, rows.schema, self._declared)
         return rows
@@ -48,3 +64,65 @@ class Input:
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{source.parent}/{{{source.name}}}" if source.is_file() else source.path
         return reader.schema(self._declared).parquet(path)
+
+
+class Seed(Input):
+    """An input that grows by files, as it was when first looked at. Iterating gives their names.
+
+    Args:
+        expires: Whether old files may vanish while new ones, with only new rows, appear.
+            Otherwise that is taken for a rewrite, which would bring every row in again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, address: str, declared: StructType, expires: bool = False
+    ) -> None:
+        super().__init__(spark, address, declared)
+        self._expires = expires
+
+    def __str__(self) -> str:
+        return self.address
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._files)
+
+    @cached_property
+    def rows(self) -> DataFrame | None:
+        """All rows, or None if the input is absent."""
+        return self.read() if self.exists() else None
+
+    def scan_of(self, files: Collection[str]) -> DataFrame:
+        """The rows of these files. Spark opens no others."""
+        if self.rows is None:
+            raise FileNotFoundError(f"there is no table at {self}")
+        if self._files <= set(files):
+            return self.rows
+        return self.rows.where(F.regexp_extract("_metadata.file_path", _FILE_NAME, 1).isin(*files))
+
+    def scans_beyond(self, taken: Collection[str] | None) -> list[DataFrame]:
+        """A scan, if there is anything to scan, of the files that have not been ``taken``."""
+        if taken is None:
+            return [] if self.rows is None else [self.rows]
+        new, gone = self._files - set(taken), set(taken) - self._files
+        if new and gone and (self._is_view or not self._expires):
+            raise InputRewrittenError(
+                f"{self} is a view or was rewritten, so its new rows cannot be told from those that"
+                " the work folder has. Give a table that only gets new files, or set inputs_expire"
+                " if old files are merely deleted."
+            )
+        return [self.scan_of(new)] if new else []
+
+    @cached_property
+    def _is_view(self) -> bool:
+        stored = ("MANAGED", "EXTERNAL")
+        return self._is_table and self.spark.catalog.getTable(self._name).tableType not in stored
+
+    @cached_property
+    def _files(self) -> set[str]:
+        if self.rows is None:
+            return set()
+        if self._is_view:
+            return {f"view as of {uuid.uuid4().hex}"}
+        if not self._is_table and (file := Location(self.spark, self._name)).is_file():
+            return {f"{file.name} of {file.size()} bytes"}
+        return {re.search(_FILE_NAME, path)[1] for path in self.rows.inputFiles()}

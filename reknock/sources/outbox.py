@@ -7,6 +7,9 @@ from reknock.policy import FORCE_CREATE
 from reknock.sources.files import Location
 from reknock.sources.output import Output, tally
 
+# What follows the run id in the names of outboxes whose messages use up no retry.
+COALESCED, RESENT = UNCOUNTED_SUFFIXES = ("-coalesced", "-resent")
+
 
 class Outbox:
     """One folder of messages per run, and one of the requests that the run could not send."""
@@ -18,6 +21,10 @@ class Outbox:
         """A run's messages: the request's key, ``message_name`` and the UTF-8 JSON ``value``."""
         return Output(self.location / "messages" / run_id)
 
+    def run_ids(self) -> list[str]:
+        """The names of all complete folders of messages."""
+        return [name for name in (self.location / "messages").names() if name[0] not in "_."]
+
     def put(self, run_id: str, messages: DataFrame) -> Output:
         """Save a run's ``messages``, unless it has some, and note how many are ``n_forced``."""
         n_forced = tally(F.col("message_name") == FORCE_CREATE)

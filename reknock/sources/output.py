@@ -1,11 +1,12 @@
 """Folders of rows that are written once, and are either complete or absent."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +25,11 @@ class Output:
 
     def __init__(self, location: Location) -> None:
         self.location = location
+        self._marker = location / _SUMMARY
 
     def exists(self) -> bool:
         """Whether the output is there and complete."""
-        return (self.location / _SUMMARY).exists()
+        return self._marker.exists()
 
     def write(
         self,
@@ -38,7 +40,7 @@ class Output:
         file_format: str = "parquet",
         approve: Callable[[int], bool] = lambda n_rows: True,
         **notes: Any,
-    ) -> "Output":
+    ) -> Self:
         """Save ``rows``, unless the output exists already.
 
         Args:
@@ -52,7 +54,7 @@ class Output:
         observation = Observation()
         aggregates = {"n_rows": F.count("*"), **(figures or {})}
         observed = rows.observe(observation, *[c.alias(name) for name, c in aggregates.items()])
-        with self.location.parent.staging() as staging:
+        with self._staging() as staging:
             staging.write_rows(observed, *partition_by, file_format=file_format)
             counted = observation.get
             if approve(counted["n_rows"]):
@@ -64,22 +66,69 @@ class Output:
         reader = self.location.spark.read.schema(StructType.fromJson(self.summary["schema"]))
         return reader.format(self.summary["format"]).load(self.location.path)
 
-    def detach(self, column: str, value: str, target: "Output", **notes: Any) -> None:
-        """Move the subfolder of one partition out, to be ``target``, unless that exists already."""
-        if not target.exists():
-            folder, schema = self.location / f"{column}={value}", self.read().drop(column).schema
-            target._publish(folder, schema, format=self.summary["format"], **notes)
-
     @cached_property
     def summary(self) -> dict[str, Any]:
         """The schema, figures and notes that were saved with the rows."""
-        return json.loads((self.location / _SUMMARY).read_text())
+        return json.loads(self._marker.read_text())
+
+    def _staging(self) -> AbstractContextManager[Location]:
+        return self.location.parent.staging()
 
     def _publish(self, folder: Location, schema: StructType, **summary: Any) -> None:
         (folder / _SUMMARY).write_text_once(json.dumps({**summary, "schema": schema.jsonValue()}))
         folder.move_to(self.location)
 
 
+class MarkedOutput(Output):
+    """An output that stays in the folder of ``home`` where it was written.
+
+    It is complete once the small file ``marker`` names that folder. Unlike the renaming of a
+    folder, that takes one step on an object store too, however large the table is.
+    """
+
+    def __init__(self, marker: Location, home: Location) -> None:
+        self._marker = marker
+        self._home = home
+
+    @property
+    def location(self) -> Location:
+        return self._home / self.summary["folder"]
+
+    def share_with(self, other: "MarkedOutput", partition: tuple[str, str] | None = None) -> None:
+        """Make ``other``, unless it exists, the same rows or those of one column's value."""
+        summary = dict(self.summary)
+        if partition:
+            summary["folder"] += "/" + "=".join(partition)
+            summary["schema"] = self.read().drop(partition[0]).schema.jsonValue()
+            del summary["n_rows"]
+            (self._home / summary["folder"]).make_folder()
+        if not other.exists():
+            other._marker.commit_text(json.dumps(summary))
+
+    def discard(self) -> bool:
+        """Remove the rows if they were written through this ``home``, and tell if they were."""
+        return self._home.discard(self.summary["folder"])
+
+    @contextmanager
+    def _staging(self) -> Iterator[Location]:
+        folder = self._home.own_folder("rows")
+        try:
+            yield folder
+        finally:
+            if not (self.exists() and self.summary["folder"] == folder.name):
+                self._home.discard(folder.name)
+
+    def _publish(self, folder: Location, schema: StructType, **summary: Any) -> None:
+        summary |= {"schema": schema.jsonValue(), "folder": folder.name}
+        self._marker.commit_text(json.dumps(summary))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns).limit(0)
+
+
 def tally(condition: Column) -> Column:
     """A figure that counts rows. Unlike ``count_if``, it makes Spark copy no row to observe it."""
     return F.count(F.when(condition, 1))

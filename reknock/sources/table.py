@@ -1,36 +1,32 @@
-"""Parquet tables that jobs change by adding numbered folders.
+"""Parquet tables that jobs change by adding folders.
 
 Parquet cannot be updated in place, and overwriting a folder that is being read destroys it. So
-each change is an ``Output`` of its own, such as ``00000003-replace-run-42``, and the table is
-what the changes since the last ``replace`` add up to. Readers keep seeing the old table until
-the new folder is complete. A change carries a label and is made once per label, which is what
-makes a job or a micro-batch safe to run again.
+each change is a folder of its own, which counts from the moment that a numbered marker such as
+``00000003-replace-run-42.json`` names it. The table is what the changes since the last ``replace``
+add up to, together with the files of its input that no ``replace`` has taken in yet. A change
+carries a label and is made once per label, which makes a job safe to run again.
 
-One job writes a table at a time. Nothing is deleted: ``superseded`` lists what may be expired.
+One job writes a table at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
-from functools import cached_property, reduce
-from itertools import groupby, takewhile
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reknock.operators.skew import lookup
 from reknock.schemas import check_schema
 from reknock.sources.files import Location
-from reknock.sources.inputs import Input
-from reknock.sources.output import Output
+from reknock.sources.inputs import Seed
+from reknock.sources.output import MarkedOutput, no_rows
 
 _LABEL = r"[^\W_][\w.-]*"
-_CHANGE_NAME = re.compile(rf"(\d+)-(append|upsert|replace)-({_LABEL})")
-
-# Readers must weigh upserts against each other, so this many changes are folded into one.
-_MAX_OPEN_CHANGES = 16
+_CHANGE_NAME = re.compile(rf"(\d+)-(append|amend|replace)-({_LABEL})\.json")
 
 
 class UnfinishedJobError(RuntimeError):
@@ -42,25 +38,9 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class Change(NamedTuple):
-    number: int
     kind: str
     label: str
-    output: Output
-
-
-class _Layer(NamedTuple):
-    """One scan of a table: its seed, an upsert, or the other changes between two upserts."""
-
-    number: int
-    is_upsert: bool
-    scan: DataFrame
-
-    def tagged(self, row_id: str | None) -> DataFrame:
-        tags = {"_layer": F.lit(self.number)}
-        if row_id:
-            file = F.xxhash64("_metadata.file_path").alias("file")
-            tags[row_id] = F.struct(file, "_metadata.row_index")
-        return self.scan.withColumns(tags)
+    output: MarkedOutput
 
 
 class Table:
@@ -68,12 +48,11 @@ class Table:
 
     Args:
         declared: The columns that the table must have. Left out, the first write decides them.
-        seed: An ``Input`` that the table starts from, if present. It is only ever read, so the
-            table is a working copy of it, and columns that it has beyond ``declared`` are kept.
-        key: The columns by which ``upsert`` replaces rows.
+        seed: The input that the table is a working copy of. Columns beyond ``declared`` are kept.
+        amended: Applies the rows saved by ``amend``, its second argument, to the table's rows.
 
     Written rows may have more columns than the table. Those annotate the change: they are saved
-    in its folder and returned by its ``Output``, but are no part of the table.
+    in its folder and returned by its output, but are no part of the table.
     """
 
     def __init__(
@@ -82,80 +61,77 @@ class Table:
         path: str,
         declared: StructType | None = None,
         *,
-        seed: str | None = None,
-        key: Sequence[str] = (),
+        seed: Seed | None = None,
+        amended: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
+        self.seed = seed
         self._declared = declared or StructType()
-        self._seed_address = seed
-        self._key = list(key)
-        self._number_seen: int | None = None
+        self._amended = amended
+        self._n_seen: int | None = None
 
     def exists(self) -> bool:
-        return bool(self.changes()) or self._seed is not None
+        return self._schema(self.changes()) is not None
 
     def check(self) -> None:
-        """Raise ``SchemaError`` if the table exists but lacks or mistypes a declared column."""
-        self._schema(self.changes())
+        """Raise ``SchemaError`` if the table's input lacks or mistypes a declared column."""
+        self._schema([])
 
     def changes(self) -> list[Change]:
         """All finished changes, oldest first."""
         names = filter(None, map(_CHANGE_NAME.fullmatch, self.location.names()))
-        return [Change(int(n[1]), n[2], n[3], Output(self.location / n[0])) for n in names]
+        return [Change(name[2], name[3], self._output(name[0])) for name in names]
 
-    def find(self, label: str) -> Output | None:
+    def find(self, label: str) -> MarkedOutput | None:
         """What the change with this label wrote, or None if it has not been made."""
-        return next((change.output for change in self.changes() if change.label == label), None)
-
-    def superseded(self) -> list[str]:
-        """The folders whose data files may be expired. Keep the folders: they record the labels."""
-        changes = self.changes()
-        stale = changes[: len(changes) - len(_since_last_replace(changes))]
-        return [change.output.location.path for change in stale]
+        return _find(self.changes(), label)
 
     def read(
-        self,
-        *,
-        before: str | None = None,
-        matching: DataFrame | None = None,
-        row_id: str | None = None,
+        self, *, before: str | None = None, without: tuple[str, ...] = (), row_id: str | None = None
     ) -> DataFrame:
         """The current rows.
 
         Args:
             before: Leave out the change with this label and all later ones, so that a job that
                 is started again does not see its own writes.
-            matching: Rows that are unique in some or all key columns. The table is joined to
-                them before its upserts are weighed, so only the rows wanted go through that.
+            without: Leave out the changes whose labels begin with one of these.
             row_id: Add a column of this name that tells even exact copies apart. It is the row's
                 place in its file, and so is the same whenever a task is run again.
         """
         changes = self.changes()
-        self._number_seen = _last_number(changes)
-        layers = self._layers(list(takewhile(lambda change: change.label != before, changes)))
-        if not layers:
-            raise FileNotFoundError(f"there is no table at {self._seed_address or self.location}")
-
-        def combined(chosen: list[_Layer]) -> DataFrame:
-            rows = reduce(DataFrame.union, [layer.tagged(row_id) for layer in chosen])
-            if matching is None:
-                return rows
-            return lookup(rows, matching, [k for k in self._key if k in matching.columns], "inner")
-
-        current = combined(layers)
-        if upserts := [layer for layer in layers[1:] if layer.is_upsert]:
-            newest = combined(upserts).groupBy(*self._key).agg(F.max("_layer").alias("_newest"))
-            is_current = F.col("_layer") >= F.zeroifnull("_newest")
-            current = lookup(current, newest, self._key).where(is_current).drop("_newest")
-        return current.drop("_layer")
+        self._n_seen = len(changes)
+        changes = list(takewhile(lambda change: change.label != before, changes))
+        live = [c for c in _since_last_replace(changes) if not c.label.startswith(without)]
+        written = [change.output for change in live if change.kind != "amend"]
+        scans = self.seed.scans_beyond(_taken(changes)) if self.seed else []
+        scans += [self.scan(written)] if written else []
+        if not scans:
+            raise FileNotFoundError(f"there is no table at {self.seed or self.location}")
+        if row_id:
+            place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+            scans = [scan.withColumn(row_id, place) for scan in scans]
+        rows = reduce(lambda a, b: b.unionByName(a, allowMissingColumns=True), scans)
+        amendments = [change.output for change in live if change.kind == "amend"]
+        return self._amended(rows, self.scan(amendments, "schema")) if amendments else rows
 
     def read_or_empty(self, **options: Any) -> DataFrame:
         """Like ``read``, but a table that is yet to be written has no rows instead of failing."""
         try:
             return self.read(**options)
         except FileNotFoundError:
-            return _no_rows(self.spark, self._declared)
+            return no_rows(self.spark, self._declared)
+
+    def scan(self, outputs: Sequence[MarkedOutput], schema: str = "table_schema") -> DataFrame:
+        """The rows that some changes wrote, by default without their annotations."""
+        reader = self.spark.read.schema(StructType.fromJson(outputs[-1].summary[schema]))
+        return reader.parquet(*[o.location.path for o in outputs], recursiveFileLookup=True)
+
+    def is_as_left_by(self, label: str | None) -> bool:
+        """Whether the table is just what the ``replace`` with this label wrote."""
+        changes = self.changes()
+        is_last = bool(changes) and changes[-1].label == label
+        return is_last and not (self.seed and self.seed.scans_beyond(_taken(changes)))
 
     def appended(self, label: str) -> DataFrame:
         """The rows, possibly none, that ``append`` added under this label."""
@@ -165,117 +141,114 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists():
-            self.replace(_no_rows(self.spark, self._declared), "create")
+            self.replace(no_rows(self.spark, self._declared), "create")
 
     def append(self, rows: DataFrame, label: str, **options: Any) -> int:
         """Add ``rows`` and return their number. With none, a table that exists is left alone."""
-        output = self._write("append", rows, label, skip_empty=self.exists(), **options)
+        output = self._write("append", rows, label, **options)
         return output.summary["n_rows"] if output.exists() else 0
 
-    def replace(self, rows: DataFrame, label: str | None = None, **options: Any) -> Output:
+    def amend(self, rows: DataFrame, label: str) -> None:
+        """Save ``rows`` for ``amended`` to apply until the next ``replace``, reading nothing."""
+        self._write("amend", rows, label)
+
+    def replace(self, rows: DataFrame, label: str | None = None, **options: Any) -> MarkedOutput:
         """Make ``rows`` the whole table. Leave out the label if a repeat can do no harm."""
         return self._write("replace", rows, label or uuid.uuid4().hex, **options)
 
-    def upsert(self, rows: DataFrame, label: str) -> Output:
-        """Put ``rows``, whose keys hold no null, in place of all stored rows with the same keys."""
-        if len(_since_last_replace(self.changes())) >= _MAX_OPEN_CHANGES:
-            self.consolidate()
-        return self._write("upsert", rows, label)
-
-    def consolidate(self) -> None:
-        """Rewrite the same rows as one change, which is quicker to read than many small ones."""
-        self._check_turn("consolidate")
-        self.replace(self.read())
-
     def claim(self, label: str) -> Location:
         """Refuse all other changes until the one with this label is made.
 
         A job with several writes claims its tables first, so that a restart finds them as it
         left them. The returned folder is for what the job must keep in the meantime.
         """
-        self._check_turn(label)
+        self._check_turn(label, self.changes())
         folder = self.location / "claims" / label
         folder.make_folder()
         return folder
 
-    def draft(self, rows: DataFrame, label: str, **options: Any) -> Output:
+    def unfinished(self, prefix: str) -> str | None:
+        """The label of the job that holds a claim, if there is one and it has this prefix."""
+        return min((c for c in self._claims(self.changes()) if c.startswith(prefix)), default=None)
+
+    def draft(self, rows: DataFrame, label: str, **options: Any) -> MarkedOutput:
         """Claim the table and save its next content out of readers' sight, for ``adopt``."""
-        schema = self._schema(self.changes()) or rows.schema
+        notes = self._notes("replace", rows, self.changes())
         self.claim(label)
-        return self.drafted(label).write(rows, table_schema=schema.jsonValue(), **options)
+        return self.drafted(label).write(rows, **notes, **options)
 
     def draft_without(self, rows: DataFrame, leaves: Column, label: str) -> DataFrame:
         """Like ``draft``, but in the same pass set aside, and return, each row that ``leaves``."""
-        schema = self._schema(self.changes()) or rows.schema
         fated = rows.withColumn("_fate", F.when(leaves, "leaves").otherwise("stays"))
+        notes = self._notes("replace", rows, self.changes())
+        self.claim(label)
         # Both parts are saved in one step, so that a restart cannot judge a row a second time.
-        parts = Output(self.claim(label) / "parts").write(fated, partition_by=["_fate"])
-        parts.detach("_fate", "stays", self.drafted(label), table_schema=schema.jsonValue())
-        return parts.read().drop("_fate")
+        parts = self._output(f"claims/{label}/parts.json")
+        parts.write(fated, partition_by=["_fate"], **notes)
+        parts.share_with(self.drafted(label), ("_fate", "stays"))
+        return parts.read().where(F.col("_fate") == "leaves").drop("_fate")
 
-    def drafted(self, label: str) -> Output:
+    def drafted(self, label: str) -> MarkedOutput:
         """Where ``draft`` saves, whether or not it has."""
-        return Output(self.location / "claims" / label / "draft")
+        return self._output(f"claims/{label}/draft.json")
 
     def adopt(self, label: str) -> None:
-        """Make the draft with this label the whole table, by renaming its folder."""
-        self.drafted(label).location.move_to(self._next("replace", label).location)
-        self._number_seen = None
+        """Make the draft with this label the whole table."""
+        self.drafted(label).share_with(self._next("replace", label, self.changes()))
+        self._n_seen = None
 
-    @cached_property
-    def _seed(self) -> DataFrame | None:
-        seed = self._seed_address and Input(self.spark, self._seed_address, self._declared)
-        return seed.read() if seed and seed.exists() else None
+    def _output(self, marker: str) -> MarkedOutput:
+        return MarkedOutput(self.location / marker, self.location)
 
     def _schema(self, changes: list[Change]) -> StructType | None:
-        if changes:
-            return StructType.fromJson(changes[-1].output.summary["table_schema"])
-        return None if self._seed is None else self._seed.schema
-
-    def _layers(self, changes: list[Change]) -> list[_Layer]:
-        live, schema = _since_last_replace(changes), self._schema(changes)
-        is_seeded = not (live and live[0].kind == "replace") and self._seed is not None
-        layers = [_Layer(0, False, self._seed)] if is_seeded else []
-        for upsert_no, group in groupby(live, lambda c: c.number if c.kind == "upsert" else None):
-            members = list(group)
-            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            scan = reader.parquet(*[change.output.location.path for change in members])
-            layers.append(_Layer(members[0].number, upsert_no is not None, scan))
-        return layers
-
-    def _write(
-        self, kind: str, rows: DataFrame, label: str, skip_empty: bool = False, **options: Any
-    ) -> Output:
-        if made := self.find(label):
+        """The saved columns, followed by any further ones that the input has."""
+        saved = StructType.fromJson(changes[-1].output.summary["table_schema"]) if changes else []
+        given = self.seed.rows.schema if self.seed and self.seed.rows is not None else []
+        fields = {field.name: field for field in [*saved, *given]}
+        return StructType(list(fields.values())) if fields else None
+
+    def _notes(self, kind: str, rows: DataFrame, changes: list[Change]) -> dict[str, Any]:
+        if kind != "amend":
+            check_schema(f"rows for {self.location}", rows.schema, self._declared)
+        schema = self._schema(changes) or self._declared or rows.schema
+        notes = {"table_schema": schema.jsonValue()}
+        if kind == "replace":
+            notes["taken"] = sorted({*(_taken(changes) or ()), *(self.seed or ())})
+        return notes
+
+    def _write(self, kind: str, rows: DataFrame, label: str, **options: Any) -> MarkedOutput:
+        changes = self.changes()
+        if made := _find(changes, label):
             return made
-        check_schema(f"rows for {self.location}", rows.schema, self._declared)
-        schema = self._schema(self.changes()) or self._declared or rows.schema
+        is_needed = kind == "replace" or self._schema(changes) is None
 
         def approve(n_rows: int) -> bool:
-            self._check_turn(label)
-            return n_rows > 0 or not skip_empty
+            self._check_turn(label, self.changes())
+            return is_needed or n_rows > 0
 
-        output = self._next(kind, label)
-        output.write(rows, approve=approve, table_schema=schema.jsonValue(), **options)
-        self._number_seen = None
+        output = self._next(kind, label, changes)
+        output.write(rows, approve=approve, **self._notes(kind, rows, changes), **options)
+        self._n_seen = None
         return output
 
-    def _next(self, kind: str, label: str) -> Output:
-        self._number_seen = self._check_turn(label)
-        return Output(self.location / f"{self._number_seen + 1:08d}-{kind}-{label}")
+    def _next(self, kind: str, label: str, changes: list[Change]) -> MarkedOutput:
+        self._check_turn(label, changes)
+        self._n_seen = len(changes)
+        return self._output(f"{len(changes) + 1:08d}-{kind}-{label}.json")
+
+    def _claims(self, changes: list[Change]) -> set[str]:
+        return set((self.location / "claims").names()) - {change.label for change in changes}
 
-    def _check_turn(self, label: str) -> int:
-        """Raise unless a change with this label may come next, and return the last one's number."""
+    def _check_turn(self, label: str, changes: list[Change]) -> None:
+        """Raise unless a change with this label may come next."""
         check_label(label)
-        changes, claims = self.changes(), self.location / "claims"
-        if unfinished := set(claims.names()) - {label, *(change.label for change in changes)}:
+        if unfinished := self._claims(changes) - {label}:
             raise UnfinishedJobError(
                 f"finish {min(unfinished)} first by starting it again,"
-                f" or give it up by removing its folder in {claims}"
+                f" or give it up by removing its folder in {self.location}/claims"
             )
-        if self._number_seen not in (None, _last_number(changes)):
+        if self._n_seen not in (None, len(changes)):
             raise ConcurrentChangeError(f"{changes[-1].label} changed {self.location} meanwhile")
-        return _last_number(changes)
 
 
 def check_label(label: str) -> None:
@@ -284,14 +257,13 @@ def check_label(label: str) -> None:
         raise ValueError(f"{label!r} may hold only letters, digits and, after one, '.', '_' or '-'")
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+def _find(changes: list[Change], label: str) -> MarkedOutput | None:
+    return next((change.output for change in changes if change.label == label), None)
 
 
-def _last_number(changes: list[Change]) -> int:
-    return changes[-1].number if changes else 0
+def _taken(changes: list[Change]) -> list[str] | None:
+    """The input's files whose rows the last ``replace`` holds, or None if there was none."""
+    return next((c.output.summary["taken"] for c in reversed(changes) if c.kind == "replace"), None)
 
 
 def _since_last_replace(changes: list[Change]) -> list[Change]:

@@ -1,8 +1,7 @@
 """The destinations of messages: a Kafka topic, a drop folder, or nowhere for a dry run."""
 
 import json
-import os
-import uuid
+import secrets
 from collections.abc import Callable
 from concurrent.futures import Future
 from functools import partial
@@ -36,12 +35,13 @@ def require_identity(message: bytes) -> None:
 class FolderTopic:
     """A drop folder of JSON-lines files that subscribers follow with a file stream.
 
-    A message is acknowledged once its file is complete and has been renamed into sight.
+    A message is acknowledged once its file is complete and has been renamed into sight. A file is
+    named after the id of its first line, and the ids of the others count on from there. ``folder``
+    is a URI or an absolute path.
     """
 
     def __init__(self, folder: str) -> None:
-        uri = folder if urlparse(folder).scheme else os.path.abspath(folder)
-        self._files, self._folder = fs.FileSystem.from_uri(uri)
+        self._files, self._folder = fs.FileSystem.from_uri(folder)
         self._files.create_dir(self._folder)
         self._held: list[tuple[bytes, Future]] = []
 
@@ -54,17 +54,26 @@ class FolderTopic:
         held, self._held = self._held, []
         if not held:
             return
-        name = uuid.uuid4().hex
+        name = secrets.randbits(62)
         with self._files.open_output_stream(f"{self._folder}/.{name}") as stream:
             stream.write(b"".join(data + b"\n" for data, _ in held))
         self._files.move(f"{self._folder}/.{name}", f"{self._folder}/{name}.jsonl")
-        for line, (_, acknowledgement) in enumerate(held, start=1):
-            acknowledgement.set_result(f"{name}:{line}")
+        for message_id, (_, acknowledgement) in enumerate(held, start=name):
+            acknowledgement.set_result(message_id)
 
     def close(self) -> None:
         self.flush()
 
 
+class StrictFolderTopic(FolderTopic):
+    """A drop folder that refuses messages about nobody."""
+
+    def publish(self, data: bytes) -> Future:
+        if not json.loads(data)["event_parameter"]["profile_value"]:
+            raise ValueError("no identifier")
+        return super().publish(data)
+
+
 class KafkaTopic:
     """A Kafka topic, through the package ``kafka-python``, which the executors must have.
 

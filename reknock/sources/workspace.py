@@ -5,17 +5,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reknock.functions.times import clock_label, now
-from reknock.policy import DEFAULT_POLICY, KEY, TRIAL_CLOCK, Policy
+from reknock.operators.resolve import resolve_on_arrival
+from reknock.policy import DEFAULT_POLICY, TRIAL_CLOCK, Policy
 from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS
 from reknock.session import SQL_DEFAULTS, set_defaults
+from reknock.sources.batches import BatchLog
 from reknock.sources.files import Location
-from reknock.sources.inputs import Input
+from reknock.sources.inputs import Input, Seed
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import Output
 from reknock.sources.scratch import new_work_folder
@@ -31,8 +33,9 @@ class Workspace:
     Attributes:
         data_dir: Holds each input as ``NAME.parquet``, a file or a folder. It is never written.
         work_dir: Receives all output. The queue and the dead letters start as their inputs and
-            are carried on here, so jobs that share the folder see each other's changes. By
-            default a job gets a new folder under ``spark.checkpoint.dir``, as for a trial.
+            are carried on here, so jobs that share the folder see each other's changes. Files
+            that are added to an input later join it once. By default a job gets a new folder
+            under ``spark.checkpoint.dir``, as for a trial.
         locations: Paths, by name, of inputs or outputs that lie somewhere else. An input may also
             be in the session's catalog, given as ``table:NAME``.
         clock: The one instant that the job takes as "now". By default it is the current time.
@@ -42,6 +45,8 @@ class Workspace:
         files_per_batch: How many new files of a stream make a micro-batch. By default all do.
         poll_seconds: Keep a stream running, looking for new files this often. By default it
             stops once it has caught up, and goes on from there when the job is started again.
+        inputs_expire: Whether old files of the inputs get deleted. Without this, an input that
+            has both lost and gained files is refused, since it may have been rewritten.
     """
 
     spark: SparkSession
@@ -53,6 +58,7 @@ class Workspace:
     policy: Policy = DEFAULT_POLICY
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    inputs_expire: bool = False
 
     def __post_init__(self) -> None:
         set_defaults(self.spark, SQL_DEFAULTS)
@@ -63,7 +69,8 @@ class Workspace:
 
     @cached_property
     def queue(self) -> Table:
-        return self._working_copy("requests", REQUESTS, KEY)
+        resolved = partial(resolve_on_arrival, policy=self.policy)
+        return self._working_copy("requests", REQUESTS, amended=resolved)
 
     @cached_property
     def profile_index(self) -> Table:
@@ -73,6 +80,14 @@ class Workspace:
     def dead_letters(self) -> Table:
         return self._working_copy("dead_letters", DEAD_LETTERS)
 
+    @cached_property
+    def send_log(self) -> Table:
+        return self._working_copy("send_log", LOGS["send_log"])
+
+    @cached_property
+    def topic_messages(self) -> Table:
+        return self._working_copy("topic_messages", LOGS["topic_messages"])
+
     @cached_property
     def outbox(self) -> Outbox:
         return Outbox(self.spark, self.locations.get("outbox") or self.folder("outbox").path)
@@ -92,7 +107,8 @@ class Workspace:
             return self.profile_index.read()
         if name == "dead_letters":
             return self.dead_letters.read_or_empty()
-        return self._log(name).read().select(*LOGS[name].names)
+        copies = {"send_log": self.send_log, "topic_messages": self.topic_messages}
+        return copies.get(name, self._log(name)).read().select(*LOGS[name].names)
 
     def stream(self, name: str) -> DataFrame:
         """A log or feed as a stream of its files, oldest first, by its declared schema."""
@@ -102,9 +118,13 @@ class Workspace:
         """A place in the work folder."""
         return Location(self.spark, self.work_dir) / name
 
-    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, schema: StructType | None = None) -> Table:
         """A table that jobs keep in the work folder."""
-        return Table(self.spark, self.folder(name).path, schema, key=key)
+        return Table(self.spark, self.folder(name).path, schema)
+
+    def batch_log(self, name: str, schema: StructType, key: Sequence[str] = ()) -> BatchLog:
+        """A table that a stream keeps in the work folder."""
+        return BatchLog(self.folder(name), schema, key)
 
     def output(self, name: str) -> Output:
         """This run's own folder under ``name`` in the work folder."""
@@ -115,7 +135,7 @@ class Workspace:
         saved = self.table(f"quarantine/{name}").replace(rows)
         log.info("%d rows are set aside in %s", saved.summary["n_rows"], saved.location)
 
-    def report(self, name: str, **figures: float | None) -> None:
+    def report(self, name: str, **figures: object) -> None:
         """Log this run's ``figures``, and save them as JSON under ``reports/NAME``."""
         log.info("%s: %s", name, figures)
         self.folder(f"reports/{name}/{self.run_id}.json").write_text_once(json.dumps(figures))
@@ -126,6 +146,6 @@ class Workspace:
     def _log(self, name: str) -> Input:
         return Input(self.spark, self._address(name), LOGS[name])
 
-    def _working_copy(self, name: str, declared: StructType, key: Sequence[str] = ()) -> Table:
-        folder = self.folder(name).path
-        return Table(self.spark, folder, declared, seed=self._address(name), key=key)
+    def _working_copy(self, name: str, declared: StructType, **options) -> Table:
+        seed = Seed(self.spark, self._address(name), declared, self.inputs_expire)
+        return Table(self.spark, self.folder(name).path, declared, seed=seed, **options)

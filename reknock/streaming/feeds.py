@@ -1,97 +1,116 @@
 """Keeping the queue current with the two feeds between runs."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from reknock.functions.states import key_fault
-from reknock.operators.resolve import HAS_PROFILE, flag_profiles, resolution
+from reknock.operators.resolve import HAS_PROFILE, flag_profiles
 from reknock.operators.rows import as_requests, stack
-from reknock.operators.skew import distinct_keys, lookup
+from reknock.operators.skew import flag_present, lookup
+from reknock.plans.arrivals import loaded_in_batches, routed_arrivals
 from reknock.policy import KEY
-from reknock.schemas import LOGS
 from reknock.session import side_by_side
+from reknock.sources.scratch import pinned
 from reknock.sources.workspace import Workspace
-from reknock.streaming.runner import run_stream
+from reknock.streaming.runner import commit_state, run_stream
+
+log = logging.getLogger(__name__)
 
-_ROUTED = StructType([*LOGS["request_feed"], StructField("route", StringType())])
+_ROUTE_PREFIX = "route-"
 
 
 def stream_route_new_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Screen requests as they arrive, queue the new ones, and return the route of every arrival.
 
-    Each batch's decisions are saved first, in ``routed_requests``. The queue and the quarantine
-    are fed from there, and it is how the job knows, after any stop, which keys it has let in.
+    Spark's state store counts the arrivals of each key, so a batch never reads what earlier ones
+    wrote. Its decisions are saved first, in ``routed_requests``, and the queue and the quarantine
+    are fed from there. A file that comes out of order is routed as it comes, with a warning.
     """
     space = Workspace(spark, data_dir, **settings)
-    routed = space.table("routed_requests", _ROUTED)
-    route = F.col("route")
-
-    def on_batch(arrivals: DataFrame, label: str) -> None:
-        admitted = routed.read_or_empty().where(route == "new")
-        requests, profile_index = space.read("requests"), space.reopened().read("profile_index")
-        if not routed.append(route_arrivals(arrivals, admitted, requests, profile_index), label):
-            return
-        decided = routed.find(label).read()
-        invalid = decided.where(route == "invalid").withColumn("reason", key_fault())
+    feed, routed = space.stream("request_feed"), routed_arrivals(space)
+    seen = feed.where(key_fault().isNull()).groupBy(*KEY).agg(F.count("*").alias("n_seen"))
+    with_reason = feed.withColumn("reason", key_fault()).schema
+    quarantine = space.batch_log("quarantine/arrivals", with_reason)
+    route, source, micros = F.col("route"), F.col("source"), F.unix_micros("received_at")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        now = space.reopened()
+        with pinned(batch) as both:
+            routes = route_arrivals(
+                both.where(source == "feed").select(feed.columns),
+                seen=both.where(source == "seen").select(seen.columns),
+                requests=now.queue.read(without=(_ROUTE_PREFIX,)),
+                profile_index=now.read("profile_index"),
+                loaded=loaded_in_batches(now),
+            )
+            span = {"from": F.min(micros), "to": F.max(micros)}
+            saved = routed.batch(number).write(routes, figures=span)
+        previous = routed.batch(number - 1)
+        if saved.summary["n_rows"] and previous.exists() and previous.summary["n_rows"]:
+            if saved.summary["from"] < previous.summary["to"]:
+                log.warning("batch %d has requests that are older than routed ones", number)
+
+        decided, label = saved.read(), f"{_ROUTE_PREFIX}{number}"
+        invalid = decided.where(route == "invalid").drop("route").withColumn("reason", key_fault())
         side_by_side(
             spark,
-            lambda: space.table("quarantine/arrivals").append(invalid.drop("route"), label),
+            lambda: quarantine.batch(number).write(invalid),
             lambda: space.queue.append(as_requests(decided.where(route == "new")), label),
         )
 
-    run_stream(space, "route_requests", space.stream("request_feed"), on_batch)
-    return routed.read_or_empty().select("arrival_id", *KEY, "route")
+    run_stream(space, "route_requests", stack(feed=feed, seen=seen), on_batch, "update")
+    return routed.read().select("arrival_id", *KEY, "route")
 
 
 def route_arrivals(
-    arrivals: DataFrame, admitted: DataFrame, requests: DataFrame, profile_index: DataFrame
+    arrivals: DataFrame,
+    seen: DataFrame,
+    requests: DataFrame,
+    profile_index: DataFrame,
+    loaded: DataFrame,
 ) -> DataFrame:
     """Add ``route``: ``invalid``, ``has_profile``, ``already_queued``, ``repeat`` or ``new``.
 
-    ``admitted`` holds the earlier arrivals that were new. Their keys are in the queue by now, but
-    one that comes again is a ``repeat``, just as if both had come in the same batch.
+    ``seen`` gives each key's number of arrivals so far, these included, as ``n_seen``. ``loaded``
+    holds the ``arrival_id`` of rows that another job has put in the queue.
     """
     turn = F.struct("received_at", "arrival_id")
-    sightings = stack(
-        queue=requests.select(*KEY),
-        admitted=admitted.select(*KEY),
-        batch=arrivals.select(*KEY, turn.alias("turn")),
-    )
-    history = sightings.groupBy(*KEY).agg(
-        F.some(F.col("source") == "admitted").alias("was_admitted"),
-        F.some(F.col("source") == "queue").alias("is_queued"),
-        F.min("turn").alias("first_turn"),
-    )
+    sightings = stack(seen=seen, batch=arrivals.select(*KEY, turn.alias("turn")))
+    is_fresh = F.max("n_seen") == F.count("turn")
+    firsts = sightings.groupBy(*KEY).agg(F.when(is_fresh, F.min("turn")).alias("_first_turn"))
+
+    checked = flag_profiles(arrivals, profile_index)
+    checked = flag_present(checked, loaded, ["arrival_id"], "_is_loaded", origin=arrivals)
+    checked = flag_present(checked, requests, KEY, "_is_queued", origin=arrivals)
+    checked = lookup(checked, firsts, KEY, origin=arrivals)
     route = (
         F.when(key_fault().isNotNull(), "invalid")
         .when(F.col(HAS_PROFILE), "has_profile")
-        .when(F.col("was_admitted"), "repeat")
-        .when(F.col("is_queued"), "already_queued")
-        .when(turn > F.col("first_turn"), "repeat")
-        .otherwise("new")
+        .when(F.col("_is_queued") | F.col("_is_loaded"), "already_queued")
+        .when(turn == F.col("_first_turn"), "new")
+        .otherwise("repeat")
     )
-    checked = lookup(flag_profiles(arrivals, profile_index), history, KEY, origin=arrivals)
     return checked.select(*arrivals.columns, route.alias("route"))
 
 
 def stream_resolve_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Resolve requests as soon as their profiles arrive, and return the saved queue's state.
 
-    A batch writes only the requests that it resolves, not the queue. They are stamped with their
-    identifier's latest arrival in ``profile_arrivals``, so files may come in any order.
+    Spark's state store keeps each identifier's latest arrival, so files may come in any order. A
+    batch saves only its own identifiers with those times, and does not read the queue. Whoever
+    reads the queue applies them, and the next job that saves it makes them part of its rows.
     """
     space = Workspace(spark, data_dir, **settings)
     links = space.stream("index_feed").select("iden_no", "received_at").dropna()
-    arrivals = space.table("profile_arrivals", links.schema, key=["iden_no"])
+    latest = links.groupBy("iden_no").agg(F.max("received_at").alias("received_at"))
 
-    def on_batch(batch: DataFrame, label: str) -> None:
-        earlier = arrivals.read_or_empty(matching=distinct_keys(batch, ["iden_no"]))
-        latest = batch.union(earlier).groupBy("iden_no").agg(F.max("received_at"))
-        stamps = arrivals.upsert(latest.toDF(*batch.columns), label).read().toDF("iden_no", "_at")
-        theirs = space.queue.read(matching=stamps).where(F.col("event_id").isNotNull())
-        resolved = theirs.withColumns(resolution(F.col("_at"), space.policy)).drop("_at")
-        space.queue.upsert(resolved, label)
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if space.queue.find(label := f"resolve-{number}"):
+            commit_state(batch)
+        else:
+            space.queue.amend(batch, label)
 
-    run_stream(space, "resolve_requests", links, on_batch)
+    run_stream(space, "resolve_requests", latest, on_batch, "update")
     return space.read("requests").select(*KEY, "profile_status", "retry_count", "updated_at")

@@ -1,11 +1,10 @@
 """Running a stream into saved tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reknock.session import default_settings, is_single_machine
-from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,18 +14,18 @@ def run_stream(
     space: Workspace,
     name: str,
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, str], object],
+    on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
     """Give each micro-batch to ``on_batch`` until the stream has caught up, or is stopped.
 
-    ``on_batch`` also gets a label for its table changes. A batch that is replayed after a stop has
-    the same label, so each of its changes is made exactly once.
+    ``on_batch`` also gets the batch's number. A batch that is replayed after a stop has the same
+    number, so output that is named after it is written exactly once.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", space.folder(f"checkpoints/{name}").path)
-        .foreachBatch(lambda batch, batch_id: on_batch(batch, f"{name}-{batch_id}"))
+        .foreachBatch(on_batch)
     )
     if space.poll_seconds:
         writer = writer.trigger(processingTime=f"{space.poll_seconds} seconds")
@@ -40,22 +39,28 @@ def run_stream(
         query.stop()
 
 
-def keep_table(space: Workspace, table: Table, stream: DataFrame, output_mode: str) -> DataFrame:
-    """Keep ``table`` current with a stateful stream, and return it once the stream has caught up.
+def keep_table(
+    space: Workspace, name: str, stream: DataFrame, key: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the table ``name`` current with a stateful stream, and return it when caught up.
 
-    In ``update`` mode rows replace those with the same key, and in ``append`` mode they are added.
+    With a ``key`` the stream's rows replace earlier ones of that key, and without they are added.
     """
-    save = table.upsert if output_mode == "update" else table.append
+    table = space.batch_log(name, stream.schema, key)
 
-    def on_batch(batch: DataFrame, label: str) -> None:
-        if table.find(label):
-            # The rows were saved before a stop, but Spark commits its state only by computing them.
-            batch.write.format("noop").mode("append").save()
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if table.batch(number).exists():
+            commit_state(batch)
         else:
-            save(batch, label)
+            table.batch(number).write(batch)
 
-    run_stream(space, table.location.name, stream, on_batch, output_mode)
-    return table.read_or_empty()
+    run_stream(space, name, stream, on_batch, "update" if key else "append")
+    return table.read()
+
+
+def commit_state(batch: DataFrame) -> None:
+    """Compute a batch that was saved before a stop, since only that makes Spark keep its state."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

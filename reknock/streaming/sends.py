@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.internal import InternalFunction
 
 from reknock.functions.states import has_key
 from reknock.functions.times import MINUTE, SECOND, floor_div
-from reknock.operators.skew import distinct_keys
 from reknock.policy import KEY
 from reknock.sources.workspace import Workspace
-from reknock.streaming.runner import keep_table, run_stream
-
-_TALLY = "iden_no string, event_id string, n_attempts bigint, n_delivered bigint"
-_BUDGETS = f"{_TALLY}, last_at timestamp, earliest array<timestamp>"
-_SPENT = f"{_TALLY}, spent_at timestamp, last_at timestamp"
+from reknock.streaming.runner import keep_table
 
 
 def stream_send_failure_rate(
@@ -43,8 +38,7 @@ def stream_send_failure_rate(
             (failure_rate > alert_above).alias("alert"),
         )
     )
-    table = space.table("send_windows", windows.schema, key=["window_start"])
-    return keep_table(space, table, windows, "update")
+    return keep_table(space, "send_windows", windows, key=["window_start"])
 
 
 def stream_run_sessions(
@@ -69,8 +63,7 @@ def stream_run_sessions(
             F.count_if(~F.col("delivered")).alias("n_failed"),
         )
     )
-    table = space.table("send_slots", per_slot.schema, key=["slot"])
-    slots = keep_table(space, table, per_slot, "update")
+    slots = keep_table(space, "send_slots", per_slot, key=["slot"])
 
     in_order = Window.orderBy("slot")
     first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
@@ -92,49 +85,24 @@ def stream_run_sessions(
 def stream_retry_budget(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep ``spent_requests``: those whose logged sends have used up, or overrun, their tries.
 
-    ``retry_budgets`` holds a row of fixed size per request: its counts and the times of its
-    earliest sends, as many as it has tries, since a late row can still move ``spent_at``. A batch
-    rewrites only the requests that it has sends for.
+    Spark's state store holds a row of fixed size per request: its counts and the times of its
+    earliest sends, as many as it has tries, since a late row can still move ``spent_at``. Each
+    task reduces its sends to such rows first, and a batch touches only the requests that it has.
     """
     space = Workspace(spark, data_dir, **settings)
     tries = space.policy.max_retries
-    budgets = space.table("retry_budgets", StructType.fromDDL(_BUDGETS), key=KEY)
-    spent = space.table("spent_requests", StructType.fromDDL(_SPENT), key=KEY)
-
-    def on_batch(sends: DataFrame, label: str) -> None:
-        so_far = budgets.read_or_empty(matching=distinct_keys(sends, KEY))
-        changed = budgets.upsert(add_sends(so_far, sends, tries), label).read()
-        spent_at = F.get("earliest", tries - 1).alias("spent_at")
-        used_up = changed.where(F.col("n_attempts") >= tries)
-        spent.upsert(used_up.select(*KEY, "n_attempts", "n_delivered", spent_at, "last_at"), label)
-
-    sends = space.stream("send_log").where(has_key()).select(*KEY, "attempted_at", "delivered")
-    run_stream(space, "retry_budget", sends, on_batch)
-    return spent.read_or_empty()
-
-
-def add_sends(budgets: DataFrame, sends: DataFrame, tries: int) -> DataFrame:
-    """One budget per request, from those that ``budgets`` has so far and the new ``sends``."""
-    single_sends = sends.select(
-        *KEY,
-        F.lit(1).alias("n_attempts"),
-        F.col("delivered").cast("long").alias("n_delivered"),
-        F.col("attempted_at").alias("last_at"),
-        F.array("attempted_at").alias("earliest"),
-    )
-    parts = budgets.unionByName(single_sends)
-    totals = parts.groupBy(*KEY).agg(
-        F.sum("n_attempts").alias("n_attempts"),
-        F.sum("n_delivered").alias("n_delivered"),
-        F.max("last_at").alias("last_at"),
-    )
-    # Spark applies a limit on the row number in each task before the shuffle as well, so even a
-    # request with a flood of sends brings only a few times per task to its window.
-    earliest = (
-        parts.select(*KEY, F.explode("earliest").alias("at"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*KEY).orderBy("at")))
-        .where(F.col("place") <= tries)
+    # Spark's bounded heap, which its SQL functions do not list yet.
+    earliest = InternalFunction.collect_top_k(F.col("attempted_at"), tries, reverse=True)
+    spent = (
+        space.stream("send_log")
+        .where(has_key())
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("at")).alias("earliest"))
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if("delivered").alias("n_delivered"),
+            F.array_max(earliest).alias("spent_at"),
+            F.max("attempted_at").alias("last_at"),
+        )
+        .where(F.col("n_attempts") >= tries)
     )
-    return totals.join(earliest, list(KEY))
+    return keep_table(space, "spent_requests", spent, key=KEY)

@@ -8,11 +8,12 @@ from reknock.functions.times import HOUR, shift_hours
 from reknock.operators.rows import stack
 from reknock.operators.running import running_min
 from reknock.operators.skew import present_in
+from reknock.sources.batches import BatchLog
 from reknock.sources.scratch import pinned
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import run_stream
 
-_WAITS = "arrival_id bigint, iden_no string, deadline timestamp, answered_at timestamp"
+_CHANGES = "arrival_id bigint, iden_no string, deadline timestamp, is_timed_out boolean"
 
 
 def stream_profile_timeouts(
@@ -21,11 +22,13 @@ def stream_profile_timeouts(
     """Tell for each arriving request whether a profile ``answered`` it in time.
 
     An unanswered request has ``timed_out`` once either feed has passed its deadline, and is
-    ``open`` until then. The timed-out ones are saved as ``timed_out_requests``.
+    ``open`` until then. Each batch saves to ``timed_out_requests`` those that timed out with it,
+    and those that a late profile has cleared.
 
     A stream-stream join would pair every request of a busy identifier with every profile of it,
-    and drop whatever falls behind its watermark. Instead, arrivals of both kinds are logged, and a
-    batch answers anew those requests that it could affect, by identifier and by time.
+    and a state store would keep all these in one row. Instead, arrivals of both kinds are logged.
+    A batch opens only the earlier batches within a timeout of its own span of time, and of those
+    it answers anew only the identifiers that it has news for.
     """
     space = Workspace(spark, data_dir, **settings)
 
@@ -33,72 +36,85 @@ def stream_profile_timeouts(
         return space.stream(name).select(F.col(id_column).alias("id"), "iden_no", "received_at")
 
     both = stack(request=feed("request_feed", "arrival_id"), profile=feed("index_feed", "entry_id"))
-    arrivals = space.table("feed_arrivals", both.schema)
-    waits = space.table("profile_waits", StructType.fromDDL(_WAITS), key=["arrival_id"])
-
-    def on_batch(batch: DataFrame, label: str) -> None:
-        micros = F.unix_micros("received_at")
-        if not arrivals.append(batch, label, figures={"from": F.min(micros), "to": F.max(micros)}):
+    arrivals, changes = space.batch_log("feed_arrivals", both.schema), _timeout_changes(space)
+    spans = {number: arrivals.batch(number).summary for number in arrivals.numbers()}
+    micros, timeout = F.unix_micros("received_at"), timeout_hours * HOUR
+    is_named, is_request = F.col("iden_no").isNotNull(), F.col("source") == "request"
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        figures = {"from": F.min(micros), "to": F.max(micros)}
+        spans[number] = span = arrivals.batch(number).write(batch, figures=figures).summary
+        if not span["n_rows"]:
             return
-        logged = arrivals.find(label)
-        fresh = logged.read().where(F.col("iden_no").isNotNull())
-        in_reach = _in_reach(logged.summary["from"], logged.summary["to"], timeout_hours * HOUR)
-        earlier = arrivals.read_or_empty(before=label).where(in_reach)
-        with pinned(present_in(earlier, fresh, ["iden_no"])) as affected:
-            waits.upsert(answer_requests(fresh.union(affected), timeout_hours), label)
-        if space.poll_seconds:
-            save_timed_out()
-
-    def states() -> DataFrame:
-        latest_arrival = arrivals.read_or_empty().agg(F.max("received_at")).scalar()
-        state = (
-            F.when(F.col("answered_at").isNotNull(), "answered")
-            .when(F.col("deadline") < latest_arrival, "timed_out")
-            .otherwise("open")
-        )
-        return waits.read_or_empty().withColumn("wait_state", state)
-
-    def save_timed_out() -> None:
-        timed_out = states().where(F.col("wait_state") == "timed_out")
-        space.table("timed_out_requests").replace(timed_out.drop("answered_at", "wait_state"))
+        before = {n: other for n, other in spans.items() if n < number and other["n_rows"]}
+        was_at = max((other["to"] for other in before.values()), default=span["from"])
+        is_at = max(was_at, span["to"])
+        first, last = min(was_at, span["from"]) - timeout, span["to"] + timeout
+        in_reach = [n for n, its in before.items() if its["to"] >= first and its["from"] <= last]
+
+        fresh = arrivals.read([number]).where(is_named).withColumn("is_fresh", F.lit(True))
+        earlier = arrivals.read(in_reach).where(micros.between(first, last))
+        expiring = earlier.where(is_request & micros.between(was_at - timeout, is_at - timeout))
+        affected = present_in(earlier, stack(fresh=fresh, expiring=expiring), ["iden_no"])
+        with pinned(fresh.union(affected.withColumn("is_fresh", F.lit(False)))) as rows:
+            changed = _changed_timeouts(rows, timeout_hours, was_at, is_at)
+            # A later request is beyond this batch's reach, and its profiles were not all read.
+            changed = changed.where(micros <= span["to"])
+            changes.batch(number).write(changed.select(*changes.schema.names))
 
     run_stream(space, "profile_timeouts", both, on_batch)
-    save_timed_out()
-    return states().drop("deadline")
+    latest = max((span["to"] for span in spans.values() if span["n_rows"]), default=None)
+    state = (
+        F.when(F.col("answered_at").isNotNull(), "answered")
+        .when(F.unix_micros("deadline") < latest, "timed_out")
+        .otherwise("open")
+    )
+    answered = with_answers(arrivals.read().where(is_named), timeout_hours, "answered_at")
+    return answered.where(is_request).select(
+        F.col("id").alias("arrival_id"), "iden_no", "answered_at", state.alias("wait_state")
+    )
+
+
+def timed_out_requests(space: Workspace) -> DataFrame:
+    """The requests that are timed out as of the stream's last batch, with their deadlines."""
+    return _timeout_changes(space).read().where("is_timed_out").drop("is_timed_out")
 
 
-def answer_requests(arrivals: DataFrame, timeout_hours: int) -> DataFrame:
-    """Each request among ``arrivals`` with its deadline and the first profile that meets it.
+def with_answers(
+    arrivals: DataFrame, timeout_hours: int, name: str, counts: Column | bool = True
+) -> DataFrame:
+    """Add each request's ``deadline`` and, as ``name``, the first profile that ``counts`` by then.
 
     Going backwards in time, the earliest profile seen so far is the next one to come. That is one
     sort, with profiles first among equal times, and no pairs of requests and profiles are formed.
     """
     is_request = F.col("source") == "request"
     backwards = arrivals.withColumns(
-        {"ago": -F.unix_micros("received_at"), "is_request": is_request.cast("int")}
-    )
-    profile_at = F.when(~is_request, F.col("received_at"))
-    order = ["ago", "is_request", "id"]
-    deadline, next_profile = shift_hours(F.col("received_at"), timeout_hours), F.col("next_profile")
-    return (
-        running_min(backwards, ["iden_no"], order, profile_at, "next_profile")
-        .where(is_request)
-        .select(
-            F.col("id").alias("arrival_id"),
-            "iden_no",
-            deadline.alias("deadline"),
-            F.when(next_profile <= deadline, next_profile).alias("answered_at"),
-        )
+        {
+            "ago": -F.unix_micros("received_at"),
+            "is_request": is_request.cast("int"),
+            "deadline": shift_hours(F.col("received_at"), timeout_hours),
+        }
     )
+    profile_at = F.when(~is_request & counts, F.col("received_at"))
+    following = running_min(backwards, ["iden_no"], ["ago", "is_request", "id"], profile_at, name)
+    return following.withColumn(name, F.when(F.col(name) <= F.col("deadline"), F.col(name)))
 
 
-def _in_reach(first: int, last: int, timeout: int) -> Column:
-    """Keep the requests that a batch with this span can affect, and the profiles they need."""
+def _timeout_changes(space: Workspace) -> BatchLog:
+    return space.batch_log("timed_out_requests", StructType.fromDDL(_CHANGES), key=["arrival_id"])
 
-    def at(micros: int) -> Column:
-        return F.timestamp_micros(F.lit(micros))
 
-    received_at = F.col("received_at")
-    return received_at.between(at(first - timeout), at(last + timeout)) & (
-        (F.col("source") == "profile") | (received_at <= at(last))
+def _changed_timeouts(
+    arrivals: DataFrame, timeout_hours: int, was_at: int, is_at: int
+) -> DataFrame:
+    """The requests that time out, or are cleared, with the fresh arrivals."""
+    is_old, deadline = ~F.col("is_fresh"), F.unix_micros("deadline")
+    answered = with_answers(arrivals, timeout_hours, "answer")
+    answered = with_answers(answered, timeout_hours, "old_answer", counts=is_old)
+    was_timed_out = is_old & F.col("old_answer").isNull() & (deadline < was_at)
+    return (
+        answered.withColumn("is_timed_out", F.col("answer").isNull() & (deadline < is_at))
+        .where((F.col("source") == "request") & (F.col("is_timed_out") != was_timed_out))
+        .withColumnRenamed("id", "arrival_id")
     )

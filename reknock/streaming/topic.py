@@ -26,7 +26,7 @@ def stream_consume_once(spark: SparkSession, data_dir: str, **settings) -> DataF
     )
     thinned = messages.mapInArrow(_drop_nearby_copies, messages.schema)
     once = thinned.dropDuplicates(["payload_sha256"])
-    consumed = keep_table(space, space.table("consumed_messages", once.schema), once, "append")
+    consumed = keep_table(space, "consumed_messages", once)
     return consumed.select("payload_sha256", "message_id", "published_at")
 
 

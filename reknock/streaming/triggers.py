@@ -1,5 +1,6 @@
 """Making runs as they are called for."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reknock.functions.times import from_micros
+from reknock.functions.times import from_micros, to_micros
 from reknock.operators.triggers import accepted_calls, run_id_of
 from reknock.plans.backfill import backfilled_runs
 from reknock.plans.cycle import Run, RunTables
@@ -15,6 +16,8 @@ from reknock.policy import Policy
 from reknock.sources.workspace import Workspace
 from reknock.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 _RUN_LOG = (
     "trigger_id bigint, received_at timestamp, newly_resolved bigint, creates bigint,"
     " force_creates bigint, rejects bigint, new_dead_letters bigint"
@@ -26,16 +29,20 @@ def stream_triggered_cycles(spark: SparkSession, data_dir: str, **settings) -> D
 
     A run is clocked at its call and named after it. A batch that is replayed after a stop thus
     passes over the runs that it had finished, and finishes the one that it had begun. Calls that
-    a backfill has answered start nothing.
+    a backfill has answered start nothing. A call whose file comes late is run late, with a warning.
     """
     space = Workspace(spark, data_dir, **settings)
     schema = StructType.fromDDL(_RUN_LOG)
     run_log = space.table("run_log", schema)
 
-    def on_batch(calls: DataFrame, label: str) -> None:
+    def on_batch(calls: DataFrame, number: int) -> None:
         if entries := list(_make_runs(calls, RunTables.of(space.reopened()), space.policy)):
             rows = pa.Table.from_pylist(entries).select(schema.names)
-            run_log.append(spark.createDataFrame(rows, schema).coalesce(1), label)
+            label, last = f"batch-{number}", to_micros(entries[-1]["received_at"])
+            earlier = [c.output.summary["to"] for c in run_log.changes()[-1:] if c.label != label]
+            if earlier and to_micros(entries[0]["received_at"]) < earlier[0]:
+                log.warning("batch %d has a call that is older than a run already made", number)
+            run_log.append(spark.createDataFrame(rows, schema).coalesce(1), label, to=last)
 
     run_stream(space, "triggered_cycles", space.stream("run_triggers"), on_batch)
     return run_log.read_or_empty()

@@ -1,4 +1,6 @@
 import os
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -33,6 +35,13 @@ def frozen_time(monkeypatch):
     monkeypatch.setattr("reknock.sources.workspace.now", lambda: made_up.CLOCK)
 
 
+@pytest.fixture
+def months(monkeypatch):
+    """Let thirty days pass between any two jobs, so that no default run id comes up twice."""
+    clocks = (made_up.CLOCK + timedelta(30 * n) for n in count())
+    monkeypatch.setattr("reknock.sources.workspace.now", lambda: next(clocks))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -10,7 +10,9 @@ from reknock.sources.workspace import Workspace
 from tests.by_hand import QueueByHand
 from tests.compare import bag, records
 from tests.faults import limp_through
-from tests.made_up import CLOCK, SCHEMAS, START_CALL, awkward_tables
+from tests.made_up import CLOCK, SCHEMAS, START_CALL, awkward_tables, links, request
+
+MANY = (-1, 0, 30, 30, 40, 69, 100, 130, 131)
 
 
 def with_calls(rows: dict, *days: int) -> dict:
@@ -51,12 +53,14 @@ def assert_matches_run_by_run(result, space: Workspace, rows: dict) -> None:
 
 
 @pytest.mark.parametrize(
-    ("seed", "days"), [(1, ()), (2, (10,)), (3, (-1, 0, 30, 30, 40, 69, 100, 130, 131))]
+    ("seed", "days", "runs_per_pass"), [(1, (), 9), (2, (10,), 9), (3, MANY, 9), (3, MANY, 4)]
 )
-def test_one_pass_equals_the_runs_one_by_one(spark, tables, work_dir, as_if_large, seed, days):
+def test_passes_equal_the_runs_one_by_one(
+    spark, tables, work_dir, as_if_large, seed, days, runs_per_pass
+):
     rows = with_calls(awkward_tables(seed), *days)
     space = Workspace(spark, tables(**rows), work_dir)
-    result = catch_up_cycles(spark, space.data_dir, work_dir=work_dir)
+    result = catch_up_cycles(spark, space.data_dir, runs_per_pass, work_dir=work_dir)
     assert_matches_run_by_run(result, space, rows)
 
 
@@ -83,3 +87,23 @@ def test_a_later_backfill_goes_on_where_the_last_one_ended(spark, tables, work_d
     for run_id in ("summer", "nothing-new"):
         catch_up_cycles(spark, space.data_dir, work_dir=work_dir, run_id=run_id)
     assert_matches_run_by_run(space.queue.read(), space, rows)
+
+
+def test_a_late_file_joins_once_and_each_run_saves_its_rejects(spark, tables, work_dir, months):
+    calls = with_calls({}, 10, 40, 70)["run_triggers"]
+    linked = [links("A")[0] | {"entry_id": 1, "received_at": CLOCK + timedelta(50)}]
+    tables(requests=[request("A", "e1", forced=None)], profile_index=[], index_feed=linked)
+    catch_up_cycles(spark, tables(run_triggers=calls[:1], request_feed=[]), work_dir=work_dir)
+    late = request("B", "e2", arrival_id=1, received_at=CLOCK + timedelta(9))
+    data_dir = tables(run_triggers=calls[1:], request_feed=[late])
+    for _ in range(2):
+        catch_up_cycles(spark, data_dir, work_dir=work_dir)
+
+    space = Workspace(spark, data_dir, work_dir)
+    assert bag(space.queue.read(), "iden_no", "retry_count") == {("A", 2): 1, ("B", 2): 1}
+    rejects = [records(space.outbox.rejects(run_id_of(n)).read()) for n in range(3)]
+    assert rejects == [
+        [request("A", "e1", retries=1, forced=None, updated_at=CLOCK + timedelta(10))],
+        [request("A", "e1", retries=2, forced=None, updated_at=CLOCK + timedelta(40))],
+        [],
+    ]

@@ -19,7 +19,8 @@ def test_a_call_makes_a_run_with_the_given_policy_and_outbox(spark, tables, work
     main([*arguments, "--body", "{}"])
     assert not Path(work_dir).exists()
 
-    main([*arguments, "--body", START_CALL])
+    main([*arguments, "--body", START_CALL, "--topic", f"{tmp_path}/the topic"])
+    assert spark.read.json(f"{tmp_path}/the topic").first()["event_id"] == "e1"
     assert bag(spark.read.parquet(f"{tmp_path}/elsewhere/messages/march"), "iden_no") == {("A",): 1}
     assert bag(Workspace(spark, data_dir, work_dir).dead_letters.read(), "iden_no") == {("B",): 1}
 

@@ -9,17 +9,21 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from reknock.audits.sends import counter_send_audit
+from reknock.plans.cycle import reconcile_cycle
 from reknock.plans.delivery import (
     RelayIncompleteError,
     RelayLimits,
     coalesce_retries_per_identifier,
     deliver_with_status,
+    publish_and_log_cycle,
     relay_outbox_to_topic,
 )
+from reknock.plans.repairs import resend_lost_messages
 from reknock.sources.topics import FolderTopic
 from reknock.sources.workspace import Workspace
 from tests.compare import bag, records
-from tests.made_up import request
+from tests.made_up import LONG_AGO, links, request
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,15 +85,18 @@ def test_a_failed_send_touches_only_its_row_and_nothing_is_sent_twice(spark, dat
     assert published(inbox) == Counter(EVENTS)
 
 
-def test_the_relay_publishes_the_outbox_byte_for_byte(spark, awkward_dir, work_dir):
+def test_a_later_relay_publishes_every_outbox_byte_for_byte(spark, awkward_dir, work_dir, months):
+    for job in (coalesce_retries_per_identifier, resend_lost_messages, reconcile_cycle):
+        job(spark, awkward_dir, work_dir=work_dir)
     receipts = records(relay_outbox_to_topic(spark, awkward_dir, work_dir=work_dir))
+    assert relay_outbox_to_topic(spark, awkward_dir, work_dir=work_dir).isEmpty()
 
-    space = Workspace(spark, awkward_dir, work_dir)
-    outbox = [row["value"] for row in records(space.outbox.messages(space.run_id).read())]
+    outboxes = spark.read.schema("value binary").parquet(f"{work_dir}/outbox/messages/*")
+    written = [row["value"] for row in records(outboxes)]
     files = Path(work_dir, "topic").iterdir()
     lines = [line for path in files for line in path.read_bytes().splitlines()]
-    assert sorted(lines) == sorted(outbox)
-    assert len({receipt["message_id"] for receipt in receipts}) == len(outbox) > 0
+    assert sorted(lines) == sorted(written)
+    assert len({receipt["message_id"] for receipt in receipts}) == len(written) > 0
 
 
 def test_the_relay_waits_out_an_outage(spark, data_dir, tmp_path):
@@ -101,9 +108,10 @@ def test_the_relay_waits_out_an_outage(spark, data_dir, tmp_path):
     assert bag(receipts, "n_attempts") == {(1,): 12, (2,): 8}
 
 
-def test_a_relay_that_gave_up_resumes_with_what_was_not_acknowledged(spark, data_dir, work_dir):
+def test_a_relay_resumes_with_what_was_neither_acknowledged_nor_refused(spark, data_dir, work_dir):
     topic = Path(work_dir, "topic")
-    with pytest.raises(RelayIncompleteError, match="5 messages"):
+    reconcile_cycle(spark, data_dir, work_dir=work_dir)
+    with pytest.raises(RelayIncompleteError, match="1 messages"):
         relay_outbox_to_topic(
             spark, data_dir, partial(PickyTopic, str(topic)), ONE_PASS, work_dir=work_dir
         )
@@ -111,7 +119,38 @@ def test_a_relay_that_gave_up_resumes_with_what_was_not_acknowledged(spark, data
 
     for _ in range(2):
         relay_outbox_to_topic(spark, data_dir, limits=ONE_PASS, work_dir=work_dir)
-        assert published(topic) == Counter([*EVENTS, EVENTS[-1]])
+        assert published(topic) == Counter([*EVENTS[4:], EVENTS[-1]])
+    sends = Workspace(spark, data_dir, work_dir).read("send_log")
+    assert bag(sends, "delivered", "error_text") == {(True, None): 16, (False, "too large"): 4}
+
+
+def test_one_call_runs_sends_and_logs_each_retry(spark, tables, work_dir):
+    requests = [request("A", "e1", retries=1), *[request("B", "e2", forced=True)] * 2]
+    requests += [request("", "e3"), request("C", "e4", forced=None), request("D", "e5")]
+    old = {"attempt_id": 7, "attempted_at": LONG_AGO, "delivered": True, **requests[0]}
+    data_dir = tables(requests=requests, profile_index=links("D"), send_log=[old])
+    call = partial(publish_and_log_cycle, spark, data_dir, work_dir=work_dir)
+    assert bag(call(body="{}"), "is_new") == {(False,): 1} and not Path(work_dir).exists()
+
+    sends = records(call())
+    assert bag(sends, "is_new", "iden_no", "message_name", "delivered", "error_text") == {
+        (False, "A", None, True, None): 1,
+        (True, "A", "profile.create", True, None): 1,
+        (True, "B", "profile.force_create", True, None): 2,
+        (True, "", "profile.create", False, "no identifier"): 1,
+        (True, "C", None, False, "force_create is null"): 1,
+    }
+    new = [send for send in sends if send["is_new"]]
+    assert len({send["attempt_id"] for send in sends}) == len(sends)
+    assert {send["iden_no"] for send in new if send["latency_ms"] is None} == {"C"}
+    in_topic = {
+        int(path.stem) + number: json.loads(line)["event_id"]
+        for path in Path(work_dir, "topic").iterdir()
+        for number, line in enumerate(path.read_bytes().splitlines())
+    }
+    assert in_topic == {send["message_id"]: send["event_id"] for send in new if send["delivered"]}
+    findings = counter_send_audit(spark, data_dir, work_dir=work_dir)
+    assert set(bag(findings, "iden_no", "finding")) == {("", "failed_sends"), ("C", "failed_sends")}
 
 
 def test_an_empty_outbox_is_relayed_without_connecting(spark, empty_dir):

@@ -3,10 +3,15 @@
 import pytest
 
 from reknock.plans.cycle import reconcile_cycle
+from reknock.plans.named import run_on_named_tables
 from reknock.plans.queue_upkeep import compact_queue
-from reknock.schemas import SchemaError
+from reknock.schemas import DEAD_LETTERS, SchemaError
+from reknock.sources.inputs import InputRewrittenError
+from reknock.sources.workspace import Workspace
 from reknock.streaming.feeds import stream_resolve_requests
 from tests.compare import TABLES, bag
+from tests.faults import limp_through
+from tests.made_up import START_CALL, request
 
 
 @pytest.fixture
@@ -29,3 +34,50 @@ def test_a_table_is_checked_like_a_file(spark, awkward_dir):
         reconcile_cycle(spark, awkward_dir, locations={"profile_index": "table:numbers"})
     with pytest.raises(FileNotFoundError, match="table:absent"):
         reconcile_cycle(spark, awkward_dir, locations={"profile_index": "table:absent"})
+
+
+@pytest.fixture
+def named_queue(spark, tables):
+    data_dir = tables(requests=[request("A", "e1", retries=4)], profile_index=[])
+    spark.sql("CREATE DATABASE staging")
+    spark.read.parquet(f"{data_dir}/requests.parquet").write.saveAsTable("staging.queue")
+    yield {"requests": "table:staging.queue", "dead_letters": "table:staging.failed"}
+    spark.sql("DROP DATABASE staging CASCADE")
+
+
+def insert_request(spark) -> None:
+    columns = "iden_no, event_id, profile_status, retry_count"
+    spark.sql(f"INSERT INTO staging.queue ({columns}) VALUES ('B', 'e2', 'CREATION_PENDING', 0)")
+
+
+def test_rows_inserted_into_a_table_join_but_a_view_is_refused(spark, tables, named_queue, months):
+    def run(work: str, **locations):
+        return reconcile_cycle(spark, tables(), work_dir=f"{tables()}-{work}", locations=locations)
+
+    run("table", **named_queue)
+    insert_request(spark)
+    assert bag(run("table", **named_queue), "iden_no", "retry_count") == {("A", 5): 1, ("B", 1): 1}
+
+    spark.sql("CREATE VIEW staging.seen AS SELECT * FROM staging.queue")
+    run("view", requests="table:staging.seen")
+    with pytest.raises(InputRewrittenError, match="view"):
+        run("view", requests="table:staging.seen")
+
+
+def test_named_tables_are_whole_after_every_stop(spark, tables, named_queue, work_dir, months):
+    states = set()
+
+    def call():
+        states.add(frozenset(bag(spark.table("staging.queue"), "iden_no", "retry_count")))
+        return run_on_named_tables(START_CALL, Workspace(spark, tables(), work_dir, named_queue))
+
+    call()
+    insert_request(spark)
+    limp_through(call)
+    call()
+
+    expected = [{("A", 4)}, {("A", 5), ("B", 0)}, {("A", 5), ("B", 1)}]
+    assert states == set(map(frozenset, expected))
+    assert spark.table("staging.failed").schema == DEAD_LETTERS
+    assert bag(spark.table("staging.failed"), "iden_no") == {("A",): 1}
+    assert len(Workspace(spark, tables(), work_dir).outbox.run_ids()) == 3

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from reknock.audits.dead_letters import sample_dead_letters
 from reknock.audits.sends import repeated_publishes
@@ -67,6 +68,25 @@ def test_a_payload_is_parsed_once(plans):
     assert plan.count("parseJson") == 1
 
 
-@pytest.mark.parametrize("job", [sample_dead_letters, stream_retry_budget])
-def test_the_first_few_of_a_group_are_picked_before_the_shuffle(job, plans):
-    assert re.search(r"WindowGroupLimit .*, Partial", "".join(plans(job)))
+def test_the_first_few_of_a_group_are_picked_before_the_shuffle(plans):
+    assert re.search(r"WindowGroupLimit .*, Partial", "".join(plans(sample_dead_letters)))
+
+
+def test_each_task_reduces_its_sends_before_they_reach_the_state(spark, awkward_dir, monkeypatch):
+    stop, plans = StreamingQuery.stop, []
+
+    def note_plan(query):
+        plans.append(query._jsq.explainInternal(False))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_plan)
+    stream_retry_budget(spark, awkward_dir)
+    assert re.search(r"(?s)StateStoreSave.*Exchange.*partial_collect_top_k", plans[0])
+
+
+def test_a_run_does_not_sort_the_queue_by_outcome(spark, plans):
+    assert not re.search(r"Sort \[_outcome", plans(reconcile_cycle)[0])
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    writes = [executions.apply(n).physicalPlanDescription() for n in range(executions.size())]
+    drafts = [plan for plan in writes if '__partition_columns=["_outcome"]' in plan]
+    assert drafts and not re.search(r"\[_outcome#\d+ ASC", drafts[-1])

@@ -3,12 +3,14 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
 from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from reknock.catalog import equivalent_sql
 from reknock.policy import KEY, PENDING, SUCCESS
@@ -20,7 +22,7 @@ from reknock.streaming.sends import (
     stream_run_sessions,
     stream_send_failure_rate,
 )
-from reknock.streaming.timeouts import stream_profile_timeouts
+from reknock.streaming.timeouts import stream_profile_timeouts, timed_out_requests
 from reknock.streaming.topic import stream_consume_once
 from reknock.streaming.triggers import stream_triggered_cycles
 from tests.by_hand import QueueByHand
@@ -62,7 +64,7 @@ def test_order_batches_and_stops_make_no_difference(job, spark, shuffled_dir, wo
 def test_timed_out_requests_are_saved(spark, work_dir, inputs, request):
     data_dir = request.getfixturevalue(inputs)
     states = file_by_file_with_stops(stream_profile_timeouts, spark, data_dir, work_dir)
-    saved = Workspace(spark, data_dir, work_dir).table("timed_out_requests").read()
+    saved = timed_out_requests(Workspace(spark, data_dir, work_dir))
     assert bag(saved, "arrival_id") == bag(states.where("wait_state = 'timed_out'"), "arrival_id")
 
 
@@ -87,7 +89,7 @@ def test_new_requests_join_the_queue_once(spark, awkward_dir, awkward_rows, work
     state = (*KEY, "profile_status", "retry_count")
     added = bag(space.queue.read(), *state) - bag(awkward_rows["requests"], *state)
     assert added == {(*key, PENDING, 0): 1 for key in bag(routes.where("route = 'new'"), *KEY)}
-    quarantined = space.table("quarantine/arrivals").read()
+    quarantined = spark.read.parquet(f"{work_dir}/quarantine/arrivals")
     assert bag(quarantined, "arrival_id") == bag(routes.where("route = 'invalid'"), "arrival_id")
 
 
@@ -155,3 +157,31 @@ def test_a_polling_stream_keeps_the_queue_current(spark, tables, work_dir):
             query.stop()
         job.result()
     assert set(bag(queue.read(), "iden_no", "profile_status")) == {("A", SUCCESS), ("B", PENDING)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_retry_budget,
+        stream_resolve_requests,
+        stream_route_new_requests,
+        stream_profile_timeouts,
+    ],
+)
+def test_a_batch_reads_nothing_that_long_past_batches_wrote(job, spark, tables, work_dir):
+    def rows_of(year: int) -> list[dict]:
+        at = CLOCK + timedelta(365 * year)
+        ids = dict.fromkeys(["attempt_id", "arrival_id", "entry_id"], year)
+        return [request("A", f"e{year}", **ids, attempted_at=at, received_at=at, delivered=True)]
+
+    tables(requests=[request("A", "e")], profile_index=[])
+    for year in range(3):
+        long_past = list(Path(work_dir).rglob("part-*.parquet"))
+        logs = dict.fromkeys(["send_log", "request_feed", "index_feed"], rows_of(year))
+        # A job's result does cover the past. The stream itself must not fail.
+        with suppress(Py4JJavaError):
+            job(spark, tables(**logs), work_dir=work_dir)
+        assert list(Path(work_dir).glob(f"checkpoints/*/commits/{year}"))
+        # Deliberately corrupted for the test, so that reading them would fail.
+        for path in long_past:
+            path.write_bytes(b"unreadable")

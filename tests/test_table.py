@@ -1,11 +1,11 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.schemas import SchemaError
+from reknock.sources.files import Location
+from reknock.sources.inputs import InputRewrittenError, Seed
 from reknock.sources.table import ConcurrentChangeError, Table, UnfinishedJobError
 from tests.compare import bag
 
@@ -22,24 +22,64 @@ def rows(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path, rows):
+def table(tmp_path, rows, reopened):
     seed = str(tmp_path / "seed")
     rows("seed", 1, 1, 2, None).write.parquet(seed)
-    return Table(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), seed=seed, key=["k"])
+    return reopened()
+
+
+@pytest.fixture
+def reopened(spark, tmp_path):
+    def amended(stored, amendments):
+        return stored.join(amendments, "k", "left_anti")
+
+    def open_table(expires: bool = False) -> Table:
+        schema = StructType.fromDDL(SCHEMA)
+        seed = Seed(spark, str(tmp_path / "seed"), schema, expires)
+        return Table(spark, str(tmp_path / "table"), schema, seed=seed, amended=amended)
+
+    return open_table
+
+
+def test_changes_add_up_and_amendments_hold_until_the_next_replace(table, rows):
+    table.append(rows("added", 1, 3), "a")
+    table.amend(rows("", 1).select("k"), "b")
+    assert set(bag(table.read())) == {(2, "seed"), (3, "added"), (None, "seed")}
+    assert set(bag(table.read(without=("a",)))) == {(2, "seed"), (None, "seed")}
+    table.replace(rows("anew", 1))
+    assert bag(table.read()) == {(1, "anew"): 1}
+
 
+def test_files_that_are_added_to_the_input_join_once(table, reopened, rows, tmp_path):
+    stored = table.read()
+    rows("late", 2, 7).withColumn("extra", F.lit(1)).write.parquet(f"{tmp_path}/seed", "append")
+    table.replace(stored.withColumn("v", F.lit("seen")))
+    for _ in range(2):
+        later = reopened()
+        assert bag(later.read(row_id="id"), "v") == {("seen",): 4, ("late",): 2}
+        later.replace(later.read())
 
-def test_changes_add_up_in_their_order(table, rows):
-    table.upsert(rows("first", 1, 3), "a")
-    table.append(rows("added", 1, 3), "b")
-    table.upsert(rows("second", 3), "c")
-    assert set(bag(table.read())) == {
-        (1, "first"),
-        (1, "added"),
-        (2, "seed"),
-        (3, "second"),
-        (None, "seed"),
-    }
-    assert bag(table.read(matching=rows("", 3, 4).select("k"))) == {(3, "second"): 1}
+
+def test_a_rewritten_input_is_refused_unless_its_files_expire(table, reopened, rows, tmp_path):
+    table.replace(table.read())
+    rows("other", 9).write.parquet(f"{tmp_path}/seed", "overwrite")
+    with pytest.raises(InputRewrittenError):
+        reopened().read()
+    assert bag(reopened(expires=True).read(), "v") == {("seed",): 4, ("other",): 1}
+
+
+def test_no_change_renames_a_folder(table, rows, monkeypatch):
+    rename = Location._rename
+
+    def rename_files_only(source, target):
+        assert source.is_file()
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "_rename", rename_files_only)
+    table.append(rows("x", 5), "a")
+    assert table.draft_without(table.read(), F.col("k") == 1, "b").count() == 2
+    table.adopt("b")
+    assert bag(table.read(), "k") == {(2,): 1, (5,): 1, (None,): 1}
 
 
 def test_a_label_is_applied_once(table, rows):
@@ -55,7 +95,6 @@ def test_the_previous_rows_stay_readable_after_a_replace(table, rows):
     table.replace(previous.withColumn("v", F.lit("new")))
     assert bag(previous) == {(1, "old"): 1}
     assert bag(table.read()) == {(1, "new"): 1}
-    assert table.superseded() == [table.changes()[0].output.location.path]
 
 
 def test_a_failed_write_raises_and_leaves_nothing(table, rows):
@@ -66,7 +105,7 @@ def test_a_failed_write_raises_and_leaves_nothing(table, rows):
 
 
 def test_what_a_killed_write_left_behind_is_ignored(table, rows):
-    rows("half", 9).write.parquet(f"{table.location}/_writing-0123")
+    rows("half", 9).write.parquet(f"{table.location}/rows-0123")
     table.append(rows("x", 5), "a")
     assert bag(table.read(), "v") == {("seed",): 4, ("x",): 1}
 
@@ -82,13 +121,6 @@ def test_rows_of_the_wrong_shape_are_refused(table, rows):
         table.append(rows("x", 1).withColumn("k", F.lit(1)), "a")
 
 
-def test_many_upserts_are_folded_together(table, rows):
-    for number in range(18):
-        table.upsert(rows(str(number), 2), f"batch-{number}")
-    assert len(table.changes()) - len(table.superseded()) == 3
-    assert bag(table.read()) == {(1, "seed"): 2, (2, "17"): 1, (None, "seed"): 1}
-
-
 def test_a_claim_holds_until_its_change_is_made(table, rows):
     table.claim("mine")
     with pytest.raises(UnfinishedJobError, match="mine"):
@@ -117,12 +149,12 @@ def test_a_label_cannot_leave_the_folder(table, rows):
         table.append(rows("x", 5), "../elsewhere")
 
 
-def test_an_absent_table_is_an_error_until_it_is_created(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/t", StructType.fromDDL(SCHEMA), seed=f"{tmp_path}/none")
+def test_an_absent_table_is_an_error_until_it_is_created(reopened):
+    table = reopened()
     with pytest.raises(FileNotFoundError):
         table.read()
     assert table.read_or_empty().columns == ["k", "v"]
     table.create()
     table.create()
     assert table.read().isEmpty()
-    assert len(list(Path(table.location.path).iterdir())) == 1
+    assert len(table.changes()) == 1

@@ -1,18 +1,25 @@
 """Jobs that share a work folder must build on each other, also when time passes between them."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from reknock.audits.sends import counter_send_audit
 from reknock.plans.backfill import catch_up_cycles
 from reknock.plans.cycle import reconcile_cycle
 from reknock.plans.dead_letter_upkeep import clear_recovered_dead_letters
-from reknock.plans.feeds import merge_index_feed
+from reknock.plans.delivery import publish_and_log_cycle
+from reknock.plans.feeds import merge_index_feed, upsert_request_feed
+from reknock.plans.history import record_queue_history
 from reknock.plans.queue_upkeep import archive_resolved_requests
-from reknock.policy import SUCCESS
+from reknock.plans.repairs import refund_failed_sends, repair_birth_dates
+from reknock.policy import PENDING, SUCCESS, Policy
 from reknock.sources.workspace import Workspace
+from reknock.streaming.feeds import stream_route_new_requests
 from reknock.streaming.triggers import stream_triggered_cycles
 from tests.compare import bag
 from tests.faults import limp_through
@@ -84,3 +91,72 @@ def test_profiles_that_arrive_between_restarts_cost_no_dead_letter(tables, in_fo
 def test_a_run_id_cannot_leave_the_work_folder(in_folder):
     with pytest.raises(ValueError, match="only letters"):
         in_folder(Workspace, run_id="..")
+
+
+def test_seven_months_with_a_new_request_in_each(tables, in_folder, months):
+    for month in range(7):
+        tables(requests=[request(f"P{month}", "e1")], profile_index=links(*["P2"] * (month == 4)))
+        in_folder(publish_and_log_cycle)
+
+    space = in_folder(Workspace)
+    tries = {"P0": 5, "P1": 5, "P2": 2, "P3": 4, "P4": 3, "P5": 2, "P6": 1}
+    assert bag(space.read("requests"), "iden_no", "retry_count") == dict.fromkeys(tries.items(), 1)
+    assert bag(space.read("send_log"), "iden_no") == {(name,): n for name, n in tries.items()}
+    assert set(bag(space.read("dead_letters"), "iden_no", "created_at")) == {
+        ("P0", CLOCK + timedelta(150)),
+        ("P1", CLOCK + timedelta(180)),
+    }
+    assert in_folder(counter_send_audit).isEmpty()
+
+
+def test_plain_retries_finish_a_stopped_run_under_its_first_clock(tables, in_folder, months):
+    tables(requests=[request("A", "e1"), request("B", "e2", retries=5)], profile_index=[])
+    outcomes, n_stops = limp_through(lambda: in_folder(reconcile_cycle))
+
+    space = in_folder(Workspace)
+    assert n_stops == 6 and len(space.outbox.run_ids()) == 1
+    assert ("A", 1, CLOCK) in bag(outcomes, "iden_no", "retry_count", "updated_at")
+    assert bag(space.read("dead_letters"), "iden_no", "created_at") == {("B", CLOCK): 1}
+
+
+def test_refunds_do_not_keep_a_request_alive_for_ever(tables, in_folder, months):
+    tables(requests=[request("", "always refused")], profile_index=[], send_log=[])
+    one_try, refunds = Policy(max_retries=1), []
+    for _ in range(3):
+        in_folder(publish_and_log_cycle, policy=one_try)
+        refunds.append(in_folder(refund_failed_sends, policy=one_try).count())
+    assert refunds == [1, 0, 0]
+    assert in_folder(Workspace).read("dead_letters").count() == 1
+
+
+@pytest.mark.parametrize("first", [0, 1, 2])
+def test_no_loader_takes_a_feed_row_that_another_has_taken(tables, in_folder, months, first):
+    loaders = [upsert_request_feed, stream_route_new_requests, catch_up_cycles]
+    row = request("A", "e1", forced=True, birth_date="31/01/1990", arrival_id=1, received_at=CLOCK)
+    tables(requests=[], profile_index=[], index_feed=[], request_feed=[row])
+    tables(run_triggers=[arriving(1, body=START_CALL)])
+    for job in (loaders.pop(first), repair_birth_dates, *loaders):
+        in_folder(job)
+    assert bag(in_folder(Workspace).read("requests"), "birth_date") == {("1990-01-31",): 1}
+
+
+def test_the_history_grows_by_the_new_versions_alone(tables, in_folder, months, work_dir):
+    tables(requests=[request("A", "e1", retries=3), request(None, None, None)], profile_index=[])
+    for _ in range(2):
+        in_folder(reconcile_cycle)
+    in_folder(record_queue_history, expire=True, run_id="expiry")
+    report = json.loads(Path(work_dir, "reports/expired_queues/expiry.json").read_text())
+    (expired,) = report["to_remove"]
+    for path in Path(expired).rglob("part-*"):
+        path.unlink()
+
+    tables(requests=[request(None, None, None)])
+    in_folder(reconcile_cycle)
+    for _ in range(2):
+        assert set(bag(in_folder(record_queue_history))) == {
+            ("A", "e1", PENDING, 3, 0, 1, 1),
+            ("A", "e1", PENDING, 4, 1, 2, 1),
+            ("A", "e1", PENDING, 5, 2, None, 1),
+            (None, None, None, 0, 0, 3, 1),
+            (None, None, None, 0, 3, None, 2),
+        }

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from reknock.plans.dead_letter_upkeep import (
     dead_letter_json_round_trip,
     redrive_dead_letters,
 )
+from reknock.plans.erasure import erase_served_details
 from reknock.plans.feeds import merge_index_feed, upsert_request_feed
 from reknock.plans.queue_upkeep import (
     archive_resolved_requests,
@@ -46,6 +48,7 @@ QUEUE_JOBS = [
     correct_misspelt_identifiers,
     repair_birth_dates,
     release_stranded_requests,
+    erase_served_details,
 ]
 
 
@@ -182,3 +185,45 @@ def test_the_column_report_names_a_mistyped_column(spark, tables):
     mistyped = pa.table({"iden_no": [1]})
     with pytest.raises(SchemaError, match="column iden_no is bigint, not string"):
         input_column_report(spark, tables(requests=[], profile_index=mistyped, dead_letters=[]))
+
+
+def test_no_refund_exceeds_the_failed_sends_or_is_made_twice(spark, tables, work_dir, months):
+    counters = {"one": [4], "many": [2], "shared": [3, 1], "too few": [2, 2], "by hand": [9]}
+    failures = ["one", *["many"] * 3, *["shared"] * 5, "too few", "by hand"]
+    requests = [request(name, "e", retries=n) for name, own in counters.items() for n in own]
+    sends = [
+        {"attempt_id": n, "iden_no": name, "event_id": "e", "delivered": n >= len(failures)}
+        for n, name in enumerate([*failures, "one"])
+    ]
+    refund = partial(refund_failed_sends, spark, tables(requests=requests), work_dir=work_dir)
+    tables(send_log=sends)
+    assert set(bag(refund(), "iden_no", "retry_count", "n_refunded")) == {
+        ("one", 3, 1),
+        ("many", 0, 2),
+        ("shared", 1, 2),
+        ("shared", 0, 1),
+    }
+    assert refund().isEmpty()
+    tables(send_log=[sends[0] | {"attempt_id": 99}])
+    assert bag(refund()) == {("one", "e", 2, 1): 1}
+
+
+def test_an_erased_payload_keeps_its_other_fields(spark, tables, work_dir):
+    def payload(identifier: object, details: object) -> str:
+        parameters = {"profile_value": identifier, "profile_force_create_info": details}
+        return json.dumps({"more": [1, 2.5, None, {"title": "ก"}], "event_parameter": parameters})
+
+    details = {"title": "Dr", "first_name": {"given": "Test"}, "note": True}
+    payloads = [payload("A", details), payload("B", details), payload("A", "none"), "{", None]
+    messages = [{"message_id": n, "payload": text} for n, text in enumerate(payloads)]
+    space = Workspace(spark, tables(requests=[], profile_index=links("A")), work_dir)
+    tables(topic_messages=messages)
+    start(erase_served_details, space)
+
+    saved = space.read("topic_messages").sort("message_id")
+    erased, *others = [row.payload for row in saved.collect()]
+    blanked = details | {"title": None, "first_name": None}
+    assert json.loads(erased) == json.loads(payload("A", blanked))
+    assert others == payloads[1:]
+    report = json.loads(Path(work_dir, f"reports/erasure/{space.run_id}.json").read_text())
+    assert report == dict(requests=0, dead_letters=0, topic_messages=1, unreadable_payloads=2)
