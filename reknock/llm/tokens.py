@@ -12,16 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from reknock.llm.arrays import offsets_of, ranges
+from reknock.llm.arrays import offsets_of, pack, unpack
 from reknock.llm.text import text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _ENCODED_AT_ONCE = 2**22
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 _MAX_REMEMBERED_BYTES = 2**25
 # New words are encoded many at a time, each followed by this mark, which no word can hold.
 _WORD_END = " \n"
+# Latin letters, and perhaps a full stop or a comma.
+_PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 # A tokenizer that gives this text the ids of its words in a row is taken to drop white space.
 _PROBE = " Let's  see:\tthe 2nd (or 33rd)\r\nword, café ́a\x0b\x0c. . 's \n\nTHE end "
@@ -66,13 +68,15 @@ class Lexicon:
     """
 
     def __init__(self, definition: str, max_bytes: int = _MAX_REMEMBERED_BYTES) -> None:
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self.max_id = max(tokenizer.get_vocab().values())
-        self._tokenizer, self._max_bytes = tokenizer, max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
+        vocabulary = tokenizer.get_vocab()
+        self.max_id, self._max_bytes = max(vocabulary.values()), max_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._is_ending = np.zeros(self.max_id + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._is_ending[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._by_word = np.array_equal(self._whole([_PROBE])[0], self._whole(_PROBE.split())[0])
         if self._by_word:
             tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
@@ -83,39 +87,43 @@ class Lexicon:
             return self._whole(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        known = self._look_up(words.dictionary)
-        starts, which = self._offsets[known], words.indices.to_numpy()
-        lengths = (self._offsets[known + 1] - starts)[which]
-        ids = self._ids[ranges(starts[which], lengths)]
-        self._forget_surplus()
-        return ids, offsets_of(lengths)[split.offsets.to_numpy()]
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memory, to which those that are new are added."""
+        ids, offsets = unpack(self._look_up(words.dictionary).take(words.indices), "<u4")
+        # Frequent words turn up early, so it is the later ones that are forgotten.
+        while self._words.nbytes > self._max_bytes:
+            n_kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+        return ids, offsets[split.offsets.to_numpy()]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those that are new are added to the memory."""
         places = np.full(len(words) + 1, -1)
         asked_as = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places[asked_as] = np.arange(len(self._words))
+        places[asked_as] = np.arange(len(self._words), dtype=np.int32)
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
-        return places[:-1]
-
-    def _learn(self, words: pa.Array) -> None:
-        new = words.to_numpy(zero_copy_only=False)
-        lots = (new[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
-        ids, _ = self._whole([_WORD_END.join([*lot, ""]) for lot in lots])
-        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
-        ends = len(self._ids) + np.flatnonzero(is_end) - np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = np.concatenate([self._ids, ids[~is_end]])
-        self._offsets = np.concatenate([self._offsets, ends])
-
-    def _forget_surplus(self) -> None:
-        """Frequent words turn up early, so it is the later ones that go."""
-        while self._words.nbytes > self._max_bytes:
-            n_kept = len(self._words) * 3 // 4
-            self._words, self._offsets = self._words[:n_kept], self._offsets[: n_kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN).to_numpy(zero_copy_only=False)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, self._by_endings(plain), self._by_marks(others)])
+        return self._ids.take(places[:-1])
+
+    def _by_endings(self, words: pa.Array) -> pa.Array:
+        """Where tokens show the end of a word, plain words need no marks, which saves a third."""
+        ids = self._joined(words, " ")
+        ends = np.append(0, np.flatnonzero(self._is_ending[ids]) + 1)
+        has_stop = pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False)
+        n_ends = offsets_of(1 + has_stop)
+        return pack(ids, ends[n_ends]) if n_ends[-1] == len(ends) - 1 else self._by_marks(words)
+
+    def _by_marks(self, words: pa.Array) -> pa.Array:
+        ids = self._joined(words, _WORD_END)
+        is_mark = ids == self._tokenizer.token_to_id(_WORD_END)
+        return pack(ids[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(words))))
+
+    def _joined(self, words: pa.Array, after_each: str) -> np.ndarray:
+        texts = words.to_numpy(zero_copy_only=False)
+        lots = (texts[n : n + _WORDS_PER_CALL] for n in range(0, len(texts), _WORDS_PER_CALL))
+        return self._whole([after_each.join([*lot, ""]) for lot in lots])[0]
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

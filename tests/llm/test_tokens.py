@@ -35,7 +35,7 @@ def ids_of() -> dict[int | None, list[int]]:
 def test_remembered_words_get_the_ids_of_the_tokenizer(name):
     tokenizer = load(name)
     lexicon = Lexicon(tokenizer.to_str(), max_bytes=300)
-    parts = [*"aZé7'.Σİ中🙂 \n\t\x0b\x1c\x00́ \u0085", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZéÞß7'.,Σİ中🙂 \n\t\x0b\x1c\x00́ \u0085", "'s", "the", "<|endoftext|>"]
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=30).map("".join), min_size=1))
