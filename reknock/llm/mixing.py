@@ -5,7 +5,8 @@ Each source is shuffled and cut into blocks of equal size. For a source of weigh
 takes the released block that is due first. No deadline is then missed (Baruah et al.,
 "Proportionate progress", 1996), so in every prefix each source is less than one block from its
 share. With whole-numbered shares the schedule repeats itself. One period is therefore worked out
-once, and each block finds its slot from that by arithmetic.
+once, and each block finds its slot from that by arithmetic. A source too light for a block in every
+period has one slot of it all the same, which it fills every so many periods and else leaves idle.
 """
 
 import heapq
@@ -29,6 +30,7 @@ _ROWS_PER_SLICE = 64
 _MAX_SLICES = 500_000
 
 Source = str | None
+Share = int | Fraction
 
 
 def mix_sources(
@@ -52,7 +54,7 @@ def mix_sources(
 
     Args:
         weights: The sources' relative weights, by default ``tempered_weights``. Those of absent
-            sources are ignored, and the others rounded by ``whole_shares``.
+            sources are ignored, and the others rounded by ``whole_shares``, but never to zero.
         size: What the weights measure, by default the bytes of ``text``. A row counts at least 1.
         block_size: The size of a block in that measure.
     """
@@ -99,10 +101,11 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
     return {source: min(size, math.ceil(damped[source])) for source, size in sizes.items()}
 
 
-def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
+def whole_shares(weights: Mapping[Source, float]) -> dict[Source, Share]:
     """The least whole numbers in the ratio of the weights, leaving out zeros.
 
     If those add up to more than ``MAX_PERIOD``, each weight is rounded down to parts of that.
+    Less than one part is rounded down to a fraction ``1 / n``: a block in every ``n``-th period.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -110,7 +113,10 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     total = sum(exact.values())
     parts = {source: weight / total for source, weight in exact.items()}
     period = min(MAX_PERIOD, math.lcm(*(part.denominator for part in parts.values())))
-    return {source: share for source, part in parts.items() if (share := int(part * period))}
+    return {
+        source: int(part * period) or Fraction(1, math.ceil(1 / (part * period)))
+        for source, part in parts.items()
+    }
 
 
 def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
@@ -158,28 +164,33 @@ def _with_offsets(rows: DataFrame, outline: DataFrame, n_rows: Mapping[Source, i
 
 
 def _with_slots(
-    rows: DataFrame, shares: Mapping[Source, int], n_blocks: Mapping[Source, int]
+    rows: DataFrame, shares: Mapping[Source, Share], n_blocks: Mapping[Source, int]
 ) -> DataFrame:
-    spark, period = rows.sparkSession, sum(shares.values())
-    slots = dict(zip(shares, earliest_deadline_first(list(shares.values()))))
+    n_turns = [share.numerator for share in shares.values()]
+    spark, period = rows.sparkSession, sum(n_turns)
+    slots = dict(zip(shares, earliest_deadline_first(n_turns)))
+    paces = {source: share.as_integer_ratio() for source, share in shares.items()}
 
     def first_unfilled_slot(source: Source) -> int:
-        n_periods, turn = divmod(n_blocks[source], shares[source])
+        share, stride = paces[source]
+        n_periods, turn = divmod(n_blocks[source] * stride, share)
         return n_periods * period + slots[source][turn]
 
     end = min(map(first_unfilled_slot, shares), default=0)
     turns = _per_source(spark, slots, "slots", pa.list_(pa.int64()))
     turns = turns.select("key", F.posexplode("slots").alias("turn", "slot"))
+    pace = _per_source(spark, paces, "pace", pa.struct({"share": pa.int64(), "stride": pa.int64()}))
     return (
-        rows.join(F.broadcast(_per_source(spark, shares, "share", pa.int64())), "key", "left")
+        rows.join(F.broadcast(pace.select("key", "pace.*")), "key", "left")
+        .withColumn("cycle", F.col("stride") * period)
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(F.broadcast(turns), ["key", "turn"], "left")
         .withColumns(
             {
-                "weight": F.zeroifnull(F.try_divide("share", F.lit(period))),
-                "release": F.expr(f"block * {period} div share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-                "slot": F.expr(f"(block div share) * {period} + slot"),
+                "weight": F.zeroifnull(F.try_divide("share", "cycle")),
+                "release": F.expr("block * cycle div share"),
+                "deadline": F.expr("((block + 1) * cycle + share - 1) div share"),
+                "slot": F.expr("(block div share) * cycle + slot"),
             }
         )
         .withColumn("selected", (F.col("slot") < end).eqNullSafe(True))

@@ -60,6 +60,23 @@ def test_the_mix_equals_a_scheduler_that_goes_slot_by_slot(spark):
     assert {r["slot"] for r in rows if r["source"] == "code"} == {None}
 
 
+def test_a_source_below_one_part_of_the_period_keeps_its_place(spark, monkeypatch):
+    monkeypatch.setattr("reknock.llm.mixing.MAX_PERIOD", 20)
+    weights = {"web": 89, "books": 10, "code": 1}
+    assert whole_shares(weights) == {"web": 17, "books": 2, "code": Fraction(1, 5)}
+
+    mixed = mix_sources(table(spark, ROWS), weights, F.lit(1), block_size=1)
+    rows = records(mixed.select("source", "mix.*").where("selected"))
+    assert Counter(row["source"] for row in rows) == {"web": 600, "books": 70, "code": 7}
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    rates, served = {row["source"]: row["weight"] for row in rows}, Counter()
+    source_at = {row["slot"]: row["source"] for row in rows}
+    assert len(source_at) == len(rows) and rates["code"] == 0.01
+    for slot in range(max(source_at) + 1):
+        served[source_at.get(slot)] += 1
+        assert all(abs(served[source] - rate * (slot + 1)) < 1 for source, rate in rates.items())
+
+
 def test_blocks_of_bytes_cover_each_source_without_gaps(spark):
     documents = table(spark, [*ROWS, *odd_documents()])
     mixed = mix_sources(documents, block_size=200)
