@@ -33,7 +33,8 @@ def pack_documents(
     is how many a trainer must add to reach the capacity, or 0 at a length that is a power of two.
     Each piece tells its ``doc_id``, its ``start`` in that document, its ``length``, the
     document's ``doc_tokens`` and its ``offset`` in the sequence. Sequence ids are unique but not
-    consecutive, and are repeatable for input in a repeatable order, such as files.
+    consecutive. Within a partition they follow the input order of each sequence's longest piece,
+    so they are repeatable for input in a repeatable order, such as files.
 
     Only a document longer than the capacity is cut, into full sequences and a rest. A null or
     empty text is just the end id. Every row is packed, also if its id is null or repeated. Other
@@ -151,7 +152,8 @@ def _sequences(
     document, starts = owners(n_pieces), capacity * ranges(0, n_pieces)
     lengths = np.minimum(doc_tokens[document] - starts, capacity)
     origins = offsets_of(lengths)
-    bins = minimum_slack_bins(lengths.tolist(), capacity)
+    # Bins are filled longest piece first, which would undo the interleaving of the sources.
+    bins = sorted(minimum_slack_bins(lengths.tolist(), capacity))
     n_at_once = _IDS_AT_ONCE // capacity + 1
     for first in range(0, len(bins), n_at_once):
         some = bins[first : first + n_at_once]

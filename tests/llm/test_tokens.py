@@ -127,3 +127,12 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, ids_of, configu
     assert bag(piece_digests(packed), *digests[0]) == bag(digests)
     assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
     assert sum(s["padding"] for s in sequences) < 0.1 * sum(size for n, size in sizes if n != -6)
+
+
+def test_sequences_are_numbered_in_the_order_of_the_input(spark):
+    rows = [document(n, prose(n, 1 + n * 7 % 150)) for n in range(60)]
+    packed = records(pack_documents(table(spark, rows).coalesce(1), TokenEncoder(spark), 200))
+    in_order = sorted(packed, key=lambda sequence: sequence["sequence_id"])
+    longest = [max(sequence["pieces"], key=lambda piece: piece["length"]) for sequence in in_order]
+    places = [(piece["doc_id"], piece["start"]) for piece in longest]
+    assert len(places) > 10 and places == sorted(places)
