@@ -84,12 +84,28 @@ def sample_dead_letters(
         .distinct()
     )
     sizes = keys.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    # Spark applies a limit on the row number in each task before the shuffle as well, so the
-    # window gets a few rows per task, not the stratum.
-    lottery = Window.partitionBy("stratum").orderBy(F.sha2(F.concat_ws("|", *KEY), 256), "iden_no")
     return (
-        keys.withColumn("draw_no", F.row_number().over(lottery))
-        .where(F.col("draw_no") <= per_type)
+        _first_drawn(keys, per_type)
         .join(sizes, "stratum")
         .select("stratum.iden_type", "draw_no", *KEY, "stratum_size")
     )
+
+
+def _first_drawn(keys: DataFrame, n_drawn: int) -> DataFrame:
+    """The ``n_drawn`` keys of each stratum with the least hashes, numbered as ``draw_no``."""
+    ticket = F.sha2(F.concat_ws("|", *KEY), 256)
+    # Up to this limit each task cuts its rows before the shuffle. Beyond it, a window would sort
+    # a whole stratum in one task.
+    if n_drawn <= int(keys.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lottery = Window.partitionBy("stratum").orderBy(ticket, "iden_no")
+        drawn = keys.withColumn("draw_no", F.row_number().over(lottery))
+    else:
+        order = {
+            f"digits_{at}": F.conv(F.substring(ticket, at, 15), 16, 10).cast("long")
+            for at in range(1, 65, 15)
+        }
+        # Keys with one ticket were joined to one text, so the shorter identifier sorts first.
+        order["tie"] = F.length("iden_no")
+        drawn = running_count(pin(keys.withColumns(order)), ["stratum"], list(order), "draw_no")
+    draw_no = F.col("draw_no")
+    return drawn.where(draw_no <= n_drawn).withColumn("draw_no", draw_no.cast("int"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reknock.audits.dead_letters import sample_dead_letters
 from reknock.operators.components import connected_components
 from reknock.operators.medians import exact_medians
 from reknock.operators.running import running_count, running_min, running_sum
@@ -137,3 +138,13 @@ def test_components_hold_for_chains_stars_and_pairs(spark, as_if_large, finish_e
     for row in records(connected_components(table, finish_edges)):
         found[row["component"]].append(row["node"])
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
+
+
+def test_a_large_sample_is_drawn_in_slices_with_the_same_result(spark, sample_data, configure):
+    folder = str(sample_data / "sf0.01")
+    windowed = sample_dead_letters(spark, folder, per_type=60)
+    expected = bag(windowed)
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 10, HOT_KEY_ROWS: 20})
+    sliced = sample_dead_letters(spark, folder, per_type=60)
+    assert sliced.dtypes == windowed.dtypes
+    assert expected and bag(sliced) == expected
