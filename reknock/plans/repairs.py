@@ -103,22 +103,30 @@ def correct_misspelt_identifiers(spark: SparkSession, data_dir: str, **settings)
     identifier fits. Returns each changed request with its ``misspelt_iden_no``.
     """
     space = Workspace(spark, data_dir, **settings)
-    requests = space.read("requests")
-    spellings = pin(
+    requests, misspelt = space.read("requests"), F.col("_misspelt")
+    corrected = _respell(space, spread(requests), _sure_spellings(space, requests))
+    saved = space.queue.replace(corrected).read()
+    return saved.where(misspelt.isNotNull()).select(*KEY, misspelt.alias("misspelt_iden_no"))
+
+
+def _sure_spellings(space: Workspace, requests: DataFrame) -> DataFrame:
+    """The pending identifiers that exactly one indexed ``_spelling`` fits."""
+    return pin(
         same_normal_form(requests, space.read("profile_index"))
         .groupBy("iden_no")
         .agg(F.when(F.count("*") == 1, F.min("index_iden_no")).alias("_spelling"))
         .dropna()
     )
+
+
+def _respell(space: Workspace, requests: DataFrame, spellings: DataFrame) -> DataFrame:
+    """All requests, of which the changed ones keep their former identifier as ``_misspelt``."""
     is_misspelt = F.col("_spelling").isNotNull()
-    checked = lookup_where(spread(requests), is_pending(), spellings, ["iden_no"]).withColumn(
+    checked = lookup_where(requests, is_pending(), spellings, ["iden_no"]).withColumn(
         "_misspelt", F.when(is_misspelt, F.col("iden_no"))
     )
     respelt = {"iden_no": F.col("_spelling"), "updated_at": instant(space.clock)}
-    corrected = update_where(checked, is_misspelt, respelt).drop("_spelling")
-    saved = space.queue.replace(corrected).read()
-    misspelt = F.col("_misspelt")
-    return saved.where(misspelt.isNotNull()).select(*KEY, misspelt.alias("misspelt_iden_no"))
+    return update_where(checked, is_misspelt, respelt).drop("_spelling")
 
 
 def repair_birth_dates(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -128,17 +136,22 @@ def repair_birth_dates(spark: SparkSession, data_dir: str, **settings) -> DataFr
     up to the clock's stays as it is. Returns each changed request with its ``written_birth_date``.
     """
     space = Workspace(spark, data_dir, **settings)
+    repaired, written = _redate(space, spread(space.read("requests"))), F.col("_written")
+    changed = space.queue.replace(repaired).read().where(written.isNotNull())
+    return changed.select(*KEY, "birth_date", written.alias("written_birth_date"))
+
+
+def _redate(space: Workspace, requests: DataFrame) -> DataFrame:
+    """All requests, of which the changed ones keep their former birth date as ``_written``."""
     today = local_day(instant(space.clock), space.policy.utc_offset_hours)
     born, written = F.col("_born"), F.col("_written")
     is_sent = is_pending() & F.col("force_create")
     is_odd = (born <= today) & (born.cast("string") != F.col("birth_date"))
-    checked = with_birth_day(spread(space.read("requests")), "_born").withColumn(
+    checked = with_birth_day(requests, "_born").withColumn(
         "_written", F.when(is_sent & is_odd, F.col("birth_date"))
     )
     repair = {"birth_date": born.cast("string"), "updated_at": instant(space.clock)}
-    repaired = update_where(checked, written.isNotNull(), repair).drop("_born")
-    changed = space.queue.replace(repaired).read().where(written.isNotNull())
-    return changed.select(*KEY, "birth_date", written.alias("written_birth_date"))
+    return update_where(checked, written.isNotNull(), repair).drop("_born")
 
 
 def release_stranded_requests(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -149,15 +162,26 @@ def release_stranded_requests(spark: SparkSession, data_dir: str, **settings) ->
     changed request with its former status and counter.
     """
     space = Workspace(spark, data_dir, **settings)
-    status, counter = F.col("profile_status"), F.col("retry_count")
+    saved = space.queue.replace(_release(space, spread(space.read("requests")))).read()
+    changed = saved.where(F.col("_former").isNotNull())
+    return changed.select(*KEY, "profile_status", "retry_count", "_former.*")
+
+
+def _meant_status() -> Column:
+    status = F.col("profile_status")
     capitals = upper_ascii(F.trim(status))
-    meant = F.when(capitals.isin(PENDING, SUCCESS, FAILED), capitals).otherwise(status)
+    return F.when(capitals.isin(PENDING, SUCCESS, FAILED), capitals).otherwise(status)
+
+
+def _release(space: Workspace, requests: DataFrame) -> DataFrame:
+    """All requests, of which the changed ones keep their status and counter as ``_former``."""
+    status, counter, meant = F.col("profile_status"), F.col("retry_count"), _meant_status()
     is_uncounted = counter.isNull() & (meant == PENDING)
 
     sent = space.read("send_log").groupBy(*KEY).agg(F.count("*").alias("_sends"))
     used = F.least(F.zeroifnull("_sends"), F.lit(space.policy.max_retries))
     former = F.struct(status.alias("former_status"), counter.alias("former_retry_count"))
-    checked = lookup_where(spread(space.read("requests")), is_uncounted, sent, KEY).withColumn(
+    checked = lookup_where(requests, is_uncounted, sent, KEY).withColumn(
         "_former", F.when(is_uncounted | (meant != status), former)
     )
     is_changed = F.col("_former").isNotNull()
@@ -166,5 +190,23 @@ def release_stranded_requests(spark: SparkSession, data_dir: str, **settings) ->
         "retry_count": F.when(is_uncounted, used).otherwise(counter),
         "updated_at": instant(space.clock),
     }
-    saved = space.queue.replace(update_where(checked, is_changed, release).drop("_sends")).read()
-    return saved.where(is_changed).select(*KEY, status, counter, "_former.*")
+    return update_where(checked, is_changed, release).drop("_sends")
+
+
+def repair_queue(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Release stranded requests, respell identifiers and repair birth dates, in one write.
+
+    The queue ends up as after the three jobs in that order, each of which would rewrite all of
+    it to change a few rows. Returns each changed request, with a flag for each repair.
+    """
+    space = Workspace(spark, data_dir, **settings)
+    requests = space.read("requests")
+    spellings = _sure_spellings(space, requests.withColumn("profile_status", _meant_status()))
+    repaired = _redate(space, _respell(space, _release(space, spread(requests)), spellings))
+    saved = space.queue.replace(repaired).read()
+    return saved.select(
+        *KEY,
+        F.col("_former").isNotNull().alias("released"),
+        F.col("_misspelt").isNotNull().alias("respelt"),
+        F.col("_written").isNotNull().alias("redated"),
+    ).where("released OR respelt OR redated")
