@@ -6,24 +6,35 @@ language models for text categorization", 2003). Escapes follow method C, with e
 code lengths are those of a true probability distribution over the 256 bytes.
 """
 
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.llm.arrays import find, offsets_of, ranges, row_sums
-from reknock.llm.text import eight_bytes_from, lower_case_bytes, per_text, text_slices, whole_text
-from reknock.sources.scratch import pinned
+from reknock.llm.text import (
+    SLICE_BYTES,
+    eight_bytes_from,
+    lower_case_bytes,
+    per_text,
+    text_slices,
+    whole_text,
+)
+from reknock.sources.scratch import pinned, scratch_folder
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 _COUNTED_AT_ONCE = 2**21
+# A stored tree is scanned once for this many bytes of text.
+_SCORED_PER_SCAN = 2**22
 
 
 class _Depth(NamedTuple):
@@ -42,14 +53,13 @@ class ContextTree:
     """The frozen statistics of one language.
 
     A gram is a little-endian integer of ``order`` bytes of context and the byte that follows.
+    ``counted`` has the sorted grams and their counts for each length of context, from 0 up.
     """
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray) -> None:
-        self.order = order
+    def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.order = len(counted) - 1
         self.depths: list[_Depth] = []
-        for length in range(order + 1):
-            seen, which = np.unique(self._shorten(grams, length), return_inverse=True)
-            times = np.bincount(which, counts)
+        for length, (seen, times) in enumerate(counted):
             contexts, context = np.unique(seen & (256**length - 1), return_inverse=True)
             excluded = np.zeros(len(contexts))
             if length:
@@ -59,12 +69,21 @@ class ContextTree:
             totals, escapes = np.bincount(context, times), np.bincount(context)
             self.depths.append(_Depth(seen, times, contexts, totals, escapes, excluded))
 
+    @classmethod
+    def from_longest(cls, order: int, grams: np.ndarray, counts: np.ndarray) -> Self:
+        """The tree of all of a language's grams, from which the shorter ones are summed."""
+        counted = []
+        for length in range(order + 1):
+            seen, which = np.unique(_shorten(grams, order, length), return_inverse=True)
+            counted.append((seen, np.bincount(which, counts)))
+        return cls(counted)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the last byte of each gram."""
         bits = np.zeros(len(grams))
         uncoded, excluded = np.arange(len(grams)), np.zeros(len(grams))
         for length, depth in reversed(list(enumerate(self.depths))):
-            shortened = self._shorten(grams[uncoded], length)
+            shortened = _shorten(grams[uncoded], self.order, length)
             context, has_context = find(depth.contexts, shortened & (256**length - 1))
             gram, has_gram = find(depth.grams, shortened)
             escapes = depth.escapes[context]
@@ -76,16 +95,43 @@ class ContextTree:
         bits[uncoded] += np.log2(256 - len(self.depths[0].grams))
         return bits
 
-    def _shorten(self, grams: np.ndarray, length: int) -> np.ndarray:
-        return grams >> 8 * (self.order - length)
+
+@dataclass(frozen=True)
+class StoredTree:
+    """A tree that is too large to send to tasks, as a Parquet table in the shared folder."""
+
+    order: int
+    uri: str
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """The same bits as from the whole tree, holding only the contexts of these grams."""
+        # Every tree has the context that texts begin with, so with it no depth comes out empty.
+        asked = np.append(grams, int.from_bytes(b" " * self.order))
+        lengths = range(self.order + 1)
+        contexts = [_shorten(asked, self.order, n) % 256**n + 256**n for n in lengths]
+        rows = ds.dataset(self.uri).to_table(
+            filter=pc.field("context").isin(pc.unique(np.concatenate(contexts))),
+            batch_readahead=1,
+            fragment_readahead=1,
+            use_threads=False,
+        )
+        depths = [rows.filter(pc.field("length") == n).sort_by("gram") for n in lengths]
+        tree = ContextTree([(own["gram"].to_numpy(), own["n"].to_numpy()) for own in depths])
+        return tree.code_lengths(grams)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language: in ``trees`` if tasks get it, and else in ``stored``."""
 
     order: int
     trees: dict[str, ContextTree]
+    stored: dict[str, StoredTree] = field(default_factory=dict)
+
+    @property
+    def languages(self) -> list[str]:
+        """The names of all learned languages, in order."""
+        return sorted([*self.trees, *self.stored])
 
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole text.
@@ -95,22 +141,24 @@ class LanguageModel:
         nothing was learned, is ``und`` with score 0 and null bits.
         """
         result = "struct<lang_pred: string, score: double, bits_per_byte: double>"
-        return per_text(self._predict, text, result)
+        n_bytes = _SCORED_PER_SCAN if self.stored else SLICE_BYTES
+        return per_text(self._predict, text, result, n_bytes)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         grams, offsets = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((max(1, len(self.trees)), len(texts)))
-        for row, tree in enumerate(self.trees.values()):
-            bits[row] = row_sums(tree.code_lengths(distinct)[which], offsets)
+        languages, trees = self.languages, self.trees | self.stored
+        bits = np.zeros((max(1, len(languages)), len(texts)))
+        for row, lang in enumerate(languages):
+            bits[row] = row_sums(trees[lang].code_lengths(distinct)[which], offsets)
 
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        is_known = has_letter & bool(self.trees)
+        is_known = has_letter & bool(languages)
         least = bits.min(axis=0)
-        names = pa.array([*self.trees, UNDETERMINED])
+        names = pa.array([*languages, UNDETERMINED])
         columns = [
-            names.take(np.where(is_known, bits.argmin(axis=0), len(self.trees))),
+            names.take(np.where(is_known, bits.argmin(axis=0), len(languages))),
             pa.array(is_known / np.exp2(least - bits).sum(axis=0)),
             pa.array(least / np.maximum(np.diff(offsets), 1), mask=~is_known),
         ]
@@ -126,8 +174,9 @@ def fit_languages(
 
     Args:
         order: The longest context, from 1 to 6 bytes.
-        max_grams: The bound on the model, which every task gets. Each language has an equal part
-            of it, and keeps the grams whose share of its text is at least one over that part.
+        max_grams: The bound on the grams that every task gets. It has no effect on results: trees
+            that do not fit stay whole in the shared folder until the application ends, and tasks
+            read what they need of them through Arrow's file systems.
     """
     if not 1 <= order <= 6:
         raise ValueError("the order must be from 1 to 6")
@@ -148,21 +197,18 @@ def fit_languages(
         .agg(F.sum("n").alias("n"))
     )
     with pinned(counted) as counts:
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        n_languages = totals.count()
-        if n_languages > MAX_LANGUAGES:
-            raise ValueError(f"{n_languages} values of lang are more than {MAX_LANGUAGES}")
-        kept = (
-            counts.join(F.broadcast(totals), "lang")
-            .where(F.col("n") / F.col("total") >= n_languages / max_grams)
-            .select("lang", "gram", "n")
-            .toArrow()
-        )
+        sizes = counts.groupBy("lang").count().orderBy("count", "lang").take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"there are more than {MAX_LANGUAGES} values of lang")
+        n_held = sum(total <= max_grams for total in accumulate(size for _, size in sizes))
+        names = [lang for lang, _ in sizes]
+        held = counts.where(F.col("lang").isin(names[:n_held])).toArrow()
+        stored = _store_trees(counts, names[n_held:], order)
     trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(order, own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(order, trees)
+    for lang in sorted(names[:n_held]):
+        own = held.filter(pc.equal(held["lang"], lang))
+        trees[lang] = ContextTree.from_longest(order, own["gram"].to_numpy(), own["n"].to_numpy())
+    return LanguageModel(order, trees, stored)
 
 
 def keep_known_languages(
@@ -177,7 +223,7 @@ def keep_known_languages(
     Null, empty and letterless texts go. So do texts that even the best tree cannot compress to
     ``max_bits_per_byte``, which are in no language that the model knows.
     """
-    wanted = set(model.trees if languages is None else languages) - {UNDETERMINED}
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     found = model.predict()
     return documents.where(
         found["lang_pred"].isin(sorted(wanted))
@@ -186,6 +232,32 @@ def keep_known_languages(
     )
 
 
+def _store_trees(counts: DataFrame, languages: list[str], order: int) -> dict[str, StoredTree]:
+    """Sum these languages' counts for each length of context, and save them side by side."""
+    if not languages:
+        return {}
+    summed = (
+        counts.where(F.col("lang").isin(languages))
+        .withColumn("tree", F.array_position(F.lit(languages), F.col("lang")))
+        .withColumn("length", F.explode(F.lit(list(range(order + 1)))))
+        .withColumn("gram", F.expr(f"shiftright(gram, 8 * ({order} - length))"))
+        .groupBy("tree", "length", "gram")
+        .agg(F.sum("n").alias("n"))
+    )
+    # A leading one tells contexts of different lengths apart.
+    lead = F.expr("shiftleft(1L, 8 * length)")
+    folder = scratch_folder(counts.sparkSession, "languages") / "trees"
+    folder.write_rows(summed.withColumn("context", F.col("gram") % lead + lead), "tree")
+    return {
+        lang: StoredTree(order, (folder / f"tree={number}").uri)
+        for number, lang in enumerate(languages, 1)
+    }
+
+
+def _shorten(grams: np.ndarray, order: int, length: int) -> np.ndarray:
+    return grams >> 8 * (order - length)
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each byte, with spaces before a text, and each text's offset."""
     data, offsets = lower_case_bytes(texts, b" " * order)

@@ -60,12 +60,15 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    result_type: str,
+    n_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` makes from slices of the whole texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts)])
+        return pa.concat_arrays([function(part) for part in text_slices(texts, n_bytes)])
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 

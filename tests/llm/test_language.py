@@ -86,6 +86,28 @@ def test_a_tie_goes_to_the_first_name_and_the_model_keeps_its_bound(spark):
     assert bag(predictions(spark, model, rows), "lang_pred", "score") == {("yy", 0.5): 2}
 
 
+def test_rare_grams_of_a_large_language_are_kept(spark):
+    rows = [document(1, "ka " * 800_000, "aa"), document(2, "quiz9", "aa")]
+    rows.append(document(3, "zu qi", "bb"))
+    model = fit_languages(table(spark, rows))
+    assert set(model.trees["aa"].depths[0].grams) == set(b"ka quiz9")
+    assert predictions(spark, model, rows[1:2])[0]["lang_pred"] == "aa"
+
+
+@pytest.mark.parametrize("order, n_held", [(1, 0), (3, 0), (3, 1), (6, 2)])
+def test_the_bound_on_the_model_changes_no_result(spark, order, n_held):
+    learned = table(spark, LEARNED)
+    whole = fit_languages(learned, order)
+    sizes = sorted(len(tree.depths[-1].grams) for tree in whole.trees.values())
+    bounded = fit_languages(learned, order, max_grams=sum(sizes[:n_held]) + 1)
+    rows = [*LEARNED[:3], document(50, "Kalo? quix 中 schün"), *odd_documents()[:5]]
+    columns = "doc_id", "lang_pred", "score", "bits_per_byte"
+    found, expected = (bag(predictions(spark, m, rows), *columns) for m in (bounded, whole))
+    assert found == expected
+    assert len(bounded.trees) == n_held
+    assert keep_known_languages(learned, bounded).count() == len(LEARNED)
+
+
 def test_the_filter_keeps_wanted_languages_with_their_columns(spark, model):
     unknown = document(-20, "αυτό δεν είναι γνωστή γλώσσα")
     documents = table(spark, [*LEARNED[:3], *odd_documents()[:5], unknown])
