@@ -28,6 +28,7 @@ _PATTERNS = ((), (1,), (1, 2), (2,), (3,))
 _STEM_BYTES = (5, 7)
 
 _SHARD_BYTES = 2**22
+_RANGES_PER_SHARD = 4
 _SIEVE_BITS = 20
 _EXAMPLES_PER_EMPTY = 20
 
@@ -176,39 +177,60 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _admit_features(examples: DataFrame, max_features: int, min_evidence: float) -> FeatureSet:
     """The features that go most clearly with one label.
 
-    Examples are counted in shards of one label. Nearly all features occur once in a shard, and
-    that occurrence is not shuffled. The learner still sees every occurrence of what is admitted.
+    Examples are counted in shards of one label, and every count reaches the test. As most features
+    occur only once, they are shuffled in packed ranges of hashes rather than in a row each.
     """
     sizes = examples.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
     if len(sizes) < 2:
         return FeatureSet(np.empty(0, np.uint64))
     _, n_examples, n_bytes = zip(*sorted(sizes))
-    n_shards = F.lit([size // _SHARD_BYTES + 1 for size in n_bytes])[F.col("label")]
+    n_shards = [size // _SHARD_BYTES + 1 for size in n_bytes]
 
-    def surprise(label: int) -> Column:
-        seen = F.sum(F.when(F.col("label") == label, F.col("n")))
-        expected = F.sum("n") * (n_examples[label] / sum(n_examples))
-        return F.zeroifnull(2 * seen * F.log(seen / expected))
+    def count(shard: pa.Table) -> pa.Table:
+        return _count_features(shard, _RANGES_PER_SHARD * sum(n_shards))
+
+    def screen(counts: pa.Table) -> pa.Table:
+        features, evidence = _evidence(counts, n_examples)
+        is_clear = evidence >= min_evidence
+        return pa.table({"feature": features[is_clear], "evidence": evidence[is_clear]})
 
     admitted = (
-        examples.withColumn("shard", F.pmod(F.xxhash64("text"), n_shards))
+        examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)[F.col("label")]))
         .groupBy("label", "shard")
-        .applyInArrow(_count_repeated_features, "feature bigint, label int, n bigint")
-        .groupBy("feature")
-        .agg((surprise(0) + surprise(1)).alias("evidence"))
-        .where(F.col("evidence") >= min_evidence)
+        .applyInArrow(count, "hash_range bigint, label int, features binary, n binary")
+        .groupBy("hash_range")
+        .applyInArrow(screen, "feature bigint, evidence double")
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
     )
     return FeatureSet(admitted.toArrow()["feature"].to_numpy())
 
 
-def _count_repeated_features(shard: pa.Table) -> pa.Table:
-    """The features that several texts of the shard have, with the number of those texts."""
+def _count_features(shard: pa.Table, n_ranges: int) -> pa.Table:
+    """For each range of hashes, the shard's features and the number of texts that have each."""
     found = []
     for texts in text_slices(shard["text"].combine_chunks()):
         for text_no, hashes in _features(texts):
             found.append(count_per_row(hashes, np.bincount(text_no))[0])
-    features, n = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-    features, n = features[n > 1], n[n > 1]
-    return pa.table({"feature": features, "label": pa.repeat(shard["label"][0], len(n)), "n": n})
+    features, n = np.unique(np.concatenate(found), return_counts=True)
+    starts = np.arange(n_ranges, dtype=np.uint64) * np.uint64(2**64 // n_ranges)
+    offsets = np.append(features.searchsorted(starts), len(features))
+    return pa.table(
+        {
+            "hash_range": np.arange(n_ranges),
+            "label": pa.repeat(shard["label"][0], n_ranges),
+            "features": pack(features, offsets),
+            "n": pack(n.astype("<u4"), offsets),
+        }
+    )
+
+
+def _evidence(counts: pa.Table, n_examples: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of one range of hashes, and their G statistics over all shards."""
+    hashes, offsets = unpack(counts["features"], "<i8")
+    features, which = np.unique(hashes, return_inverse=True)
+    labels = np.repeat(counts["label"].to_numpy(), np.diff(offsets))
+    n, _ = unpack(counts["n"], "<u4")
+    seen = np.bincount(labels * len(features) + which, n, 2 * len(features)).reshape(2, -1)
+    expected = np.outer(np.divide(n_examples, sum(n_examples)), seen.sum(axis=0))
+    return features, (2 * seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)

@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reknock.llm.corpus import labelled_texts
-from reknock.llm.toxicity import Ftrl, drop_toxic, fit_toxicity
+from reknock.llm.toxicity import Ftrl, _admit_features, drop_toxic, fit_toxicity
 from tests.compare import bag, records
 from tests.llm.made_up import document, label_table, odd_documents, prose, table
 
@@ -56,6 +57,18 @@ def test_the_filter_keeps_odd_rows_as_they_are(spark, model):
     assert bag(kept, "doc_id", "text") == bag(odd_documents(), "doc_id", "text")
 
 
+def test_a_rare_term_is_admitted_however_the_examples_are_sharded(spark, monkeypatch):
+    # The insult is made up for the test.
+    rows = [(f"{prose(n, 60)} grobnik", 1) for n in range(3)]
+    rows += [(prose(n, 4), 0) for n in range(3, 29)] + [("", 0)]
+    examples = spark.createDataFrame(rows, "text string, label int")
+    in_one_shard = _admit_features(examples, 50_000, 10.0)
+    monkeypatch.setattr("reknock.llm.toxicity._SHARD_BYTES", 32)
+    scattered = _admit_features(examples, 50_000, 10.0)
+    assert scattered.hashes.tolist() == in_one_shard.hashes.tolist()
+    assert len(scattered.present_in(pa.array(["grobnik"]))[1]) == 3
+
+
 def test_the_first_update_is_the_one_of_the_paper():
     learner = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=2, epochs=1)
     weights = learner.fit([np.array([0])], np.array([1]), 2)
