@@ -5,14 +5,15 @@ Each source is shuffled and cut into blocks of equal size. For a source of weigh
 takes the released block that is due first. No deadline is then missed (Baruah et al.,
 "Proportionate progress", 1996), so in every prefix each source is less than one block from its
 share. With whole-numbered shares the schedule repeats itself. One period is therefore worked out
-once, and each block finds its slot from that by arithmetic. A source too light for a block in every
-period has one slot of it all the same, which it fills every so many periods and else leaves idle.
+once, and each block finds its slot from that by arithmetic. Weights that have no short period are
+not rounded to get one: their blocks are scheduled one by one, from the sources' sizes alone.
 """
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +30,8 @@ MAX_PERIOD = 100_000
 _ROWS_PER_SLICE = 64
 _MAX_SLICES = 500_000
 
+_BLOCKS_PER_BATCH = 2**16
+
 Source = str | None
 Share = int | Fraction
 
@@ -54,7 +57,7 @@ def mix_sources(
 
     Args:
         weights: The sources' relative weights, by default ``tempered_weights``. Those of absent
-            sources are ignored, and the others rounded by ``whole_shares``, but never to zero.
+            sources are ignored, and the others are kept exactly.
         size: What the weights measure, by default the bytes of ``text``. A row counts at least 1.
         block_size: The size of a block in that measure.
     """
@@ -80,7 +83,9 @@ def mix_sources(
     )
     fields = ["size", "offset", "block", "weight", "release", "deadline", "slot", "selected"]
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() != name.lower()]
-    return _with_slots(placed, shares, n_blocks).select(*kept, F.struct(*fields).alias(name))
+    repeats = all(share.denominator == 1 for share in shares.values())
+    with_slots = _with_repeating_slots if repeats else _with_listed_slots
+    return with_slots(placed, shares, n_blocks).select(*kept, F.struct(*fields).alias(name))
 
 
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
@@ -104,8 +109,7 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, Share]:
     """The least whole numbers in the ratio of the weights, leaving out zeros.
 
-    If those add up to more than ``MAX_PERIOD``, each weight is rounded down to parts of that.
-    Less than one part is rounded down to a fraction ``1 / n``: a block in every ``n``-th period.
+    If those add up to more than ``MAX_PERIOD``, the shares are exact fractions that add up to it.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -113,10 +117,7 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, Share]:
     total = sum(exact.values())
     parts = {source: weight / total for source, weight in exact.items()}
     period = min(MAX_PERIOD, math.lcm(*(part.denominator for part in parts.values())))
-    return {
-        source: int(part * period) or Fraction(1, math.ceil(1 / (part * period)))
-        for source, part in parts.items()
-    }
+    return {source: part * period for source, part in parts.items()}
 
 
 def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
@@ -135,6 +136,33 @@ def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
     return slots
 
 
+def schedule_blocks(shares: list[Share], n_blocks: list[int]) -> Iterator[tuple]:
+    """Each block's source, number, release, deadline, slot, and whether it is in the mix.
+
+    The rule is that of ``earliest_deadline_first``, and only one block of each source is held.
+    Beyond the end of the mix, a source that has run out takes no more slots.
+    """
+    total = sum(shares)
+    paces = [Fraction(total, share).as_integer_ratio() for share in shares]
+    unreleased, released = [(0, source, 0) for source in range(len(shares))], []
+    slot, in_mix = 0, True
+    while unreleased or released:
+        if not released:
+            slot = max(slot, unreleased[0][0])
+        while unreleased and unreleased[0][0] <= slot:
+            release, source, block = heapq.heappop(unreleased)
+            cycle, share = paces[source]
+            heapq.heappush(released, (-(-(block + 1) * cycle // share), source, block, release))
+        deadline, source, block, release = heapq.heappop(released)
+        if block < n_blocks[source]:
+            yield source, block, release, deadline, slot, in_mix
+            cycle, share = paces[source]
+            heapq.heappush(unreleased, ((block + 1) * cycle // share, source, block + 1))
+        else:
+            in_mix = False
+        slot += 1
+
+
 def _with_offsets(rows: DataFrame, outline: DataFrame, n_rows: Mapping[Source, int]) -> DataFrame:
     """Add ``offset``: the size of the rows of the same source that drew a smaller lot."""
     per_slice = max(_ROWS_PER_SLICE, -(-sum(n_rows.values()) // _MAX_SLICES))
@@ -163,26 +191,23 @@ def _with_offsets(rows: DataFrame, outline: DataFrame, n_rows: Mapping[Source, i
     )
 
 
-def _with_slots(
+def _with_repeating_slots(
     rows: DataFrame, shares: Mapping[Source, Share], n_blocks: Mapping[Source, int]
 ) -> DataFrame:
-    n_turns = [share.numerator for share in shares.values()]
-    spark, period = rows.sparkSession, sum(n_turns)
-    slots = dict(zip(shares, earliest_deadline_first(n_turns)))
-    paces = {source: share.as_integer_ratio() for source, share in shares.items()}
+    n_turns = {source: int(share) for source, share in shares.items()}
+    spark, period = rows.sparkSession, sum(n_turns.values())
+    slots = dict(zip(shares, earliest_deadline_first(list(n_turns.values()))))
 
     def first_unfilled_slot(source: Source) -> int:
-        share, stride = paces[source]
-        n_periods, turn = divmod(n_blocks[source] * stride, share)
+        n_periods, turn = divmod(n_blocks[source], n_turns[source])
         return n_periods * period + slots[source][turn]
 
     end = min(map(first_unfilled_slot, shares), default=0)
     turns = _per_source(spark, slots, "slots", pa.list_(pa.int64()))
     turns = turns.select("key", F.posexplode("slots").alias("turn", "slot"))
-    pace = _per_source(spark, paces, "pace", pa.struct({"share": pa.int64(), "stride": pa.int64()}))
     return (
-        rows.join(F.broadcast(pace.select("key", "pace.*")), "key", "left")
-        .withColumn("cycle", F.col("stride") * period)
+        rows.join(F.broadcast(_per_source(spark, n_turns, "share", pa.int64())), "key", "left")
+        .withColumn("cycle", F.lit(period))
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(F.broadcast(turns), ["key", "turn"], "left")
         .withColumns(
@@ -197,6 +222,29 @@ def _with_slots(
     )
 
 
+def _with_listed_slots(
+    rows: DataFrame, shares: Mapping[Source, Share], n_blocks: Mapping[Source, int]
+) -> DataFrame:
+    spark, total = rows.sparkSession, sum(shares.values())
+    numbers = ["source_no", "block", "release", "deadline", "slot"]
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = schedule_blocks(list(shares.values()), [n_blocks[source] for source in shares])
+        for batch in batched(blocks, _BLOCKS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*batch))), [*numbers, "selected"])
+
+    schema = ", ".join([*(f"{name} bigint" for name in numbers), "selected boolean"])
+    schedule = pin(spark.range(1, numPartitions=1).mapInArrow(listed, schema))
+    parts = {source: (n, float(shares[source] / total)) for n, source in enumerate(shares)}
+    kind = pa.struct({"source_no": pa.int64(), "weight": pa.float64()})
+    sources = _per_source(spark, parts, "part", kind).select("key", "part.*")
+    return (
+        rows.join(F.broadcast(sources), "key", "left")
+        .join(schedule, ["source_no", "block"], "left")
+        .fillna({"weight": 0.0, "selected": False})
+    )
+
+
 def _per_source(
     spark: SparkSession, values: Mapping[Source, object], column: str, kind: pa.DataType
 ) -> DataFrame:

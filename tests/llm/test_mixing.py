@@ -11,6 +11,7 @@ from reknock.llm.mixing import (
     earliest_deadline_first,
     mix_sources,
     mixed_documents,
+    schedule_blocks,
     tempered_weights,
     whole_shares,
 )
@@ -31,6 +32,25 @@ def test_no_source_is_ever_a_whole_block_from_its_share(shares):
             assert abs(sum(slot < now for slot in own) - Fraction(share * now, period)) < 1
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 90)), min_size=1, max_size=8))
+def test_blocks_scheduled_one_by_one_make_the_mix_of_a_repeated_period(sources):
+    shares, n_blocks = map(list, zip(*sources))
+    slots = earliest_deadline_first(shares)
+
+    def repeated(source: int, block: int) -> int:
+        n_periods, turn = divmod(block, shares[source])
+        return n_periods * sum(shares) + slots[source][turn]
+
+    end = min(repeated(source, n) for source, n in enumerate(n_blocks))
+    blocks = list(schedule_blocks(shares, n_blocks))
+    assert len({row[:2] for row in blocks}) == len({row[4] for row in blocks}) == sum(n_blocks)
+    for source, block, release, deadline, slot, in_mix in blocks:
+        assert release <= slot < deadline
+        assert in_mix == (repeated(source, block) < end)
+        assert slot == repeated(source, block) if in_mix else slot > end
+
+
 def test_weights_become_whole_shares():
     assert whole_shares({"a": 0.5, "b": 0.3, None: 0.2, "c": 0}) == {"a": 5, "b": 3, None: 2}
     assert MAX_PERIOD - 2 <= sum(whole_shares({"a": 2**0.5, "b": 1}).values()) <= MAX_PERIOD
@@ -63,11 +83,11 @@ def test_the_mix_equals_a_scheduler_that_goes_slot_by_slot(spark):
 def test_a_source_below_one_part_of_the_period_keeps_its_place(spark, monkeypatch):
     monkeypatch.setattr("reknock.llm.mixing.MAX_PERIOD", 20)
     weights = {"web": 89, "books": 10, "code": 1}
-    assert whole_shares(weights) == {"web": 17, "books": 2, "code": Fraction(1, 5)}
+    assert whole_shares(weights) == {"web": Fraction(89, 5), "books": 2, "code": Fraction(1, 5)}
 
     mixed = mix_sources(table(spark, ROWS), weights, F.lit(1), block_size=1)
     rows = records(mixed.select("source", "mix.*").where("selected"))
-    assert Counter(row["source"] for row in rows) == {"web": 600, "books": 70, "code": 7}
+    assert Counter(row["source"] for row in rows) == {"web": 600, "books": 68, "code": 6}
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
     rates, served = {row["source"]: row["weight"] for row in rows}, Counter()
     source_at = {row["slot"]: row["source"] for row in rows}
@@ -77,6 +97,19 @@ def test_a_source_below_one_part_of_the_period_keeps_its_place(spark, monkeypatc
         assert all(abs(served[source] - rate * (slot + 1)) < 1 for source, rate in rates.items())
 
 
+def test_small_sources_are_used_up_when_the_corpus_outgrows_the_period(spark, monkeypatch):
+    def mix() -> list[dict]:
+        mixed = mix_sources(table(spark, ROWS), size=F.lit(1), block_size=1)
+        return records(mixed.select("doc_id", "source", "mix.*").where("selected"))
+
+    within_period = mix()
+    monkeypatch.setattr("reknock.llm.mixing.MAX_PERIOD", 26)
+    rows = mix()
+    served = Counter(row["source"] for row in rows)
+    assert (served["books"], served[None], served["code"]) == (90, 70, 40)
+    assert bag(rows, *rows[0]) == bag(within_period, *rows[0])
+
+
 def test_blocks_of_bytes_cover_each_source_without_gaps(spark):
     documents = table(spark, [*ROWS, *odd_documents()])
     mixed = mix_sources(documents, block_size=200)
