@@ -11,7 +11,7 @@ One job writes a table at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import takewhile
 from typing import Any, NamedTuple
@@ -26,7 +26,7 @@ from reknock.sources.inputs import Seed
 from reknock.sources.output import MarkedOutput, no_rows
 
 _LABEL = r"[^\W_][\w.-]*"
-_CHANGE_NAME = re.compile(rf"(\d+)-(append|amend|replace)-({_LABEL})\.json")
+_CHANGE_NAME = re.compile(rf"(\d+)-([a-z]+)-({_LABEL})\.json")
 
 
 class UnfinishedJobError(RuntimeError):
@@ -49,7 +49,6 @@ class Table:
     Args:
         declared: The columns that the table must have. Left out, the first write decides them.
         seed: The input that the table is a working copy of. Columns beyond ``declared`` are kept.
-        amended: Applies the rows saved by ``amend``, its second argument, to the table's rows.
 
     Written rows may have more columns than the table. Those annotate the change: they are saved
     in its folder and returned by its output, but are no part of the table.
@@ -62,13 +61,11 @@ class Table:
         declared: StructType | None = None,
         *,
         seed: Seed | None = None,
-        amended: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.seed = seed
         self._declared = declared or StructType()
-        self._amended = amended
         self._n_seen: int | None = None
 
     def exists(self) -> bool:
@@ -103,7 +100,9 @@ class Table:
         self._n_seen = len(changes)
         changes = list(takewhile(lambda change: change.label != before, changes))
         live = [c for c in _since_last_replace(changes) if not c.label.startswith(without)]
-        written = [change.output for change in live if change.kind != "amend"]
+        if unknown := [c.label for c in live if c.kind not in ("append", "replace")]:
+            raise ValueError(f"{unknown[0]} in {self.location} is a change of an unknown kind")
+        written = [change.output for change in live]
         scans = self.seed.scans_beyond(_taken(changes)) if self.seed else []
         scans += [self.scan(written)] if written else []
         if not scans:
@@ -111,9 +110,7 @@ class Table:
         if row_id:
             place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
             scans = [scan.withColumn(row_id, place) for scan in scans]
-        rows = reduce(lambda a, b: b.unionByName(a, allowMissingColumns=True), scans)
-        amendments = [change.output for change in live if change.kind == "amend"]
-        return self._amended(rows, self.scan(amendments, "schema")) if amendments else rows
+        return reduce(lambda a, b: b.unionByName(a, allowMissingColumns=True), scans)
 
     def read_or_empty(self, **options: Any) -> DataFrame:
         """Like ``read``, but a table that is yet to be written has no rows instead of failing."""
@@ -122,9 +119,9 @@ class Table:
         except FileNotFoundError:
             return no_rows(self.spark, self._declared)
 
-    def scan(self, outputs: Sequence[MarkedOutput], schema: str = "table_schema") -> DataFrame:
+    def scan(self, outputs: Sequence[MarkedOutput]) -> DataFrame:
         """The rows that some changes wrote, by default without their annotations."""
-        reader = self.spark.read.schema(StructType.fromJson(outputs[-1].summary[schema]))
+        reader = self.spark.read.schema(StructType.fromJson(outputs[-1].summary["table_schema"]))
         return reader.parquet(*[o.location.path for o in outputs], recursiveFileLookup=True)
 
     def is_as_left_by(self, label: str | None) -> bool:
@@ -148,10 +145,6 @@ class Table:
         output = self._write("append", rows, label, **options)
         return output.summary["n_rows"] if output.exists() else 0
 
-    def amend(self, rows: DataFrame, label: str) -> None:
-        """Save ``rows`` for ``amended`` to apply until the next ``replace``, reading nothing."""
-        self._write("amend", rows, label)
-
     def replace(self, rows: DataFrame, label: str | None = None, **options: Any) -> MarkedOutput:
         """Make ``rows`` the whole table. Leave out the label if a repeat can do no harm."""
         return self._write("replace", rows, label or uuid.uuid4().hex, **options)
@@ -208,8 +201,7 @@ class Table:
         return StructType(list(fields.values())) if fields else None
 
     def _notes(self, kind: str, rows: DataFrame, changes: list[Change]) -> dict[str, Any]:
-        if kind != "amend":
-            check_schema(f"rows for {self.location}", rows.schema, self._declared)
+        check_schema(f"rows for {self.location}", rows.schema, self._declared)
         schema = self._schema(changes) or self._declared or rows.schema
         notes = {"table_schema": schema.jsonValue()}
         if kind == "replace":

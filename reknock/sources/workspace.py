@@ -5,13 +5,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reknock.functions.times import clock_label, now
-from reknock.operators.resolve import resolve_on_arrival
 from reknock.policy import DEFAULT_POLICY, TRIAL_CLOCK, Policy
 from reknock.schemas import DEAD_LETTERS, LOGS, PROFILE_INDEX, REQUESTS
 from reknock.session import SQL_DEFAULTS, set_defaults
@@ -69,8 +68,7 @@ class Workspace:
 
     @cached_property
     def queue(self) -> Table:
-        resolved = partial(resolve_on_arrival, policy=self.policy)
-        return self._working_copy("requests", REQUESTS, amended=resolved)
+        return self._working_copy("requests", REQUESTS)
 
     @cached_property
     def profile_index(self) -> Table:
@@ -146,6 +144,6 @@ class Workspace:
     def _log(self, name: str) -> Input:
         return Input(self.spark, self._address(name), LOGS[name])
 
-    def _working_copy(self, name: str, declared: StructType, **options) -> Table:
+    def _working_copy(self, name: str, declared: StructType) -> Table:
         seed = Seed(self.spark, self._address(name), declared, self.inputs_expire)
-        return Table(self.spark, self.folder(name).path, declared, seed=seed, **options)
+        return Table(self.spark, self.folder(name).path, declared, seed=seed)

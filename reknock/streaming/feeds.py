@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reknock.functions.states import key_fault
-from reknock.operators.resolve import HAS_PROFILE, flag_profiles
+from reknock.operators.resolve import HAS_PROFILE, flag_profiles, resolve_on_arrival
 from reknock.operators.rows import as_requests, stack
 from reknock.operators.skew import flag_present, lookup
 from reknock.plans.arrivals import loaded_in_batches, routed_arrivals
@@ -99,18 +99,23 @@ def stream_resolve_requests(spark: SparkSession, data_dir: str, **settings) -> D
     """Resolve requests as soon as their profiles arrive, and return the saved queue's state.
 
     Spark's state store keeps each identifier's latest arrival, so files may come in any order. A
-    batch saves only its own identifiers with those times, and does not read the queue. Whoever
-    reads the queue applies them, and the next job that saves it makes them part of its rows.
+    batch joins its own identifiers to the queue and saves the whole queue anew. A request that is
+    queued only after its profile's batch is left to the next run.
     """
     space = Workspace(spark, data_dir, **settings)
     links = space.stream("index_feed").select("iden_no", "received_at").dropna()
     latest = links.groupBy("iden_no").agg(F.max("received_at").alias("received_at"))
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if space.queue.find(label := f"resolve-{number}"):
+        queue = space.reopened().queue
+        if queue.find(label := f"resolve-{number}"):
             commit_state(batch)
-        else:
-            space.queue.amend(batch, label)
+            return
+        with pinned(batch) as arrived:
+            if not arrived.isEmpty():
+                queue.replace(resolve_on_arrival(queue.read(), arrived, space.policy), label)
 
+    space.queue.check()
     run_stream(space, "resolve_requests", latest, on_batch, "update")
-    return space.read("requests").select(*KEY, "profile_status", "retry_count", "updated_at")
+    saved = space.reopened().read("requests")
+    return saved.select(*KEY, "profile_status", "retry_count", "updated_at")

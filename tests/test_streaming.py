@@ -138,6 +138,16 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tables):
         stream_send_failure_rate(spark, data_dir)
 
 
+def test_each_batch_saves_a_resolved_queue_that_plain_spark_can_read(spark, tables, work_dir):
+    tables(requests=[request("A", "e1"), request("B", "e2")])
+    for iden_no, status_of_b in [("A", PENDING), ("B", SUCCESS)]:
+        data_dir = tables(index_feed=[{"iden_no": iden_no, "received_at": CLOCK}])
+        stream_resolve_requests(spark, data_dir, work_dir=work_dir)
+        last = Workspace(spark, data_dir, work_dir).queue.changes()[-1]
+        saved = spark.read.parquet(last.output.location.path)
+        assert bag(saved, "iden_no", "profile_status") == {("A", SUCCESS): 1, ("B", status_of_b): 1}
+
+
 def test_a_polling_stream_keeps_the_queue_current(spark, tables, work_dir):
     data_dir = tables(requests=[request("A", "e1"), request("B", "e2")], index_feed=[])
     queue = Workspace(spark, data_dir, work_dir).queue

@@ -30,26 +30,29 @@ def table(tmp_path, rows, reopened):
 
 @pytest.fixture
 def reopened(spark, tmp_path):
-    def amended(stored, amendments):
-        return stored.join(amendments, "k", "left_anti")
-
     def open_table(expires: bool = False) -> Table:
         schema = StructType.fromDDL(SCHEMA)
         seed = Seed(spark, str(tmp_path / "seed"), schema, expires)
-        return Table(spark, str(tmp_path / "table"), schema, seed=seed, amended=amended)
+        return Table(spark, str(tmp_path / "table"), schema, seed=seed)
 
     return open_table
 
 
-def test_changes_add_up_and_amendments_hold_until_the_next_replace(table, rows):
+def test_changes_add_up_until_the_next_replace(table, rows):
     table.append(rows("added", 1, 3), "a")
-    table.amend(rows("", 1).select("k"), "b")
-    assert set(bag(table.read())) == {(2, "seed"), (3, "added"), (None, "seed")}
-    assert set(bag(table.read(without=("a",)))) == {(2, "seed"), (None, "seed")}
+    seeded = {(1, "seed"): 2, (2, "seed"): 1, (None, "seed"): 1}
+    assert bag(table.read()) == seeded | {(1, "added"): 1, (3, "added"): 1}
+    assert bag(table.read(without=("a",))) == seeded
     table.replace(rows("anew", 1))
     assert bag(table.read()) == {(1, "anew"): 1}
 
 
+def test_a_change_of_an_unknown_kind_is_refused_rather_than_skipped(table):
+    (table.location / "00000001-patch-a.json").write_text_once("{}")
+    with pytest.raises(ValueError, match="unknown kind"):
+        table.read()
+
+
 def test_files_that_are_added_to_the_input_join_once(table, reopened, rows, tmp_path):
     stored = table.read()
     rows("late", 2, 7).withColumn("extra", F.lit(1)).write.parquet(f"{tmp_path}/seed", "append")
