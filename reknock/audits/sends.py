@@ -11,7 +11,7 @@ from reknock.functions.states import has_key
 from reknock.functions.times import instant, local_day, month_start
 from reknock.operators.rows import stack
 from reknock.operators.running import running_sum
-from reknock.operators.skew import distinct_keys, lookup, spread
+from reknock.operators.skew import lookup, missing_keys, spread
 from reknock.policy import KEY
 from reknock.sources.workspace import Workspace
 
@@ -59,9 +59,7 @@ def delivery_topic_audit(
     """
     space = Workspace(spark, data_dir, **settings)
     topic, sends = space.read("topic_messages"), space.read("send_log").where("delivered")
-    unlogged = distinct_keys(topic, ["message_id"]).join(
-        distinct_keys(sends, ["message_id"]), "message_id", "left_anti"
-    )
+    unlogged = missing_keys(topic, sends, ["message_id"])
     return (
         check_deliveries(sends, topic, month_start(space.clock, kept_months))
         .where(F.col("finding").isNotNull())

@@ -132,8 +132,27 @@ def lookup_where(
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of ``rows`` once, leaving out those with a null, which match nothing."""
-    is_whole = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    return rows.select(*keys).where(is_whole).distinct()
+    return rows.select(*keys).where(_is_whole(keys)).distinct()
+
+
+def missing_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of ``rows`` that ``other`` lacks, once, leaving out those with a null.
+
+    Bare keys compress so well that adaptive execution, which merges partitions by their shuffled
+    size, would put many millions in one task. The number of partitions is therefore stated.
+    """
+    ours = rows.select(*keys, F.lit(False).alias("_found"))
+    both = ours.union(other.select(*keys, F.lit(True))).where(_is_whole(keys))
+    n_partitions = shuffle_partitions(rows.sparkSession)
+
+    def merged(marked: DataFrame, *by: str) -> DataFrame:
+        groups = marked.repartition(n_partitions, *by).groupBy(*by)
+        return groups.agg(F.bool_or("_found").alias("_found"))
+
+    if not is_small(both) and (hot := hot_keys(both, keys)):
+        salt = F.when(is_hot(keys, hot), F.spark_partition_id()).otherwise(0)
+        both = merged(both.withColumn("_salt", salt), *keys, "_salt")
+    return merged(both, *keys).where(~F.col("_found")).select(*keys)
 
 
 def present_in(
@@ -171,6 +190,10 @@ def flag_present_where(
     return lookup_where(rows, condition, found, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def _is_whole(keys: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(key).isNotNull() for key in keys])
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

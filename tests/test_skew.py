@@ -11,11 +11,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reknock.audits.dead_letters import sample_dead_letters
+from reknock.audits.sends import delivery_topic_audit
 from reknock.operators.components import connected_components
 from reknock.operators.medians import exact_medians
 from reknock.operators.running import running_count, running_min, running_sum
-from reknock.operators.skew import HOT_KEY_ROWS, hot_keys, lookup, lookup_where, spread
+from reknock.operators.skew import (
+    HOT_KEY_ROWS,
+    hot_keys,
+    lookup,
+    lookup_where,
+    missing_keys,
+    spread,
+)
 from tests.compare import bag, records
+from tests.made_up import CLOCK
 
 N_ROWS = 30_000
 
@@ -85,6 +94,20 @@ def test_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark):
     assert plan.index("Aggregate") < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize("least_known", [0, 1])
+def test_missing_keys_equal_an_anti_join(skewed, even_keys, least_known):
+    known = even_keys.where(F.col("key") >= least_known)
+    expected = skewed.select("key").dropna().distinct().join(known, "key", "left_anti")
+    assert bag(missing_keys(skewed, known, ["key"])) == bag(expected)
+
+
+def test_message_ids_are_not_compared_in_one_task(spark, tables, as_if_large):
+    messages = [{"message_id": n, "published_at": CLOCK} for n in range(N_ROWS)]
+    findings = delivery_topic_audit(spark, tables(topic_messages=messages, send_log=[]))
+    assert bag(findings, "finding") == {("unlogged",): N_ROWS}
+    assert largest_share(findings) < 0.2
+
+
 def test_running_values_equal_a_window(skewed):
     order = ["at", "id"]
     window = Window.partitionBy("key").orderBy(*order)
