@@ -11,16 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.times import instant, shift_hours
+from reknock.operators.in_place import flag_in_place
 from reknock.operators.rows import update_where
-from reknock.operators.skew import absent_from, flag_present, lookup
+from reknock.operators.skew import absent_from, lookup
 from reknock.policy import SUCCESS, Policy
 
 HAS_PROFILE = "_has_profile"
 
 
-def flag_profiles(requests: DataFrame, profile_index: DataFrame) -> DataFrame:
-    """Add the column ``HAS_PROFILE``, which ``is_resolved`` reads."""
-    return flag_present(requests, profile_index, ["iden_no"], HAS_PROFILE)
+def flag_profiles(
+    requests: DataFrame, profile_index: DataFrame, settled: Column | None = None
+) -> DataFrame:
+    """Add ``HAS_PROFILE``, which ``is_resolved`` reads. Requests that are ``settled`` have one."""
+    return flag_in_place(requests, profile_index, ["iden_no"], HAS_PROFILE, settled)
 
 
 def is_resolved() -> Column:

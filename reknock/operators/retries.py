@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reknock.functions.states import is_exhausted, is_retryable, is_successful, route
 from reknock.functions.times import instant
-from reknock.operators.resolve import HAS_PROFILE, is_resolved, resolution, unresolved
+from reknock.operators.resolve import (
+    HAS_PROFILE,
+    flag_profiles,
+    is_resolved,
+    resolution,
+    unresolved,
+)
 from reknock.operators.rows import update_where
 from reknock.policy import Policy
 
@@ -73,3 +79,9 @@ def advance_queue(flagged: DataFrame, clock: datetime, policy: Policy) -> DataFr
 def flag_as_before(advanced: DataFrame) -> DataFrame:
     """Ready a run's result for another run against the same index, without a second join."""
     return advanced.withColumn(HAS_PROFILE, F.col(OUTCOME).isin(*RESOLVED_OUTCOMES)).drop(OUTCOME)
+
+
+def flag_still_open(advanced: DataFrame, links: DataFrame) -> DataFrame:
+    """Ready a run's result for a grown index: what it resolved need not be found in ``links``."""
+    was_resolved = F.col(OUTCOME).isin(*RESOLVED_OUTCOMES).eqNullSafe(True)
+    return flag_profiles(advanced, links, was_resolved).drop(OUTCOME)

@@ -27,16 +27,17 @@ from reknock.operators.retries import (
     SENT_OUTCOMES,
     advance_queue,
     flag_as_before,
+    flag_still_open,
     outcome_of_run,
 )
 from reknock.operators.rows import stack
-from reknock.operators.skew import distinct_keys, flag_present_where, spread
+from reknock.operators.skew import distinct_keys, flag_present_where, is_small, spread
 from reknock.operators.triggers import scheduled_call, starts_run
 from reknock.policy import DEFAULT_POLICY, KEY, Policy
 from reknock.session import side_by_side
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import tally
-from reknock.sources.table import Table
+from reknock.sources.table import PLACE, Table
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -147,7 +148,7 @@ class Run:
         if self._draft.exists():
             return False
         self.tables.dead_letters.check()
-        flagged, micros = self._flagged_queue(), to_micros(self.clock)
+        (flagged, index_files), micros = self._flagged_queue(), to_micros(self.clock)
         first_clock = self.tables.queue.claim(self._label) / "clock.txt"
         first_clock.write_text_once(str(micros))
         clock = from_micros(int(first_clock.read_text()))
@@ -158,14 +159,25 @@ class Run:
             partition_by=[OUTCOME],
             figures={"newly_resolved": tally(F.col(OUTCOME) == "newly_resolved")},
             clock=clock.isoformat(),
+            index_files=index_files,
         )
         return True
 
-    def _flagged_queue(self) -> DataFrame:
-        queue, requests = self.tables.queue, self.tables.queue.read()
+    def _flagged_queue(self) -> tuple[DataFrame, list[int] | None]:
+        """The queue with its profiles flagged, and the stamps of the index files that this covers.
+
+        While the files that the last run covered are all unchanged, what it found in them holds.
+        """
+        queue, requests = self.tables.queue, self.tables.queue.read_placed()
         if queue.is_as_left_by(self._previous_label):
-            return flag_as_before(queue.find(self._previous_label).read())
-        return flag_profiles(spread(requests), self.tables.profile_index.read())
+            return flag_as_before(queue.find(self._previous_label).read()), None
+        index, last = self.tables.profile_index.read_placed(), queue.last_replace()
+        files, covered = _file_stamps(index), last and last.output.summary.get("index_files")
+        if not (files and covered and set(covered) <= set(files)):
+            return flag_profiles(spread(requests), index), files
+        if queue.is_as_left_by(last.label):
+            index = index.where(F.col(PLACE)["stamp"].isin(sorted(set(files) - set(covered))))
+        return flag_still_open(queue.read_placed(annotated=True), index), files
 
     def _save_messages(self) -> bool:
         outbox = self.tables.outbox
@@ -318,6 +330,13 @@ def summarize_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     )
 
 
+def _file_stamps(index: DataFrame) -> list[int] | None:
+    """A number for each file of the index, or None if it hides them or is cheap to search whole."""
+    if PLACE not in index.columns or is_small(distinct_keys(index, ["iden_no"])):
+        return None
+    return sorted(stamp for (stamp,) in index.select(F.col(PLACE)["stamp"]).distinct().collect())
+
+
 def _tell_exhausted_apart(outcome: Column, was_recorded: Column) -> Column:
     told = F.when(was_recorded, "already_recorded").otherwise("dead_letter")
     return F.when(outcome == "exhausted", told).otherwise(outcome)

@@ -40,7 +40,7 @@ def gate_triggers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def resolve_requests_merge(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Mark requests whose identifier has a profile as successful, and return the saved queue."""
     space = Workspace(spark, data_dir, **settings)
-    requests = spread(space.read("requests"))
+    requests = spread(space.queue.read_placed())
     merged = mark_resolved(requests, space.read("profile_index"), space.clock, space.policy)
     return space.queue.replace(merged).read()
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,6 +92,18 @@ class Seed(Input):
         """All rows, or None if the input is absent."""
         return self.read() if self.exists() else None
 
+    @cached_property
+    def tells_places(self) -> bool:
+        """Whether Spark knows the file of every row and its number there, as it does in Parquet."""
+        if self.rows is None:
+            return True
+        try:
+            metadata = self.rows.select(self.rows.metadataColumn("_metadata")).schema[0].dataType
+        except AnalysisException:
+            return False
+        is_hidden = self._is_view or "_metadata" in self.rows.columns
+        return not is_hidden and {"file_path", "row_index"} <= set(metadata.names)
+
     def scan_of(self, files: Collection[str]) -> DataFrame:
         """The rows of these files. Spark opens no others."""
         if self.rows is None:

@@ -25,6 +25,9 @@ from reknock.sources.files import Location
 from reknock.sources.inputs import Seed
 from reknock.sources.output import MarkedOutput, no_rows
 
+# The column in which a row tells its place, so that ``operators.in_place`` need not move it.
+PLACE = "_place"
+
 _LABEL = r"[^\W_][\w.-]*"
 _CHANGE_NAME = re.compile(rf"(\d+)-([a-z]+)-({_LABEL})\.json")
 
@@ -84,8 +87,17 @@ class Table:
         """What the change with this label wrote, or None if it has not been made."""
         return _find(self.changes(), label)
 
+    def last_replace(self) -> Change | None:
+        """The latest change that saved the whole table, if there is one."""
+        return next((c for c in reversed(self.changes()) if c.kind == "replace"), None)
+
     def read(
-        self, *, before: str | None = None, without: tuple[str, ...] = (), row_id: str | None = None
+        self,
+        *,
+        before: str | None = None,
+        without: tuple[str, ...] = (),
+        row_id: str | None = None,
+        annotated: bool = False,
     ) -> DataFrame:
         """The current rows.
 
@@ -95,6 +107,7 @@ class Table:
             without: Leave out the changes whose labels begin with one of these.
             row_id: Add a column of this name that tells even exact copies apart. It is the row's
                 place in its file, and so is the same whenever a task is run again.
+            annotated: Keep the annotations of the last ``replace``. Later rows have null there.
         """
         changes = self.changes()
         self._n_seen = len(changes)
@@ -102,16 +115,22 @@ class Table:
         live = [c for c in _since_last_replace(changes) if not c.label.startswith(without)]
         if unknown := [c.label for c in live if c.kind not in ("append", "replace")]:
             raise ValueError(f"{unknown[0]} in {self.location} is a change of an unknown kind")
-        written = [change.output for change in live]
+        whole = [c.output for c in live if annotated and c.kind == "replace"]
+        written = [c.output for c in live if c.output not in whole]
         scans = self.seed.scans_beyond(_taken(changes)) if self.seed else []
         scans += [self.scan(written)] if written else []
+        scans += [output.read() for output in whole]
         if not scans:
             raise FileNotFoundError(f"there is no table at {self.seed or self.location}")
         if row_id:
-            place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-            scans = [scan.withColumn(row_id, place) for scan in scans]
+            scans = [scan.withColumn(row_id, row_place()) for scan in scans]
         return reduce(lambda a, b: b.unionByName(a, allowMissingColumns=True), scans)
 
+    def read_placed(self, **options: Any) -> DataFrame:
+        """Like ``read``, with ``PLACE`` unless the input, as a view does, hides its files."""
+        has_places = not self.seed or self.seed.tells_places
+        return self.read(row_id=PLACE if has_places else None, **options)
+
     def read_or_empty(self, **options: Any) -> DataFrame:
         """Like ``read``, but a table that is yet to be written has no rows instead of failing."""
         try:
@@ -243,6 +262,16 @@ class Table:
             raise ConcurrentChangeError(f"{changes[-1].label} changed {self.location} meanwhile")
 
 
+def row_place() -> Column:
+    """Where a row of a Parquet scan lies: the hash of its ``file``, and its ``row_index`` there.
+
+    Unlike ``file``, the ``stamp`` also changes when a file is written anew under the same name.
+    """
+    file = F.xxhash64("_metadata.file_path")
+    stamp = F.xxhash64(file, "_metadata.file_size", "_metadata.file_modification_time")
+    return F.struct(file.alias("file"), "_metadata.row_index", stamp.alias("stamp"))
+
+
 def check_label(label: str) -> None:
     """Raise ``ValueError`` unless ``label`` is safe as the name of a folder."""
     if not re.fullmatch(_LABEL, label):

@@ -31,5 +31,19 @@ def unscalable_steps(plans: list[str]) -> list[str]:
     return re.findall(_UNSCALABLE, "".join(plans))
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The lines of the file scans that have an exchange somewhere above them."""
+    scans, exchanges = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        exchanges = [above for above in exchanges if above < depth]
+        if re.match(r"\w*Exchange", step):
+            exchanges.append(depth)
+        elif exchanges and step.startswith("FileScan"):
+            scans.append(step)
+    return scans
+
+
 def _plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

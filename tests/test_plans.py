@@ -31,8 +31,11 @@ def test_no_job_forms_all_pairs_or_gathers_a_group(job, plans):
 
 def test_a_run_scans_and_shuffles_the_queue_once(plans):
     draft, *others = plans(reconcile_cycle)
-    assert draft.count("requests.parquet") == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(iden_no#\d+, _salt", draft)) == 1
+    whole, keys = [line for line in draft.splitlines() if "requests.parquet" in line]
+    assert "first_name" in whole and "Exchange" not in draft.partition(whole)[0]
+    assert keys.endswith("ReadSchema: struct<iden_no:string,_tmp_metadata_row_index:bigint>")
+    of_keys = draft.partition(keys)[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(iden_no#\d+, \d", of_keys)) == 1
     assert "requests.parquet" not in "".join(others)
 
 
