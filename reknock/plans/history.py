@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reknock.policy import KEY
-from reknock.sources.output import MarkedOutput
+from reknock.sources.output import MarkedOutput, tally
 from reknock.sources.table import Table
 from reknock.sources.workspace import Workspace
 
@@ -18,6 +19,9 @@ _HISTORY = (
     " from_version int, to_version int, copies bigint"
 )
 
+# Each version of a pass adds a counter to every shuffled row, so a long backlog takes several.
+_VERSIONS_PER_PASS = 32
+
 
 def record_queue_history(
     spark: SparkSession, data_dir: str, expire: bool = False, **settings
@@ -42,9 +46,10 @@ def update_history(space: Workspace, expire: bool = False) -> DataFrame:
             return queue.scan([saved[number - 1]])
         return queue.seed.scan_of(saved[0].summary["taken"] if saved else list(queue.seed))
 
-    if new := range(folds[-1].output.summary["n_versions"] if folds else 0, len(saved) + 1):
+    lacking = range(folds[-1].output.summary["n_versions"] if folds else 0, len(saved) + 1)
+    for new in batched(lacking, _VERSIONS_PER_PASS):
         extended = extend_history(history.read_or_empty(), {n: version(n) for n in new})
-        history.replace(extended, n_versions=new.stop)
+        history.replace(extended, n_versions=new[-1] + 1)
     if expire:
         expire_old_queues(space, saved[:-1])
     return history.read()
@@ -53,26 +58,31 @@ def update_history(space: Workspace, expire: bool = False) -> DataFrame:
 def extend_history(history: DataFrame, versions: Mapping[int, DataFrame]) -> DataFrame:
     """``history`` with the consecutive ``versions`` that follow it.
 
-    Rows are counted per state first, so a state's window holds one row per version at most.
+    One shuffle makes a row per state, with its copies in the last version of ``history`` and in
+    each new one. The ranges are cut from that row, so nothing is sorted.
     """
-    first, last = F.col("from_version"), F.col("last_version")
-    numbered = [rows.select(*_STATE, F.lit(n).alias("version")) for n, rows in versions.items()]
-    counted = reduce(DataFrame.union, numbered).groupBy(*_STATE, "version").count()
-    spans = counted.select(*_STATE, "count", "version", "version")
-    spans = spans.toDF(*_STATE, "copies", "from_version", "last_version")
+    first, version = min(versions), F.col("version")
     still_open = history.where(F.col("to_version").isNull())
-    spans = spans.union(still_open.select(*_STATE, "copies", first, F.lit(min(versions) - 1)))
-
-    in_order = Window.partitionBy(*_STATE).orderBy(first)
-    goes_on = (F.lag(last).over(in_order) == first - 1) & (
-        F.lag("copies").over(in_order) == F.col("copies")
+    seen = reduce(
+        DataFrame.union,
+        [rows.select(*_STATE, F.lit(n), F.lit(None)) for n, rows in versions.items()],
+        still_open.select(*_STATE, F.col("from_version").alias("version"), "copies"),
     )
+    counts = [F.zeroifnull(F.max("copies")), *[tally(version == n) for n in sorted(versions)]]
+    states = seen.groupBy(*_STATE).agg(
+        F.max(F.when(version < first, version)).alias("open_since"),
+        F.array(*counts).alias("counts"),
+        F.array(F.lit(True), *[a != b for a, b in pairwise(counts)]).alias("breaks"),
+    )
+
+    step = F.col("step")
+    start = step + (first - 1)
+    length = F.array_position(F.slice("breaks", step + 2, len(versions)), True).cast("int")
     ranges = (
-        spans.withColumn("is_break", ~goes_on)
-        .withColumn("range_no", F.count_if("is_break").over(in_order))
-        .groupBy(*_STATE, "range_no", "copies")
-        .agg(F.min(first).alias("from_version"), F.max(last).alias("last_version"))
-        .withColumn("to_version", F.when(last < max(versions), last + 1))
+        states.select("*", F.posexplode("counts").alias("step", "copies"))
+        .where((F.col("copies") > 0) & F.col("breaks")[step])
+        .withColumn("from_version", F.when(step == 0, F.col("open_since")).otherwise(start))
+        .withColumn("to_version", F.when(length > 0, start + length))
     )
     return history.where(F.col("to_version").isNotNull()).union(ranges.select(history.columns))
 
