@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reknock.operators.skew import absent_from, flag_present, present_in
+from reknock.operators.in_place import absent_in_place
+from reknock.operators.skew import flag_present, present_in
 from reknock.policy import FAILED, KEY, Policy
 from reknock.schemas import DEAD_LETTERS
 from reknock.sources.scratch import pin
@@ -28,7 +29,7 @@ def new_dead_letters(
     Requests are compared with the table, not with each other, so repeats are all added. A key
     with a null in it is never found, and is added by every run.
     """
-    return to_dead_letters(absent_from(exhausted, stored, KEY), recorded_at, policy)
+    return to_dead_letters(absent_in_place(exhausted, stored, KEY), recorded_at, policy)
 
 
 def candidate_keys(exhausted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from reknock.policy import DEFAULT_POLICY, KEY, Policy
 from reknock.session import side_by_side
 from reknock.sources.outbox import Outbox
 from reknock.sources.output import tally
-from reknock.sources.table import PLACE, Table
+from reknock.sources.table import PLACE, Table, row_place
 from reknock.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -199,7 +199,7 @@ class Run:
         if table.find(self._label):
             return False
         table.create()
-        exhausted = self._having("exhausted")
+        exhausted = self._having("exhausted").withColumn(PLACE, row_place())
         new = new_dead_letters(exhausted, table.read(), instant(self._began_at()), self.policy)
         return table.append(new, self._label) > 0
 
