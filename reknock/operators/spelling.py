@@ -5,7 +5,7 @@ These add their column in steps. As one expression, Spark would compute shared p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reknock.functions.times import parse_day
@@ -16,6 +16,9 @@ _BUDDHIST_YEAR = r"\A2[4-9]\d\d-"
 
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/(\d{4})\z"
 
+# Spark builds and hashes the forms of up to this length. For longer ones that would be quadratic.
+_SHORT_FORM = 32
+
 # Any large odd number serves as the base of the hashes.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,8 +29,21 @@ def with_shortened_forms(rows: DataFrame, source: str, name: str) -> DataFrame:
     Texts that differ by one inserted, deleted or replaced code point always share one of these.
     The work is linear in a text's length. A null text has no forms.
     """
-    forms = F.arrow_udf(_shortened_forms, "array<bigint>")(F.make_valid_utf8(source))
-    return rows.withColumn(name, F.explode(forms))
+    text, length = F.col("_text"), F.length("_text")
+
+    def hash_without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1)))
+
+    # The whole text comes first among the short forms, and last among the long ones.
+    short = F.array_distinct(F.transform(F.sequence(F.lit(0), length), hash_without))
+    long = F.arrow_udf(_shortened_forms, "array<bigint>")(F.when(length > _SHORT_FORM, text))
+    mixed = F.concat(F.slice(long, -1, 1), F.slice(short, 2, _SHORT_FORM + 1))
+    forms = F.when(length <= _SHORT_FORM, short).when(length == _SHORT_FORM + 1, mixed)
+    return (
+        rows.withColumn("_text", F.make_valid_utf8(source))
+        .withColumn(name, F.explode(forms.otherwise(long)))
+        .drop("_text")
+    )
 
 
 def _shortened_forms(texts: pa.Array) -> pa.Array:

@@ -26,6 +26,18 @@ def test_one_edit_matches_equal_trying_every_pair(spark, tables):
     assert bag(one_edit_identifier_matches(spark, data_dir)) == expected
 
 
+def test_slips_are_found_between_neighbouring_lengths(spark, tables):
+    draw, slips = random.Random(1), {}
+    for length in range(28, 38):
+        stored = "".join(draw.choices("0123456789ก🌼", k=length))
+        for middle in ("", "x", "x" + stored[9]):
+            slips[stored[:9] + middle + stored[10:]] = stored
+    requests = [request(typed, "e1") for typed in slips]
+    data_dir = tables(requests=requests, profile_index=links(*set(slips.values())))
+    expected = {(typed, stored, 1): 1 for typed, stored in slips.items()}
+    assert bag(one_edit_identifier_matches(spark, data_dir)) == expected
+
+
 def test_a_slip_in_a_very_long_identifier_is_found(spark, tables):
     stored = "".join(random.Random(0).choices("0123456789ก🌼", k=200_000))
     typed = stored[:150_000] + "x" + stored[150_001:]
